@@ -96,7 +96,7 @@ def worst_stops(delays: DataFrame, stops: Versioned, top: int = 10) -> DataFrame
 
 def runs(delays: DataFrame) -> DataFrame:
     """One row per run: its route and vehicle, its ``first`` and ``last`` event by sequence, and its ``worst_delay``."""
-    event = F.struct("stop_sequence", F.unix_seconds(event_time()).alias("time"), "delay_seconds", "planned")
+    event = F.struct("stop_sequence", F.unix_seconds(event_time()).alias("time"), "delay_seconds", "planned", "route_id")
     return delays.groupBy("trip_id", "service_date").agg(
         F.min("route_id").alias("route_id"),
         F.min("vehicle_id").alias("vehicle_id"),
