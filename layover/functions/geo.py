@@ -26,6 +26,11 @@ def distance(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def wrapped(degrees: Column) -> Column:
+    """A longitude, or a difference of two, within 180 degrees either way."""
+    return F.pmod(degrees + 180, F.lit(360)) - 180
+
+
 def cartesian(latitude: ColumnOrName, longitude: ColumnOrName) -> tuple[Column, Column, Column]:
     """Metres from the Earth's centre along three axes, in which poles and the date line are nothing special."""
     latitude, longitude = F.radians(latitude), F.radians(longitude)

@@ -16,6 +16,8 @@ from layover.operators.frames import cached
 from layover.sinks import tables
 from layover.sources import feeds
 
+TRIP_TEXTS = ("trip_id", "route_id", "start_time", "start_date")
+
 
 def float_text(value: ColumnOrName) -> Column:
     """A 32-bit float as the text of the double that equals it, so that no reader can lose a bit of it."""
@@ -45,7 +47,7 @@ def stop_updates(entities: DataFrame) -> DataFrame:
 def trip_update_rows(entities: DataFrame) -> DataFrame:
     """One row per predicted stop. The trip's fields default to '' and 0; the stop's and the vehicle's to null."""
     return stop_updates(entities).select(
-        *[or_empty(f"trip.{name}").alias(name) for name in ("trip_id", "route_id", "start_time", "start_date")],
+        *[or_empty(f"trip.{name}").alias(name) for name in TRIP_TEXTS],
         or_zero("trip.schedule_relationship").alias("schedule_relationship"),
         "stop.stop_id",
         "stop.stop_sequence",

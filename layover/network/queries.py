@@ -1,11 +1,13 @@
-"""Run each network analysis on the latest schedule in a folder."""
+"""Run each network analysis on the tables of a folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layover.lake import Lake
-from layover.network import arrivals, rides, walking
+from layover.network import arrivals, journeys, matching, rides, walking
+from layover.operators.frames import materialized
 
 
 def walking_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,19 @@ def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     day = max(lake.calls.snapshots.dates, default=date.min)
     return arrivals.earliest_arrivals(arrivals.calls_of_day(day, lake.service_days, lake.trips, lake.calls))
+
+
+def journey_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned and experienced journeys of up to an hour between all stops, for every hour of the best observed day."""
+    lake = Lake(spark, data_dir)
+    events = materialized(lake.stop_events)
+    day = journeys.best_observed_day(events) or max(lake.calls.snapshots.dates, default=date.min)
+    planned = arrivals.calls_of_day(day, lake.service_days, lake.trips, lake.calls)
+    matrix = journeys.journey_times(planned, journeys.experienced_calls(events, day), walking.transfers(lake.stops.on(day)))
+    return matrix.select(F.lit(day).alias("service_date"), "*")
+
+
+def match_fixes_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position fix snapped to the path of its trip, which is inferred where the report names none."""
+    lake = Lake(spark, data_dir)
+    return matching.match_fixes(lake.fixes, lake.calls, lake.stops, lake.trips, lake.service_days)

@@ -1,0 +1,298 @@
+"""Check landed schedule folders against the GTFS specification, before anything is loaded.
+
+Each snapshot folder is one *feed*. Its files are parsed once into records, and every check is then a filter, an
+aggregate or a join within the feed. A finding has a ``rule``, a ``severity`` and as much as applies of a file, a
+``line`` (the header being line 1), a field and a value.
+"""
+
+from collections.abc import Iterable
+from zoneinfo import available_timezones
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from layover.functions.geo import distance, is_place
+from layover.functions.values import clock, day, number, or_empty, or_zero, present, whole
+from layover.operators.frames import materialized, spread, union_all
+from layover.quality import gtfs_spec
+from layover.quality.gtfs_spec import Reference
+from layover.quality.record_rules import RECORD_RULES, cell_of
+from layover.sources import csv_files, landing
+
+FEED = ["root", "folder"]
+PLACE = [*FEED, "file_name", "line"]
+
+# Rules whose findings the specification only advises against, or that are unlikely rather than wrong.
+WARNINGS = (
+    "unknown_file",
+    "unknown_column",
+    "padded_value",
+    "unused_id",
+    "no_service_day",
+    "stop_at_origin",
+    "trip_too_short",
+    "travel_too_fast",
+)
+
+# No train is faster, in metres per second. Timetables are rounded, so a hop is given a minute more than it has.
+TOP_SPEED, ROUNDING_SECONDS = 140, 60
+
+_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\z))*+\z'
+
+# Whether a trimmed value has each format; null also means that it has not.
+FORMATS = {
+    "url": lambda value: value.rlike(r"(?i)^https?://[^\s/?#]+\S*\z"),
+    "email": lambda value: value.rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"),
+    "timezone": lambda value: value.isin(sorted(available_timezones())),
+    "language": lambda value: value.rlike(r"^[A-Za-z]{2,3}(-[A-Za-z0-9]{1,8})*\z"),
+    "currency": lambda value: value.rlike(r"^[A-Z]{3}\z"),
+    "color": lambda value: value.rlike(r"^[0-9A-Fa-f]{6}\z"),
+    "date": lambda value: day(value).isNotNull(),
+    "time": lambda value: clock(value).isNotNull(),
+    "latitude": lambda value: F.abs(number(value)) <= 90,
+    "longitude": lambda value: F.abs(number(value)) <= 180,
+    "float": lambda value: number(value).isNotNull(),
+    "amount": lambda value: number(value) >= 0,
+    "integer": lambda value: value.rlike(r"^-?[0-9]{1,18}\z"),
+    "count": lambda value: whole(value).isNotNull(),
+    "positive": lambda value: whole(value) > 0,
+}
+
+
+def _finding(condition: Column, rule: str | Column, field: str | Column | None = None, value: Column | None = None) -> Column:
+    parts = {"rule": rule, "field": field, "value": value}
+    return F.when(condition, F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()]))
+
+
+def _found(rows: DataFrame, *findings: Column) -> DataFrame:
+    """The findings that apply to each row, at the row's place."""
+    place = [name for name in PLACE if name in rows.columns]
+    return rows.select(*place, F.explode(F.array(*findings)).alias("found")).filter(F.isnotnull("found")).select(*place, "found.*")
+
+
+def _fields(spark: SparkSession) -> DataFrame:
+    """One row per field of the specification, which is a few hundred. ``defines`` and ``refers_to`` name id spaces."""
+    fields = [
+        (name, field, field in file.required, kind)
+        for name, file in gtfs_spec.FILES.items()
+        for field, kind in (file.required | file.optional).items()
+    ]
+    spaces = {(name, kind.field) for *_, kind in fields if isinstance(kind, Reference) for name in kind.files}
+    rows = [
+        {
+            "file_name": name,
+            "field": field,
+            "required": required,
+            "format": kind if kind in FORMATS else None,
+            "codes": [str(code) for code in kind] if isinstance(kind, range | tuple) else None,
+            "defines": field if (name, field) in spaces else None,
+            "refers_to": kind.field if isinstance(kind, Reference) else None,
+        }
+        for name, field, required, kind in fields
+    ]
+    schema = "file_name string, field string, required boolean, format string, codes array<string>, defines string, refers_to string"
+    return F.broadcast(materialized(spark.createDataFrame(rows, schema)))
+
+
+def _per_file(values: dict[str, Iterable[str]]) -> Column:
+    """The list of texts that belongs to a row's file."""
+    lists = [F.when(F.col("file_name") == name, F.split(F.lit(",".join(texts)), ",")) for name, texts in values.items() if texts]
+    return F.coalesce(*lists, F.array().cast("array<string>"))
+
+
+def _file_findings(headers: DataFrame) -> DataFrame:
+    """Files that are missing, unknown, empty or not UTF-8, and columns that are missing, unknown or repeated."""
+    wanted = [(group[0], F.bool_or(F.col("file_name").isin(*group))) for group in gtfs_spec.REQUIRED_FILES]
+    absent = headers.groupBy(*FEED).agg(F.array_compact(F.array(*[F.when(~there, name) for name, there in wanted])).alias("names"))
+    missing = absent.select(*FEED, F.explode("names").alias("file_name"), F.lit("missing_file").alias("rule"))
+
+    is_known, is_empty = F.isnotnull("names"), F.col("names") == F.array(F.lit(""))
+    whole_files = _found(
+        headers,
+        _finding(~is_known & (F.col("file_name") != "locations.geojson"), "unknown_file"),
+        _finding(is_empty, "empty_file"),
+        _finding(is_known & ~F.col("is_utf8"), "invalid_encoding"),
+    )
+
+    required = _per_file({name: file.required for name, file in gtfs_spec.FILES.items()})
+    known = _per_file({name: file.required | file.optional for name, file in gtfs_spec.FILES.items()})
+    names, name = F.col("names"), F.col("name")
+    columns = headers.filter(~is_empty).withColumns({"line": F.lit(1), "known": known}).withColumn("name", F.explode(F.array_union(names, required)))
+    mentions = F.size(names) - F.size(F.array_remove(names, name))
+    in_header = _found(
+        columns,
+        _finding(mentions == 0, "missing_column", name),
+        _finding(mentions > 1, "repeated_column", name),
+        _finding(~F.array_contains("known", name), "unknown_column", name),
+    )
+    return union_all([missing, whole_files, in_header])
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """Each record with its ``line``, its ``row`` as a map from column name to cell, and what is wrong with its form."""
+    blocks = materialized(csv_files.blocks(files.select(*FEED, "file_name", "content")))
+    block = [*FEED, "file_name", "block"]
+    earlier = Window.partitionBy(*FEED, "file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.select(*block, F.regexp_count("lines", F.lit("\n")).alias("size"))
+    offsets = sizes.select(*block, (or_zero(F.sum("size").over(earlier)) + 2).alias("first_line"))
+
+    cells = F.transform("names", lambda _, index: present(F.get("cells", index)))
+    return csv_files.records(spread(blocks.join(offsets, block)), [*FEED, "file_name", "first_line", "names"]).select(
+        *FEED,
+        "file_name",
+        (F.col("first_line") + F.col("line")).alias("line"),
+        F.map_from_arrays("names", cells).alias("row"),
+        (F.size("cells") - F.size("names")).alias("surplus"),
+        (F.col("text").contains('"') & ~F.col("text").rlike(_WELL_QUOTED)).alias("misquoted"),
+    )
+
+
+def _record_findings(records: DataFrame) -> DataFrame:
+    rules = [
+        _finding((F.col("file_name") == name) & broken, rule, field, cell_of(field))
+        for name, of_file in RECORD_RULES.items()
+        for rule, field, broken in of_file()
+    ]
+    form = [_finding(F.col("surplus") != 0, "wrong_cell_count", value=F.col("surplus")), _finding(F.col("misquoted"), "broken_quoting")]
+    return _found(records, *form, *rules)
+
+
+def _value_findings(values: DataFrame) -> DataFrame:
+    value, trimmed = F.col("value"), F.trim("value")
+    formats = [F.when(F.col("format") == name, ~F.coalesce(valid(trimmed), F.lit(False))) for name, valid in FORMATS.items()]
+    return _found(
+        values,
+        _finding(F.col("required") & value.isNull(), "missing_value", F.col("field")),
+        _finding(value != trimmed, "padded_value", F.col("field"), value),
+        _finding(value.isNotNull() & F.coalesce(*formats), F.concat(F.lit("invalid_"), "format"), F.col("field"), value),
+        _finding(~F.array_contains("codes", trimmed), "invalid_code", F.col("field"), value),
+    )
+
+
+def _id_findings(values: DataFrame) -> DataFrame:
+    """References to ids that the feed does not define, and ids that nothing refers to.
+
+    Mentions are counted per id first, so only the few ids at fault are joined back to their lines.
+    """
+    mentions = values.withColumn("space", F.coalesce("defines", "refers_to")).dropna(subset=["space", "value"])
+    key = [*FEED, "space", "value"]
+    unused = ~F.col("is_used") & F.col("space").isin([kind.field for kind in gtfs_spec.SHOULD_BE_USED])
+    at_fault = (
+        mentions.groupBy(*key)
+        .agg(F.bool_or(F.isnotnull("defines")).alias("is_defined"), F.bool_or(F.isnotnull("refers_to")).alias("is_used"))
+        .filter(~F.col("is_defined") | unused)
+    )
+    rule = F.when(F.col("is_defined"), "unused_id").otherwise("unknown_id")
+    return mentions.join(at_fault, key).select(*PLACE, rule.alias("rule"), "field", "value")
+
+
+def _key_findings(records: DataFrame) -> DataFrame:
+    """Every record after the first with its key. A file that has no key may have one record only."""
+    fields = _per_file({name: file.key for name, file in gtfs_spec.FILES.items()})
+    keyed = (
+        records.withColumn("fields", fields)
+        .select(*PLACE, F.array_join("fields", ",").alias("field"), F.transform("fields", lambda name: or_empty(cell_of(name))).alias("key"))
+        .filter((F.col("field") == "") | (F.array_join("key", "") != ""))
+    )
+    key = [*FEED, "file_name", "key"]
+    repeated = keyed.groupBy(*key).agg(F.min("line").alias("first"), F.count("*").alias("count")).filter(F.col("count") > 1)
+    later = keyed.join(repeated, key).filter(F.col("line") > F.col("first"))
+    return later.select(*PLACE, F.lit("repeated_key").alias("rule"), present("field").alias("field"), F.array_join("key", ",").alias("value"))
+
+
+def _of_file(records: DataFrame, name: str, **columns: Column) -> DataFrame:
+    return records.filter(F.col("file_name") == name).select(*PLACE, *[value.alias(name) for name, value in columns.items()])
+
+
+def _first_per(rows: DataFrame, *key: str) -> DataFrame:
+    """The first line with each key; later ones are reported as repeated. That also keeps windows on the key small."""
+    others = [name for name in rows.columns if name not in (*FEED, *key, "line")]
+    first = rows.dropna(subset=list(key)).groupBy(*FEED, *key).agg(F.min(F.struct("line", *others)).alias("first"))
+    return first.select(*FEED, *key, "first.*")
+
+
+def _stops(records: DataFrame) -> DataFrame:
+    latitude, longitude = number(cell_of("stop_lat")), number(cell_of("stop_lon"))
+    place = F.when(is_place(latitude, longitude), F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
+    kind = or_zero(whole(cell_of("location_type")))
+    return _first_per(_of_file(records, "stops.txt", stop_id=cell_of("stop_id"), place=place, kind=kind, parent=cell_of("parent_station")), "stop_id")
+
+
+def _trip_findings(records: DataFrame) -> DataFrame:
+    """Trips that are too short or lack times at their ends, and calls that go back in time or space, or too fast."""
+    calls = _of_file(
+        records,
+        "stop_times.txt",
+        trip_id=cell_of("trip_id"),
+        sequence=whole(cell_of("stop_sequence")),
+        stop_id=cell_of("stop_id"),
+        arrives=F.coalesce(clock(cell_of("arrival_time")), clock(cell_of("departure_time"))),
+        leaves=F.coalesce(clock(cell_of("departure_time")), clock(cell_of("arrival_time"))),
+        needs_time=F.coalesce(cell_of("arrival_time"), cell_of("start_pickup_drop_off_window")).isNull(),
+        travelled=number(cell_of("shape_dist_traveled")),
+    )
+    along = Window.partitionBy(*FEED, "trip_id").orderBy("sequence")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    ordered = _first_per(calls, "trip_id", "sequence").join(_stops(records).select(*FEED, "stop_id", "place", "kind"), [*FEED, "stop_id"], "left")
+    ordered = ordered.withColumns(
+        {
+            "is_first": F.lag("line").over(along).isNull(),
+            "is_last": F.lead("line").over(along).isNull(),
+            "left": F.last(F.when(F.isnotnull("leaves"), F.struct("leaves", "place")), ignorenulls=True).over(before),
+            "farthest": F.max("travelled").over(before),
+        }
+    )
+    seconds, trip = F.col("arrives") - F.col("left.leaves"), F.col("trip_id")
+    metres = distance("left.place.latitude", "left.place.longitude", "place.latitude", "place.longitude")
+    has_places = F.isnotnull("place") & F.isnotnull("left.place")
+    return _found(
+        ordered,
+        _finding(F.col("is_first") & F.col("is_last"), "trip_too_short", "trip_id", trip),
+        _finding((F.col("is_first") | F.col("is_last")) & F.col("needs_time"), "trip_end_without_time", "trip_id", trip),
+        _finding(seconds < 0, "time_goes_backwards", "trip_id", trip),
+        _finding(F.col("travelled") <= F.col("farthest"), "distance_does_not_grow", "trip_id", trip),
+        _finding(has_places & (seconds >= 0) & (metres > TOP_SPEED * (seconds + ROUNDING_SECONDS)), "travel_too_fast", "trip_id", trip),
+        _finding(F.col("kind") != 0, "call_not_at_a_stop", "stop_id", F.col("stop_id")),
+    )
+
+
+def _station_findings(records: DataFrame) -> DataFrame:
+    """A boarding area belongs to a platform, and everything else that has a parent to a station."""
+    stops = _stops(records)
+    parents = stops.select(*FEED, F.col("stop_id").alias("parent"), F.col("kind").alias("parent_kind"))
+    is_wrong = F.col("parent_kind") != F.when(F.col("kind") == 4, 0).otherwise(1)
+    return _found(stops.join(parents, [*FEED, "parent"]), _finding(is_wrong, "wrong_parent_type", "parent_station", F.col("parent")))
+
+
+def _agency_findings(records: DataFrame) -> DataFrame:
+    """Agencies must share one time zone, and where there are several, everything must say which one it belongs to."""
+    zone = cell_of("agency_timezone")
+    agencies = _of_file(records, "agency.txt", zone=zone).groupBy(*FEED).agg(F.count("*").alias("agencies"), F.min_by("zone", "line").alias("zone"))
+    owned = records.filter(F.col("file_name").isin("agency.txt", "routes.txt", "fare_attributes.txt")).join(agencies, FEED)
+    return _found(
+        owned,
+        _finding((F.col("agencies") > 1) & cell_of("agency_id").isNull(), "missing_value", "agency_id"),
+        _finding(zone != F.col("zone"), "mixed_time_zones", "agency_timezone", zone),
+    )
+
+
+def _frequency_findings(records: DataFrame) -> DataFrame:
+    spans = _of_file(records, "frequencies.txt", trip_id=cell_of("trip_id"), start=clock(cell_of("start_time")), end=clock(cell_of("end_time")))
+    earlier = Window.partitionBy(*FEED, "trip_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = _first_per(spans, "trip_id", "start").withColumn("busy_until", F.max("end").over(earlier))
+    return _found(ordered, _finding(F.col("start") < F.col("busy_until"), "overlapping_frequencies", "trip_id", F.col("trip_id")))
+
+
+def findings(files: DataFrame) -> DataFrame:
+    """Every finding in every snapshot folder of the landed files."""
+    in_feeds = landing.snapshot_files(files)
+    is_known = F.col("file_name").isin(list(gtfs_spec.FILES))
+    readable = in_feeds.withColumn("content", F.when(is_known, F.col("content")))
+    headers = csv_files.with_header(readable).select(*FEED, "file_name", "names", F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"))
+
+    records = materialized(_records(in_feeds.filter(is_known)))
+    values = records.select(*PLACE, F.explode("row").alias("field", "value")).join(_fields(files.sparkSession), ["file_name", "field"])
+    checks = (_record_findings, _key_findings, _trip_findings, _station_findings, _agency_findings, _frequency_findings)
+    found = union_all([_file_findings(materialized(headers)), _value_findings(values), _id_findings(values), *[check(records) for check in checks]])
+    severity = F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error")
+    return found.select(*PLACE, severity.alias("severity"), "rule", "field", "value")

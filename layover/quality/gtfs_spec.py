@@ -1,0 +1,190 @@
+"""The CSV files and fields of the public GTFS Schedule specification.
+
+A field's type is the name of a format in ``conformance.FORMATS``, the range of its allowed codes, or a
+:class:`Reference`. Fields that are required only under a condition are optional here; the conditions are rules.
+"""
+
+from dataclasses import dataclass, field
+
+from layover.schemas import WEEKDAYS
+
+
+@dataclass(frozen=True)
+class Reference:
+    """An id that one of these files must define in its ``field``."""
+
+    field: str
+    files: tuple[str, ...]
+
+
+FieldType = str | range | tuple[int, ...] | Reference
+
+
+@dataclass(frozen=True)
+class File:
+    key: tuple[str, ...]
+    required: dict[str, FieldType] = field(default_factory=dict)
+    optional: dict[str, FieldType] = field(default_factory=dict)
+
+
+def _all(kind: FieldType, *names: str) -> dict[str, FieldType]:
+    return dict.fromkeys(names, kind)
+
+
+def _ends(name: str, kind: FieldType) -> dict[str, FieldType]:
+    return _all(kind, f"from_{name}", f"to_{name}")
+
+
+AGENCY = Reference("agency_id", ("agency.txt",))
+STOP = Reference("stop_id", ("stops.txt",))
+ZONE = Reference("zone_id", ("stops.txt",))
+ROUTE = Reference("route_id", ("routes.txt",))
+TRIP = Reference("trip_id", ("trips.txt",))
+SERVICE = Reference("service_id", ("calendar.txt", "calendar_dates.txt"))
+AREA = Reference("area_id", ("areas.txt",))
+NETWORK = Reference("network_id", ("routes.txt", "networks.txt"))
+TIMEFRAME = Reference("timeframe_group_id", ("timeframes.txt",))
+PRODUCT = Reference("fare_product_id", ("fare_products.txt",))
+LOCATION_GROUP = Reference("location_group_id", ("location_groups.txt",))
+BOOKING_RULE = Reference("booking_rule_id", ("booking_rules.txt",))
+
+FLAG = range(2)
+_CONTINUOUS = _all(range(4), "continuous_pickup", "continuous_drop_off")
+_TRANSFER_ENDS = _ends("stop_id", STOP) | _ends("route_id", ROUTE) | _ends("trip_id", TRIP)
+_LEG_MATCH = {"network_id": NETWORK} | _ends("area_id", AREA) | _ends("timeframe_group_id", TIMEFRAME)
+_LEG_GROUPS = _ends("leg_group_id", Reference("leg_group_id", ("fare_leg_rules.txt",)))
+
+FILES = {
+    "agency.txt": File(
+        ("agency_id",),
+        {"agency_name": "text", "agency_url": "url", "agency_timezone": "timezone"},
+        {"agency_id": "text", "agency_lang": "language", "agency_phone": "text", "agency_fare_url": "url"}
+        | {"agency_email": "email", "cemv_support": range(3)},
+    ),
+    "stops.txt": File(
+        ("stop_id",),
+        {"stop_id": "text"},
+        _all("text", "stop_code", "stop_name", "tts_stop_name", "stop_desc", "zone_id", "platform_code")
+        | {"stop_lat": "latitude", "stop_lon": "longitude", "stop_url": "url", "location_type": range(5)}
+        | {"parent_station": STOP, "stop_timezone": "timezone", "wheelchair_boarding": range(3)}
+        | {"level_id": Reference("level_id", ("levels.txt",)), "stop_access": FLAG},
+    ),
+    "routes.txt": File(
+        ("route_id",),
+        {"route_id": "text", "route_type": (*range(8), 11, 12)},
+        _all("text", "route_short_name", "route_long_name", "route_desc", "network_id")
+        | {"agency_id": AGENCY, "route_url": "url", "route_color": "color", "route_text_color": "color"}
+        | {"route_sort_order": "count", "cemv_support": range(3)}
+        | _CONTINUOUS,
+    ),
+    "trips.txt": File(
+        ("trip_id",),
+        {"route_id": ROUTE, "service_id": SERVICE, "trip_id": "text"},
+        _all("text", "trip_headsign", "trip_short_name", "block_id")
+        | {"direction_id": FLAG, "shape_id": Reference("shape_id", ("shapes.txt",))}
+        | _all(range(3), "wheelchair_accessible", "bikes_allowed", "cars_allowed"),
+    ),
+    "stop_times.txt": File(
+        ("trip_id", "stop_sequence"),
+        {"trip_id": TRIP, "stop_sequence": "count"},
+        _all("time", "arrival_time", "departure_time", "start_pickup_drop_off_window", "end_pickup_drop_off_window")
+        | {"stop_id": STOP, "location_group_id": LOCATION_GROUP, "location_id": "text", "stop_headsign": "text"}
+        | {"pickup_type": range(4), "drop_off_type": range(4), "shape_dist_traveled": "amount", "timepoint": FLAG}
+        | _all(BOOKING_RULE, "pickup_booking_rule_id", "drop_off_booking_rule_id")
+        | _CONTINUOUS,
+    ),
+    "calendar.txt": File(("service_id",), {"service_id": "text"} | _all(FLAG, *WEEKDAYS) | _all("date", "start_date", "end_date")),
+    "calendar_dates.txt": File(("service_id", "date"), {"service_id": "text", "date": "date", "exception_type": range(1, 3)}),
+    "fare_attributes.txt": File(
+        ("fare_id",),
+        {"fare_id": "text", "price": "amount", "currency_type": "currency", "payment_method": FLAG},
+        {"transfers": range(3), "agency_id": AGENCY, "transfer_duration": "count"},
+    ),
+    "fare_rules.txt": File(
+        ("fare_id", "route_id", "origin_id", "destination_id", "contains_id"),
+        {"fare_id": Reference("fare_id", ("fare_attributes.txt",))},
+        {"route_id": ROUTE} | _all(ZONE, "origin_id", "destination_id", "contains_id"),
+    ),
+    "timeframes.txt": File(
+        ("timeframe_group_id", "start_time", "end_time", "service_id"),
+        {"timeframe_group_id": "text", "service_id": SERVICE},
+        _all("time", "start_time", "end_time"),
+    ),
+    "rider_categories.txt": File(
+        ("rider_category_id",),
+        _all("text", "rider_category_id", "rider_category_name"),
+        {"is_default_fare_category": FLAG, "eligibility_url": "url"},
+    ),
+    "fare_media.txt": File(("fare_media_id",), {"fare_media_id": "text", "fare_media_type": range(5)}, {"fare_media_name": "text"}),
+    "fare_products.txt": File(
+        ("fare_product_id", "rider_category_id", "fare_media_id"),
+        {"fare_product_id": "text", "amount": "float", "currency": "currency"},
+        {"fare_product_name": "text", "fare_media_id": Reference("fare_media_id", ("fare_media.txt",))}
+        | {"rider_category_id": Reference("rider_category_id", ("rider_categories.txt",))},
+    ),
+    "fare_leg_rules.txt": File(
+        (*_LEG_MATCH, "fare_product_id"), {"fare_product_id": PRODUCT}, {"leg_group_id": "text", "rule_priority": "count"} | _LEG_MATCH
+    ),
+    "fare_leg_join_rules.txt": File(
+        ("from_network_id", "to_network_id", "from_stop_id", "to_stop_id"), _ends("network_id", NETWORK), _ends("stop_id", STOP)
+    ),
+    "fare_transfer_rules.txt": File(
+        (*_LEG_GROUPS, "fare_product_id", "transfer_count", "duration_limit"),
+        {"fare_transfer_type": range(3)},
+        _LEG_GROUPS | {"transfer_count": "integer", "duration_limit": "positive", "duration_limit_type": range(4), "fare_product_id": PRODUCT},
+    ),
+    "areas.txt": File(("area_id",), {"area_id": "text"}, {"area_name": "text"}),
+    "stop_areas.txt": File(("area_id", "stop_id"), {"area_id": AREA, "stop_id": STOP}),
+    "networks.txt": File(("network_id",), {"network_id": "text"}, {"network_name": "text"}),
+    "route_networks.txt": File(("route_id",), {"network_id": NETWORK, "route_id": ROUTE}),
+    "shapes.txt": File(
+        ("shape_id", "shape_pt_sequence"),
+        {"shape_id": "text", "shape_pt_lat": "latitude", "shape_pt_lon": "longitude", "shape_pt_sequence": "count"},
+        {"shape_dist_traveled": "amount"},
+    ),
+    "frequencies.txt": File(
+        ("trip_id", "start_time"), {"trip_id": TRIP, "start_time": "time", "end_time": "time", "headway_secs": "positive"}, {"exact_times": FLAG}
+    ),
+    "transfers.txt": File(tuple(_TRANSFER_ENDS), optional=_TRANSFER_ENDS | {"transfer_type": range(6), "min_transfer_time": "count"}),
+    "pathways.txt": File(
+        ("pathway_id",),
+        {"pathway_id": "text", "pathway_mode": range(1, 8), "is_bidirectional": FLAG} | _ends("stop_id", STOP),
+        {"length": "amount", "traversal_time": "positive", "stair_count": "integer", "max_slope": "float", "min_width": "amount"}
+        | _all("text", "signposted_as", "reversed_signposted_as"),
+    ),
+    "levels.txt": File(("level_id",), {"level_id": "text", "level_index": "float"}, {"level_name": "text"}),
+    "location_groups.txt": File(("location_group_id",), {"location_group_id": "text"}, {"location_group_name": "text"}),
+    "location_group_stops.txt": File(("location_group_id", "stop_id"), {"location_group_id": LOCATION_GROUP, "stop_id": STOP}),
+    "booking_rules.txt": File(
+        ("booking_rule_id",),
+        {"booking_rule_id": "text", "booking_type": range(3)},
+        _all("integer", *[f"prior_notice_{name}" for name in ("duration_min", "duration_max", "last_day", "start_day")])
+        | {"prior_notice_last_time": "time", "prior_notice_start_time": "time", "prior_notice_service_id": SERVICE}
+        | _all("text", "message", "pickup_message", "drop_off_message", "phone_number")
+        | _all("url", "info_url", "booking_url"),
+    ),
+    "translations.txt": File(
+        ("table_name", "field_name", "language", "record_id", "record_sub_id", "field_value"),
+        _all("text", "table_name", "field_name", "translation") | {"language": "language"},
+        _all("text", "record_id", "record_sub_id", "field_value"),
+    ),
+    "feed_info.txt": File(
+        (),
+        {"feed_publisher_name": "text", "feed_publisher_url": "url", "feed_lang": "language"},
+        {"default_lang": "language", "feed_start_date": "date", "feed_end_date": "date", "feed_version": "text"}
+        | {"feed_contact_email": "email", "feed_contact_url": "url"},
+    ),
+    "attributions.txt": File(
+        ("attribution_id",),
+        {"organization_name": "text"},
+        {"attribution_id": "text", "agency_id": AGENCY, "route_id": ROUTE, "trip_id": TRIP}
+        | _all(FLAG, "is_producer", "is_operator", "is_authority")
+        | {"attribution_url": "url", "attribution_email": "email", "attribution_phone": "text"},
+    ),
+}
+
+# A feed needs one file of each of these groups.
+REQUIRED_FILES = (("agency.txt",), ("stops.txt", "locations.geojson"), ("routes.txt",), ("trips.txt",), ("stop_times.txt",), SERVICE.files)
+
+# Ids that are of no use unless something refers to them.
+SHOULD_BE_USED = (STOP, ROUTE, TRIP, SERVICE)

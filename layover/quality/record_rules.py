@@ -1,0 +1,128 @@
+"""The conditions that the GTFS specification sets on single records, beyond the types of their fields.
+
+Each function lists one file's rules as the rule's name, the field to report and when the rule is broken.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from layover.functions.values import clock, day, number, or_zero, whole
+from layover.schemas import WEEKDAYS
+
+Rule = tuple[str, str, Column]
+
+
+def cell_of(field: str | Column) -> Column:
+    """A record's value; null if it is empty or the file has no such column."""
+    return F.col("row")[field]
+
+
+def _has(field: str) -> Column:
+    return cell_of(field).isNotNull()
+
+
+def _code(field: str) -> Column:
+    return or_zero(whole(cell_of(field)))
+
+
+def _required(condition: Column, *fields: str) -> list[Rule]:
+    return [("missing_value", field, condition & ~_has(field)) for field in fields]
+
+
+def _forbidden(condition: Column, *fields: str) -> list[Rule]:
+    return [("forbidden_value", field, condition & _has(field)) for field in fields]
+
+
+def _in_order(parse: Callable[[Column], Column], first: str, second: str) -> list[Rule]:
+    return [("ends_before_start", second, parse(cell_of(second)) < parse(cell_of(first)))]
+
+
+def _stops() -> list[Rule]:
+    kind = _code("location_type")
+    return [
+        *_required(kind <= 2, "stop_name", "stop_lat", "stop_lon"),
+        *_required(kind.between(2, 4), "parent_station"),
+        *_forbidden(kind == 1, "parent_station"),
+        *_forbidden((kind != 0) | ~_has("parent_station"), "stop_access"),
+        ("stop_at_origin", "stop_lat", (number(cell_of("stop_lat")) == 0) & (number(cell_of("stop_lon")) == 0)),
+    ]
+
+
+def _stop_times() -> list[Rule]:
+    window = ("start_pickup_drop_off_window", "end_pickup_drop_off_window")
+    on_demand, has_window = _has("location_id") | _has("location_group_id"), _has(window[0]) | _has(window[1])
+    is_timed = (_code("timepoint") == 1) | _has("arrival_time") | _has("departure_time")
+    return [
+        *_required(~on_demand, "stop_id"),
+        *_forbidden(on_demand, "stop_id"),
+        *_forbidden(_has("location_group_id"), "location_id"),
+        *_required(on_demand | has_window, *window),
+        *_required(is_timed & ~has_window, "arrival_time", "departure_time"),
+        *_forbidden(has_window, "arrival_time", "departure_time"),
+        *_in_order(clock, "arrival_time", "departure_time"),
+        *_in_order(clock, *window),
+    ]
+
+
+def _calendar() -> list[Rule]:
+    never = F.greatest(*[_code(weekday) for weekday in WEEKDAYS]) == 0
+    return [*_in_order(day, "start_date", "end_date"), ("no_service_day", "service_id", never)]
+
+
+def _transfers() -> list[Rule]:
+    kind = _code("transfer_type")
+    return [*_required(kind.between(1, 3), "from_stop_id", "to_stop_id"), *_required(kind.between(4, 5), "from_trip_id", "to_trip_id")]
+
+
+def _timeframes() -> list[Rule]:
+    return [*_required(_has("start_time") | _has("end_time"), "start_time", "end_time"), *_in_order(clock, "start_time", "end_time")]
+
+
+def _fare_transfers() -> list[Rule]:
+    same_group = cell_of("from_leg_group_id").eqNullSafe(cell_of("to_leg_group_id"))
+    return [
+        *_required(_has("duration_limit"), "duration_limit_type"),
+        *_forbidden(~_has("duration_limit"), "duration_limit_type"),
+        *_required(same_group & _has("from_leg_group_id"), "transfer_count"),
+        *_forbidden(~same_group, "transfer_count"),
+    ]
+
+
+def _booking_rules() -> list[Rule]:
+    kind = _code("booking_type")
+    return [
+        *_required(kind == 1, "prior_notice_duration_min"),
+        *_forbidden(kind != 1, "prior_notice_duration_min", "prior_notice_duration_max"),
+        *_required(kind == 2, "prior_notice_last_day", "prior_notice_last_time"),
+        *_forbidden(kind != 2, "prior_notice_last_day", "prior_notice_last_time", "prior_notice_service_id"),
+        *_required(_has("prior_notice_start_day"), "prior_notice_start_time"),
+    ]
+
+
+def _translations() -> list[Rule]:
+    of_feed = cell_of("table_name") == "feed_info"
+    return [
+        *_forbidden(of_feed, "field_value"),
+        *_forbidden(of_feed | _has("field_value"), "record_id", "record_sub_id"),
+        *_required(~of_feed & ~_has("field_value"), "record_id"),
+        *_required((cell_of("table_name") == "stop_times") & _has("record_id"), "record_sub_id"),
+    ]
+
+
+RECORD_RULES: dict[str, Callable[[], list[Rule]]] = {
+    "stops.txt": _stops,
+    "routes.txt": lambda: _required(~_has("route_long_name"), "route_short_name"),
+    "stop_times.txt": _stop_times,
+    "calendar.txt": _calendar,
+    "frequencies.txt": lambda: _in_order(clock, "start_time", "end_time"),
+    "transfers.txt": _transfers,
+    "timeframes.txt": _timeframes,
+    "fare_transfer_rules.txt": _fare_transfers,
+    "pathways.txt": lambda: _forbidden((_code("pathway_mode") == 7) & (_code("is_bidirectional") == 1), "is_bidirectional"),
+    "booking_rules.txt": _booking_rules,
+    "translations.txt": _translations,
+    "feed_info.txt": lambda: _in_order(day, "feed_start_date", "feed_end_date"),
+    "attributions.txt": lambda: [*_forbidden(_has("agency_id"), "route_id"), *_forbidden(_has("agency_id") | _has("route_id"), "trip_id")],
+}

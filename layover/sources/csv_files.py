@@ -64,14 +64,14 @@ def blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 
 def records(file_blocks: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
-    """One row per record, with its ``cells`` and its ``line`` within the block, counted from 0."""
+    """One row per record, with its ``text``, its ``cells`` and its ``line`` within the block, counted from 0."""
     lines = F.split(F.replace(F.concat("lines", F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
     kept = file_blocks.select(*keep, "lines")
     carried = kept.columns[:-1]
     return (
-        kept.select(*carried, F.posexplode(lines).alias("line", "_text"))
-        .filter(F.col("_text") != "")
-        .select(*carried, "line", cells("_text").alias("cells"))
+        kept.select(*carried, F.posexplode(lines).alias("line", "text"))
+        .filter(F.col("text") != "")
+        .withColumn("cells", cells("text"))
     )
 
 

@@ -47,10 +47,11 @@ def with_results(responses: DataFrame) -> DataFrame:
     return with_computed(parsed, results=F.when(complete, listed))
 
 
-def records(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
+def records(responses: DataFrame, keep: Sequence[str], with_text: bool = False) -> DataFrame:
     """Every record of the responses, typed, with its ``record_index`` and the ``reason`` to reject it, if any.
 
-    A response that failed or is malformed gives one row with its reason and the index -1.
+    A response that failed or is malformed gives one row with its reason and the index -1. ``with_text`` adds the
+    value and the date as they were sent.
     """
     parsed = with_results(spread(responses.select(*dict.fromkeys([*keep, "status_code", "content"]))))
     failure = F.when(~succeeded(), "status").when(F.isnull("results"), "malformed")
@@ -68,7 +69,8 @@ def records(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     }
     reason = F.coalesce("failure", *[F.when(F.isnull(name), name) for name in fields])
     index = F.coalesce("record_index", F.lit(WHOLE_PAYLOAD))
-    return with_computed(exploded, **fields).select(*keep, index.alias("record_index"), *fields, reason.alias("reason"))
+    texts = [F.col(f"record.{name}").alias(f"{name}_text") for name in ("value", "date") if with_text]
+    return with_computed(exploded, **fields).select(*keep, index.alias("record_index"), *fields, reason.alias("reason"), *texts)
 
 
 def good_records(responses: DataFrame, keep: Sequence[str] = ("fetched_at",)) -> DataFrame:

@@ -4,11 +4,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from layover import schemas
 from layover.lake import Lake
+from layover.operators.frames import concurrently, union_all
 from layover.sinks.folders import work_folder
 from layover.sinks.tables import read_table
 from layover.sources.feeds import of_feed
@@ -45,6 +47,16 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_feed(spark, data_dir, "alerts")
 
 
+def continuous_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three feeds ingested continuously, side by side: the rows that each poll added to its table."""
+
+    def batches(feed: str) -> DataFrame:
+        stored = _stream_feed(spark, data_dir, feed)
+        return stored.groupBy(F.lit(feed).alias("feed"), "ingestion_time").agg(F.count("*").alias("row_count"))
+
+    return union_all(concurrently(spark, [partial(batches, feed) for feed in schemas.FEEDS]))
+
+
 def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts that each poll opened, changed or closed."""
     polls = of_feed(Lake(spark, data_dir).table("feed_polls"), "alerts")
