@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import math
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from layover import schemas
@@ -22,6 +23,20 @@ def at(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, UTC)
 
 
+def day_of(text: str) -> date | None:
+    try:
+        return date.fromisoformat(text) if len(text) == 8 and text.isdigit() else None
+    except ValueError:
+        return None
+
+
+def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The great-circle distance between two places."""
+    (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)
+    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a landed or raw table. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.TABLES[name]))
@@ -52,6 +67,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=repr)
 
 
+def plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def files_below(folder: Path | str) -> dict[str, int]:
     """The Parquet files that readers of a table see, with the times at which they were written."""
     visible = (path for path in Path(folder).rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}")
@@ -79,8 +98,16 @@ def difference(actual: pa.Table, expected: pa.Table) -> str | None:
     return None
 
 
+def like(table: pa.Table, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows with the columns of another table. Those that a row lacks are null, and others are ignored."""
+    return pa.Table.from_pylist(list(rows), pa.schema([field.with_nullable(True) for field in table.schema]))
+
+
 def assert_same(frame: DataFrame, expected: pa.Table | Iterable[Mapping]) -> None:
     actual = frame.toArrow()
-    if not isinstance(expected, pa.Table):
-        expected = pa.Table.from_pylist(list(expected), pa.schema([field.with_nullable(True) for field in actual.schema]))
-    assert difference(actual, expected) is None
+    assert difference(actual, expected if isinstance(expected, pa.Table) else like(actual, expected)) is None
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of a landed or raw table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
