@@ -41,12 +41,17 @@ def archive_days(files: DataFrame) -> DataFrame:
     return typed.dropna(subset=["station", "date"]).dropna("all", subset=names).groupBy("date", "station").agg(*newest)
 
 
-def observations(responses: DataFrame) -> DataFrame:
-    """The current value per station, date and datatype: the one fetched last, since values get revised."""
-    latest = weather_service.good_records(responses).groupBy(*VALUE_KEY).agg(greatest_row("fetched_at", "value").alias("row"))
+def current_values(raw: DataFrame) -> DataFrame:
+    """Of the raw daily weather, the value per station, date and datatype that came last, since values get revised."""
+    latest = raw.groupBy(*VALUE_KEY).agg(greatest_row("ingestion_time", "value").alias("row"))
     return latest.select(*VALUE_KEY, "row.value")
 
 
+def observations(responses: DataFrame) -> DataFrame:
+    """The :func:`current_values` of all landed responses."""
+    return current_values(weather_service.good_records(responses).withColumnRenamed("fetched_at", "ingestion_time"))
+
+
 def station_observations(responses: DataFrame, station: str) -> DataFrame:
     """The observations of one station.
 

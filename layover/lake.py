@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layover import schemas, settings
 from layover.clean import positions, predictions, timetable, weather
@@ -76,7 +77,11 @@ class Lake:
 
     @cached_property
     def home_observations(self) -> DataFrame:
-        return weather.station_observations(self.table("weather_responses"), settings.home_station())
+        """From the landed responses if the folder has them, else from the raw table that they were loaded into."""
+        station = settings.home_station()
+        if Location(self.spark, self.path("weather_responses")).exists():
+            return weather.station_observations(self.table("weather_responses"), station)
+        return weather.current_values(self.table(layout.DAILY_WEATHER).filter(F.col("station") == station))
 
     @cached_property
     def home_weather(self) -> DataFrame:

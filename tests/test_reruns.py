@@ -137,7 +137,7 @@ def test_the_raw_layer_resumes_without_loading_anything_twice(spark, odd, lake,
         assert sizes.pop(f"realtime_gtfs/{feed}") == [catalog.queries()[f"ingest_{feed}"](spark, odd).count(), 0]
     database = support.duckdb_over(odd)
     for table, query, key in [("weather", "ingest_weather_history", "partition_year"), ("noaa_daily_weather", "ingest_daily_weather", "date")]:
-        assert tuple(sizes.pop(table)) == database.sql(sql.statement(query)).aggregate(f'count(*), count(DISTINCT "{key}")').fetchone()
+        assert [tuple(sizes.pop(table))] == database.sql(sql.statement(query)).aggregate(f'count(*), count(DISTINCT "{key}")').fetchall()
     assert sizes == dict.fromkeys(schemas.SCHEDULES, [0, 0]) | {"agency": [2, 1], "stops": [7, 2], "stop_times": [1, 1]}
 
 

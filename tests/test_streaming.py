@@ -132,7 +132,7 @@ def test_either_stream_may_run_ahead_of_the_other(spark, tmp_path):
 
     job = Job(spark, tmp_path, trips.start_prediction_coverage, "vehicle_positions", "trip_updates")
     job.run([report(0), report(0), report(4000), report(20_000)], [prediction(-91)])
-    job.run([], [prediction(-90), prediction(90), prediction(90), prediction(91), prediction(30_000)])
+    job.run([report(20_060)], [prediction(-90), prediction(90), prediction(90), prediction(91), prediction(30_000)])
     assert job.output("ingestion_time", "prediction_polls", "last_predicted_at") == [(at(NOON), 2, at(NOON + 90)), (at(NOON + 4000), 0, None)]
 
 
