@@ -11,20 +11,24 @@ FREEZING_F = 32
 
 def normals(archive_days: DataFrame) -> DataFrame:
     """Per station, calendar month and measure: the mean, the spread and the records, with the date of the highest."""
-    values = archive_days.select(
-        "station", "date", F.explode(F.create_map(*[part for name in MEASURES for part in (F.lit(name), F.col(name.lower()))])).alias("measure", "value")
-    )
-    return (
-        values.filter(F.isnotnull("value"))
-        .groupBy("station", F.month("date").alias("month"), "measure")
-        .agg(
-            F.count("*").alias("days"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("stddev_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.min(F.struct(-F.col("value"), "date"))["date"].alias("max_date"),
+
+    def summary(measure: str) -> Column:
+        value = F.col(measure.lower())
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("days"),
+            F.avg(value).alias("mean_value"),
+            F.stddev_samp(value).alias("stddev_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.min(F.when(value.isNotNull(), F.struct(-value, "date")))["date"].alias("max_date"),
         )
+
+    return (
+        archive_days.groupBy("station", F.month("date").alias("month"))
+        .agg(F.array(*map(summary, MEASURES)).alias("measures"))
+        .select("station", "month", F.inline("measures"))
+        .filter(F.col("days") > 0)
     )
 
 

@@ -12,6 +12,7 @@ from layover.functions.ordering import least_row
 from layover.functions.times import utc_date
 from layover.functions.values import ColumnOrName, epoch, is_present, number, present, whole
 from layover.operators.frames import with_computed
+from layover.operators.ranking import first_per_key
 from layover.sinks.tables import replace_partitions
 
 # What decides between reports of one vehicle and second, in this order.
@@ -43,32 +44,35 @@ def speed_value(text: ColumnOrName) -> Column:
     return F.when(number(text) >= 0, number(text))
 
 
-def typed_columns(report: str) -> list[Column]:
-    """The ids and the place of a chosen report."""
+def typed_columns(prefix: str = "") -> list[Column]:
+    """The ids and the place of a valid report, whose columns may lie in the struct that the prefix names."""
     return [
-        present(f"{report}.trip_id").alias("trip_id"),
-        present(f"{report}.route_id").alias("route_id"),
-        F.col(f"{report}.lat").alias("latitude"),
-        F.col(f"{report}.lon").alias("longitude"),
+        present(f"{prefix}trip_id").alias("trip_id"),
+        present(f"{prefix}route_id").alias("route_id"),
+        F.col(f"{prefix}lat").alias("latitude"),
+        F.col(f"{prefix}lon").alias("longitude"),
     ]
 
 
+def _fix_columns(prefix: str = "") -> list[Column | str]:
+    bearing = number(f"{prefix}bearing")
+    motion = [F.when(bearing.between(0, 360), bearing).alias("bearing"), speed_value(f"{prefix}speed").alias("speed")]
+    return ["vehicle_id", "fix_time", *typed_columns(prefix), *motion, f"{prefix}ingestion_time"]
+
+
 def fixes(raw: DataFrame) -> DataFrame:
-    """One typed row per vehicle and second, with the number of valid ``copies`` that it stands for."""
-    bearing = number("report.bearing")
+    """One typed row per vehicle and second."""
+    chosen = first_per_key(valid_reports(raw), ["fix_time", "vehicle_id"], list(map(F.asc_nulls_last, PRECEDENCE)))
+    return chosen.select(*_fix_columns())
+
+
+def fixes_with_copies(raw: DataFrame) -> DataFrame:
+    """The :func:`fixes`, each with the number of valid ``copies`` that it stands for."""
     return (
         valid_reports(raw)
         .groupBy("fix_time", "vehicle_id")
         .agg(chosen_report().alias("report"), F.count("*").alias("copies"))
-        .select(
-            "vehicle_id",
-            "fix_time",
-            *typed_columns("report"),
-            F.when(bearing.between(0, 360), bearing).alias("bearing"),
-            speed_value("report.speed").alias("speed"),
-            "report.ingestion_time",
-            "copies",
-        )
+        .select(*_fix_columns("report."), "copies")
     )
 
 
@@ -76,4 +80,4 @@ def write_fixes(raw: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Write the fixes by their UTC date, set aside the invalid rows, and return the table. A rerun adds nothing."""
     invalid = parsed(raw).filter(F.isnotnull("reason")).select(*raw.columns, "reason")
     replace_partitions(invalid.withColumn("ingestion_date", utc_date("ingestion_time")), quarantine, "ingestion_date")
-    return replace_partitions(fixes(raw).withColumn("fix_date", utc_date("fix_time")), path, "fix_date")
+    return replace_partitions(fixes_with_copies(raw).withColumn("fix_date", utc_date("fix_time")), path, "fix_date")

@@ -11,6 +11,7 @@ from layover.functions.ordering import greatest_row
 from layover.functions.times import seconds_between, service_day_start, utc_date
 from layover.functions.values import day, epoch, is_present, present
 from layover.operators.frames import with_computed
+from layover.operators.ranking import first_per_key
 from layover.operators.snapshots import Versioned
 from layover.sinks import tables
 
@@ -64,10 +65,9 @@ def with_service_date(rows: DataFrame) -> DataFrame:
     return dated.select("service_date", *[name for name in rows.columns if name != "start_date"])
 
 
-def _last(rows: DataFrame, keys: tuple[str, ...], *more: Column) -> DataFrame:
-    last = rows.groupBy(*keys).agg(greatest_row(*PRECEDENCE).alias("last"), *more)
-    values = [f"last.{name}" for name in EVENT_VALUES if name not in keys]
-    return last.select(*keys, *values, *last.columns[len(keys) + 1 :])
+def _last(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    last = first_per_key(rows, keys, [F.desc(name) for name in PRECEDENCE if name not in keys])
+    return last.select(*dict.fromkeys([*keys, *EVENT_VALUES]))
 
 
 def event_time() -> Column:
@@ -86,6 +86,7 @@ def per_poll(raw: DataFrame) -> DataFrame:
 
 
 def stop_events(raw: DataFrame) -> DataFrame:
+    """The last prediction for each stop of each run."""
     return with_service_date(_last(_undated(raw), _RAW_KEY))
 
 
@@ -95,8 +96,14 @@ def last_of(events: DataFrame) -> DataFrame:
 
 
 def stop_events_with_polls(raw: DataFrame) -> DataFrame:
-    """Stop events with the number of ``polls`` in which each was predicted."""
-    return _last(per_poll(raw), EVENT_KEY, F.count("*").alias("polls"))
+    """Stop events with the number of ``polls`` in which each was predicted.
+
+    A stop is in the feed for an hour or so, however many rows repeat it. The small set of its poll times combines on
+    the map side, where a distinct count would shuffle one row per poll.
+    """
+    polls = F.size(F.collect_set("ingestion_time")).cast("long")
+    last = _undated(raw).groupBy(*_RAW_KEY).agg(greatest_row(*PRECEDENCE).alias("last"), polls.alias("polls"))
+    return with_service_date(last.select(*_RAW_KEY, *[f"last.{name}" for name in EVENT_VALUES], "polls"))
 
 
 def unusable(raw: DataFrame) -> DataFrame:

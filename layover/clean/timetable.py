@@ -1,8 +1,8 @@
 """Type and deduplicate the schedule tables.
 
 A row is *kept* if its ``partition_date`` is a real day and it has a key. Of several rows with one key in a snapshot,
-the least is kept, comparing columns as text from left to right with nulls last, so reruns choose alike. ``copies``
-counts them. A *call* is a trip's visit to a stop; its times are clocks, in seconds from the start of the service day.
+the least is kept, comparing columns as text from left to right with nulls last, so reruns choose alike.
+A *call* is a trip's visit to a stop; its times are clocks, in seconds from the start of the service day.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from layover import schemas
 from layover.functions.geo import is_place
-from layover.functions.ordering import least_row
 from layover.functions.values import clock, day, is_present, number, present, whole
 from layover.operators.frames import with_computed
+from layover.operators.ranking import first_per_key
 from layover.operators.snapshots import Versioned
 from layover.sinks.tables import replace_partitions
 
@@ -22,10 +22,9 @@ ID_COLUMNS = {"stops": "stop_id", "routes": "route_id", "trips": "trip_id", "sto
 SERVICE_ADDED, SERVICE_REMOVED = "1", "2"
 
 
-def has_key(table: str) -> Column:
-    """Whether a raw row has a usable key; never null."""
-    has_id = is_present(ID_COLUMNS[table])
-    return has_id & whole("stop_sequence").isNotNull() if table == "stop_times" else has_id
+def key_columns(table: str) -> list[Column]:
+    """The parts of a raw row's key, each of which is null if it is not usable."""
+    return [present(ID_COLUMNS[table]), *([whole("stop_sequence")] if table == "stop_times" else [])]
 
 
 def in_snapshots(rows: DataFrame) -> DataFrame:
@@ -38,12 +37,8 @@ def _kept(raw: DataFrame, table: str, *more_keys: str) -> DataFrame:
     id_column = ID_COLUMNS[table]
     others = [name for name in schemas.SCHEDULES[table].names if name not in (id_column, "partition_date")]
     keys = [id_column, "partition_date", *more_keys]
-    return in_snapshots(
-        raw.filter(is_present(id_column))
-        .groupBy(*keys)
-        .agg(least_row(*others).alias("row"), F.count("*").alias("copies"))
-        .select(*keys, *[f"row.{name}" for name in others], "copies")
-    )
+    identified = raw.filter(is_present(id_column)).select(*keys, *others)
+    return in_snapshots(first_per_key(identified, keys, list(map(F.asc_nulls_last, others))))
 
 
 def stops(raw: DataFrame) -> DataFrame:
@@ -55,7 +50,7 @@ def stops(raw: DataFrame) -> DataFrame:
 
 def placed(kept_stops: DataFrame) -> DataFrame:
     """The stops that have a place."""
-    return kept_stops.filter(F.isnotnull("latitude")).drop("stop_name", "stop_lat", "stop_lon", "copies")
+    return kept_stops.filter(F.isnotnull("latitude")).drop("stop_name", "stop_lat", "stop_lon")
 
 
 def routes(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Aggregates that pick one whole row of a group.
 
-Unlike a ranking window they combine on the map side, so a key that is repeated a billion times costs one shuffled
-row per task, and they also work in streaming aggregations.
+They combine on the map side, work beside other aggregates and work in streams. Where the row is all that is wanted,
+``operators.ranking.first_per_key`` is faster.
 """
 
 from pyspark.sql import Column

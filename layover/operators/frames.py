@@ -15,6 +15,9 @@ from layover.sinks.folders import work_folder
 
 T = TypeVar("T")
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+SPLIT_BYTES = 128 << 20
+
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
@@ -36,13 +39,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table that lies in only a few files, ahead of heavy work per row.
+    """Give every core a share of a table of bodies or files that is too small on disk to be read in as many splits.
 
-    Large tables are read in enough splits already and are not shuffled.
+    Spark sizes tasks by compressed bytes, and parsing a body costs far more than shuffling it. Larger tables are
+    returned as they are.
     """
-    if rows.isStreaming or len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= cores * SPLIT_BYTES:
         return rows
-    return rows.hint("rebalance")
+    return rows.repartition(cores)
 
 
 @contextmanager

@@ -5,6 +5,8 @@ chunks' edges meet per key. A chunk expression must not decrease along the order
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ def _packed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
     """Add the structs ``previous`` and ``next``: the adjacent rows of the same key, null at its two ends."""
-    packed = _packed(rows, keys, order, chunk).repartition(*keys, "_chunk")
+    # The join would add these filters to its sides in different ways, and they could then not share one shuffle.
+    complete = reduce(and_, map(F.isnotnull, [*keys, "_chunk"]))
+    packed = _packed(rows, keys, order, chunk).filter(complete).repartition(*keys, "_chunk")
 
     across = Window.partitionBy(*keys).orderBy("_chunk")
     borders = (

@@ -1,6 +1,6 @@
 """From the raw layer through cleaned tables to the modelled table: one row per route and service day."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -58,14 +58,17 @@ def route_days(events: DataFrame, fixes: DataFrame, active_alerts: DataFrame, pl
     )
 
 
-def build(lake: Lake, root: str, run_id: str, dates: Iterable[date] | None = None) -> DataFrame:
+def build(lake: Lake, root: str, run_id: str, dates: Sequence[date] | None = None) -> DataFrame:
     """Write the cleaned tables and then the mart below the root, for the given service days or all, and return it.
 
     Every table replaces only the dates that the run covers. After a stop, the same ``run_id`` skips the tables that
     were finished.
     """
     spark, progress = lake.spark, Progress(lake.spark, root, run_id)
-    wanted = F.lit(True) if dates is None else F.col("service_date").isin(list(dates))
+    wanted, updates, calls = F.lit(True), lake.table("trip_updates"), lake.calls
+    if dates is not None:
+        wanted, calls = F.col("service_date").isin(list(dates)), calls.covering(dates)
+        updates = updates.filter(F.col("start_date").isin([f"{day:%Y%m%d}" for day in dates]))
 
     def table(name: str, rows: DataFrame, partition: str = "service_date") -> DataFrame:
         path = f"{root}/{name}"
@@ -76,7 +79,7 @@ def build(lake: Lake, root: str, run_id: str, dates: Iterable[date] | None = Non
         """Tables with a few rows per day that reach far beyond the feeds are written whole, in monthly partitions."""
         return table(name, rows.withColumn("month", F.trunc("service_date", "month")), "month").drop("month")
 
-    events = predictions.with_delays(lake.stop_events.filter(wanted), lake.calls, keep_unmatched=True)
+    events = predictions.with_delays(predictions.stop_events(updates), calls, keep_unmatched=True)
     fixes = lake.fixes.withColumn("service_date", local_date("fix_time"))
     cleaned = concurrently(
         spark,

@@ -10,18 +10,34 @@ from layover.operators.frames import cached, union_all
 from layover.sinks.tables import replace_partitions
 
 
-def _broken(rows: DataFrame, table: str, key: Column, **rules: Column) -> DataFrame:
-    """One finding per kept row and rule that it breaks. Every table has the rule that keys must not repeat."""
-    rules[f"{table}_repeated_key"] = F.col("copies") > 1
+def _broken(rows: DataFrame, key: Column, **rules: Column) -> DataFrame:
+    """One finding per kept row and rule that it breaks."""
     names = F.array(*[F.when(broken, rule) for rule, broken in rules.items()])
     found = rows.select("snapshot_date", F.explode(names).alias("rule"), key.alias("key"))
     return found.filter(F.isnotnull("rule")).withColumn("violations", F.lit(1).cast("long"))
 
 
-def _keyless(raw: DataFrame, table: str) -> DataFrame:
-    """Rows without a key have none to report, so they are only counted."""
-    counted = raw.filter(~timetable.has_key(table)).groupBy("partition_date").agg(F.count("*").alias("violations"))
-    return timetable.in_snapshots(counted).withColumn("rule", F.lit(f"{table}_no_key"))
+def _key_findings(lake: Lake) -> DataFrame:
+    """The repeated keys of all tables. Rows without a key have none to report, so they are only counted."""
+
+    def keys(table: str) -> DataFrame:
+        parts = [part for column in timetable.key_columns(table) for part in (F.lit("#"), column.cast("string"))]
+        return lake.table(table).select(F.lit(table).alias("table"), "partition_date", F.concat(*parts[1:]).alias("key"))
+
+    keyless = F.isnull("key")
+    return (
+        union_all(map(keys, timetable.ID_COLUMNS))
+        .groupBy("table", "partition_date", "key")
+        .count()
+        .filter(keyless | (F.col("count") > 1))
+        .select(
+            "partition_date",
+            F.concat("table", F.when(keyless, "_no_key").otherwise("_repeated_key")).alias("rule"),
+            "key",
+            F.when(keyless, F.col("count")).otherwise(1).alias("violations"),
+        )
+        .transform(timetable.in_snapshots)
+    )
 
 
 def _with_known(rows: DataFrame, targets: DataFrame, id_column: str) -> DataFrame:
@@ -38,7 +54,6 @@ def _trip_findings(lake: Lake) -> DataFrame:
     trips = _with_known(_with_known(lake.trips.rows, lake.routes.rows, "route_id"), services, "service_id")
     return _broken(
         trips.join(lengths, ["snapshot_date", "trip_id"], "left"),
-        "trips",
         F.col("trip_id"),
         trip_unknown_route=F.isnull("known_route_id"),
         trip_unknown_service=F.isnull("known_service_id"),
@@ -51,7 +66,6 @@ def _call_findings(lake: Lake) -> DataFrame:
     bad_arrival, bad_departure = (F.isnotnull(f"{kind}_time") & F.isnull(f"{kind}_clock") for kind in ("arrival", "departure"))
     return _broken(
         _with_known(_with_known(calls, lake.trips.rows, "trip_id"), lake.stops.rows, "stop_id"),
-        "stop_times",
         F.concat_ws("#", "trip_id", "stop_sequence"),
         call_unknown_trip=F.isnull("known_trip_id"),
         call_unknown_stop=F.isnull("known_stop_id"),
@@ -64,12 +78,10 @@ def findings(lake: Lake) -> DataFrame:
     """One row per snapshot, rule and offending ``key``, with the number of ``violations`` that it stands for."""
     return union_all(
         [
-            _broken(lake.stops.rows, "stops", F.col("stop_id"), stop_without_place=F.isnull("latitude")),
-            _broken(lake.routes.rows, "routes", F.col("route_id")),
-            _broken(lake.calendar.rows, "calendar", F.col("service_id")),
+            _broken(lake.stops.rows, F.col("stop_id"), stop_without_place=F.isnull("latitude")),
             _trip_findings(lake),
             _call_findings(lake),
-            *[_keyless(lake.table(table), table) for table in timetable.ID_COLUMNS],
+            _key_findings(lake),
         ]
     )
 

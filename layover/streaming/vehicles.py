@@ -43,7 +43,7 @@ def unique_fixes(raw: DataFrame) -> DataFrame:
         .groupBy("fix_time", "vehicle_id")
         .agg(positions.chosen_report().alias("report"), F.min("batch").alias("passed_on"), F.max("batch").alias("last_seen"))
         .filter(F.col("passed_on") == F.col("last_seen"))
-        .select("vehicle_id", "fix_time", *positions.typed_columns("report"), "report.ingestion_time", "passed_on")
+        .select("vehicle_id", "fix_time", *positions.typed_columns("report."), "report.ingestion_time", "passed_on")
     )
 
 
@@ -85,7 +85,7 @@ def start_latest_positions(
 
 def latest_positions(stored: DataFrame) -> DataFrame:
     """Where each vehicle last was, from the table of newest reports."""
-    return stored.withColumn("report", F.struct("*")).select("vehicle_id", "fix_time", *positions.typed_columns("report"))
+    return stored.select("vehicle_id", "fix_time", *positions.typed_columns())
 
 
 def activity_reports(raw: DataFrame) -> DataFrame:

@@ -27,6 +27,12 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """The same with ten times the routes."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     """The folder of a tiny network full of odd rows."""

@@ -80,8 +80,8 @@ def test_no_late_run_in_training_gives_low_risks(runs, tmp_path):
     assert 0 <= max(tuples(risks, "risk"))[0] < 0.01
 
 
-def test_alert_effects_are_learnt_from_the_wording(spark, sample, tmp_path):
-    alerts = Lake(spark, sample.replace("sf0.01", "sf0.1")).table("alerts")
+def test_alert_effects_are_learnt_from_the_wording(spark, large_sample, tmp_path):
+    alerts = Lake(spark, large_sample).table("alerts")
     result = alert_effects.train(alerts, str(tmp_path))
     tested = result.toPandas().dropna(subset=["known_effect"])
     accuracy = (tested.known_effect == tested.predicted_effect).mean()

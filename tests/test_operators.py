@@ -9,13 +9,16 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from layover.analytics.vehicles import gps_jumps
 from layover.functions.times import bucket
+from layover.lake import Lake
 from layover.network import rides, walking
 from layover.operators import graphs, sequences
 from layover.operators.batches import time_slices
 from layover.operators.frames import materialized, with_computed
 from layover.operators.joins import salted_join
 from layover.operators.percentiles import percentiles
+from layover.operators.ranking import first_per_key
 from layover.operators.snapshots import Snapshots
 from layover.sinks.folders import shared_root
 from tests import support
@@ -67,6 +70,18 @@ def test_salted_join_equals_a_plain_one(spark, series):
     assert tuples(salted_join(left, right, ["key"], rows_per_task=20)) == tuples(left.join(right, "key"))
 
 
+def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark, series):
+    first = first_per_key(spark.createDataFrame(series, "key string, t int"), ["key"], [F.desc("t")])
+    assert "1, Partial" in support.plan(first)
+    assert dict(tuples(first)) == {key: times[-1] for key, times in by_key(series).items()}
+
+
+def test_neighbours_read_their_input_once(spark, odd):
+    jumps = gps_jumps(Lake(spark, odd).fixes)
+    jumps.collect()
+    assert support.plan(jumps).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_percentiles_are_exact(spark, series):
     values = [(key, time // 10) for key, time in series]
     found = percentiles(spark.createDataFrame(values, "key string, v int"), ["key"], "v", {"p7": 7, "p50": 50, "p100": 100})

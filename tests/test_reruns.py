@@ -15,7 +15,7 @@ from layover.plans import mart, raw_layer
 from layover.plans.progress import Progress
 from layover.sinks import tables
 from layover.sinks.folders import Location
-from tests import support
+from tests import odd_lake, support
 from tests.support import assert_same, files_below, tuples
 
 
@@ -50,8 +50,9 @@ def test_unusable_predictions_and_calls_are_set_aside(spark, lake, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rejects").count() + predictions.predictions(raw).count() == raw.count()
 
     timetable.write_stop_times(lake.table("stop_times"), f"{tmp_path}/calls", f"{tmp_path}/bad_calls")
-    kept = lake.calls.rows.agg(F.sum("copies")).first()[0]
-    assert spark.read.parquet(f"{tmp_path}/bad_calls").count() + kept == lake.table("stop_times").count()
+    keyed = lake.table("stop_times").join(lake.calls.rows.select("trip_id").distinct(), "trip_id", "left_semi")
+    usable = keyed.filter(F.col("partition_date").isin(odd_lake.SNAPSHOTS) & F.col("stop_sequence").rlike(r"^ ?\d+$"))
+    assert spark.read.parquet(f"{tmp_path}/bad_calls").count() + usable.count() == lake.table("stop_times").count()
 
 
 def test_compaction_makes_one_file_per_small_date_and_replaces_only_its_dates(spark, lake, tmp_path):
