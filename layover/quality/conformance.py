@@ -8,6 +8,7 @@ aggregate or a join within the feed. A finding has a ``rule``, a ``severity`` an
 from collections.abc import Iterable
 from zoneinfo import available_timezones
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,8 +91,7 @@ def _fields(spark: SparkSession) -> DataFrame:
         }
         for name, field, required, kind in fields
     ]
-    schema = "file_name string, field string, required boolean, format string, codes array<string>, defines string, refers_to string"
-    return F.broadcast(materialized(spark.createDataFrame(rows, schema)))
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
 
 def _per_file(values: dict[str, Iterable[str]]) -> Column:
@@ -137,7 +137,7 @@ def _records(files: DataFrame) -> DataFrame:
     offsets = sizes.select(*block, (or_zero(F.sum("size").over(earlier)) + 2).alias("first_line"))
 
     cells = F.transform("names", lambda _, index: present(F.get("cells", index)))
-    return csv_files.records(spread(blocks.join(offsets, block)), [*FEED, "file_name", "first_line", "names"]).select(
+    return csv_files.records(spread(blocks).join(offsets, block), [*FEED, "file_name", "first_line", "names"]).select(
         *FEED,
         "file_name",
         (F.col("first_line") + F.col("line")).alias("line"),
