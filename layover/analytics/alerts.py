@@ -38,7 +38,10 @@ def affected_runs(alerts: DataFrame, events: DataFrame) -> DataFrame:
     )
 
     route, stop, anything = F.col("route_id"), F.col("stop_id"), F.lit("")
-    targets = [F.struct(r.alias("named_route"), s.alias("named_stop")) for r, s in ((route, anything), (anything, stop), (route, stop))]
+    targets = [
+        F.struct(r.alias("named_route"), s.alias("named_stop"))
+        for r, s in ((route, anything), (anything, stop), (route, stop))
+    ]
     lookups = events.select(
         "service_date", "trip_id", "stop_sequence", event_time().alias("time"), F.inline(F.array(*targets))
     ).withColumn("slot", bucket(F.unix_micros("time"), reach))
@@ -47,7 +50,11 @@ def affected_runs(alerts: DataFrame, events: DataFrame) -> DataFrame:
         lookups.join(showings, ["named_route", "named_stop", "slot"])
         .filter(F.unix_micros("time").between(F.col("shown_from"), F.col("shown_to")))
         .groupBy("alert", "service_date", "trip_id")
-        .agg(F.count_distinct("stop_sequence").alias("stop_events"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        .agg(
+            F.count_distinct("stop_sequence").alias("stop_events"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
         .select("alert.*", "service_date", "trip_id", "stop_events", "first_time", "last_time")
     )
 
@@ -65,7 +72,9 @@ def route_alert_time(alerts: DataFrame) -> DataFrame:
         .groupBy("route_id", bucket(second, COVER_SECONDS))
         .agg(F.min(second).alias("opens"), (F.max(second) + COVER_SECONDS).alias("closes"))
         .withColumn("day", F.explode(F.sequence(bucket("opens", DAY), bucket(F.col("closes") - 1, DAY))))
-        .withColumns({"opens": F.greatest("opens", F.col("day") * DAY), "closes": F.least("closes", (F.col("day") + 1) * DAY)})
+        .withColumns(
+            {"opens": F.greatest("opens", F.col("day") * DAY), "closes": F.least("closes", (F.col("day") + 1) * DAY)}
+        )
     )
     in_time = Window.partitionBy(*route_day).orderBy("opens", "closes")
     return (
@@ -74,7 +83,11 @@ def route_alert_time(alerts: DataFrame) -> DataFrame:
         .groupBy(*route_day, "stretch")
         .agg((F.max("closes") - F.min("opens")).alias("seconds"))
         .groupBy(*route_day)
-        .agg(F.sum("seconds").alias("covered_seconds"), F.count("*").alias("stretches"), F.max("seconds").alias("longest_seconds"))
+        .agg(
+            F.sum("seconds").alias("covered_seconds"),
+            F.count("*").alias("stretches"),
+            F.max("seconds").alias("longest_seconds"),
+        )
         .withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
         .withColumnRenamed("day", "utc_date")
     )

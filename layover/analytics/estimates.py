@@ -35,7 +35,7 @@ def write_activity_summaries(vehicle_positions: DataFrame, path: str) -> DataFra
 
 
 def active_counts(summaries: DataFrame) -> DataFrame:
-    """Reports and distinct vehicles and trips per route and day, per route, per day and overall, from summaries alone."""
+    """Reports, vehicles and trips per route and day, per route, per day and overall, from the summaries alone."""
     level = F.get(F.lit(["route_day", "route", "day", "all"]), F.grouping_id().cast("int"))
     estimates = [or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name) for name in ("vehicles", "trips")]
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from layover.clean import predictions, timetable
 from layover.clean.predictions import EVENT_KEY, event_time
 from layover.functions.times import bucket, local_hour, seconds_between
-from layover.functions.values import is_present, or_empty, or_zero
+from layover.functions.values import date_value, is_present, or_empty, or_zero
 from layover.operators.frames import materialized
 from layover.operators.joins import salted_join
 from layover.operators.percentiles import percentiles
@@ -29,7 +29,7 @@ def trip_delivery(trip_updates: DataFrame, days: DataFrame, trips: Versioned) ->
     named = trip_updates.filter(is_present("trip_id"))
     seen_days = predictions.with_service_date(named.select("start_date").distinct())
     first, last = seen_days.agg(F.min("service_date"), F.max("service_date")).first()
-    covered = days.filter(F.col("service_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    covered = days.filter(F.col("service_date").between(date_value(first), date_value(last)))
     planned = timetable.planned_runs(covered, trips).select(*RUN, "route_id", F.lit(True).alias("planned"))
 
     # One number that orders rows by poll and then by cancellation keeps this a hash aggregate.
@@ -41,9 +41,15 @@ def trip_delivery(trip_updates: DataFrame, days: DataFrame, trips: Versioned) ->
         .agg(F.max("verdict").alias("verdict"), F.count_if("has_event").alias("stop_events"))
         .transform(predictions.with_service_date)
     )
-    status = F.when(F.isnull("verdict"), "unseen").when(F.pmod("verdict", F.lit(2)) == 1, "cancelled").otherwise("operated")
+    status = (
+        F.when(F.isnull("verdict"), "unseen").when(F.pmod("verdict", F.lit(2)) == 1, "cancelled").otherwise("operated")
+    )
     return planned.join(seen, RUN, "full").select(
-        *RUN, F.isnotnull("planned").alias("planned"), "route_id", status.alias("status"), or_zero("stop_events").alias("stop_events")
+        *RUN,
+        F.isnotnull("planned").alias("planned"),
+        "route_id",
+        status.alias("status"),
+        or_zero("stop_events").alias("stop_events"),
     )
 
 
@@ -104,7 +110,9 @@ def passages(events: DataFrame) -> DataFrame:
 def segment_travel_times(events: DataFrame) -> DataFrame:
     """The typical and the bad-day travel time between neighbouring stops, by local hour."""
     moves = passages(events).withColumn("local_hour", local_hour("started"))
-    times = percentiles(moves, ["from_stop_id", "to_stop_id", "local_hour"], "seconds", {"median_seconds": 50, "p90_seconds": 90})
+    times = percentiles(
+        moves, ["from_stop_id", "to_stop_id", "local_hour"], "seconds", {"median_seconds": 50, "p90_seconds": 90}
+    )
     return times.withColumnRenamed("total", "passages")
 
 
@@ -114,7 +122,9 @@ def prediction_error(polled: DataFrame) -> DataFrame:
     ``polled`` has one prediction per stop and poll, so a stop's window is no longer than the number of polls.
     """
     newest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("ingestion_time"))
-    final = F.first(F.struct("ingestion_time", "arrival", "route_id")).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    final = F.first(F.struct("ingestion_time", "arrival", "route_id")).over(
+        newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    )
     horizon, error = seconds_between("ingestion_time", "arrival"), seconds_between("final.arrival", "arrival")
     band = F.greatest(*[F.when(horizon >= start, start) for start in HORIZONS])
     return (
@@ -144,7 +154,11 @@ def missed_connections(events: DataFrame, calls: Versioned) -> DataFrame:
     timed = predictions.with_planned(events.dropna(subset=["route_id", "stop_id"]), calls)
     sides = F.array(
         *[
-            F.struct(F.lit(side).alias("side"), F.unix_seconds(f"planned_{side}").alias("due"), F.unix_seconds(side).alias("at"))
+            F.struct(
+                F.lit(side).alias("side"),
+                F.unix_seconds(f"planned_{side}").alias("due"),
+                F.unix_seconds(side).alias("at"),
+            )
             for side in ("arrival", "departure")
         ]
     )
@@ -177,7 +191,9 @@ def missed_connections(events: DataFrame, calls: Versioned) -> DataFrame:
         .agg(
             F.sum(pairs).alias("connections"),
             F.sum(F.when(wait < 0, pairs).otherwise(0)).alias("missed"),
-            (F.sum(F.when(wait >= 0, pairs * wait.cast("double"))) / F.sum(F.when(wait >= 0, pairs))).alias("mean_wait"),
+            (
+                F.sum(F.when(wait >= 0, pairs * wait.cast("double"))) / F.sum(F.when(wait >= 0, pairs))
+            ).alias("mean_wait"),
         )
     )
 
@@ -193,7 +209,9 @@ def peak_runs(events: DataFrame) -> DataFrame:
         .agg(F.min("route_id").alias("route_id"), F.min(event_time()).alias("start"), F.max(event_time()).alias("end"))
         .filter(F.isnotnull("route_id") & (F.col("start") < F.col("end")))
     )
-    steps = F.array(*[F.struct(F.col(time).alias("at"), F.lit(step).alias("step")) for time, step in (("start", 1), ("end", -1))])
+    steps = F.array(
+        *[F.struct(F.col(time).alias("at"), F.lit(step).alias("step")) for time, step in (("start", 1), ("end", -1))]
+    )
     so_far = Window.partitionBy(*line).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.withColumn("route_id", F.explode(F.array("route_id", F.lit(None))))

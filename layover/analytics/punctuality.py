@@ -22,7 +22,7 @@ def is_late() -> Column:
 
 
 def by_route_and_day(delays: DataFrame) -> DataFrame:
-    """Sums from which any coarser punctuality figure follows. A busy route shrinks to one row per day on the map side."""
+    """Sums from which all coarser figures follow. A busy route shrinks to one row per day on the map side."""
     return delays.groupBy("route_id", "service_date").agg(
         F.count("*").alias("events"),
         F.count_if(is_early()).alias("early"),
@@ -96,7 +96,9 @@ def worst_stops(delays: DataFrame, stops: Versioned, top: int = 10) -> DataFrame
 
 def runs(delays: DataFrame) -> DataFrame:
     """One row per run: its route and vehicle, its ``first`` and ``last`` event by sequence, and its ``worst_delay``."""
-    event = F.struct("stop_sequence", F.unix_seconds(event_time()).alias("time"), "delay_seconds", "planned", "route_id")
+    event = F.struct(
+        "stop_sequence", F.unix_seconds(event_time()).alias("time"), "delay_seconds", "planned", "route_id"
+    )
     return delays.groupBy("trip_id", "service_date").agg(
         F.min("route_id").alias("route_id"),
         F.min("vehicle_id").alias("vehicle_id"),

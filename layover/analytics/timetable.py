@@ -20,7 +20,10 @@ def in_call_order(*columns: Column | str) -> Column:
 def _span_columns() -> list[Column]:
     """When a trip's first timed call leaves and its last one arrives."""
     timed_sequence = F.when(F.isnotnull("leaves"), F.col("stop_sequence"))
-    return [F.min_by("leaves", timed_sequence).alias("start_seconds"), F.max_by("arrives", timed_sequence).alias("end_seconds")]
+    return [
+        F.min_by("leaves", timed_sequence).alias("start_seconds"),
+        F.max_by("arrives", timed_sequence).alias("end_seconds"),
+    ]
 
 
 def trip_spans(calls: DataFrame) -> DataFrame:
@@ -37,7 +40,9 @@ def changes(calls: Versioned) -> DataFrame:
         .select(*TRIP, F.struct(*[F.col("calls")[name].alias(name) for name in compared]).alias("itinerary"))
     )
     new = itineraries.withColumnRenamed("itinerary", "new")
-    old = itineraries.select("trip_id", calls.snapshots.after("snapshot_date").alias("snapshot_date"), F.col("itinerary").alias("old"))
+    old = itineraries.select(
+        "trip_id", calls.snapshots.after("snapshot_date").alias("snapshot_date"), F.col("itinerary").alias("old")
+    )
 
     change = (
         F.when(F.isnull("old"), "added")
@@ -55,11 +60,13 @@ def changes(calls: Versioned) -> DataFrame:
 
 
 def trip_dimension(trips: DataFrame, routes: DataFrame, calls: DataFrame, stops: DataFrame) -> DataFrame:
-    """Every kept trip of every snapshot with its agency, end stops, times and length as the crow flies between stops."""
+    """Every kept trip of every snapshot with its agency, end stops, times and straight length from stop to stop."""
     place = F.when(F.isnotnull("latitude"), F.struct("latitude", "longitude"))
     step = distance("before.latitude", "before.longitude", "latitude", "longitude")
     journeys = (
-        calls.join(stops.select("snapshot_date", "stop_id", "latitude", "longitude"), ["snapshot_date", "stop_id"], "left")
+        calls.join(
+            stops.select("snapshot_date", "stop_id", "latitude", "longitude"), ["snapshot_date", "stop_id"], "left"
+        )
         .withColumn("before", last_before(place, along_trip()))
         .groupBy(*TRIP)
         .agg(
@@ -161,7 +168,14 @@ def planned_headways(days: DataFrame, trips: Versioned, calls: Versioned) -> Dat
         )
     )
     return per_day_type.join(day_types, ["route_id", "day_type"]).select(
-        "service_date", "route_id", "direction_id", "stop_id", "departures", "first_seconds", "last_seconds", "max_gap_seconds"
+        "service_date",
+        "route_id",
+        "direction_id",
+        "stop_id",
+        "departures",
+        "first_seconds",
+        "last_seconds",
+        "max_gap_seconds",
     )
 
 
@@ -177,4 +191,6 @@ def route_patterns(trips: DataFrame, calls: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trips"))
     )
     main = patterns.groupBy(*line).agg(F.min(F.struct(-F.col("trips"), "pattern"))["pattern"].alias("main"))
-    return patterns.join(main, line).select(*line, "pattern", "trips", (F.col("pattern") == F.col("main")).alias("is_main"))
+    return patterns.join(main, line).select(
+        *line, "pattern", "trips", (F.col("pattern") == F.col("main")).alias("is_main")
+    )

@@ -33,7 +33,7 @@ def _seconds(a: Column, b: Column) -> Column:
 
 
 def _tracks(fixes: DataFrame, *more: str) -> DataFrame:
-    """Each fix as ``this`` beside its neighbours. A vehicle has one fix per second at most, so a day of it fits a task."""
+    """Each fix as ``this`` beside its neighbours. With one fix per second at most, a vehicle's day fits a task."""
     tracks = with_neighbours(fixes.select(*FIX, *PLACE, *more), ["vehicle_id"], ["fix_time"], utc_date("fix_time"))
     return tracks.withColumn("this", F.struct("fix_time", *PLACE))
 
@@ -95,13 +95,19 @@ def nearest_stop(fixes: DataFrame, stops: Versioned, radius_m: float = 200) -> D
     """
 
     def candidates(kept: DataFrame) -> DataFrame:
-        return _stop_cells(placed(kept).groupBy("snapshot_date", *PLACE).agg(F.min("stop_id").alias("stop_id")), radius_m)
+        return _stop_cells(
+            placed(kept).groupBy("snapshot_date", *PLACE).agg(F.min("stop_id").alias("stop_id")), radius_m
+        )
 
     located = fixes.select(*FIX, *PLACE, cell(*PLACE, 2 * radius_m).alias("cell"))
     pairs = stops.transform(candidates).attach(located, local_date("fix_time"), ["cell"], "left")
     pairs = with_computed(pairs, distance_m=distance(*PLACE, "stop_lat", "stop_lon"))
     nearest = F.min(F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "stop_id")))
-    return pairs.groupBy("fix_time", "vehicle_id").agg(nearest.alias("nearest")).select(*FIX, "nearest.stop_id", "nearest.distance_m")
+    return (
+        pairs.groupBy("fix_time", "vehicle_id")
+        .agg(nearest.alias("nearest"))
+        .select(*FIX, "nearest.stop_id", "nearest.distance_m")
+    )
 
 
 def stop_passings(fixes: DataFrame, calls: Versioned, stops: Versioned, radius_m: float = 100) -> DataFrame:
@@ -114,7 +120,13 @@ def stop_passings(fixes: DataFrame, calls: Versioned, stops: Versioned, radius_m
     )
     located = (
         fixes.filter(F.isnotnull("trip_id"))
-        .select(*FIX, *PLACE, "trip_id", local_date("fix_time").alias("local_date"), cell(*PLACE, 2 * radius_m).alias("cell"))
+        .select(
+            *FIX,
+            *PLACE,
+            "trip_id",
+            local_date("fix_time").alias("local_date"),
+            cell(*PLACE, 2 * radius_m).alias("cell"),
+        )
         .withColumn("snapshot_date", editions.in_force("local_date"))
     )
     key = ["local_date", "vehicle_id", "trip_id", "stop_sequence", "stop_id"]
@@ -148,14 +160,22 @@ def with_next_stop(fixes: DataFrame, predictions: DataFrame, max_age_seconds: in
     """Every fix with the prediction for its trip's next stop that was current at its time, if a fresh one was."""
     # Fixes fall on whole seconds, so of the polls within one second only the last can ever be current.
     known_from = -bucket(-F.unix_micros("ingestion_time"), 1_000_000)
-    rank = F.struct("ingestion_time", F.bitwise_not("stop_sequence").alias("nearness"), event_time().alias("time"), "stop_id")
+    rank = F.struct(
+        "ingestion_time", F.bitwise_not("stop_sequence").alias("nearness"), event_time().alias("time"), "stop_id"
+    )
     current = (
         predictions.groupBy(known_from.alias("known_from"), "trip_id")
         .agg(F.max(rank).alias("prediction"))
         .withColumn("known_to", F.unix_seconds("prediction.ingestion_time") + max_age_seconds)
     )
     matched = as_of_join(
-        fixes.select(*FIX, "trip_id"), current, ["trip_id"], F.unix_seconds("fix_time"), "known_from", "known_to", width=900
+        fixes.select(*FIX, "trip_id"),
+        current,
+        ["trip_id"],
+        F.unix_seconds("fix_time"),
+        "known_from",
+        "known_to",
+        width=900,
     )
     return matched.select(
         *FIX,

@@ -57,7 +57,12 @@ def freezing_spells(archive_days: DataFrame, at_least_days: int = 3) -> DataFram
 
 def condition() -> Column:
     """A day's weather in one word, from its ``snow`` and ``prcp``."""
-    return F.when(F.col("snow") > 0, "snow").when(F.col("prcp") > 0, "rain").when(F.isnotnull("prcp"), "dry").otherwise("unknown")
+    return (
+        F.when(F.col("snow") > 0, "snow")
+        .when(F.col("prcp") > 0, "rain")
+        .when(F.isnotnull("prcp"), "dry")
+        .otherwise("unknown")
+    )
 
 
 def delay_by_condition(delays: DataFrame, home_weather: DataFrame) -> DataFrame:
@@ -90,7 +95,9 @@ def delay_correlation(delays: DataFrame, home_observations: DataFrame, at_least_
         .agg(
             F.count("*").alias("days"),
             F.when(x_varies, F.try_divide(covariance, F.var_pop("x"))).alias("slope"),
-            F.when(x_varies & y_varies, F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y"))).alias("correlation"),
+            F.when(
+                x_varies & y_varies, F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y"))
+            ).alias("correlation"),
         )
         .filter(F.col("days") >= at_least_days)
     )

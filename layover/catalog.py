@@ -24,6 +24,10 @@ def queries(*modules: str) -> dict[str, Query]:
     """The public functions of the named modules, or of all."""
     found = {}
     for module in (import_module(f"layover.{name}") for name in modules or MODULES):
-        own = [value for value in vars(module).values() if inspect.isfunction(value) and value.__module__ == module.__name__]
+        own = [
+            value
+            for value in vars(module).values()
+            if inspect.isfunction(value) and value.__module__ == module.__name__
+        ]
         found |= {function.__name__: function for function in own if not function.__name__.startswith("_")}
     return found

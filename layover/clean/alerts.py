@@ -47,10 +47,13 @@ def episodes(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFram
     in_time = Window.partitionBy("alert").orderBy("slot")
     silence = F.unix_micros("opened") - F.unix_micros(F.lag("last.ingestion_time").over(in_time))
     slots = slots.withColumn("begins", F.coalesce(silence > gap, F.lit(True))).withColumn(
-        "first_seen", F.max(F.when(F.col("begins"), F.col("opened"))).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+        "first_seen",
+        F.max(F.when(F.col("begins"), F.col("opened"))).over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
     )
 
-    named = rows.select("alert", "slot", present("route_id").alias("route_id"), present("stop_id").alias("stop_id")).distinct()
+    named = rows.select(
+        "alert", "slot", present("route_id").alias("route_id"), present("stop_id").alias("stop_id")
+    ).distinct()
     reach = (
         named.join(slots.select("alert", "slot", "first_seen"), ["alert", "slot"])
         .groupBy("alert", "first_seen")

@@ -13,7 +13,7 @@ from layover.functions.times import utc_date
 from layover.functions.values import ColumnOrName, epoch, is_present, number, present, whole
 from layover.operators.frames import with_computed
 from layover.operators.ranking import first_per_key
-from layover.sinks.tables import replace_partitions
+from layover.sinks.tables import replace_with_rejects
 
 # What decides between reports of one vehicle and second, in this order.
 PRECEDENCE = ("ingestion_time", "trip_id", "route_id", "latitude", "longitude", "bearing", "speed", "timestamp")
@@ -78,6 +78,7 @@ def fixes_with_copies(raw: DataFrame) -> DataFrame:
 
 def write_fixes(raw: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Write the fixes by their UTC date, set aside the invalid rows, and return the table. A rerun adds nothing."""
-    invalid = parsed(raw).filter(F.isnotnull("reason")).select(*raw.columns, "reason")
-    replace_partitions(invalid.withColumn("ingestion_date", utc_date("ingestion_time")), quarantine, "ingestion_date")
-    return replace_partitions(fixes_with_copies(raw).withColumn("fix_date", utc_date("fix_time")), path, "fix_date")
+    cleaned = fixes_with_copies(raw).withColumn("fix_date", utc_date("fix_time"))
+    dated = parsed(raw).withColumn("ingestion_date", utc_date("ingestion_time"))
+    invalid = dated.filter(F.isnotnull("reason")).select(*raw.columns, "reason", "ingestion_date")
+    return replace_with_rejects(cleaned, path, "fix_date", invalid, quarantine, "ingestion_date")

@@ -116,8 +116,8 @@ def unusable(raw: DataFrame) -> DataFrame:
 def write_stop_events(raw: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Write the stop events by service day, set aside the unusable rows, and return the table. A rerun adds nothing."""
     rejected = unusable(raw).withColumn("ingestion_date", utc_date("ingestion_time"))
-    tables.replace_partitions(rejected, quarantine, "ingestion_date")
-    return tables.replace_partitions(stop_events_with_polls(raw), path, "service_date")
+    events = stop_events_with_polls(raw)
+    return tables.replace_with_rejects(events, path, "service_date", rejected, quarantine, "ingestion_date")
 
 
 def merge_stop_events(raw_batch: DataFrame, path: str) -> None:
@@ -155,4 +155,6 @@ def with_delays(events: DataFrame, calls: Versioned, keep_unmatched: bool = Fals
     paired = with_computed(timed, pair=F.when(*compared("arrival")).when(*compared("departure")))
     if not keep_unmatched:
         paired = paired.filter(F.isnotnull("pair"))
-    return paired.select(*events.columns, "pair.*", seconds_between("pair.planned", "pair.actual").alias("delay_seconds"))
+    return paired.select(
+        *events.columns, "pair.*", seconds_between("pair.planned", "pair.actual").alias("delay_seconds")
+    )

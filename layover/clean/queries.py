@@ -1,10 +1,9 @@
 """Run each cleaning job on the tables of a folder, into a new place, and return what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from layover.clean import alerts, positions, predictions, stop_history as history, timetable, weather
-from layover.functions.values import day
+from layover.functions.values import date_value, day
 from layover.ingest import realtime
 from layover.lake import Lake
 from layover.operators.batches import time_slices
@@ -23,7 +22,9 @@ def clean_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final arrival and departure per run and stop."""
     root = work_folder(spark, "stop-events")
-    return predictions.write_stop_events(Lake(spark, data_dir).table("trip_updates"), f"{root}/events", f"{root}/quarantine")
+    return predictions.write_stop_events(
+        Lake(spark, data_dir).table("trip_updates"), f"{root}/events", f"{root}/quarantine"
+    )
 
 
 def merge_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,9 @@ def merge_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per continuous showing of an alert."""
-    return alerts.write_episodes(Lake(spark, data_dir).table("alerts"), work_folder(spark, "episodes")).drop("first_date")
+    return alerts.write_episodes(
+        Lake(spark, data_dir).table("alerts"), work_folder(spark, "episodes")
+    ).drop("first_date")
 
 
 def clean_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def stop_history(spark: SparkSession, data_dir: str) -> DataFrame:
     if not stops.snapshots.dates:
         return history.write_history(stops, path)
     *earlier, latest = stops.snapshots.dates
-    before = stops.raw.filter(day("partition_date") < F.lit(latest))
+    before = stops.raw.filter(day("partition_date") < date_value(latest))
     history.write_history(Versioned(before, timetable.stops, Snapshots(tuple(earlier))), path)
     return history.merge_snapshot(stops, latest, path)
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.functions.values import or_zero
+from layover.functions.values import date_value, or_zero
 from layover.operators.snapshots import Versioned
 from layover.sinks import tables
 
@@ -21,7 +21,10 @@ def versions(stops: Versioned) -> DataFrame:
     """The dimension, built from all snapshots at once. A stop has one row per snapshot, so its window is small."""
     in_time = Window.partitionBy("stop_id").orderBy("snapshot_date")
     shown = stops.rows.select(
-        "stop_id", "snapshot_date", F.struct(*TRACKED).alias("looks"), stops.snapshots.after("snapshot_date").alias("until")
+        "stop_id",
+        "snapshot_date",
+        F.struct(*TRACKED).alias("looks"),
+        stops.snapshots.after("snapshot_date").alias("until"),
     )
     continues = F.lag(F.struct("looks", F.col("until").alias("snapshot_date"))).over(in_time).eqNullSafe(
         F.struct("looks", "snapshot_date")
@@ -41,7 +44,7 @@ def with_snapshot(history: DataFrame, stops: DataFrame, snapshot: date) -> DataF
     is_open = F.isnull("valid_to")
     ends = is_open & ~F.struct(*TRACKED).eqNullSafe(F.col("looks"))
     earlier = history.join(incoming, "stop_id", "left").withColumn(
-        "valid_to", F.when(ends, F.lit(snapshot)).otherwise(F.col("valid_to"))
+        "valid_to", F.when(ends, date_value(snapshot)).otherwise(F.col("valid_to"))
     )
 
     latest = history.groupBy("stop_id").agg(
@@ -50,7 +53,9 @@ def with_snapshot(history: DataFrame, stops: DataFrame, snapshot: date) -> DataF
     opened = (
         incoming.join(latest, "stop_id", "left")
         .filter(~F.col("looks").eqNullSafe(F.col("current")))
-        .select("stop_id", (or_zero("version") + 1).alias("version"), "looks.*", F.lit(snapshot).alias("valid_from"))
+        .select(
+            "stop_id", (or_zero("version") + 1).alias("version"), "looks.*", date_value(snapshot).alias("valid_from")
+        )
     )
     return earlier.select(*COLUMNS).unionByName(opened, allowMissingColumns=True)
 

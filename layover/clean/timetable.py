@@ -14,10 +14,16 @@ from layover.functions.values import clock, day, is_present, number, present, wh
 from layover.operators.frames import with_computed
 from layover.operators.ranking import first_per_key
 from layover.operators.snapshots import Versioned
-from layover.sinks.tables import replace_partitions
+from layover.sinks.tables import replace_with_rejects
 
 # The id column of each table that has a key. A call's key also has its stop_sequence.
-ID_COLUMNS = {"stops": "stop_id", "routes": "route_id", "trips": "trip_id", "stop_times": "trip_id", "calendar": "service_id"}
+ID_COLUMNS = {
+    "stops": "stop_id",
+    "routes": "route_id",
+    "trips": "trip_id",
+    "stop_times": "trip_id",
+    "calendar": "service_id",
+}
 
 SERVICE_ADDED, SERVICE_REMOVED = "1", "2"
 
@@ -65,7 +71,9 @@ def calls(raw: DataFrame) -> DataFrame:
     """Kept calls with their two clocks, and with ``arrives`` and ``leaves``, for which each stands in for the other."""
     numbered = with_computed(raw, sequence=whole("stop_sequence")).filter(F.isnotnull("sequence"))
     kept = with_computed(
-        _kept(numbered, "stop_times", "sequence"), arrival_clock=clock("arrival_time"), departure_clock=clock("departure_time")
+        _kept(numbered, "stop_times", "sequence"),
+        arrival_clock=clock("arrival_time"),
+        departure_clock=clock("departure_time"),
     )
     return kept.withColumns(
         {
@@ -135,8 +143,8 @@ def unusable_calls(raw: DataFrame) -> DataFrame:
 
 def write_stop_times(raw: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Write the cleaned timetable by snapshot, set aside the rows without a usable key, and return the table."""
-    replace_partitions(unusable_calls(raw), quarantine, "partition_date")
-    return replace_partitions(interpolated(calls(raw)), path, "snapshot_date")
+    cleaned = interpolated(calls(raw))
+    return replace_with_rejects(cleaned, path, "snapshot_date", unusable_calls(raw), quarantine, "partition_date")
 
 
 def service_days(weekly: Versioned, exceptions: Versioned) -> DataFrame:

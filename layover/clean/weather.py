@@ -65,7 +65,9 @@ def station_observations(responses: DataFrame, station: str) -> DataFrame:
 
 def by_measure(values: DataFrame, measures: tuple[str, ...] = DAILY_MEASURES) -> DataFrame:
     """Observations as one row per station and date, with a lower-case column for each of the measures."""
-    columns = [F.max(F.when(F.col("datatype") == measure, F.col("value"))).alias(measure.lower()) for measure in measures]
+    columns = [
+        F.max(F.when(F.col("datatype") == measure, F.col("value"))).alias(measure.lower()) for measure in measures
+    ]
     return values.filter(F.col("datatype").isin(*measures)).groupBy("date", "station").agg(*columns)
 
 
@@ -74,7 +76,9 @@ def daily_weather(archived: DataFrame, observed: DataFrame) -> DataFrame:
     names = [measure.lower() for measure in DAILY_MEASURES]
     both = by_measure(observed).alias("daily").join(archived.alias("archive"), ["date", "station"], "full")
     from_daily = F.coalesce(*[f"daily.{name}" for name in names]).isNotNull()
-    from_archive = F.coalesce(*[F.when(F.isnull(f"daily.{name}"), F.col(f"archive.{name}")) for name in names]).isNotNull()
+    from_archive = F.coalesce(
+        *[F.when(F.isnull(f"daily.{name}"), F.col(f"archive.{name}")) for name in names]
+    ).isNotNull()
     source = F.when(from_daily & from_archive, "both").when(from_daily, "daily").when(from_archive, "archive")
     values = [F.coalesce(f"daily.{name}", f"archive.{name}").alias(name) for name in names]
     return both.select("station", "date", *values, source.alias("source")).filter(F.isnotnull("source"))
@@ -91,7 +95,13 @@ def _first_and_last(histories: DataFrame) -> DataFrame:
     return (
         histories.groupBy(*VALUE_KEY)
         .agg(first.alias("first"), greatest_row("last_fetched", "value").alias("last"))
-        .select(*VALUE_KEY, "last.value", (-F.col("first.negated")).alias("first_value"), "first.first_fetched", "last.last_fetched")
+        .select(
+            *VALUE_KEY,
+            "last.value",
+            (-F.col("first.negated")).alias("first_value"),
+            "first.first_fetched",
+            "last.last_fetched",
+        )
         .withColumn("revised", F.col("value") != F.col("first_value"))
     )
 
@@ -100,7 +110,9 @@ def value_histories(responses: DataFrame) -> DataFrame:
     """Each value as it was first and last fetched, and whether it was ``revised``. Ties go to the greater value."""
     records = weather_service.good_records(responses)
     fetched = F.col("fetched_at")
-    return _first_and_last(records.withColumns({"first_value": F.col("value"), "first_fetched": fetched, "last_fetched": fetched}))
+    return _first_and_last(
+        records.withColumns({"first_value": F.col("value"), "first_fetched": fetched, "last_fetched": fetched})
+    )
 
 
 def merge_responses(responses: DataFrame, path: str) -> None:

@@ -42,7 +42,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         polls = control.read_stream(spark, args.polls, schemas.FEED_POLLS)
     trigger = control.Trigger(args.interval, args.catch_up)
-    feeds.start_ingest(polls, args.feed, f"{args.raw}/{layout.feed_table(args.feed)}", args.checkpoint, trigger).awaitTermination()
+    feeds.start_ingest(
+        polls, args.feed, f"{args.raw}/{layout.feed_table(args.feed)}", args.checkpoint, trigger
+    ).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,7 +70,9 @@ def _list_queries() -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="layover", description="Ingest, clean and model transit and weather data.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the configured cluster")
+    parser.add_argument(
+        "--local", type=int, metavar="CORES", help="run on this machine instead of the configured cluster"
+    )
     commands = parser.add_subparsers(required=True, dest="command")
     dates = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "default: all"}
     run_id = {"required": True, "help": "the same id resumes a stopped run; a new one runs again"}
@@ -85,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-id", **run_id)
     sub.add_argument("--jobs", nargs="+", choices=list(raw_layer.JOBS), default=list(raw_layer.JOBS))
 
-    sub = command("load-files", _load_files, "load downloaded CSV files", source="folder that holds gtfs/ and weather/", raw=raw)
+    sub = command(
+        "load-files", _load_files, "load downloaded CSV files", source="folder that holds gtfs/ and weather/", raw=raw
+    )
     sub.add_argument("--kind", choices=["schedules", "weather"], default="schedules")
     sub.add_argument("--only-new", action="store_true", help="skip the schedule versions that are stored")
 
@@ -94,17 +100,28 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--days", type=int, default=weather.BACKFILL_DAYS, help="how many days each run reaches back")
     sub.add_argument("--skip-stored", action="store_true", help="skip the station days that are stored")
 
-    sub = command("stream", _stream, "ingest one feed continuously", polls="folder in which polls land", raw=raw, checkpoint="its progress")
+    sub = command(
+        "stream",
+        _stream,
+        "ingest one feed continuously",
+        polls="folder in which polls land",
+        raw=raw,
+        checkpoint="its progress",
+    )
     sub.add_argument("--feed", required=True, choices=list(schemas.FEEDS))
     sub.add_argument("--bodies", action="store_true", help="the polls are .pb files instead of Parquet")
     sub.add_argument("--interval", type=int, default=control.EVERY_MINUTE.interval_seconds, metavar="SECONDS")
     sub.add_argument("--catch-up", action="store_true", help="load what has landed, then stop")
 
-    sub = command("compact", _compact, "rewrite a realtime table as large files by date", raw=raw, output="the compacted table")
+    sub = command(
+        "compact", _compact, "rewrite a realtime table as large files by date", raw=raw, output="the compacted table"
+    )
     sub.add_argument("--feed", choices=list(schemas.FEEDS), default="trip_updates")
     sub.add_argument("--dates", **dates)
 
-    sub = command("mart", _mart, "build the cleaned tables and the route-day table", raw=raw, output="root of the built tables")
+    sub = command(
+        "mart", _mart, "build the cleaned tables and the route-day table", raw=raw, output="root of the built tables"
+    )
     sub.add_argument("--run-id", **run_id)
     sub.add_argument("--dates", **dates)
 

@@ -4,6 +4,9 @@ Each gives null for text that it cannot read, so a dirty cell never stops a job.
 padded with spaces; days may not.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def date_value(value: date | None) -> Column:
+    """A constant date. It travels as text, because dirty feeds hold years that Python cannot pass to the JVM."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
+def is_among(value: ColumnOrName, constants: Iterable) -> Column:
+    """``isin`` that also takes any date."""
+    return column(value).isin([date_value(item) if isinstance(item, date) else item for item in constants])
+
+
 def is_present(text: ColumnOrName) -> Column:
     """Whether an id is neither null nor empty; never null itself."""
     return column(text).isNotNull() & (column(text) != "")

@@ -40,7 +40,9 @@ def write_tables(files: DataFrame, partition: str, write: Callable[[str, DataFra
 def append_tables(files: DataFrame, root: str, partition: str) -> None:
     """Append the records of the files to their tables below the root."""
     write_tables(
-        files, partition, lambda table, rows: rows.write.mode("append").partitionBy(partition).parquet(f"{root}/{table}")
+        files,
+        partition,
+        lambda table, rows: rows.write.mode("append").partitionBy(partition).parquet(f"{root}/{table}"),
     )
 
 

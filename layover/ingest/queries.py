@@ -31,7 +31,9 @@ def ingest_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all yearly weather archives, and list the records of the raw table."""
     root = work_folder(spark, "weather")
     weather.load_history(Lake(spark, data_dir).table("landed_files"), root)
-    return csv_tables.as_cells(layout.read_csv_table(spark, f"{root}/{layout.WEATHER}", "partition_year"), "partition_year")
+    return csv_tables.as_cells(
+        layout.read_csv_table(spark, f"{root}/{layout.WEATHER}", "partition_year"), "partition_year"
+    )
 
 
 def ingest_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def load_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly landed schedule versions to a copy of the loaded history, and count the rows of every version."""
     lake, root = Lake(spark, data_dir), work_folder(spark, "schedule-history")
     names = [table for table in schedules.TABLES if table != "agency"]
-    copies = [partial(tables.append_partitioned, lake.table(name), f"{root}/{name}", schedules.PARTITION) for name in names]
+    copies = [
+        partial(tables.append_partitioned, lake.table(name), f"{root}/{name}", schedules.PARTITION) for name in names
+    ]
     concurrently(spark, copies)
     gained = schedules.load_new_versions(lake.table("landed_files"), root, names)
 

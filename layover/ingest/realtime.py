@@ -129,7 +129,7 @@ FEEDS = {
 
 
 def stamped(rows: DataFrame, at: Column | None = None) -> DataFrame:
-    """Set ``ingestion_time``. It defaults to the time of the fetch, so that loading a poll again gives the same rows."""
+    """Set ``ingestion_time``. It defaults to the time of the fetch, so that a poll always gives the same rows."""
     return rows.withColumn("ingestion_time", F.col("fetched_at") if at is None else at).drop("fetched_at")
 
 

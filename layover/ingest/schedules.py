@@ -71,7 +71,9 @@ def load_new_versions(files: DataFrame, root: str, tables: Sequence[str] = TABLE
     is_stored = F.concat_ws("/", "table_name", PARTITION).isin(
         [f"{table}/{version}" for table, versions in before.items() for version in versions]
     )
-    new_files = landing.schedule_files(files, tables).filter(landing.is_dated() & day(PARTITION).isNotNull() & ~is_stored)
+    new_files = landing.schedule_files(files, tables).filter(
+        landing.is_dated() & day(PARTITION).isNotNull() & ~is_stored
+    )
     landed = new_files.select("table_name", PARTITION).distinct().collect()
 
     def write(table: str, rows: DataFrame) -> None:

@@ -77,7 +77,9 @@ def weather_year_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the schedule files and weather archives as text, under the name that its own file gives it."""
     files = _files(spark, data_dir)
-    loaded = union_all(chosen(files).select("path", "content") for chosen in (landing.schedule_files, landing.weather_archives))
+    loaded = union_all(
+        chosen(files).select("path", "content") for chosen in (landing.schedule_files, landing.weather_archives)
+    )
     records = csv_files.records(spread(csv_files.blocks(loaded)), ["path", "block", "names"])
     cells = records.select("path", "block", "line", "cells", F.posexplode("names").alias("position", "column_name"))
     return cells.select("path", "block", "line", "column_name", present(F.get("cells", "position")).alias("value"))
@@ -91,7 +93,10 @@ def feed_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls and weather responses whose status lets their bodies through."""
     landed = {"feed_polls": _polls(spark, data_dir), "weather_responses": _responses(spark, data_dir)}
-    return union_all(rows.filter(feeds.succeeded()).select(F.lit(name).alias("table_name"), "payload_id") for name, rows in landed.items())
+    return union_all(
+        rows.filter(feeds.succeeded()).select(F.lit(name).alias("table_name"), "payload_id")
+        for name, rows in landed.items()
+    )
 
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,18 +109,26 @@ def bad_record_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: whether it is good, and how many of its entities go on and how many are set aside."""
     bad = F.when(feeds.is_good(), F.size(F.filter("entities.bad", lambda is_bad: is_bad)))
     return feeds.decode_all(_polls(spark, data_dir), ["payload_id"]).select(
-        "payload_id", feeds.is_good().alias("is_good"), or_zero(F.col("entity_count") - bad).alias("kept"), or_zero(bad).alias("set_aside")
+        "payload_id",
+        feeds.is_good().alias("is_good"),
+        or_zero(F.col("entity_count") - bad).alias("kept"),
+        or_zero(bad).alias("set_aside"),
     )
 
 
 def feed_entity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable entity of every good poll."""
-    return feeds.entities(feeds.good_polls(_polls(spark, data_dir))).select(*ENTITY, F.col("entity.id").alias("entity_id"))
+    return feeds.entities(feeds.good_polls(_polls(spark, data_dir))).select(
+        *ENTITY, F.col("entity.id").alias("entity_id")
+    )
 
 
 def entity_kind_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities that carry the part which their feed is about. Strays from another feed are left out."""
-    return union_all(_entities(spark, data_dir, feed).select(*ENTITY, F.lit(part).alias("part")) for feed, part in feeds.ENTITY_PARTS.items())
+    return union_all(
+        _entities(spark, data_dir, feed).select(*ENTITY, F.lit(part).alias("part"))
+        for feed, part in feeds.ENTITY_PARTS.items()
+    )
 
 
 def vehicle_stringify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +145,16 @@ def vehicle_position_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_update_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per predicted stop, before any default is filled in."""
-    return realtime.stop_updates(_entities(spark, data_dir, "trip_updates")).select("fetched_at", "trip.trip_id", "stop.stop_sequence")
+    return realtime.stop_updates(_entities(spark, data_dir, "trip_updates")).select(
+        "fetched_at", "trip.trip_id", "stop.stop_sequence"
+    )
 
 
 def optional_field_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each predicted stop that stay null when unset, and keep an explicit '' or 0."""
-    return trip_update_rows(spark, data_dir).select("fetched_at", "stop_id", "stop_sequence", "arrival_time", "departure_time", "vehicle_id")
+    return trip_update_rows(spark, data_dir).select(
+        "fetched_at", "stop_id", "stop_sequence", "arrival_time", "departure_time", "vehicle_id"
+    )
 
 
 def default_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +172,19 @@ def trip_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def enum_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows have each number of each enum, including numbers that the standard does not define."""
     enums = {"alerts": ["cause", "effect", "severity"], "trip_updates": ["schedule_relationship"]}
-    codes = [realtime.raw_rows(_polls(spark, data_dir), feed).unpivot([], names, "field", "code") for feed, names in enums.items()]
+    codes = [
+        realtime.raw_rows(_polls(spark, data_dir), feed).unpivot([], names, "field", "code")
+        for feed, names in enums.items()
+    ]
     return union_all(codes).groupBy("field", "code").agg(F.count("*").alias("row_count"))
 
 
 def first_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header that is stored for each alert, with the number of translations that it was chosen from."""
     translations = or_zero(F.array_size("alert.header_text.translation")).alias("translations")
-    return _entities(spark, data_dir, "alerts").select(*ENTITY, translations, realtime.first_translation("alert.header_text").alias("header"))
+    return _entities(spark, data_dir, "alerts").select(
+        *ENTITY, translations, realtime.first_translation("alert.header_text").alias("header")
+    )
 
 
 def active_period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,23 +196,31 @@ def active_period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_active_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that is stored for each alert; null if none was active."""
     chosen = realtime.chosen_period(realtime.periods("alert", "fetched_at"))
-    return _entities(spark, data_dir, "alerts").withColumn("period", chosen).select(*ENTITY, "period.start", "period.end")
+    return (
+        _entities(spark, data_dir, "alerts").withColumn("period", chosen).select(*ENTITY, "period.start", "period.end")
+    )
 
 
 def informed_entity_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alert names, in order, as JSON."""
-    return _entities(spark, data_dir, "alerts").select(*ENTITY, F.to_json(realtime.informed_ids("alert")).alias("informed"))
+    return _entities(spark, data_dir, "alerts").select(
+        *ENTITY, F.to_json(realtime.informed_ids("alert")).alias("informed")
+    )
 
 
 def informed_entity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per alert and thing that it names. An alert that names nothing keeps one, without a position."""
-    named = _entities(spark, data_dir, "alerts").select(*ENTITY, F.posexplode_outer(realtime.informed_ids("alert")).alias("position", "ids"))
+    named = _entities(spark, data_dir, "alerts").select(
+        *ENTITY, F.posexplode_outer(realtime.informed_ids("alert")).alias("position", "ids")
+    )
     return named.select(*ENTITY, "position", "ids.*")
 
 
 def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per alert, active or not, with the number of things that it names."""
-    return realtime.alert_summaries(_entities(spark, data_dir, "alerts")).withColumn("informed", or_zero(F.array_size("informed")))
+    return realtime.alert_summaries(_entities(spark, data_dir, "alerts")).withColumn(
+        "informed", or_zero(F.array_size("informed"))
+    )
 
 
 def informed_entity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +230,9 @@ def informed_entity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle reports stamped with one time for the whole batch, that of its last poll, instead of their own."""
-    loaded_at = F.timestamp_micros(F.lit(_polls(spark, data_dir).agg(F.unix_micros(F.max("fetched_at"))).first()[0]).cast("long"))
+    loaded_at = F.timestamp_micros(
+        F.lit(_polls(spark, data_dir).agg(F.unix_micros(F.max("fetched_at"))).first()[0]).cast("long")
+    )
     return realtime.stamped(vehicle_position_rows(spark, data_dir), loaded_at)
 
 
@@ -253,7 +285,9 @@ def skip_existing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations appended in two batches, of which the second skips every date that the first has stored."""
     path = work_folder(spark, "appended")
     for responses in time_slices(_responses(spark, data_dir), "fetched_at", 2):
-        tables.append_new(weather.observation_rows(weather_service.records(responses, ["fetched_at"])), path, ["date"], "date")
+        tables.append_new(
+            weather.observation_rows(weather_service.records(responses, ["fetched_at"])), path, ["date"], "date"
+        )
     return tables.read_table(spark, path, schemas.DAILY_WEATHER)
 
 
@@ -263,7 +297,9 @@ def _appended(spark: SparkSession, data_dir: str, feed: str, batches: int = 1) -
     for polls in time_slices(_polls(spark, data_dir), "fetched_at", batches):
         realtime.load_feed(polls, feed, path)
     stored = tables.read_table(spark, path, schemas.FEEDS[feed])
-    per_file = stored.groupBy(F.input_file_name()).agg(F.count("*").alias("row_count"), F.max("ingestion_time").alias("last_ingested"))
+    per_file = stored.groupBy(F.input_file_name()).agg(
+        F.count("*").alias("row_count"), F.max("ingestion_time").alias("last_ingested")
+    )
     return per_file.select("row_count", "last_ingested")
 
 

@@ -45,7 +45,9 @@ def backfill_dates(run: ColumnOrName, days: int = BACKFILL_DAYS) -> Column:
     return F.sequence(F.date_sub(run, 1), F.date_sub(run, days))
 
 
-def backfill_responses(responses: DataFrame, run_dates: Iterable[date] | None = None, days: int = BACKFILL_DAYS) -> DataFrame:
+def backfill_responses(
+    responses: DataFrame, run_dates: Iterable[date] | None = None, days: int = BACKFILL_DAYS
+) -> DataFrame:
     """The responses that the given runs, or all runs, got for the dates of their backfill."""
     if days < 1:
         raise ValueError("a backfill covers at least one day")

@@ -24,7 +24,11 @@ class Lake:
 
     def path(self, name: str) -> str:
         exported = self.folder / f"{name}.parquet"
-        return exported.uri if exported.exists() else (self.folder / (layout.feed_table(name) if name in schemas.FEEDS else name)).uri
+        return (
+            exported.uri
+            if exported.exists()
+            else (self.folder / (layout.feed_table(name) if name in schemas.FEEDS else name)).uri
+        )
 
     def table(self, name: str) -> DataFrame:
         """A landed or raw table, read with its fixed schema."""

@@ -19,7 +19,9 @@ TERM_BUCKETS = 1 << 14
 def texts(raw_alerts: DataFrame) -> DataFrame:
     """Each distinct wording with its ``known_effect``, and whether it is ``held_out`` as new in the last three days."""
     by_day = materialized(
-        raw_alerts.groupBy(*[or_empty(name).alias(name) for name in ("header", "description")], utc_date("ingestion_time").alias("day"))
+        raw_alerts.groupBy(
+            *[or_empty(name).alias(name) for name in ("header", "description")], utc_date("ingestion_time").alias("day")
+        )
         .agg(F.min("effect").alias("effect"))
     )
     return (

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.functions.values import ColumnOrName, column
+from layover.functions.values import ColumnOrName, column, is_among
 from layover.sinks.folders import Location
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,7 @@ TEST_DAYS = 3
 def in_last_days(rows: DataFrame, day: ColumnOrName, count: int = TEST_DAYS) -> Column:
     """Whether a date is one of the greatest ``count`` that the rows have."""
     latest = rows.select(column(day).alias("day")).distinct().orderBy(F.desc("day")).take(count)
-    return column(day).isin([row.day for row in latest])
+    return is_among(day, [row.day for row in latest])
 
 
 def report(spark: SparkSession, model_path: str, figures: Mapping[str, float | None]) -> None:

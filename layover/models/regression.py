@@ -37,11 +37,15 @@ class GroupedRegression:
 
     def fit(self, rows: DataFrame, label: Column, path: str) -> None:
         """Fit the model and save it in a new folder. Without rows nothing is saved."""
-        with cached(self._with_features(rows).select(self.group, "features", label.cast("double").alias("label"))) as examples:
+        with cached(
+            self._with_features(rows).select(self.group, "features", label.cast("double").alias("label"))
+        ) as examples:
             if examples.isEmpty():
                 return
             family = "binomial" if self.is_binary else "gaussian"
-            model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4, linkPredictionCol="link").fit(examples)
+            model = GeneralizedLinearRegression(
+                family=family, regParam=1e-4, tol=1e-4, linkPredictionCol="link"
+            ).fit(examples)
             model.save(f"{path}/regression")
 
             fitted = F.col("prediction")
@@ -65,4 +69,6 @@ class GroupedRegression:
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(F.array(*[or_zero(value.cast("double")) for value in self.features()])))
+        return rows.withColumn(
+            "features", array_to_vector(F.array(*[or_zero(value.cast("double")) for value in self.features()]))
+        )

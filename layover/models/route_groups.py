@@ -61,8 +61,10 @@ def _clustered(routes: DataFrame, groups: int) -> DataFrame:
 
 
 def train(delays: DataFrame, path: str, groups: int = 4) -> DataFrame:
-    """Return each route with its features and cluster, and write the clusters' ``centres`` in the features' own units."""
+    """Return each route with its features and cluster, and write the ``centres`` in the features' own units."""
     routes = _clustered(materialized(route_features(delays)), groups)
-    centres = routes.groupBy("cluster").agg(F.count("*").alias("routes"), *[F.avg(name).alias(name) for name in FEATURES])
+    centres = routes.groupBy("cluster").agg(
+        F.count("*").alias("routes"), *[F.avg(name).alias(name) for name in FEATURES]
+    )
     centres.write.parquet(f"{path}/centres")
     return routes

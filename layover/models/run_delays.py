@@ -43,7 +43,9 @@ def run_table(delays: DataFrame, calls: Versioned, home_weather: DataFrame) -> D
 def _conditions(clock: str) -> list[Column]:
     """The weather, the kind of day and the time of day, and how long the timetable still has to go from a clock."""
     hour = F.pmod(F.col(clock) / HOUR, F.lit(24))
-    nearness = [F.greatest(1 - F.abs(F.pmod(hour - knot + 12, F.lit(24)) - 12) / 2.5, F.lit(0.0)) for knot in HOUR_KNOTS]
+    nearness = [
+        F.greatest(1 - F.abs(F.pmod(hour - knot + 12, F.lit(24)) - 12) / 2.5, F.lit(0.0)) for knot in HOUR_KNOTS
+    ]
     snow = clipped(or_zero("snow"), 0, 12)
     rain = F.when(snow == 0, clipped("prcp", 0, 2))
     is_weekend = F.weekday("service_date") >= 5
@@ -55,7 +57,9 @@ def _start_delay() -> Column:
     return clipped("first_delay", -PLAUSIBLE_SECONDS, PLAUSIBLE_SECONDS)
 
 
-DELAY_GROWTH = GroupedRegression(lambda: [_start_delay(), *_conditions("first_clock")], "first_route_id", prior_weight=10)
+DELAY_GROWTH = GroupedRegression(
+    lambda: [_start_delay(), *_conditions("first_clock")], "first_route_id", prior_weight=10
+)
 LATE_RISK = GroupedRegression(lambda: _conditions("start_seconds"), "route_id", prior_weight=2, is_binary=True)
 
 
@@ -78,7 +82,10 @@ def train_end_delay(runs: DataFrame, path: str) -> DataFrame:
     tested = predict_end_delays(runs.filter(is_test), path)
     tested = materialized(tested.select("service_date", "trip_id", "first_delay", "last_delay", "predicted_delay"))
     errors = {"median_error": "predicted_delay", "baseline_median_error": "first_delay"}
-    medians = [F.percentile_approx(F.abs(F.col(guess) - F.col("last_delay")), 0.5).alias(name) for name, guess in errors.items()]
+    medians = [
+        F.percentile_approx(F.abs(F.col(guess) - F.col("last_delay")), 0.5).alias(name)
+        for name, guess in errors.items()
+    ]
     evaluation.report(runs.sparkSession, path, tested.agg(F.count("*").alias("test_runs"), *medians).first().asDict())
     return tested
 
@@ -97,7 +104,9 @@ def train_late_risk(runs: DataFrame, path: str) -> DataFrame:
     is_test = evaluation.in_last_days(runs, "service_date")
     LATE_RISK.fit(runs.filter(~is_test), F.col("is_late"), path)
 
-    tested = materialized(predict_late_risks(runs.filter(is_test), path).select("service_date", "trip_id", "is_late", "risk"))
+    tested = materialized(
+        predict_late_risks(runs.filter(is_test), path).select("service_date", "trip_id", "is_late", "risk")
+    )
     count, late = tested.agg(F.count("*"), F.count_if("is_late")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(tested.withColumn("label", F.col("is_late").cast("double"))) if 0 < late < count else None

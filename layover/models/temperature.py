@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.clean.weather import STATION_PREFIX
-from layover.functions.values import or_zero
+from layover.functions.values import date_value, or_zero
 from layover.models import evaluation
 from layover.models.regression import GroupedRegression, clipped
 from layover.operators.frames import materialized
@@ -46,10 +46,16 @@ def _with_surroundings(days: DataFrame) -> DataFrame:
 
     Anomalies are summed as whole thousandths, so that taking a station's own out of the sum leaves no trace of it.
     """
-    own = {name: F.round((clipped(name, COLDEST, HOTTEST) - F.col(f"{name}_normal")) * 1000).cast("long") for name in MEASURES}
+    own = {
+        name: F.round((clipped(name, COLDEST, HOTTEST) - F.col(f"{name}_normal")) * 1000).cast("long")
+        for name in MEASURES
+    }
     days = days.withColumn("country", F.substring("station", len(STATION_PREFIX) + 1, 2))
     totals = days.groupBy("date", "country").agg(
-        *[F.struct(F.sum(own[name]).alias("sum"), F.count(own[name]).alias("count")).alias(f"{name}_all") for name in MEASURES]
+        *[
+            F.struct(F.sum(own[name]).alias("sum"), F.count(own[name]).alias("count")).alias(f"{name}_all")
+            for name in MEASURES
+        ]
     )
 
     def others(name: str) -> Column:
@@ -60,14 +66,27 @@ def _with_surroundings(days: DataFrame) -> DataFrame:
     gap = F.col("tmax_anomaly") - or_zero("tmax_others")
     return (
         days.join(totals, ["date", "country"])
-        .withColumns({f"{name}_anomaly": own[name] / 1000 for name in MEASURES} | {f"{name}_others": others(name) for name in MEASURES})
-        .withColumns({"gap_before": F.max(gap).over(by_date.rangeBetween(-1, -1)), "gap_after": F.max(gap).over(by_date.rangeBetween(1, 1))})
+        .withColumns(
+            {f"{name}_anomaly": own[name] / 1000 for name in MEASURES}
+            | {f"{name}_others": others(name) for name in MEASURES}
+        )
+        .withColumns(
+            {
+                "gap_before": F.max(gap).over(by_date.rangeBetween(-1, -1)),
+                "gap_after": F.max(gap).over(by_date.rangeBetween(1, 1)),
+            }
+        )
         .drop("country", "month", "tmax_all", "tmin_all")
     )
 
 
 def _features() -> list[Column]:
-    own = [F.col("tmin_anomaly") - or_zero("tmin_others"), F.col("gap_before"), F.col("gap_after"), clipped("prcp", 0, 2)]
+    own = [
+        F.col("tmin_anomaly") - or_zero("tmin_others"),
+        F.col("gap_before"),
+        F.col("gap_after"),
+        clipped("prcp", 0, 2),
+    ]
     alone = F.isnull("tmax_others")
     return [F.col("tmax_others"), *[F.when(~alone, value) for value in own], *[F.when(alone, value) for value in own]]
 
@@ -81,7 +100,9 @@ def _described(days: DataFrame, path: str) -> DataFrame:
 
 
 def _predicted(described: DataFrame, path: str) -> DataFrame:
-    return HIGH_ANOMALY.score(described, path).withColumn("predicted_tmax", F.round(F.col("tmax_normal") + F.col("estimate"), 3))
+    return HIGH_ANOMALY.score(described, path).withColumn(
+        "predicted_tmax", F.round(F.col("tmax_normal") + F.col("estimate"), 3)
+    )
 
 
 def predict_highs(archive_days: DataFrame, path: str) -> DataFrame:
@@ -95,7 +116,7 @@ def train(archive_days: DataFrame, path: str) -> DataFrame:
     The report sets the root mean squared error in the last year beside that of the monthly normals.
     """
     days = materialized(archive_days.select("station", "date", *MEASURES, "prcp"))
-    last_date = F.lit(days.agg(F.max("date")).first()[0]).cast("date")
+    last_date = date_value(days.agg(F.max("date")).first()[0])
     trains = F.isnotnull("tmax") & (F.datediff(last_date, "date") >= HELD_OUT_DAYS)
     _normals(days.filter(trains)).write.parquet(f"{path}/normals")
 
@@ -105,5 +126,7 @@ def train(archive_days: DataFrame, path: str) -> DataFrame:
 
     errors = {"error": "predicted_tmax", "baseline_error": "tmax_normal"}
     roots = [F.sqrt(F.avg(F.pow(F.col(guess) - F.col("tmax"), 2))).alias(name) for name, guess in errors.items()]
-    evaluation.report(days.sparkSession, path, estimated.agg(F.count("tmax").alias("held_out_days"), *roots).first().asDict())
+    evaluation.report(
+        days.sparkSession, path, estimated.agg(F.count("tmax").alias("held_out_days"), *roots).first().asDict()
+    )
     return estimated.select("station", "date", "tmax", "predicted_tmax")

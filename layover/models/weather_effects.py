@@ -30,7 +30,8 @@ WEATHER_CAUSE = 8
 # Delays are held within this many seconds, beyond which they are mostly stale predictions.
 PLAUSIBLE_SECONDS = 1800
 
-_RESULT = "route_id string, term string, effect_seconds double, std_error double, low double, high double, days bigint, events bigint"
+_RESULT = """route_id string, term string, effect_seconds double, std_error double, low double, high double,
+    days bigint, events bigint"""
 
 # Executors get this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,12 +42,17 @@ def route_hours(delays: DataFrame, raw_alerts: DataFrame, home_weather: DataFram
     hours = (
         delays.filter(F.isnotnull("route_id"))
         .groupBy("route_id", "service_date", bucket(F.unix_seconds("planned"), HOUR).alias("hour"))
-        .agg(F.count("*").alias("events"), F.avg(clipped("delay_seconds", -PLAUSIBLE_SECONDS, PLAUSIBLE_SECONDS)).alias("delay"))
+        .agg(
+            F.count("*").alias("events"),
+            F.avg(clipped("delay_seconds", -PLAUSIBLE_SECONDS, PLAUSIBLE_SECONDS)).alias("delay"),
+        )
     )
     disrupted = (
         active(raw_alerts)
         .filter(~F.col("cause").eqNullSafe(WEATHER_CAUSE))
-        .select("route_id", bucket(F.unix_seconds("ingestion_time"), HOUR).alias("hour"), F.lit(1.0).alias("disruption"))
+        .select(
+            "route_id", bucket(F.unix_seconds("ingestion_time"), HOUR).alias("hour"), F.lit(1.0).alias("disruption")
+        )
         .distinct()
     )
     inches = {"snow": "snow", "rain": "prcp"}
@@ -72,7 +78,10 @@ def _daily_products(hours: DataFrame) -> DataFrame:
     compared = hours.withColumns(deviations | {"others": total - events}).filter(F.col("others") > 0)
 
     weights = {"part": events, "removed": events + events * events.cast("double") / F.col("others")}
-    sums = [F.array(*[F.sum(weight * F.col(a) * F.col(b)) for a, b in product(TERMS, names)]).alias(name) for name, weight in weights.items()]
+    sums = [
+        F.array(*[F.sum(weight * F.col(a) * F.col(b)) for a, b in product(TERMS, names)]).alias(name)
+        for name, weight in weights.items()
+    ]
     scopes = compared.withColumn("route_id", F.explode(F.array("route_id", F.lit(None))))
     return scopes.groupBy("route_id", "service_date").agg(F.sum(events).alias("events"), *sums)
 
@@ -101,7 +110,9 @@ def _fit(days: pd.DataFrame) -> pd.DataFrame:
     errors = np.sqrt((count - 1) / count * ((without_day - effects) ** 2).sum(axis=0))
     margins = _t_quantile(count - 1) * errors
     figures = {"effect_seconds": effects, "std_error": errors, "low": effects - margins, "high": effects + margins}
-    return pd.DataFrame({"route_id": days["route_id"].iloc[0], "term": TERMS, **figures, "days": count, "events": days["events"].sum()})
+    return pd.DataFrame(
+        {"route_id": days["route_id"].iloc[0], "term": TERMS, **figures, "days": count, "events": days["events"].sum()}
+    )
 
 
 def effects(hours: DataFrame) -> DataFrame:

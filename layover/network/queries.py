@@ -3,15 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from layover.functions.values import date_value
 from layover.lake import Lake
 from layover.network import arrivals, journeys, matching, rides, walking
 from layover.operators.frames import materialized
 
-# Without a timetable every day is as empty as this one.
-NO_TIMETABLE = date(1970, 1, 1)
-
 
 def walking_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of stops within 400 metres of each other."""
@@ -36,7 +33,7 @@ def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest arrival at every stop from the busiest one at 06:00, on the first day of the latest timetable."""
     lake = Lake(spark, data_dir)
-    day = max(lake.calls.snapshots.dates, default=NO_TIMETABLE)
+    day = max(lake.calls.snapshots.dates, default=date.min)
     return arrivals.earliest_arrivals(arrivals.calls_of_day(day, lake.service_days, lake.trips, lake.calls))
 
 
@@ -44,10 +41,12 @@ def journey_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned and experienced journeys of up to an hour between all stops, for every hour of the best observed day."""
     lake = Lake(spark, data_dir)
     events = materialized(lake.stop_events)
-    day = journeys.best_observed_day(events) or max(lake.calls.snapshots.dates, default=NO_TIMETABLE)
+    day = journeys.best_observed_day(events) or max(lake.calls.snapshots.dates, default=date.min)
     planned = arrivals.calls_of_day(day, lake.service_days, lake.trips, lake.calls)
-    matrix = journeys.journey_times(planned, journeys.experienced_calls(events, day), walking.transfers(lake.stops.on(day)))
-    return matrix.select(F.lit(day).alias("service_date"), "*")
+    matrix = journeys.journey_times(
+        planned, journeys.experienced_calls(events, day), walking.transfers(lake.stops.on(day))
+    )
+    return matrix.select(date_value(day).alias("service_date"), "*")
 
 
 def match_fixes_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:

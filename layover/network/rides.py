@@ -26,7 +26,9 @@ def importance(calls: DataFrame) -> DataFrame:
     visits = materialized(stop_sequences(calls)).select("*", F.posexplode("stops").alias("position", "source"))
     hops = visits.withColumn("target", F.get("stops", F.col("position") + 1)).filter(F.col("source") != F.col("target"))
     edges = hops.groupBy("source", "target").agg(F.sum("trips").alias("weight"))
-    return page_rank(visits.select(F.col("source").alias("node")).distinct(), edges).withColumnRenamed("node", "stop_id")
+    return page_rank(
+        visits.select(F.col("source").alias("node")).distinct(), edges
+    ).withColumnRenamed("node", "stop_id")
 
 
 def _after_one_ride(visits: DataFrame, reach: DataFrame) -> DataFrame:

@@ -1,27 +1,26 @@
 """Cut a table into consecutive batches, to load it the way in which it once arrived."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layover.operators.frames import union_all
 
 
-def slice_edges(frames: Sequence[DataFrame], time: str, count: int) -> list[int]:
-    """The epoch microseconds that cut the time span of some tables into ``count`` equally long slices."""
-    micros = union_all(frame.select(F.unix_micros(time).alias("micros")) for frame in frames)
-    first, last = micros.agg(F.min("micros"), F.max("micros")).first()
-    first, last = first or 0, last or 0
-    return [first + (last + 1 - first) * index // count for index in range(count + 1)]
-
+def aligned_slices(frames: Sequence[DataFrame], time: str, count: int) -> list[list[DataFrame]]:
+    """Each table as ``count`` batches in order of time, cut at the same instants.
 
-def slice_number(time: str, edges: Sequence[int]) -> Column:
-    """The slice that a row belongs to. Rows with the same time are never parted."""
-    return sum(((F.unix_micros(time) >= edge).cast("int") for edge in edges[1:-1]), F.lit(0))
+    A batch is a range filter that reaches the scan, and rows with the same time are never parted.
+    """
+    micros = union_all(frame.select(F.unix_micros(time).alias("micros")) for frame in frames)
+    first, last = (edge or 0 for edge in micros.agg(F.min("micros"), F.max("micros")).first())
+    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * index // count)) for index in range(count + 1)]
+    spans = [(F.col(time) >= start) & (F.col(time) < end) for start, end in pairwise(edges)]
+    return [[frame.filter(span) for span in spans] for frame in frames]
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """All rows as ``count`` batches in order of time, each a range filter that reaches the scan."""
-    edges = [F.timestamp_micros(F.lit(edge)) for edge in slice_edges([rows], time, count)]
-    return [rows.filter((F.col(time) >= start) & (F.col(time) < end)) for start, end in zip(edges, edges[1:])]
+    """The :func:`aligned_slices` of one table."""
+    return aligned_slices([rows], time, count)[0]

@@ -15,7 +15,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     best = links.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
-    return best.select(F.col("a").alias("node"), F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("leader"))
+    return best.select(
+        F.col("a").alias("node"), F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("leader")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders = _leaders(links, seed)
         passes.append(leaders)
-        contracted = links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").select("x", "y").toDF("a", "b")
+        contracted = (
+            links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").select("x", "y").toDF("a", "b")
+        )
         links = materialized(contracted.filter(F.col("a") != F.col("b")).distinct())
         if links.isEmpty():
             break
@@ -50,7 +54,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     together whatever the edges did not carry: one number per iteration, observed while the iteration is written.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+    shares = edges.join(outgoing, "source").select(
+        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    )
     # An empty loop on every node keeps those that receive nothing in the result, without a second join.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
 

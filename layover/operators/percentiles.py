@@ -44,5 +44,7 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, wanted: Mappin
     return (
         histogram(rows, keys, value)
         .groupBy(*keys)
-        .agg(F.max("total").alias("total"), *[percentile(value, percent).alias(name) for name, percent in wanted.items()])
+        .agg(
+            F.max("total").alias("total"), *[percentile(value, percent).alias(name) for name, percent in wanted.items()]
+        )
     )

@@ -30,7 +30,9 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     borders = (
         packed.groupBy(*keys, "_chunk")
         .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
-        .select(*keys, "_chunk", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
+        .select(
+            *keys, "_chunk", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after")
+        )
     )
 
     within = Window.partitionBy(*keys, "_chunk").orderBy(*[f"_row.{name}" for name in order])
@@ -38,7 +40,10 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         packed.withColumns({"_lag": F.lag("_row").over(within), "_lead": F.lead("_row").over(within)})
         .join(borders, [*keys, "_chunk"])
         .select(
-            *keys, "_row.*", F.coalesce("_lag", "_before").alias("previous"), F.coalesce("_lead", "_after").alias("next")
+            *keys,
+            "_row.*",
+            F.coalesce("_lag", "_before").alias("previous"),
+            F.coalesce("_lead", "_after").alias("next"),
         )
     )
 
@@ -96,4 +101,6 @@ def as_of_join(
     )
     same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
     holds = [bucket(at, width) == F.col("_bucket"), at.between(F.col(valid_from), F.col(valid_to))]
-    return moments.join(spans, same_key + holds, "left").drop("_bucket", valid_from, valid_to, *[f"_{key}" for key in keys])
+    return moments.join(spans, same_key + holds, "left").drop(
+        "_bucket", valid_from, valid_to, *[f"_{key}" for key in keys]
+    )

@@ -11,11 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.functions.values import ColumnOrName, column, day
-
-
-def _date(value: date | None) -> Column:
-    return F.lit(value and value.isoformat()).cast("date")
+from layover.functions.values import ColumnOrName, column, date_value, day
 
 
 @dataclass(frozen=True)
@@ -50,9 +46,9 @@ class Snapshots:
 
         def among(low: int, high: int) -> Column:
             if low == high:
-                return _date(answers[low])
+                return date_value(answers[low])
             middle = (low + high) // 2
-            return F.when(on < _date(self.dates[middle]), among(low, middle)).otherwise(among(middle + 1, high))
+            return F.when(on < date_value(self.dates[middle]), among(low, middle)).otherwise(among(middle + 1, high))
 
         return F.when(on.isNotNull(), among(0, len(self.dates)))
 
@@ -109,6 +105,6 @@ class Versioned:
         """
         if editions == self.snapshots:
             return self.rows
-        all_editions = F.array(*[_date(edition) for edition in editions.dates])
+        all_editions = F.array(*[date_value(edition) for edition in editions.dates])
         in_force = F.filter(all_editions, lambda edition: self.snapshots.in_force(edition) == F.col("snapshot_date"))
         return self.rows.withColumn("snapshot_date", F.explode(in_force))

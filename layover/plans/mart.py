@@ -22,7 +22,7 @@ MART = "route_days"
 
 
 def planned_route_runs(days: DataFrame, trips: Versioned) -> DataFrame:
-    """The number of planned runs per date and route. Trips are counted per service before they are expanded to dates."""
+    """The planned runs per date and route. Trips are counted per service before they are expanded to dates."""
     per_service = trips.transform(lambda rows: rows.groupBy("snapshot_date", "service_id", "route_id").count())
     dated = per_service.attach(days, "service_date", ["service_id"])
     return dated.groupBy(*ROUTE_DAY).agg(F.sum("count").alias("planned_runs"))
@@ -31,10 +31,14 @@ def planned_route_runs(days: DataFrame, trips: Versioned) -> DataFrame:
 def route_alerts(raw_alerts: DataFrame) -> DataFrame:
     """The distinct alerts that were active on each route and local date."""
     on_routes = alert_reach.active(raw_alerts).filter(is_present("route_id"))
-    return on_routes.select(local_date("ingestion_time").alias("service_date"), "route_id", alerts.identity().alias("alert")).distinct()
+    return on_routes.select(
+        local_date("ingestion_time").alias("service_date"), "route_id", alerts.identity().alias("alert")
+    ).distinct()
 
 
-def route_days(events: DataFrame, fixes: DataFrame, active_alerts: DataFrame, planned: DataFrame, weather: DataFrame) -> DataFrame:
+def route_days(
+    events: DataFrame, fixes: DataFrame, active_alerts: DataFrame, planned: DataFrame, weather: DataFrame
+) -> DataFrame:
     """What was planned, ran and was reported on each route and day that has stop events, with that day's weather.
 
     Each input is reduced to one row per route and day before any of them meet.

@@ -60,7 +60,9 @@ FORMATS = {
 }
 
 
-def _finding(condition: Column, rule: str | Column, field: str | Column | None = None, value: Column | None = None) -> Column:
+def _finding(
+    condition: Column, rule: str | Column, field: str | Column | None = None, value: Column | None = None
+) -> Column:
     parts = {"rule": rule, "field": field, "value": value}
     return F.when(condition, F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()]))
 
@@ -68,7 +70,11 @@ def _finding(condition: Column, rule: str | Column, field: str | Column | None =
 def _found(rows: DataFrame, *findings: Column) -> DataFrame:
     """The findings that apply to each row, at the row's place."""
     place = [name for name in PLACE if name in rows.columns]
-    return rows.select(*place, F.explode(F.array(*findings)).alias("found")).filter(F.isnotnull("found")).select(*place, "found.*")
+    return (
+        rows.select(*place, F.explode(F.array(*findings)).alias("found"))
+        .filter(F.isnotnull("found"))
+        .select(*place, "found.*")
+    )
 
 
 def _fields(spark: SparkSession) -> DataFrame:
@@ -96,14 +102,20 @@ def _fields(spark: SparkSession) -> DataFrame:
 
 def _per_file(values: dict[str, Iterable[str]]) -> Column:
     """The list of texts that belongs to a row's file."""
-    lists = [F.when(F.col("file_name") == name, F.split(F.lit(",".join(texts)), ",")) for name, texts in values.items() if texts]
+    lists = [
+        F.when(F.col("file_name") == name, F.split(F.lit(",".join(texts)), ","))
+        for name, texts in values.items()
+        if texts
+    ]
     return F.coalesce(*lists, F.array().cast("array<string>"))
 
 
 def _file_findings(headers: DataFrame) -> DataFrame:
     """Files that are missing, unknown, empty or not UTF-8, and columns that are missing, unknown or repeated."""
     wanted = [(group[0], F.bool_or(F.col("file_name").isin(*group))) for group in gtfs_spec.REQUIRED_FILES]
-    absent = headers.groupBy(*FEED).agg(F.array_compact(F.array(*[F.when(~there, name) for name, there in wanted])).alias("names"))
+    absent = headers.groupBy(*FEED).agg(
+        F.array_compact(F.array(*[F.when(~there, name) for name, there in wanted])).alias("names")
+    )
     missing = absent.select(*FEED, F.explode("names").alias("file_name"), F.lit("missing_file").alias("rule"))
 
     is_known, is_empty = F.isnotnull("names"), F.col("names") == F.array(F.lit(""))
@@ -117,7 +129,11 @@ def _file_findings(headers: DataFrame) -> DataFrame:
     required = _per_file({name: file.required for name, file in gtfs_spec.FILES.items()})
     known = _per_file({name: file.required | file.optional for name, file in gtfs_spec.FILES.items()})
     names, name = F.col("names"), F.col("name")
-    columns = headers.filter(~is_empty).withColumns({"line": F.lit(1), "known": known}).withColumn("name", F.explode(F.array_union(names, required)))
+    columns = (
+        headers.filter(~is_empty)
+        .withColumns({"line": F.lit(1), "known": known})
+        .withColumn("name", F.explode(F.array_union(names, required)))
+    )
     mentions = F.size(names) - F.size(F.array_remove(names, name))
     in_header = _found(
         columns,
@@ -153,18 +169,25 @@ def _record_findings(records: DataFrame) -> DataFrame:
         for name, of_file in RECORD_RULES.items()
         for rule, field, broken in of_file()
     ]
-    form = [_finding(F.col("surplus") != 0, "wrong_cell_count", value=F.col("surplus")), _finding(F.col("misquoted"), "broken_quoting")]
+    form = [
+        _finding(F.col("surplus") != 0, "wrong_cell_count", value=F.col("surplus")),
+        _finding(F.col("misquoted"), "broken_quoting"),
+    ]
     return _found(records, *form, *rules)
 
 
 def _value_findings(values: DataFrame) -> DataFrame:
     value, trimmed = F.col("value"), F.trim("value")
-    formats = [F.when(F.col("format") == name, ~F.coalesce(valid(trimmed), F.lit(False))) for name, valid in FORMATS.items()]
+    formats = [
+        F.when(F.col("format") == name, ~F.coalesce(valid(trimmed), F.lit(False))) for name, valid in FORMATS.items()
+    ]
     return _found(
         values,
         _finding(F.col("required") & value.isNull(), "missing_value", F.col("field")),
         _finding(value != trimmed, "padded_value", F.col("field"), value),
-        _finding(value.isNotNull() & F.coalesce(*formats), F.concat(F.lit("invalid_"), "format"), F.col("field"), value),
+        _finding(
+            value.isNotNull() & F.coalesce(*formats), F.concat(F.lit("invalid_"), "format"), F.col("field"), value
+        ),
         _finding(~F.array_contains("codes", trimmed), "invalid_code", F.col("field"), value),
     )
 
@@ -179,7 +202,9 @@ def _id_findings(values: DataFrame) -> DataFrame:
     unused = ~F.col("is_used") & F.col("space").isin([kind.field for kind in gtfs_spec.SHOULD_BE_USED])
     at_fault = (
         mentions.groupBy(*key)
-        .agg(F.bool_or(F.isnotnull("defines")).alias("is_defined"), F.bool_or(F.isnotnull("refers_to")).alias("is_used"))
+        .agg(
+            F.bool_or(F.isnotnull("defines")).alias("is_defined"), F.bool_or(F.isnotnull("refers_to")).alias("is_used")
+        )
         .filter(~F.col("is_defined") | unused)
     )
     rule = F.when(F.col("is_defined"), "unused_id").otherwise("unknown_id")
@@ -191,17 +216,30 @@ def _key_findings(records: DataFrame) -> DataFrame:
     fields = _per_file({name: file.key for name, file in gtfs_spec.FILES.items()})
     keyed = (
         records.withColumn("fields", fields)
-        .select(*PLACE, F.array_join("fields", ",").alias("field"), F.transform("fields", lambda name: or_empty(cell_of(name))).alias("key"))
+        .select(
+            *PLACE,
+            F.array_join("fields", ",").alias("field"),
+            F.transform("fields", lambda name: or_empty(cell_of(name))).alias("key"),
+        )
         .filter((F.col("field") == "") | (F.array_join("key", "") != ""))
     )
     key = [*FEED, "file_name", "key"]
-    repeated = keyed.groupBy(*key).agg(F.min("line").alias("first"), F.count("*").alias("count")).filter(F.col("count") > 1)
+    repeated = (
+        keyed.groupBy(*key).agg(F.min("line").alias("first"), F.count("*").alias("count")).filter(F.col("count") > 1)
+    )
     later = keyed.join(repeated, key).filter(F.col("line") > F.col("first"))
-    return later.select(*PLACE, F.lit("repeated_key").alias("rule"), present("field").alias("field"), F.array_join("key", ",").alias("value"))
+    return later.select(
+        *PLACE,
+        F.lit("repeated_key").alias("rule"),
+        present("field").alias("field"),
+        F.array_join("key", ",").alias("value"),
+    )
 
 
 def _of_file(records: DataFrame, name: str, **columns: Column) -> DataFrame:
-    return records.filter(F.col("file_name") == name).select(*PLACE, *[value.alias(name) for name, value in columns.items()])
+    return records.filter(F.col("file_name") == name).select(
+        *PLACE, *[value.alias(name) for name, value in columns.items()]
+    )
 
 
 def _first_per(rows: DataFrame, *key: str) -> DataFrame:
@@ -215,7 +253,12 @@ def _stops(records: DataFrame) -> DataFrame:
     latitude, longitude = number(cell_of("stop_lat")), number(cell_of("stop_lon"))
     place = F.when(is_place(latitude, longitude), F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
     kind = or_zero(whole(cell_of("location_type")))
-    return _first_per(_of_file(records, "stops.txt", stop_id=cell_of("stop_id"), place=place, kind=kind, parent=cell_of("parent_station")), "stop_id")
+    return _first_per(
+        _of_file(
+            records, "stops.txt", stop_id=cell_of("stop_id"), place=place, kind=kind, parent=cell_of("parent_station")
+        ),
+        "stop_id",
+    )
 
 
 def _trip_findings(records: DataFrame) -> DataFrame:
@@ -233,7 +276,9 @@ def _trip_findings(records: DataFrame) -> DataFrame:
     )
     along = Window.partitionBy(*FEED, "trip_id").orderBy("sequence")
     before = along.rowsBetween(Window.unboundedPreceding, -1)
-    ordered = _first_per(calls, "trip_id", "sequence").join(_stops(records).select(*FEED, "stop_id", "place", "kind"), [*FEED, "stop_id"], "left")
+    ordered = _first_per(calls, "trip_id", "sequence").join(
+        _stops(records).select(*FEED, "stop_id", "place", "kind"), [*FEED, "stop_id"], "left"
+    )
     ordered = ordered.withColumns(
         {
             "is_first": F.lag("line").over(along).isNull(),
@@ -248,10 +293,17 @@ def _trip_findings(records: DataFrame) -> DataFrame:
     return _found(
         ordered,
         _finding(F.col("is_first") & F.col("is_last"), "trip_too_short", "trip_id", trip),
-        _finding((F.col("is_first") | F.col("is_last")) & F.col("needs_time"), "trip_end_without_time", "trip_id", trip),
+        _finding(
+            (F.col("is_first") | F.col("is_last")) & F.col("needs_time"), "trip_end_without_time", "trip_id", trip
+        ),
         _finding(seconds < 0, "time_goes_backwards", "trip_id", trip),
         _finding(F.col("travelled") <= F.col("farthest"), "distance_does_not_grow", "trip_id", trip),
-        _finding(has_places & (seconds >= 0) & (metres > TOP_SPEED * (seconds + ROUNDING_SECONDS)), "travel_too_fast", "trip_id", trip),
+        _finding(
+            has_places & (seconds >= 0) & (metres > TOP_SPEED * (seconds + ROUNDING_SECONDS)),
+            "travel_too_fast",
+            "trip_id",
+            trip,
+        ),
         _finding(F.col("kind") != 0, "call_not_at_a_stop", "stop_id", F.col("stop_id")),
     )
 
@@ -261,14 +313,23 @@ def _station_findings(records: DataFrame) -> DataFrame:
     stops = _stops(records)
     parents = stops.select(*FEED, F.col("stop_id").alias("parent"), F.col("kind").alias("parent_kind"))
     is_wrong = F.col("parent_kind") != F.when(F.col("kind") == 4, 0).otherwise(1)
-    return _found(stops.join(parents, [*FEED, "parent"]), _finding(is_wrong, "wrong_parent_type", "parent_station", F.col("parent")))
+    return _found(
+        stops.join(parents, [*FEED, "parent"]),
+        _finding(is_wrong, "wrong_parent_type", "parent_station", F.col("parent")),
+    )
 
 
 def _agency_findings(records: DataFrame) -> DataFrame:
     """Agencies must share one time zone, and where there are several, everything must say which one it belongs to."""
     zone = cell_of("agency_timezone")
-    agencies = _of_file(records, "agency.txt", zone=zone).groupBy(*FEED).agg(F.count("*").alias("agencies"), F.min_by("zone", "line").alias("zone"))
-    owned = records.filter(F.col("file_name").isin("agency.txt", "routes.txt", "fare_attributes.txt")).join(agencies, FEED)
+    agencies = (
+        _of_file(records, "agency.txt", zone=zone)
+        .groupBy(*FEED)
+        .agg(F.count("*").alias("agencies"), F.min_by("zone", "line").alias("zone"))
+    )
+    owned = records.filter(
+        F.col("file_name").isin("agency.txt", "routes.txt", "fare_attributes.txt")
+    ).join(agencies, FEED)
     return _found(
         owned,
         _finding((F.col("agencies") > 1) & cell_of("agency_id").isNull(), "missing_value", "agency_id"),
@@ -277,10 +338,18 @@ def _agency_findings(records: DataFrame) -> DataFrame:
 
 
 def _frequency_findings(records: DataFrame) -> DataFrame:
-    spans = _of_file(records, "frequencies.txt", trip_id=cell_of("trip_id"), start=clock(cell_of("start_time")), end=clock(cell_of("end_time")))
+    spans = _of_file(
+        records,
+        "frequencies.txt",
+        trip_id=cell_of("trip_id"),
+        start=clock(cell_of("start_time")),
+        end=clock(cell_of("end_time")),
+    )
     earlier = Window.partitionBy(*FEED, "trip_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ordered = _first_per(spans, "trip_id", "start").withColumn("busy_until", F.max("end").over(earlier))
-    return _found(ordered, _finding(F.col("start") < F.col("busy_until"), "overlapping_frequencies", "trip_id", F.col("trip_id")))
+    return _found(
+        ordered, _finding(F.col("start") < F.col("busy_until"), "overlapping_frequencies", "trip_id", F.col("trip_id"))
+    )
 
 
 def findings(files: DataFrame) -> DataFrame:
@@ -288,11 +357,22 @@ def findings(files: DataFrame) -> DataFrame:
     in_feeds = landing.snapshot_files(files)
     is_known = F.col("file_name").isin(list(gtfs_spec.FILES))
     readable = in_feeds.withColumn("content", F.when(is_known, F.col("content")))
-    headers = csv_files.with_header(readable).select(*FEED, "file_name", "names", F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"))
+    headers = csv_files.with_header(readable).select(
+        *FEED, "file_name", "names", F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8")
+    )
 
     records = materialized(_records(in_feeds.filter(is_known)))
-    values = records.select(*PLACE, F.explode("row").alias("field", "value")).join(_fields(files.sparkSession), ["file_name", "field"])
+    values = records.select(*PLACE, F.explode("row").alias("field", "value")).join(
+        _fields(files.sparkSession), ["file_name", "field"]
+    )
     checks = (_record_findings, _key_findings, _trip_findings, _station_findings, _agency_findings, _frequency_findings)
-    found = union_all([_file_findings(materialized(headers)), _value_findings(values), _id_findings(values), *[check(records) for check in checks]])
+    found = union_all(
+        [
+            _file_findings(materialized(headers)),
+            _value_findings(values),
+            _id_findings(values),
+            *[check(records) for check in checks],
+        ]
+    )
     severity = F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error")
     return found.select(*PLACE, severity.alias("severity"), "rule", "field", "value")

@@ -93,8 +93,12 @@ FILES = {
         | _all(BOOKING_RULE, "pickup_booking_rule_id", "drop_off_booking_rule_id")
         | _CONTINUOUS,
     ),
-    "calendar.txt": File(("service_id",), {"service_id": "text"} | _all(FLAG, *WEEKDAYS) | _all("date", "start_date", "end_date")),
-    "calendar_dates.txt": File(("service_id", "date"), {"service_id": "text", "date": "date", "exception_type": range(1, 3)}),
+    "calendar.txt": File(
+        ("service_id",), {"service_id": "text"} | _all(FLAG, *WEEKDAYS) | _all("date", "start_date", "end_date")
+    ),
+    "calendar_dates.txt": File(
+        ("service_id", "date"), {"service_id": "text", "date": "date", "exception_type": range(1, 3)}
+    ),
     "fare_attributes.txt": File(
         ("fare_id",),
         {"fare_id": "text", "price": "amount", "currency_type": "currency", "payment_method": FLAG},
@@ -115,7 +119,9 @@ FILES = {
         _all("text", "rider_category_id", "rider_category_name"),
         {"is_default_fare_category": FLAG, "eligibility_url": "url"},
     ),
-    "fare_media.txt": File(("fare_media_id",), {"fare_media_id": "text", "fare_media_type": range(5)}, {"fare_media_name": "text"}),
+    "fare_media.txt": File(
+        ("fare_media_id",), {"fare_media_id": "text", "fare_media_type": range(5)}, {"fare_media_name": "text"}
+    ),
     "fare_products.txt": File(
         ("fare_product_id", "rider_category_id", "fare_media_id"),
         {"fare_product_id": "text", "amount": "float", "currency": "currency"},
@@ -123,15 +129,25 @@ FILES = {
         | {"rider_category_id": Reference("rider_category_id", ("rider_categories.txt",))},
     ),
     "fare_leg_rules.txt": File(
-        (*_LEG_MATCH, "fare_product_id"), {"fare_product_id": PRODUCT}, {"leg_group_id": "text", "rule_priority": "count"} | _LEG_MATCH
+        (*_LEG_MATCH, "fare_product_id"),
+        {"fare_product_id": PRODUCT},
+        {"leg_group_id": "text", "rule_priority": "count"} | _LEG_MATCH
     ),
     "fare_leg_join_rules.txt": File(
-        ("from_network_id", "to_network_id", "from_stop_id", "to_stop_id"), _ends("network_id", NETWORK), _ends("stop_id", STOP)
+        ("from_network_id", "to_network_id", "from_stop_id", "to_stop_id"),
+        _ends("network_id", NETWORK),
+        _ends("stop_id", STOP),
     ),
     "fare_transfer_rules.txt": File(
         (*_LEG_GROUPS, "fare_product_id", "transfer_count", "duration_limit"),
         {"fare_transfer_type": range(3)},
-        _LEG_GROUPS | {"transfer_count": "integer", "duration_limit": "positive", "duration_limit_type": range(4), "fare_product_id": PRODUCT},
+        _LEG_GROUPS
+        | {
+            "transfer_count": "integer",
+            "duration_limit": "positive",
+            "duration_limit_type": range(4),
+            "fare_product_id": PRODUCT,
+        },
     ),
     "areas.txt": File(("area_id",), {"area_id": "text"}, {"area_name": "text"}),
     "stop_areas.txt": File(("area_id", "stop_id"), {"area_id": AREA, "stop_id": STOP}),
@@ -143,18 +159,30 @@ FILES = {
         {"shape_dist_traveled": "amount"},
     ),
     "frequencies.txt": File(
-        ("trip_id", "start_time"), {"trip_id": TRIP, "start_time": "time", "end_time": "time", "headway_secs": "positive"}, {"exact_times": FLAG}
+        ("trip_id", "start_time"),
+        {"trip_id": TRIP, "start_time": "time", "end_time": "time", "headway_secs": "positive"},
+        {"exact_times": FLAG}
+    ),
+    "transfers.txt": File(
+        tuple(_TRANSFER_ENDS), optional=_TRANSFER_ENDS | {"transfer_type": range(6), "min_transfer_time": "count"}
     ),
-    "transfers.txt": File(tuple(_TRANSFER_ENDS), optional=_TRANSFER_ENDS | {"transfer_type": range(6), "min_transfer_time": "count"}),
     "pathways.txt": File(
         ("pathway_id",),
         {"pathway_id": "text", "pathway_mode": range(1, 8), "is_bidirectional": FLAG} | _ends("stop_id", STOP),
-        {"length": "amount", "traversal_time": "positive", "stair_count": "integer", "max_slope": "float", "min_width": "amount"}
+        {
+            "length": "amount",
+            "traversal_time": "positive",
+            "stair_count": "integer",
+            "max_slope": "float",
+            "min_width": "amount",
+        }
         | _all("text", "signposted_as", "reversed_signposted_as"),
     ),
     "levels.txt": File(("level_id",), {"level_id": "text", "level_index": "float"}, {"level_name": "text"}),
     "location_groups.txt": File(("location_group_id",), {"location_group_id": "text"}, {"location_group_name": "text"}),
-    "location_group_stops.txt": File(("location_group_id", "stop_id"), {"location_group_id": LOCATION_GROUP, "stop_id": STOP}),
+    "location_group_stops.txt": File(
+        ("location_group_id", "stop_id"), {"location_group_id": LOCATION_GROUP, "stop_id": STOP}
+    ),
     "booking_rules.txt": File(
         ("booking_rule_id",),
         {"booking_rule_id": "text", "booking_type": range(3)},
@@ -184,7 +212,14 @@ FILES = {
 }
 
 # A feed needs one file of each of these groups.
-REQUIRED_FILES = (("agency.txt",), ("stops.txt", "locations.geojson"), ("routes.txt",), ("trips.txt",), ("stop_times.txt",), SERVICE.files)
+REQUIRED_FILES = (
+    ("agency.txt",),
+    ("stops.txt", "locations.geojson"),
+    ("routes.txt",),
+    ("trips.txt",),
+    ("stop_times.txt",),
+    SERVICE.files,
+)
 
 # Ids that are of no use unless something refers to them.
 SHOULD_BE_USED = (STOP, ROUTE, TRIP, SERVICE)

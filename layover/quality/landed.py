@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.functions.times import utc_hour_start
-from layover.functions.values import day, or_zero
+from layover.functions.values import date_value, day, or_zero
 from layover.ingest import realtime, weather
 from layover.operators.frames import spread, union_all
 from layover.operators.sequences import with_neighbours
@@ -28,7 +28,9 @@ def header_drift(files: DataFrame) -> DataFrame:
         .withColumn("column_name", F.explode(F.array_remove(F.array_union("old_names", "names"), "")))
         .withColumns({"old_position": position("old_names"), "new_position": position("names")})
         .filter(~F.col("old_position").eqNullSafe(F.col("new_position")))
-        .select("root", "file_name", "partition_date", "column_name", change.alias("change"), "old_position", "new_position")
+        .select(
+            "root", "file_name", "partition_date", "column_name", change.alias("change"), "old_position", "new_position"
+        )
     )
 
 
@@ -75,7 +77,12 @@ def poll_health(polls: DataFrame) -> DataFrame:
     counted = gtfs_realtime.decode(spread(polls).withColumn("digest", digest), keep, with_entities=False)
     hour_start, good = utc_hour_start("fetched_at"), F.col("good")
     return (
-        with_neighbours(counted.withColumn("good", feeds.is_good()), ["endpoint", "feed", "good"], ["fetched_at", "payload_id"], hour_start)
+        with_neighbours(
+            counted.withColumn("good", feeds.is_good()),
+            ["endpoint", "feed", "good"],
+            ["fetched_at", "payload_id"],
+            hour_start,
+        )
         .groupBy("endpoint", "feed", hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("polls"),
@@ -98,7 +105,7 @@ def backfill_gaps(responses: DataFrame, days: int = weather.BACKFILL_DAYS) -> Da
     expected = (
         responses.select("request_station")
         .distinct()
-        .withColumn("run_date", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+        .withColumn("run_date", F.explode(F.sequence(date_value(first), date_value(last))))
         .withColumn("request_date", F.explode(weather.backfill_dates("run_date", days)))
     )
     answered = weather.backfill_responses(responses, days=days).withColumn("run_date", weather.run_date())

@@ -36,7 +36,9 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failed polls, undecodable bodies and bad entities with their bytes, and list them with the reason."""
     decoded = feeds.decode_all(Lake(spark, data_dir).table("feed_polls"), schemas.FEED_POLLS.names)
     stored = replace_partitions(feeds.troubled_polls(decoded), work_folder(spark, "feed-quarantine"), "reason")
-    return stored.select("payload_id", F.explode("entity_indexes").alias("entity_index"), "feed", "status_code", "reason")
+    return stored.select(
+        "payload_id", F.explode("entity_indexes").alias("entity_index"), "feed", "status_code", "reason"
+    )
 
 
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

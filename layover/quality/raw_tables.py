@@ -109,7 +109,7 @@ def id_match(trip_updates: DataFrame, trips: Versioned, calls: Versioned) -> Dat
 
 
 def report_latency(vehicle_positions: DataFrame) -> DataFrame:
-    """Per UTC hour, how old vehicle reports were when they were stored. Negative ages come from clocks that run ahead."""
+    """Per UTC hour, how old vehicle reports were when stored. Negative ages come from clocks that run ahead."""
     reported = with_computed(vehicle_positions.select("ingestion_time", "timestamp"), timestamp=whole("timestamp"))
     ages = reported.select(
         utc_hour_start("ingestion_time").alias("hour_start"),

@@ -73,11 +73,17 @@ def _calendar() -> list[Rule]:
 
 def _transfers() -> list[Rule]:
     kind = _code("transfer_type")
-    return [*_required(kind.between(1, 3), "from_stop_id", "to_stop_id"), *_required(kind.between(4, 5), "from_trip_id", "to_trip_id")]
+    return [
+        *_required(kind.between(1, 3), "from_stop_id", "to_stop_id"),
+        *_required(kind.between(4, 5), "from_trip_id", "to_trip_id"),
+    ]
 
 
 def _timeframes() -> list[Rule]:
-    return [*_required(_has("start_time") | _has("end_time"), "start_time", "end_time"), *_in_order(clock, "start_time", "end_time")]
+    return [
+        *_required(_has("start_time") | _has("end_time"), "start_time", "end_time"),
+        *_in_order(clock, "start_time", "end_time"),
+    ]
 
 
 def _fare_transfers() -> list[Rule]:
@@ -120,9 +126,14 @@ RECORD_RULES: dict[str, Callable[[], list[Rule]]] = {
     "transfers.txt": _transfers,
     "timeframes.txt": _timeframes,
     "fare_transfer_rules.txt": _fare_transfers,
-    "pathways.txt": lambda: _forbidden((_code("pathway_mode") == 7) & (_code("is_bidirectional") == 1), "is_bidirectional"),
+    "pathways.txt": lambda: _forbidden(
+        (_code("pathway_mode") == 7) & (_code("is_bidirectional") == 1), "is_bidirectional"
+    ),
     "booking_rules.txt": _booking_rules,
     "translations.txt": _translations,
     "feed_info.txt": lambda: _in_order(day, "feed_start_date", "feed_end_date"),
-    "attributions.txt": lambda: [*_forbidden(_has("agency_id"), "route_id"), *_forbidden(_has("agency_id") | _has("route_id"), "trip_id")],
+    "attributions.txt": lambda: [
+        *_forbidden(_has("agency_id"), "route_id"),
+        *_forbidden(_has("agency_id") | _has("route_id"), "trip_id"),
+    ],
 }

@@ -22,7 +22,9 @@ def _key_findings(lake: Lake) -> DataFrame:
 
     def keys(table: str) -> DataFrame:
         parts = [part for column in timetable.key_columns(table) for part in (F.lit("#"), column.cast("string"))]
-        return lake.table(table).select(F.lit(table).alias("table"), "partition_date", F.concat(*parts[1:]).alias("key"))
+        return lake.table(table).select(
+            F.lit(table).alias("table"), "partition_date", F.concat(*parts[1:]).alias("key")
+        )
 
     keyless = F.isnull("key")
     return (
@@ -63,7 +65,9 @@ def _trip_findings(lake: Lake) -> DataFrame:
 
 def _call_findings(lake: Lake) -> DataFrame:
     calls = lake.calls.rows.withColumn("left_last", timetable.last_before(F.col("leaves"), timetable.along_trip()))
-    bad_arrival, bad_departure = (F.isnotnull(f"{kind}_time") & F.isnull(f"{kind}_clock") for kind in ("arrival", "departure"))
+    bad_arrival, bad_departure = (
+        F.isnotnull(f"{kind}_time") & F.isnull(f"{kind}_clock") for kind in ("arrival", "departure")
+    )
     return _broken(
         _with_known(_with_known(calls, lake.trips.rows, "trip_id"), lake.stops.rows, "stop_id"),
         F.concat_ws("#", "trip_id", "stop_sequence"),

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Unlike Spark's default, this type has statistics, so that filters on a time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next step a shuffle: one route or stop can dominate a feed.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line of every column expression triples the time that it takes to build a plan.

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layover.operators.frames import cached, empty
+from layover.functions.values import is_among
+from layover.operators.frames import cached, concurrently, empty
 from layover.sinks.folders import Location, Scratch
 
 ROWS_PER_FILE = 4_000_000
@@ -59,6 +60,17 @@ def replace_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequ
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def replace_with_rejects(
+    rows: DataFrame, path: str, partition: str, rejects: DataFrame, quarantine: str, rejects_partition: str
+) -> DataFrame:
+    """Replace partitions of a cleaned table and of its quarantine table side by side, and return the cleaned one."""
+    writes = [
+        partial(replace_partitions, rows, path, partition),
+        partial(replace_partitions, rejects, quarantine, rejects_partition),
+    ]
+    return concurrently(rows.sparkSession, writes)[0]
+
+
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> bool:
     """Append the rows whose keys the table does not hold yet, and say whether there were any.
 
@@ -72,7 +84,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition: str)
 def _stored_beside(rows: DataFrame, path: str, partition: str) -> DataFrame:
     """The stored rows of the partitions that the given rows belong to. Their values are as few as their folders."""
     touched = [row[0] for row in rows.select(partition).distinct().collect()]
-    return read_table(rows.sparkSession, path, rows.schema).filter(F.col(partition).isin(touched))
+    return read_table(rows.sparkSession, path, rows.schema).filter(is_among(partition, touched))
 
 
 def merge(batch: DataFrame, path: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> None:

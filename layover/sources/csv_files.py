@@ -43,7 +43,9 @@ def _usable_names(names: Column) -> Column:
     def usable(name: Column, index: Column) -> Column:
         repeated = F.array_position(F.transform(names, lambda other: F.lower(other)), F.lower(name)) <= index
         position = index.cast("string")
-        return F.when(name == "", F.concat(F.lit("_c"), position)).when(repeated, F.concat(name, position)).otherwise(name)
+        return (
+            F.when(name == "", F.concat(F.lit("_c"), position)).when(repeated, F.concat(name, position)).otherwise(name)
+        )
 
     return F.transform(names, usable)
 

@@ -22,7 +22,9 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     parent = Location(spark, folder).qualified().rsplit("/", 1)[0]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
-        F.substr("path", F.lit(len(parent) + 2)).alias("path"), F.col("modificationTime").alias("modified_at"), "content"
+        F.substr("path", F.lit(len(parent) + 2)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
     )
 
 

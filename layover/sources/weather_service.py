@@ -36,7 +36,9 @@ def with_results(responses: DataFrame) -> DataFrame:
     """
     text, checksum = F.col("content").cast("string"), F.crc32("content")
     framed = F.concat(F.lit("["), text, F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]"))
-    parsed = with_computed(responses, results=F.when(F.is_valid_utf8(text), F.from_json(framed, BODY_SCHEMA, STRICT_JSON)))
+    parsed = with_computed(
+        responses, results=F.when(F.is_valid_utf8(text), F.from_json(framed, BODY_SCHEMA, STRICT_JSON))
+    )
 
     body, frame = F.get("results", 0), F.get("results", 1)
     complete = (F.size("results") == 2) & body.isNotNull() & (frame["checksum"] == checksum)
@@ -70,7 +72,9 @@ def records(responses: DataFrame, keep: Sequence[str], with_text: bool = False)
     reason = F.coalesce("failure", *[F.when(F.isnull(name), name) for name in fields])
     index = F.coalesce("record_index", F.lit(WHOLE_PAYLOAD))
     texts = [F.col(f"record.{name}").alias(f"{name}_text") for name in ("value", "date") if with_text]
-    return with_computed(exploded, **fields).select(*keep, index.alias("record_index"), *fields, reason.alias("reason"), *texts)
+    return with_computed(exploded, **fields).select(
+        *keep, index.alias("record_index"), *fields, reason.alias("reason"), *texts
+    )
 
 
 def good_records(responses: DataFrame, keep: Sequence[str] = ("fetched_at",)) -> DataFrame:

@@ -63,7 +63,9 @@ def with_event_time(rows: DataFrame, time: str, delay_seconds: int, checkpoint:
     signals = Location(rows.sparkSession, checkpoint) / "drain"
     signals.make_folder()
     blanks = [F.lit("").alias(field.name) for field in rows.schema if field.dataType == StringType()]
-    ends = rows.sparkSession.readStream.text(signals.uri).select(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias(time), *blanks)
+    ends = rows.sparkSession.readStream.text(signals.uri).select(
+        F.timestamp_seconds(F.lit(_END_OF_TIME)).alias(time), *blanks
+    )
     return rows.unionByName(ends, allowMissingColumns=True).withWatermark(time, f"{delay_seconds} seconds")
 
 

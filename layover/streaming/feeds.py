@@ -29,7 +29,9 @@ ALERT_CHANGES = (
 )
 
 
-def start_ingest(polls: DataFrame, feed: str, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+def start_ingest(
+    polls: DataFrame, feed: str, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
     """Append each landed poll of a feed to its raw table, with the same rows as the batch job and without a shuffle."""
     return control.start_appending(realtime.raw_rows(polls, feed), path, checkpoint, trigger)
 
@@ -49,7 +51,9 @@ def shown_alerts(polls: DataFrame) -> DataFrame:
     decoded = feeds.good_polls(feeds.of_feed(polls, "alerts"), POLL)
     entity, alert = F.col("entity"), F.col("entity.alert")
     is_shown = alert.isNotNull() & is_present(entity["id"]) & ~entity["bad"] & ~entity["is_deleted"].eqNullSafe(True)
-    texts = {name: F.get(alert[f"{name}_text"]["translation"], 0)["text"].alias(name) for name in ("header", "description")}
+    texts = {
+        name: F.get(alert[f"{name}_text"]["translation"], 0)["text"].alias(name) for name in ("header", "description")
+    }
     wording = F.struct(*[alert[code].alias(code) for code in ("cause", "effect", "severity_level")], *texts.values())
     return (
         decoded.select(*POLL, F.posexplode(F.array_append("entities", F.lit(None))).alias("position", "entity"))
@@ -96,7 +100,9 @@ def alert_changes(shown: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
-def start_alert_changes(polls: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+def start_alert_changes(
+    polls: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
     """Turn the full snapshots of the alert feed into a log of alerts opened, changed and closed.
 
     What each endpoint showed last is kept as a table beside the checkpoint. Batches write it to two slots in turn,
@@ -109,7 +115,9 @@ def start_alert_changes(polls: DataFrame, path: str, checkpoint: str, trigger: T
         landed = shown_alerts(batch)
         before = tables.read_table(batch.sparkSession, f"{state}/slot={(number + 1) % 2}", landed.schema)
         position = F.struct(*POLL[1:])
-        newer = landed.join(_last_polls(before), "endpoint", "left").filter(F.isnull("last") | (position > F.col("last")))
+        newer = landed.join(_last_polls(before), "endpoint", "left").filter(
+            F.isnull("last") | (position > F.col("last"))
+        )
         with cached(newer.drop("last")) as shown:
             changes = alert_changes(shown, before).withColumn("change_date", utc_date("changed_at"))
             tables.append_new(changes, path, ["payload_id", "alert_id"], "change_date")

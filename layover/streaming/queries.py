@@ -72,25 +72,31 @@ def stream_unique_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each vehicle last was."""
     raw = Lake(spark, data_dir).table("vehicle_positions")
-    return vehicles.latest_positions(_replayed(vehicles.start_latest_positions, [raw], vehicles.newest_reports(raw).schema))
+    return vehicles.latest_positions(
+        _replayed(vehicles.start_latest_positions, [raw], vehicles.newest_reports(raw).schema)
+    )
 
 
 def stream_route_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports, vehicles and mean speed per route in sliding windows."""
     raw = Lake(spark, data_dir).table("vehicle_positions")
-    return _replayed(vehicles.start_route_activity, [raw], vehicles.route_activity(vehicles.activity_reports(raw)).schema)
+    return _replayed(
+        vehicles.start_route_activity, [raw], vehicles.route_activity(vehicles.activity_reports(raw)).schema
+    )
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's periods of duty."""
     raw = Lake(spark, data_dir).table("vehicle_positions")
-    return _replayed(vehicles.start_vehicle_sessions, [raw], vehicles.vehicle_sessions(vehicles.session_marks(raw)).schema)
+    return _replayed(
+        vehicles.start_vehicle_sessions, [raw], vehicles.vehicle_sessions(vehicles.session_marks(raw)).schema
+    )
 
 
 def stream_prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting of a vehicle on a trip, with how many polls predicted that trip around then."""
     lake = Lake(spark, data_dir)
-    positions, updates = lake.table("vehicle_positions"), lake.table("trip_updates")
+    positions, updates = lake.table("vehicle_positions").select(*trips.SIGHTING), lake.table("trip_updates")
     schema = trips.prediction_coverage(trips.sightings(positions), trips.prediction_polls(updates)).schema
     return _replayed(trips.start_prediction_coverage, [positions, updates], schema)
 

@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from layover.operators.batches import slice_edges, slice_number
+from layover.operators.batches import aligned_slices
 from layover.operators.frames import concurrently
 from layover.sinks.folders import Location, work_folder
 from layover.streaming import control
 
 
-def replay(start: Callable[..., StreamingQuery], history: Sequence[DataFrame], time: str, path: str, slices: int = 3) -> None:
+def replay(
+    start: Callable[..., StreamingQuery], history: Sequence[DataFrame], time: str, path: str, slices: int = 3
+) -> None:
     """Feed tables to a job in order of ``time``, in several batches, and drain it at the end.
 
     ``start`` takes one stream per table, and ``path``, ``checkpoint`` and ``trigger``. The history is cut into equally
@@ -22,20 +24,18 @@ def replay(start: Callable[..., StreamingQuery], history: Sequence[DataFrame], t
     spark = history[0].sparkSession
     work = Location(spark, work_folder(spark, "replay"))
     checkpoint = (work / "checkpoint").uri
-    slice_of_row = slice_number(time, slice_edges(history, time, slices))
-
-    def stage(table: int, rows: DataFrame) -> DataFrame:
-        rows.withColumn("slice", slice_of_row).write.partitionBy("slice").parquet((work / f"waiting/{table}").uri)
-        landing = work / f"landed/{table}"
-        landing.make_folder()
-        return control.read_stream(spark, landing.uri, rows.schema)
-
-    streams = concurrently(spark, [partial(stage, *table) for table in enumerate(history)])
+    writes = [
+        partial(rows.write.parquet, (work / f"waiting/{table}/{number}").uri)
+        for table, batches in enumerate(aligned_slices(history, time, slices))
+        for number, rows in enumerate(batches)
+    ]
+    concurrently(spark, writes)
+
+    landings = [work / f"landed/{table}" for table in range(len(history))]
     for number in range(slices):
-        for table in range(len(history)):
-            waiting = work / f"waiting/{table}/slice={number}"
-            if waiting.exists():
-                waiting.move_into(work / f"landed/{table}/{number}")
+        for table, landing in enumerate(landings):
+            (work / f"waiting/{table}/{number}").move_into(landing / str(number))
         if number == slices - 1:
             control.drain(spark, checkpoint)
+        streams = [control.read_stream(spark, landing.uri, rows.schema) for landing, rows in zip(landings, history)]
         start(*streams, path=path, checkpoint=checkpoint, trigger=control.CATCH_UP).awaitTermination()

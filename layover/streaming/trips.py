@@ -13,6 +13,8 @@ from layover.sinks import tables
 from layover.streaming import control
 from layover.streaming.control import EVERY_MINUTE, Trigger
 
+SIGHTING = ("vehicle_id", "trip_id", "ingestion_time")
+
 # A prediction covers the sightings of its trip this many seconds before and after it.
 COVERAGE_SECONDS = 90
 
@@ -24,8 +26,7 @@ SLOT_SECONDS = 900
 
 
 def sightings(vehicle_positions: DataFrame) -> DataFrame:
-    named = vehicle_positions.filter(is_present("vehicle_id") & is_present("trip_id"))
-    return named.select("vehicle_id", "trip_id", "ingestion_time")
+    return vehicle_positions.filter(is_present("vehicle_id") & is_present("trip_id")).select(*SIGHTING)
 
 
 def prediction_polls(trip_updates: DataFrame) -> DataFrame:
@@ -49,9 +50,11 @@ def prediction_coverage(seen: DataFrame, polls: DataFrame) -> DataFrame:
         seen.dropDuplicates()
         .withColumn("slot", bucket(F.unix_seconds("ingestion_time"), SLOT_SECONDS))
         .join(polls.dropDuplicates().withColumn("predicted_slot", F.explode(slots)), covers, "left")
-        .select("vehicle_id", "trip_id", "ingestion_time", F.unix_micros("predicted_at").alias("micros"))
-        .groupBy("vehicle_id", "trip_id", "ingestion_time")
-        .agg(F.count("micros").alias("prediction_polls"), F.timestamp_micros(F.max("micros")).alias("last_predicted_at"))
+        .select(*SIGHTING, F.unix_micros("predicted_at").alias("micros"))
+        .groupBy(*SIGHTING)
+        .agg(
+            F.count("micros").alias("prediction_polls"), F.timestamp_micros(F.max("micros")).alias("last_predicted_at")
+        )
     )
 
 

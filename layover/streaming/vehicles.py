@@ -41,7 +41,11 @@ def unique_fixes(raw: DataFrame) -> DataFrame:
         .withColumn("batch", F.unix_millis(F.current_timestamp()))
         .withWatermark("fix_time", f"{WATERMARK_SECONDS} seconds")
         .groupBy("fix_time", "vehicle_id")
-        .agg(positions.chosen_report().alias("report"), F.min("batch").alias("passed_on"), F.max("batch").alias("last_seen"))
+        .agg(
+            positions.chosen_report().alias("report"),
+            F.min("batch").alias("passed_on"),
+            F.max("batch").alias("last_seen"),
+        )
         .filter(F.col("passed_on") == F.col("last_seen"))
         .select("vehicle_id", "fix_time", *positions.typed_columns("report."), "report.ingestion_time", "passed_on")
     )
@@ -62,7 +66,9 @@ def _newest(reports: DataFrame) -> DataFrame:
         reports.withColumn("recency", -F.unix_seconds("fix_time"))
         .groupBy("vehicle_id", "shard")
         .agg(newest.alias("report"))
-        .select("vehicle_id", "shard", *[f"report.{name}" for name in ("fix_time", "lat", "lon", *positions.PRECEDENCE)])
+        .select(
+            "vehicle_id", "shard", *[f"report.{name}" for name in ("fix_time", "lat", "lon", *positions.PRECEDENCE)]
+        )
     )
 
 
@@ -142,7 +148,9 @@ def vehicle_sessions(marks: DataFrame) -> DataFrame:
     )
 
 
-def start_vehicle_sessions(raw: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+def start_vehicle_sessions(
+    raw: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
     """Append each of the :func:`vehicle_sessions` once no timely report can extend it, and release its state."""
     marks = control.with_event_time(session_marks(raw), "fix_time", WATERMARK_SECONDS, checkpoint)
     return control.start_appending(vehicle_sessions(marks), path, checkpoint, trigger)

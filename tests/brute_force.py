@@ -52,7 +52,9 @@ class Polls:
 
     def __init__(self, folder: str):
         self._folder = folder
-        self._polls = sorted(support.read_rows(folder, "feed_polls"), key=lambda poll: (poll["fetched_at"], poll["payload_id"]))
+        self._polls = sorted(
+            support.read_rows(folder, "feed_polls"), key=lambda poll: (poll["fetched_at"], poll["payload_id"])
+        )
         for poll in self._polls:
             try:
                 poll["message"] = wire.decode(poll["content"] or b"") if poll["status_code"] == 200 else None
@@ -70,7 +72,11 @@ class Polls:
     def vehicle_position_rows(self):
         return [
             poll
-            | {"vehicle_id": get(report, "vehicle.id"), "trip_id": get(report, "trip.trip_id"), "route_id": get(report, "trip.route_id")}
+            | {
+                "vehicle_id": get(report, "vehicle.id"),
+                "trip_id": get(report, "trip.trip_id"),
+                "route_id": get(report, "trip.route_id"),
+            }
             | {name: _float_text(get(report, f"position.{name}")) for name in wire.POSITION}
             | {"timestamp": str(report["timestamp"]) if "timestamp" in report else None}
             for poll, report in self._entities("vehicle_positions")
@@ -122,12 +128,16 @@ class Polls:
     def ingest_alerts(self):
         rows = []
         for alert in self.alert_rows():
-            ids = [{name: named.get(name, "") for name in ("agency_id", "route_id", "stop_id")} for named in alert["named"]]
+            ids = [
+                {name: named.get(name, "") for name in ("agency_id", "route_id", "stop_id")} for named in alert["named"]
+            ]
             rows += [alert | named | {"position": position} for position, named in enumerate(ids)] or [alert]
         return rows
 
     def alert_periods(self):
-        return [poll | period for poll, alert in self._entities("alerts") for period in _periods(alert, poll["fetched_at"])]
+        return [
+            poll | period for poll, alert in self._entities("alerts") for period in _periods(alert, poll["fetched_at"])
+        ]
 
     def active_period_filter(self):
         return [period for period in self.alert_periods() if period["is_active"]]
@@ -156,22 +166,36 @@ class Polls:
         return [poll | {"part": part} for feed, part in PARTS.items() for poll, _ in self._entities(feed)]
 
     def feed_snapshot_scan(self):
-        return [poll | {"size_bytes": None if poll["content"] is None else len(poll["content"])} for poll in self._polls]
+        return [
+            poll | {"size_bytes": None if poll["content"] is None else len(poll["content"])} for poll in self._polls
+        ]
 
     def bad_record_isolation(self):
         counts = [(poll, sum(map(wire.is_bad, poll["entities"]))) for poll in self._polls]
-        return [poll | {"is_good": poll["message"] is not None, "kept": len(poll["entities"]) - bad, "set_aside": bad} for poll, bad in counts]
+        return [
+            poll | {"is_good": poll["message"] is not None, "kept": len(poll["entities"]) - bad, "set_aside": bad}
+            for poll, bad in counts
+        ]
 
     def feed_rejects(self):
         rejects = []
         for poll in self._polls:
             if poll["message"] is None:
-                rejects.append(poll | {"entity_index": -1, "reason": "undecodable" if poll["status_code"] == 200 else "status"})
-            rejects += [poll | {"entity_index": index, "reason": "bad_entity"} for index, entity in enumerate(poll["entities"]) if wire.is_bad(entity)]
+                rejects.append(
+                    poll | {"entity_index": -1, "reason": "undecodable" if poll["status_code"] == 200 else "status"}
+                )
+            rejects += [
+                poll | {"entity_index": index, "reason": "bad_entity"}
+                for index, entity in enumerate(poll["entities"])
+                if wire.is_bad(entity)
+            ]
         return rejects
 
     def poll_health(self):
-        hours, last_body = defaultdict(lambda: Counter(dict.fromkeys(("failed", "undecodable", "empty", "unchanged", "entities"), 0))), {}
+        hours, last_body = (
+            defaultdict(lambda: Counter(dict.fromkeys(("failed", "undecodable", "empty", "unchanged", "entities"), 0))),
+            {},
+        )
         for poll in self._polls:
             source = poll["endpoint"], poll["feed"]
             counts = hours[*source, poll["fetched_at"].replace(minute=0, second=0, microsecond=0)]
@@ -180,9 +204,16 @@ class Polls:
                 counts["undecodable" if poll["status_code"] == 200 else "failed"] += 1
                 continue
             body = poll["content"] or b""
-            counts.update(empty=int(not poll["entities"]), unchanged=int(last_body.get(source) == body), entities=len(poll["entities"]))
+            counts.update(
+                empty=int(not poll["entities"]),
+                unchanged=int(last_body.get(source) == body),
+                entities=len(poll["entities"]),
+            )
             last_body[source] = body
-        return [{"endpoint": endpoint, "feed": feed, "hour_start": hour, **counts} for (endpoint, feed, hour), counts in hours.items()]
+        return [
+            {"endpoint": endpoint, "feed": feed, "hour_start": hour, **counts}
+            for (endpoint, feed, hour), counts in hours.items()
+        ]
 
     def stream_alert_changes(self):
         changes, shown_by = [], defaultdict(dict)
@@ -198,7 +229,10 @@ class Polls:
                 if old.get(alert_id) != new.get(alert_id):
                     change = "opened" if alert_id not in old else "changed" if alert_id in new else "closed"
                     header = (new.get(alert_id) or old[alert_id])[0]
-                    changes.append(poll | {"alert_id": alert_id, "changed_at": poll["fetched_at"], "change": change, "header": header})
+                    changes.append(
+                        poll
+                        | {"alert_id": alert_id, "changed_at": poll["fetched_at"], "change": change, "header": header}
+                    )
             shown_by[poll["endpoint"]] = new
         return changes
 
@@ -207,19 +241,51 @@ class Polls:
         for row in [*support.read_rows(self._folder, "trip_updates"), *self.trip_update_rows()]:
             times = [time if 1 <= (time or 0) <= 4e9 else 0 for time in (row["arrival_time"], row["departure_time"])]
             day = support.day_of(row["start_date"])
-            if row["schedule_relationship"] != 3 and row["trip_id"] and day and row["stop_sequence"] is not None and any(times):
+            if (
+                row["schedule_relationship"] != 3
+                and row["trip_id"]
+                and day
+                and row["stop_sequence"] is not None
+                and any(times)
+            ):
                 key = day, row["trip_id"], row["stop_sequence"]
-                rank = row["ingestion_time"], *times, *[row[name] or "" for name in ("stop_id", "route_id", "vehicle_id")]
+                rank = (
+                    row["ingestion_time"],
+                    *times,
+                    *[row[name] or "" for name in ("stop_id", "route_id", "vehicle_id")],
+                )
                 last[key] = max(last.get(key, rank), rank)
-        names = "service_date", "trip_id", "stop_sequence", "ingestion_time", "arrival", "departure", "stop_id", "route_id", "vehicle_id"
+        names = (
+            "service_date",
+            "trip_id",
+            "stop_sequence",
+            "ingestion_time",
+            "arrival",
+            "departure",
+            "stop_id",
+            "route_id",
+            "vehicle_id",
+        )
         return [
-            dict(zip(names, (*key, time, *[support.at(t) if t else None for t in (arrival, departure)], *[i or None for i in ids])))
+            dict(
+                zip(
+                    names,
+                    (
+                        *key,
+                        time,
+                        *[support.at(t) if t else None for t in (arrival, departure)],
+                        *[i or None for i in ids],
+                    ),
+                )
+            )
             for key, (time, arrival, departure, *ids) in last.items()
         ]
 
     ingest_vehicle_positions = stream_vehicle_positions = vehicle_position_rows
     ingest_trip_updates = stream_trip_updates = schema_conform = optional_field_nulls = trip_update_rows
-    stream_alerts = alerts_in_force = skip_empty_batch = informed_entity_flatten = informed_entity_explode = ingest_alerts
+    stream_alerts = alerts_in_force = skip_empty_batch = informed_entity_flatten = informed_entity_explode = (
+        ingest_alerts
+    )
     first_translation = latest_active_period = alert_rows
     feed_entity_explode = feed_entities
 

@@ -12,7 +12,11 @@ from tests import odd_lake, support
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session in a time zone that is neither UTC nor the network's, since no result may depend on it."""
-    settings = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.shuffle.partitions": "3", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+    }
     settings["spark.sql.maxMetadataStringLength"] = "1000"
     spark = session.build("layover tests", local_cores=8, **settings)
     spark.sparkContext.setLogLevel("ERROR")

@@ -18,16 +18,31 @@ DAYS = [date(2025, 3, day) for day in (3, 4, 8, 9, 10, 11)]
 SNAPSHOTS = ["20250301", "20250307", "20250310"]
 
 STOPS = {f"S{number}": (38 + number * 0.002, -98 + number % 3 * 0.001) for number in range(9)}
-STOPS |= {"twin": STOPS["S4"], "east": (10.0, 179.9995), "west": (10.0, -179.9995), "Ünï": (89.9999, 10.0), "pole": (89.9999, -170.0)}
-ROUTES = {"A": ["S0", "S1", "S2", "S3", "S4"], "B": ["S4", "S5", "S6", "S5", "S2"], "C": ["S2", "S7", "S8", "twin"], "D": ["east", "west"]}
+STOPS |= {
+    "twin": STOPS["S4"],
+    "east": (10.0, 179.9995),
+    "west": (10.0, -179.9995),
+    "Ünï": (89.9999, 10.0),
+    "pole": (89.9999, -170.0),
+}
+ROUTES = {
+    "A": ["S0", "S1", "S2", "S3", "S4"],
+    "B": ["S4", "S5", "S6", "S5", "S2"],
+    "C": ["S2", "S7", "S8", "twin"],
+    "D": ["east", "west"],
+}
 STARTS = {"A": [1.9, 6.0, 6.3, 23.95], "B": [6.1, 6.2, 6.45, 25.0], "C": [6.15, 6.4], "D": [6.0]}
-TRIPS = {f"{route}{number}": (route, round(hour * 3600)) for route, hours in STARTS.items() for number, hour in enumerate(hours)}
+TRIPS = {
+    f"{route}{number}": (route, round(hour * 3600))
+    for route, hours in STARTS.items()
+    for number, hour in enumerate(hours)
+}
 HOP_SECONDS = 150
 
 ODD_IDS = [None, "", " ", "ghost"]
 ODD_NUMBERS = [None, "", "0", "NaN", "Infinity", "1e999", " 38.001 ", "999", "-1", "1d", ".5", "0x10"]
 ODD_CLOCKS = [None, "", " 6:07:00 ", "6:60:00", "06:00", "100:00:00", "5:00:00"]
-ODD_DAYS = ["", "20250230", "2025-03-07", " 20250307", "20240101"]
+ODD_DAYS = ["", "20250230", "2025-03-07", " 20250307", "20240101", "02020310"]
 ODD_TIMES = [None, 0, -5, 1_741_300_000_000]
 
 
@@ -51,15 +66,23 @@ def _day_start(day: date) -> int:
 
 def _schedules() -> dict[str, list[dict]]:
     def versioned(rows_of, rate: float = 0.08, **odd_values: list) -> list[dict]:
-        rows = [row | {"partition_date": snapshot} for version, snapshot in enumerate(SNAPSHOTS) for row in rows_of(version)]
+        rows = [
+            row | {"partition_date": snapshot} for version, snapshot in enumerate(SNAPSHOTS) for row in rows_of(version)
+        ]
         return _dirty(rows, rate, partition_date=[None, "latest", "20250231"], **odd_values)
 
     def stops(version: int) -> list[dict]:
         shown = {stop: place for stop, place in STOPS.items() if (stop, version) != ("S7", 1)}
-        return [{"stop_id": stop, "stop_name": stop * (1 + version // 2), "stop_lat": str(lat), "stop_lon": str(lon)} for stop, (lat, lon) in shown.items()]
+        return [
+            {"stop_id": stop, "stop_name": stop * (1 + version // 2), "stop_lat": str(lat), "stop_lon": str(lon)}
+            for stop, (lat, lon) in shown.items()
+        ]
 
     def trips(version: int) -> list[dict]:
-        return [{"route_id": route, "service_id": "WK" if trip == "A2" else "ALL", "trip_id": trip, "direction_id": "0"} for trip, (route, _) in TRIPS.items()]
+        return [
+            {"route_id": route, "service_id": "WK" if trip == "A2" else "ALL", "trip_id": trip, "direction_id": "0"}
+            for trip, (route, _) in TRIPS.items()
+        ]
 
     def calls(version: int) -> list[dict]:
         return [
@@ -72,18 +95,40 @@ def _schedules() -> dict[str, list[dict]]:
         ]
 
     def calendar(_: int) -> list[dict]:
-        spans = {"ALL": ("1111111", "20250201", "20250320"), "WK": ("1111100", "20250305", "20250311"), "REV": ("1111111", "20250320", "20250301")}
-        return [{"service_id": name, **dict(zip(WEEKDAYS, days)), "start_date": first, "end_date": last} for name, (days, first, last) in spans.items()]
+        spans = {
+            "ALL": ("1111111", "20250201", "20250320"),
+            "WK": ("1111100", "20250305", "20250311"),
+            "REV": ("1111111", "20250320", "20250301"),
+        }
+        return [
+            {"service_id": name, **dict(zip(WEEKDAYS, days)), "start_date": first, "end_date": last}
+            for name, (days, first, last) in spans.items()
+        ]
 
     def exceptions(_: int) -> list[dict]:
-        changes = [("WK", "20250308", "1"), ("WK", "20250307", "2"), ("WK", "20250307", "1"), ("XTRA", "20250401", "1"), ("ALL", "20250306", "3")]
+        changes = [
+            ("WK", "20250308", "1"),
+            ("WK", "20250307", "2"),
+            ("WK", "20250307", "1"),
+            ("XTRA", "20250401", "1"),
+            ("ALL", "20250306", "3"),
+        ]
         return [dict(zip(("service_id", "date", "exception_type"), change)) for change in changes]
 
     return {
         "stops": versioned(stops, stop_id=ODD_IDS, stop_name=[None, ""], stop_lat=ODD_NUMBERS),
-        "routes": versioned(lambda _: [{"route_id": route, "agency_id": "X" if route < "C" else "Y"} for route in ROUTES], agency_id=ODD_IDS),
+        "routes": versioned(
+            lambda _: [{"route_id": route, "agency_id": "X" if route < "C" else "Y"} for route in ROUTES],
+            agency_id=ODD_IDS,
+        ),
         "trips": versioned(trips, trip_id=ODD_IDS, route_id=ODD_IDS, service_id=ODD_IDS, direction_id=[None, "", "1"]),
-        "stop_times": versioned(calls, stop_id=ODD_IDS, arrival_time=ODD_CLOCKS, departure_time=ODD_CLOCKS, stop_sequence=[None, "05", " 10", "-1"]),
+        "stop_times": versioned(
+            calls,
+            stop_id=ODD_IDS,
+            arrival_time=ODD_CLOCKS,
+            departure_time=ODD_CLOCKS,
+            stop_sequence=[None, "05", " 10", "-1"],
+        ),
         "calendar": versioned(calendar, rate=0.03, monday=[None, "0", "1 "]),
         "calendar_dates": versioned(exceptions, date=[None, *ODD_DAYS], service_id=ODD_IDS),
     }
@@ -100,57 +145,145 @@ def _realtime() -> dict[str, list[dict]]:
             for index, stop in list(enumerate(ROUTES[route]))[passed : passed + 2]:
                 due = began + index * (HOP_SECONDS + chance.choice([0, 0, 10]))
                 run = {"start_time": "", "start_date": f"{day:%Y%m%d}", "schedule_relationship": 0}
-                updates.append(ids | polled | run | {"stop_id": stop, "stop_sequence": index * 5, "arrival_time": due, "departure_time": due + 20})
+                updates.append(
+                    ids
+                    | polled
+                    | run
+                    | {"stop_id": stop, "stop_sequence": index * 5, "arrival_time": due, "departure_time": due + 20}
+                )
             latitude, longitude = STOPS[ROUTES[route][passed]]
-            place = {"latitude": str(latitude - chance.choice([0, 0, 0.0001, 0.0001, 0.0004, 0.0004, 0.0004, 0.05])), "longitude": str(longitude)}
+            place = {
+                "latitude": str(latitude - chance.choice([0, 0, 0.0001, 0.0001, 0.0004, 0.0004, 0.0004, 0.05])),
+                "longitude": str(longitude),
+            }
             age = chance.choice([0, 0, 0, 0, 0, 60, 60, -60, -61, 900, 901])
-            reports.append(ids | polled | place | {"bearing": "10.0", "speed": chance.choice(["0.0", "5.5"]), "timestamp": str(poll - age)})
+            reports.append(
+                ids
+                | polled
+                | place
+                | {"bearing": "10.0", "speed": chance.choice(["0.0", "5.5"]), "timestamp": str(poll - age)}
+            )
             if route in "AB" and chance.random() < 0.7:
-                named = chance.choice([{"route_id": route, "stop_id": ""}, {"route_id": "", "stop_id": "S2"}, {"route_id": route, "stop_id": "S4"}, {}])
-                wording = {"cause": 6, "effect": 3 + (route == "B"), "header": f"Trouble on {route}", "description": f"Since {day}"}
+                named = chance.choice(
+                    [
+                        {"route_id": route, "stop_id": ""},
+                        {"route_id": "", "stop_id": "S2"},
+                        {"route_id": route, "stop_id": "S4"},
+                        {},
+                    ]
+                )
+                wording = {
+                    "cause": 6,
+                    "effect": 3 + (route == "B"),
+                    "header": f"Trouble on {route}",
+                    "description": f"Since {day}",
+                }
                 alerts.append(polled | named | wording | {"severity": 2, "start": 0, "end": 0})
     ids = dict.fromkeys(("stop_id", "vehicle_id"), ODD_IDS) | dict.fromkeys(("trip_id", "route_id"), ODD_IDS[1:])
     times = dict.fromkeys(("arrival_time", "departure_time"), ODD_TIMES)
     numbers = dict.fromkeys(("latitude", "longitude", "bearing", "speed"), ODD_NUMBERS)
     return {
-        "trip_updates": _dirty(updates, 0.1, **ids, **times, start_date=ODD_DAYS, stop_sequence=[None, 7], schedule_relationship=[1, 3, 3]),
-        "vehicle_positions": _dirty(reports, 0.1, **numbers, vehicle_id=ODD_IDS, trip_id=ODD_IDS, route_id=ODD_IDS, timestamp=[None, "0", "1.5", "x"]),
-        "alerts": _dirty(alerts, 0.1, cause=[None, 8], effect=[None], header=[None, "", "TROUBLE\n😀"], description=[None], start=[None], severity=[None, 4]),
+        "trip_updates": _dirty(
+            updates, 0.1, **ids, **times, start_date=ODD_DAYS, stop_sequence=[None, 7], schedule_relationship=[1, 3, 3]
+        ),
+        "vehicle_positions": _dirty(
+            reports,
+            0.1,
+            **numbers,
+            vehicle_id=ODD_IDS,
+            trip_id=ODD_IDS,
+            route_id=ODD_IDS,
+            timestamp=[None, "0", "1.5", "x"],
+        ),
+        "alerts": _dirty(
+            alerts,
+            0.1,
+            cause=[None, 8],
+            effect=[None],
+            header=[None, "", "TROUBLE\n😀"],
+            description=[None],
+            start=[None],
+            severity=[None, 4],
+        ),
     }
 
 
 def _polls() -> list[dict]:
     chance, now = random.Random(2), 1_741_737_300
-    texts = [{}, {"translations": [{}]}, {"translations": [{"text": "Desvío", "language": "es"}, {"text": "Detour", "language": "en"}]}]
+    texts = [
+        {},
+        {"translations": [{}]},
+        {"translations": [{"text": "Desvío", "language": "es"}, {"text": "Detour", "language": "en"}]},
+    ]
     periods = [{}, {"start": now}, {"start": now, "end": now + 120}, {"end": now - 1}, {"start": now + 60, "end": 0}]
     run = {"trip_id": "A1", "start_date": "20250311", "route_id": "A"}
-    stops = [{}, {"sequence": 0, "stop_id": "", "arrival": {"time": 0}}, {"sequence": 5, "arrival": {"delay": 30}, "relationship": 1}]
+    stops = [
+        {},
+        {"sequence": 0, "stop_id": "", "arrival": {"time": 0}},
+        {"sequence": 5, "arrival": {"delay": 30}, "relationship": 1},
+    ]
     stops += [{"sequence": 10, "stop_id": "S2", "departure": {"time": now + late}} for late in (0, 40)]
-    positions = [{}, {"latitude": 44.9778, "longitude": -93.265, "speed": 0.0}, {"latitude": 1e-5, "bearing": 3e8, "speed": float("inf")}]
+    positions = [
+        {},
+        {"latitude": 44.9778, "longitude": -93.265, "speed": 0.0},
+        {"latitude": 1e-5, "bearing": 3e8, "speed": float("inf")},
+    ]
     parts = {
-        "vehicle": lambda: chance.choice([{}, {"timestamp": 1 << 63}, {"vehicle": {"id": ""}, "timestamp": 0, "trip": run}] + [{"position": p} for p in positions]),
-        "trip_update": lambda: chance.choice([{}, {"trip": run}, {"trip": run | {"relationship": 3}}, {"trip": run, "vehicle": {"id": "VA"}}])
+        "vehicle": lambda: chance.choice(
+            [{}, {"timestamp": 1 << 63}, {"vehicle": {"id": ""}, "timestamp": 0, "trip": run}]
+            + [{"position": p} for p in positions]
+        ),
+        "trip_update": lambda: chance.choice(
+            [{}, {"trip": run}, {"trip": run | {"relationship": 3}}, {"trip": run, "vehicle": {"id": "VA"}}]
+        )
         | {"stops": chance.sample(stops, chance.randrange(4))},
         "alert": lambda: {"header": chance.choice(texts), "periods": chance.sample(periods, chance.randrange(4))}
-        | chance.choice([{}, {"cause": 99, "effect": 0}, {"informed": [{}, {"route_id": "A"}, {"route_id": "A"}]}, {"informed": [{"trip": {"trip_id": b"\xff"}}]}]),
+        | chance.choice(
+            [
+                {},
+                {"cause": 99, "effect": 0},
+                {"informed": [{}, {"route_id": "A"}, {"route_id": "A"}]},
+                {"informed": [{"trip": {"trip_id": b"\xff"}}]},
+            ]
+        ),
     }
     polls, body = [], b""
     for number in range(150):
-        feed, part = [("vehicle_positions", "vehicle"), ("trip_updates", "trip_update"), ("alerts", "alert")][number // 5 % 3]
+        feed, part = [
+            ("vehicle_positions", "vehicle"),
+            ("trip_updates", "trip_update"),
+            ("alerts", "alert"),
+        ][number // 5 % 3]
         kinds = chance.choices([part, "alert", "vehicle"], [8, 1, 1], k=chance.randrange(5))
         marks = [{}, {"id": ""}, {"id": b"\xc3("}, {"id": "a", "is_deleted": 1}] + [{"id": name} for name in "aabbcc"]
-        fresh = wire.feed(*[chance.choice(marks) | {kind: parts[kind]()} for kind in kinds], timestamp=chance.choice([now, 1 << 63]))
+        fresh = wire.feed(
+            *[chance.choice(marks) | {kind: parts[kind]()} for kind in kinds], timestamp=chance.choice([now, 1 << 63])
+        )
         body = chance.choices([fresh, body, fresh[:-1], None, b"", b"<html>Busy</html>"], [14, 2, 1, 1, 1, 1])[0]
         status = chance.choices([200, 204, 503, None], [17, 1, 1, 1])[0]
         when = at(now - 60 + number // 2 * 9.75)
-        polls.append({"payload_id": f"p{number}", "endpoint": chance.choice("eef"), "feed": feed, "fetched_at": when, "status_code": status, "content": body})
+        polls.append(
+            {
+                "payload_id": f"p{number}",
+                "endpoint": chance.choice("eef"),
+                "feed": feed,
+                "fetched_at": when,
+                "status_code": status,
+                "content": body,
+            }
+        )
     return polls
 
 
 def _files() -> list[dict]:
     def archive(header: str, shift: int) -> str:
         rows = [
-            {"STATION": station, "NAME": '"Field, ""North"""', "DATE": str(date(2023, 12, 20) + timedelta(day)), "TMAX": str(25 + (day + shift) % 11)}
+            {
+                "STATION": station,
+                "NAME": '"Field, ""North"""',
+                "DATE": str(date(2023, 12, 20) + timedelta(day)),
+                "TMAX": str(25 + (day + shift) % 11),
+            }
             | {"TMIN": str(day % 7), "SNOW": "T" if day % 5 else "1.5", "PRCP": "" if day % 3 else " 0.1"}
             for station in ("ZZ000000001", "ZZ000000002")
             for day in [*range(20), *range(430, 445)]
@@ -165,7 +298,9 @@ def _files() -> list[dict]:
         "a/weather/2024-upper.CSV": "STATION\nX",
         "a/weather/old/2019-x.csv": "STATION\nX",
         "a/gtfs/GTFS20250310/stops.txt": "stop_id,stop_name,stop_lat\n001,Main,38.0\n",
-        "a/gtfs/GTFS20250317/stops.txt": '﻿"stop_name",stop_id,zone_id\r\n\r\n"a ""b"", c",002,\r\n x ,003,7,surplus\r\n,\r\nshort',
+        "a/gtfs/GTFS20250317/stops.txt": "\r\n".join(
+            ['\ufeff"stop_name",stop_id,zone_id', "", '"a ""b"", c",002,', " x ,003,7,surplus", ",", "short"]
+        ),
         "b/gtfs/GTFS20250317/stops.txt": "stop_id\n002\n002\n",
         "a/gtfs/GTFS20250317/stop_times.txt": "trip_id,arrival_time\nT,25:10:00\n",
         "a/gtfs/GTFS20250317/routes.txt": "route_id\n",
@@ -177,26 +312,60 @@ def _files() -> list[dict]:
         "a/gtfs/gtfs20250317/agency.txt": "agency_id\nZ\n",
         "a/gtfs/GTFS20250401": "a plain file",
     }
-    return [{"path": path, "modified_at": at(1_741_000_000 + len(path)), "content": text.encode()} for path, text in contents.items()]
+    return [
+        {"path": path, "modified_at": at(1_741_000_000 + len(path)), "content": text.encode()}
+        for path, text in contents.items()
+    ]
 
 
 def _responses() -> list[dict]:
     chance, responses = random.Random(3), []
-    broken = [None, b"", b"{}", b"[]", b'{"results": null}', b'{"results": {}}', b'{"results": [', b'{"results": []} x', b'{"results": [null, 5]}']
-    for run, back, station in ((run, back, station) for run in range(7, 14) for back in range(7) for station in (HOME, "GHCND:ZZ000000002")):
+    broken = [
+        None,
+        b"",
+        b"{}",
+        b"[]",
+        b'{"results": null}',
+        b'{"results": {}}',
+        b'{"results": [',
+        b'{"results": []} x',
+        b'{"results": [null, 5]}',
+    ]
+    for run, back, station in (
+        (run, back, station) for run in range(7, 14) for back in range(7) for station in (HOME, "GHCND:ZZ000000002")
+    ):
         day = date(2025, 3, run) - timedelta(back)
         values = {"TMAX": 30 + day.day + (back == 5), "PRCP": day.day % 3 * 0.2, "SNOW": day.day % 4 // 3 * 2.5}
-        records = [{"station": station, "datatype": name, "value": value, "date": f"{day}T00:00:00"} for name, value in values.items()]
-        odd = {"station": [None, 5, HOME], "datatype": [None, ["TMAX"]], "value": [None, " 1.5", "T", True, 7], "date": [None, "2025-02-30", 20250301]}
+        records = [
+            {"station": station, "datatype": name, "value": value, "date": f"{day}T00:00:00"}
+            for name, value in values.items()
+        ]
+        odd = {
+            "station": [None, 5, HOME],
+            "datatype": [None, ["TMAX"]],
+            "value": [None, " 1.5", "T", True, 7],
+            "date": [None, "2025-02-30", 20250301],
+        }
         body = json.dumps({"metadata": {}, "results": _dirty(records * (1 + (run + back) % 5), 0.12, **odd)}).encode()
         if run != 10 and chance.random() < 0.9:
             responses.append(
-                {"payload_id": f"w{len(responses)}", "fetched_at": at(1_740_787_200 + (run - 1) * 86_400 + chance.choice([0, 86_399.5]))}
-                | {"status_code": chance.choices([200, 429, None], [18, 1, 1])[0], "request_date": day, "request_station": station}
+                {
+                    "payload_id": f"w{len(responses)}",
+                    "fetched_at": at(1_740_787_200 + (run - 1) * 86_400 + chance.choice([0, 86_399.5])),
+                }
+                | {
+                    "status_code": chance.choices([200, 429, None], [18, 1, 1])[0],
+                    "request_date": day,
+                    "request_station": station,
+                }
                 | {"content": body if chance.random() < 0.75 else chance.choice(broken)}
             )
     return responses
 
 
 def tables() -> dict[str, list[dict]]:
-    return _schedules() | _realtime() | {"feed_polls": _polls(), "landed_files": _files(), "weather_responses": _responses()}
+    return (
+        _schedules()
+        | _realtime()
+        | {"feed_polls": _polls(), "landed_files": _files(), "weather_responses": _responses()}
+    )

@@ -33,7 +33,9 @@ def day_of(text: str) -> date | None:
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The great-circle distance between two places."""
     (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    haversine = (
+        math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    )
     return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
 
 
@@ -94,7 +96,8 @@ def difference(actual: pa.Table, expected: pa.Table) -> str | None:
         same = same & pc.equal(ours.is_null(), theirs.is_null()).to_numpy()
         if not same.all():
             row = int(np.argmin(same))
-            return f"{field.name} differs: {actual.slice(row, 1).to_pylist()} instead of {expected.slice(row, 1).to_pylist()}"
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            return f"{field.name} differs: {found} instead of {wanted}"
     return None
 
 

@@ -15,7 +15,11 @@ def test_from_landed_tables_to_the_mart(spark, run, sample, tmp_path):
     run("ingest", sample, tmp_path / "raw", "--run-id", "first")
     run("compact", tmp_path / "raw", tmp_path / "compacted", "--feed", "alerts")
     run("mart", tmp_path / "raw", tmp_path / "mart", "--run-id", "first")
-    assert spark.read.parquet(f"{tmp_path}/compacted").count() == Lake(spark, f"{tmp_path}/raw").table("alerts").count() > 0
+    assert (
+        spark.read.parquet(f"{tmp_path}/compacted").count()
+        == Lake(spark, f"{tmp_path}/raw").table("alerts").count()
+        > 0
+    )
     mart = spark.read.parquet(f"{tmp_path}/mart/route_days")
     assert mart.dropna(subset=["mean_delay", "tmax"]).filter("planned_runs > 0 AND vehicles > 0").count() > 0
 
@@ -27,7 +31,16 @@ def test_downloads_and_saved_polls(spark, run, tmp_path):
     (tmp_path / "polls/1.pb").write_bytes(wire.feed({"alert": {"cause": 2}}))
     for _ in range(2):
         run("load-files", tmp_path / "city", tmp_path / "raw", "--only-new")
-        run("stream", tmp_path / "polls", tmp_path / "raw", tmp_path / "checkpoint", "--feed", "alerts", "--bodies", "--catch-up")
+        run(
+            "stream",
+            tmp_path / "polls",
+            tmp_path / "raw",
+            tmp_path / "checkpoint",
+            "--feed",
+            "alerts",
+            "--bodies",
+            "--catch-up",
+        )
     lake = Lake(spark, f"{tmp_path}/raw")
     assert support.tuples(lake.table("stops"), "stop_id", "partition_date") == [("001", "20250301")]
     assert support.tuples(lake.table("alerts"), "cause") == [(2,)]

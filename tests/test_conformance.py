@@ -9,10 +9,12 @@ from tests.support import at, tuples
 
 CORRECT = {
     "agency.txt": "agency_id,agency_name,agency_url,agency_timezone\nX,Transit,https://example.org,America/Chicago\n",
-    "stops.txt": 'stop_id,stop_name,stop_lat,stop_lon,location_type,parent_station\nA,"Main, ""N""",38,-98,,P\nB,Oak,38.01,-98,0,\nP,Hall,38,-98,1,\n',
+    "stops.txt": "stop_id,stop_name,stop_lat,stop_lon,location_type,parent_station\n"
+    + 'A,"Main, ""N""",38,-98,,P\nB,Oak,38.01,-98,0,\nP,Hall,38,-98,1,\n',
     "routes.txt": "route_id,route_short_name,route_type,route_color\nR,1,3,00ff00\n",
     "trips.txt": "route_id,service_id,trip_id\nR,S,T\n",
-    "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\nT,24:00:00,24:00:00,A,0\nT,,,B,1\nT,24:09:00,24:09:00,B,2\n",
+    "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\n"
+    + "T,24:00:00,24:00:00,A,0\nT,,,B,1\nT,24:09:00,24:09:00,B,2\n",
     "calendar_dates.txt": "service_id,date,exception_type\nS,20250301,1\n",
     "frequencies.txt": "trip_id,start_time,end_time,headway_secs\nT,6:00:00,7:00:00,600\n",
 }
@@ -32,11 +34,17 @@ CASES = {
     "files": (
         {"agency.txt": None, "notes.md": "x", "old/stops.txt": "", "levels.txt": "", "areas.txt": b"area_id\n\xff"},
         [("agency.txt", None, "missing_file", None, None), ("levels.txt", None, "empty_file", None, None)]
-        + [("areas.txt", None, "invalid_encoding", None, None), *[(name, None, "unknown_file", None, None) for name in ("notes.md", "old/stops.txt")]],
+        + [
+            ("areas.txt", None, "invalid_encoding", None, None),
+            *[(name, None, "unknown_file", None, None) for name in ("notes.md", "old/stops.txt")],
+        ],
     ),
     "header": (
         {"levels.txt": "level_id,level_id,colour\nL,L,red\n"},
-        [("levels.txt", 1, f"{fault}_column", name, None) for fault, name in [("missing", "level_index"), ("repeated", "level_id"), ("unknown", "colour")]],
+        [
+            ("levels.txt", 1, f"{fault}_column", name, None)
+            for fault, name in [("missing", "level_index"), ("repeated", "level_id"), ("unknown", "colour")]
+        ],
     ),
     "form": (
         {"areas.txt": 'area_id,area_name\r\n\r\na\r\nb,say "hi"\r\n,c\r\nd, e\r\n'},
@@ -44,32 +52,63 @@ CASES = {
         + [("areas.txt", 5, "missing_value", "area_id", None), ("areas.txt", 6, "padded_value", "area_name", " e")],
     ),
     "types": (
-        changed("routes.txt", "3,00ff00", "9,green") | changed("calendar_dates.txt", "0301", "0231") | changed("agency.txt", "America/", ""),
-        [("routes.txt", 2, "invalid_code", "route_type", "9"), ("routes.txt", 2, "invalid_color", "route_color", "green")]
-        + [("calendar_dates.txt", 2, "invalid_date", "date", "20250231"), ("agency.txt", 2, "invalid_timezone", "agency_timezone", "Chicago")],
+        changed("routes.txt", "3,00ff00", "9,green")
+        | changed("calendar_dates.txt", "0301", "0231")
+        | changed("agency.txt", "America/", ""),
+        [
+            ("routes.txt", 2, "invalid_code", "route_type", "9"),
+            ("routes.txt", 2, "invalid_color", "route_color", "green"),
+        ]
+        + [
+            ("calendar_dates.txt", 2, "invalid_date", "date", "20250231"),
+            ("agency.txt", 2, "invalid_timezone", "agency_timezone", "Chicago"),
+        ],
     ),
     "ids": (
         more("trips.txt", "ghost,S,T", "R,S,idle"),
-        [("trips.txt", 3, "unknown_id", "route_id", "ghost"), ("trips.txt", 3, "repeated_key", "trip_id", "T"), ("trips.txt", 4, "unused_id", "trip_id", "idle")],
+        [
+            ("trips.txt", 3, "unknown_id", "route_id", "ghost"),
+            ("trips.txt", 3, "repeated_key", "trip_id", "T"),
+            ("trips.txt", 4, "unused_id", "trip_id", "idle"),
+        ],
     ),
     "conditions": (
         changed("stops.txt", "B,Oak,38.01,-98,0,", "B,,38.01,-98,0,A") | changed("routes.txt", "R,1", "R,"),
-        [("stops.txt", 3, "missing_value", "stop_name", None), ("stops.txt", 3, "wrong_parent_type", "parent_station", "A")]
+        [
+            ("stops.txt", 3, "missing_value", "stop_name", None),
+            ("stops.txt", 3, "wrong_parent_type", "parent_station", "A"),
+        ]
         + [("routes.txt", 2, "missing_value", "route_short_name", None)],
     ),
     "times": (
         more("stop_times.txt", "T,24:08:00,24:07:00,A,3", "T,,,P,4"),
-        [("stop_times.txt", 5, "time_goes_backwards", "trip_id", "T"), ("stop_times.txt", 5, "ends_before_start", "departure_time", "24:07:00")]
-        + [("stop_times.txt", 6, "trip_end_without_time", "trip_id", "T"), ("stop_times.txt", 6, "call_not_at_a_stop", "stop_id", "P")],
+        [
+            ("stop_times.txt", 5, "time_goes_backwards", "trip_id", "T"),
+            ("stop_times.txt", 5, "ends_before_start", "departure_time", "24:07:00"),
+        ]
+        + [
+            ("stop_times.txt", 6, "trip_end_without_time", "trip_id", "T"),
+            ("stop_times.txt", 6, "call_not_at_a_stop", "stop_id", "P"),
+        ],
     ),
     "speed": (changed("stops.txt", "38.01", "48.01"), [("stop_times.txt", 4, "travel_too_fast", "trip_id", "T")]),
     "agencies": (
         more("agency.txt", "Y,Other,https://example.com,Europe/Paris"),
-        [("agency.txt", 3, "mixed_time_zones", "agency_timezone", "Europe/Paris"), ("routes.txt", 2, "missing_value", "agency_id", None)],
+        [
+            ("agency.txt", 3, "mixed_time_zones", "agency_timezone", "Europe/Paris"),
+            ("routes.txt", 2, "missing_value", "agency_id", None),
+        ],
+    ),
+    "frequencies": (
+        more("frequencies.txt", "T,6:59:00,8:00:00,600"),
+        [("frequencies.txt", 3, "overlapping_frequencies", "trip_id", "T")],
     ),
-    "frequencies": (more("frequencies.txt", "T,6:59:00,8:00:00,600"), [("frequencies.txt", 3, "overlapping_frequencies", "trip_id", "T")]),
     "large": (
-        {"areas.txt": "area_id,area_name\n" + "".join(f"a{number},{'n' * 500}\n" for number in range(5000)) + "a0,again"},
+        {
+            "areas.txt": "area_id,area_name\n"
+            + "".join(f"a{number},{'n' * 500}\n" for number in range(5000))
+            + "a0,again"
+        },
         [("areas.txt", 5002, "repeated_key", "area_id", "a0")],
     ),
 }
@@ -78,12 +117,24 @@ CASES = {
 @pytest.fixture(scope="module")
 def findings(spark) -> list[tuple]:
     files = [
-        {"path": f"{case}/gtfs/GTFS20250301/{name}", "modified_at": at(0), "content": text if isinstance(text, bytes) else text.encode()}
+        {
+            "path": f"{case}/gtfs/GTFS20250301/{name}",
+            "modified_at": at(0),
+            "content": text if isinstance(text, bytes) else text.encode(),
+        }
         for case, (changes, _) in CASES.items()
         for name, text in (CORRECT | changes).items()
         if text is not None
     ]
-    return tuples(conformance.findings(support.frame(spark, "landed_files", files)), "root", "file_name", "line", "rule", "field", "value")
+    return tuples(
+        conformance.findings(support.frame(spark, "landed_files", files)),
+        "root",
+        "file_name",
+        "line",
+        "rule",
+        "field",
+        "value",
+    )
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -99,4 +150,6 @@ def test_the_specification_is_consistent():
             if isinstance(kind, str):
                 assert kind == "text" or kind in conformance.FORMATS
             elif isinstance(kind, Reference):
-                assert all(kind.field in gtfs_spec.FILES[name].required | gtfs_spec.FILES[name].optional for name in kind.files)
+                assert all(
+                    kind.field in gtfs_spec.FILES[name].required | gtfs_spec.FILES[name].optional for name in kind.files
+                )

@@ -50,7 +50,9 @@ def test_distinct_counts_roll_up_from_stored_summaries(numbers, tmp_path):
 
 
 def test_distinct_counts_of_odd_rows(spark, odd):
-    assert_counts_are_close(queries.approx_active_counts(spark, odd), spark.read.parquet(f"{odd}/vehicle_positions.parquet"))
+    assert_counts_are_close(
+        queries.approx_active_counts(spark, odd), spark.read.parquet(f"{odd}/vehicle_positions.parquet")
+    )
 
 
 def assert_ranks_are_close(found, delays: list[tuple]) -> None:
@@ -60,22 +62,39 @@ def assert_ranks_are_close(found, delays: list[tuple]) -> None:
         ordered = sorted(delay for of_route, delay in delays if route in (None, of_route))
         assert events == len(ordered)
         for share, guess in zip((0.5, 0.9, 0.99), guesses):
-            assert ordered[math.ceil((share - 0.01) * events) - 1] <= guess <= ordered[min(math.ceil((share + 0.01) * events), events) - 1]
+            assert (
+                ordered[math.ceil((share - 0.01) * events) - 1]
+                <= guess
+                <= ordered[min(math.ceil((share + 0.01) * events), events) - 1]
+            )
 
 
 def test_percentiles_are_within_a_percent_of_their_rank(numbers):
-    delays = numbers.select(text(F.least(F.col("id") % 9, F.lit(2))).alias("route_id"), (F.col("hash") % 10**6 - 500).alias("delay_seconds"))
+    delays = numbers.select(
+        text(F.least(F.col("id") % 9, F.lit(2))).alias("route_id"), (F.col("hash") % 10**6 - 500).alias("delay_seconds")
+    )
     assert_ranks_are_close(estimates.delay_percentiles(delays), tuples(delays))
 
 
 def test_percentiles_of_odd_rows(spark, odd):
-    delays = support.duckdb_over(odd).sql(sql.statement("stop_delays")).filter("route_id IS NOT NULL").select("route_id, delay_seconds")
+    delays = (
+        support.duckdb_over(odd)
+        .sql(sql.statement("stop_delays"))
+        .filter("route_id IS NOT NULL")
+        .select("route_id, delay_seconds")
+    )
     assert_ranks_are_close(queries.approx_delay_percentiles(spark, odd), delays.fetchall())
 
 
 def test_busy_stops_stand_out_from_a_long_tail(numbers):
     share = F.col("hash") % 10_000
-    stop = F.when(share < 3300, "hub").when(share < 3355, "busy").when(share < 3377, "quiet").when(share < 3500, "").otherwise(text(F.col("id")))
+    stop = (
+        F.when(share < 3300, "hub")
+        .when(share < 3355, "busy")
+        .when(share < 3377, "quiet")
+        .when(share < 3500, "")
+        .otherwise(text(F.col("id")))
+    )
     updates = numbers.select(stop.alias("stop_id"))
     truth = dict(tuples(updates.filter(F.col("stop_id").isin("hub", "busy", "")).groupBy("stop_id").count()))
     total = ROWS - truth.pop("")

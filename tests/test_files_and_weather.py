@@ -29,7 +29,10 @@ def files(spark, contents: dict[str, str]):
 
 
 def response(run: int, day: int, *values, status: int = 200, station: str = "S") -> dict:
-    records = [{"station": station, "datatype": "TMAX", "value": value, "date": f"2025-03-{day:02}T00:00:00"} for value in values]
+    records = [
+        {"station": station, "datatype": "TMAX", "value": value, "date": f"2025-03-{day:02}T00:00:00"}
+        for value in values
+    ]
     return {"payload_id": f"{run}-{day}", "fetched_at": at(MARCH_1 + (run - 1) * 86_400), "status_code": status} | {
         "content": json.dumps({"results": records}).encode(),
         "request_date": date(2025, 3, day),
@@ -38,25 +41,33 @@ def response(run: int, day: int, *values, status: int = 200, station: str = "S")
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text(' ,"a\\é😀$', max_size=5), min_size=3, max_size=3), min_size=30, max_size=60), st.sampled_from(["\n", "\r\n"]))
+@given(
+    st.lists(st.lists(st.text(' ,"a\\é😀$', max_size=5), min_size=3, max_size=3), min_size=30, max_size=60),
+    st.sampled_from(["\n", "\r\n"]),
+)
 def test_what_a_csv_writer_wrote_is_read_back_in_blocks_of_any_size(spark, records, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([["c", "a,b", "d"], *records])
-    blocks = csv_files.blocks(files(spark, {"f": "﻿" + text.getvalue()}), block_chars=50)
+    blocks = csv_files.blocks(files(spark, {"f": "\ufeff" + text.getvalue()}), block_chars=50)
     expected = [tuple(cell or None for cell in record) for record in records]
     assert blocks.count() > 1
     assert tuples(csv_files.read_columns(blocks, ["c", "a,b", "d"])) == sorted(expected, key=repr)
 
 
 def test_each_snapshot_is_read_by_its_own_header_and_a_rerun_appends(spark, tmp_path, caplog):
-    snapshots = {"a/gtfs/GTFS20250101/stops.txt": "stop_id,stop_name\n001,Main", "b/gtfs/GTFS20250201/stops.txt": "zone,stop_name,stop_id\n7,Oak,002"}
+    snapshots = {
+        "a/gtfs/GTFS20250101/stops.txt": "stop_id,stop_name\n001,Main",
+        "b/gtfs/GTFS20250201/stops.txt": "zone,stop_name,stop_id\n7,Oak,002",
+    }
     with caplog.at_level(logging.WARNING):
         schedules.load_history(files(spark, snapshots), str(tmp_path))
     first_files = files_below(tmp_path)
     schedules.load_history(files(spark, snapshots), str(tmp_path))
 
     stored = layout.read_csv_table(spark, f"{tmp_path}/stops", "partition_date")
-    assert tuples(stored, "stop_id", "stop_name", "zone", "partition_date") == [("001", "Main", None, "20250101")] * 2 + [("002", "Oak", "7", "20250201")] * 2
+    assert tuples(stored, "stop_id", "stop_name", "zone", "partition_date") == [
+        ("001", "Main", None, "20250101")
+    ] * 2 + [("002", "Oak", "7", "20250201")] * 2
     assert first_files.items() < files_below(tmp_path).items()
     assert "skipping trips.txt in 2 snapshot folders" in caplog.text
     assert [path.name for path in tmp_path.iterdir()] == ["stops"]
@@ -70,12 +81,18 @@ def test_only_new_versions_are_loaded_and_a_half_loaded_one_is_done_again(spark,
     (tmp_path / "stops/_load_started").mkdir()
     (tmp_path / "stops/_load_started/20250201").touch()
 
-    everything = files(spark, version("20250101", "changed") | version("20250201", "half", "rest") | version("20250231", "no day"))
+    everything = files(
+        spark, version("20250101", "changed") | version("20250201", "half", "rest") | version("20250231", "no day")
+    )
     assert schedules.load_new_versions(everything, str(tmp_path), ["stops"]) == {"stops": {"20250201"}}
     written = files_below(tmp_path)
     assert schedules.load_new_versions(everything, str(tmp_path), ["stops"]) == {"stops": set()}
     assert files_below(tmp_path) == written
-    assert tuples(layout.read_csv_table(spark, f"{tmp_path}/stops", "partition_date"), "stop_id") == [("half",), ("old",), ("rest",)]
+    assert tuples(layout.read_csv_table(spark, f"{tmp_path}/stops", "partition_date"), "stop_id") == [
+        ("half",),
+        ("old",),
+        ("rest",),
+    ]
 
 
 def test_a_real_folder_of_downloads_is_a_landed_table(spark, tmp_path, caplog):
@@ -89,27 +106,49 @@ def test_a_real_folder_of_downloads_is_a_landed_table(spark, tmp_path, caplog):
 
 
 def test_the_stages_of_a_file_load(spark, tmp_path):
-    contents = {"a/gtfs/GTFS1GTFS/trips.txt": "x,y\n1,", "a/gtfs/GTFS1GTFS/shapes.txt": "z\n2", "a/gtfs/GTFS": "", "a/gtfs/old/trips.txt": "x\n3"}
+    contents = {
+        "a/gtfs/GTFS1GTFS/trips.txt": "x,y\n1,",
+        "a/gtfs/GTFS1GTFS/shapes.txt": "z\n2",
+        "a/gtfs/GTFS": "",
+        "a/gtfs/old/trips.txt": "x\n3",
+    }
     contents |= {"a/weather/2020-a-b.csv": "w\n4", "a/weather/all.csv": "", "a/weather/x.CSV": "w\n5"}
     folder = support.write_lake(tmp_path, landed_files=landed(contents))
     assert tuples(stages.schedule_snapshot_discovery(spark, folder)) == [("a", "GTFS1GTFS", 2)]
     assert tuples(stages.schedule_table_selection(spark, folder)) == [("a/gtfs/GTFS1GTFS/trips.txt", "trips")]
     assert tuples(stages.snapshot_date_key(spark, folder)) == [("GTFS1GTFS", "1")]
-    assert tuples(stages.weather_file_discovery(spark, folder), "file_name", "is_csv") == [("2020-a-b.csv", True), ("all.csv", True), ("x.CSV", False)]
+    assert tuples(stages.weather_file_discovery(spark, folder), "file_name", "is_csv") == [
+        ("2020-a-b.csv", True),
+        ("all.csv", True),
+        ("x.CSV", False),
+    ]
     assert tuples(stages.weather_year_key(spark, folder), "partition_year") == [("2020",), ("all.csv",)]
     assert tuples(stages.csv_raw_scan(spark, folder), "column_name", "value") == [("w", "4"), ("x", "1"), ("y", None)]
 
 
 def test_the_stages_of_a_daily_weather_load(spark, tmp_path):
-    responses = [response(7, 6, " 1.5", "T"), response(7, 7, 2), response(7, 1, 3, status=500), response(9, 6, 4), response(9, 8, 5)]
+    responses = [
+        response(7, 6, " 1.5", "T"),
+        response(7, 7, 2),
+        response(7, 1, 3, status=500),
+        response(9, 6, 4),
+        response(9, 8, 5),
+    ]
     folder = support.write_lake(tmp_path, weather_responses=responses)
     first_run = tuples(stages.weather_backfill_dates(spark, folder))[:5]
     assert first_run == [(date(2025, 3, 7), back, date(2025, 3, 6 - back)) for back in range(5)]
     assert tuples(stages.weather_response_scan(spark, folder), "payload_id") == [("7-6",), ("9-6",), ("9-8",)]
     assert tuples(stages.response_status_gate(spark, folder), "payload_id") == [("7-6",), ("7-7",), ("9-6",), ("9-8",)]
-    assert tuples(stages.weather_results_explode(spark, folder))[:3] == [("7-6", 0, None), ("7-6", 1, "value"), ("7-7", 0, None)]
+    assert tuples(stages.weather_results_explode(spark, folder))[:3] == [
+        ("7-6", 0, None),
+        ("7-6", 1, "value"),
+        ("7-7", 0, None),
+    ]
     assert tuples(stages.observation_value(spark, folder), "value_text", "value")[::4] == [(" 1.5", 1.5), ("T", None)]
-    assert tuples(stages.observation_date(spark, folder), "date_text", "date")[0] == ("2025-03-06T00:00:00", date(2025, 3, 6))
+    assert tuples(stages.observation_date(spark, folder), "date_text", "date")[0] == (
+        "2025-03-06T00:00:00",
+        date(2025, 3, 6),
+    )
     assert tuples(stages.weather_observation_rows(spark, folder), "value") == [(1.5,), (2.0,), (4.0,), (5.0,)]
     assert tuples(stages.append_partitioned(spark, folder), "value") == sorted([(1.5,), (2.0,), (4.0,), (5.0,)] * 2)
     assert tuples(stages.skip_existing_partitions(spark, folder), "value") == [(1.5,), (2.0,), (5.0,)]
@@ -117,14 +156,30 @@ def test_the_stages_of_a_daily_weather_load(spark, tmp_path):
 
 def test_a_body_must_be_exactly_one_json_object(spark):
     well_formed = [b"{}", b' {"results": null}\n', b'{"results": []}']
-    malformed = [None, b"", b"[]", b"null", b"{} x", b"{}{}", b"{},{}", b'{"results": 5}', b'{"results": [', b"{'results': []}", b'{"a": "\xff"}']
+    malformed = [
+        None,
+        b"",
+        b"[]",
+        b"null",
+        b"{} x",
+        b"{}{}",
+        b"{},{}",
+        b'{"results": 5}',
+        b'{"results": [',
+        b"{'results': []}",
+        b'{"a": "\xff"}',
+    ]
     rows = [response(2, 1) | {"payload_id": repr(body), "content": body} for body in well_formed + malformed]
-    reasons = tuples(weather_service.records(support.frame(spark, "weather_responses", rows), ["payload_id"]), "payload_id", "reason")
+    reasons = tuples(
+        weather_service.records(support.frame(spark, "weather_responses", rows), ["payload_id"]), "payload_id", "reason"
+    )
     assert dict(reasons) == {repr(body): "malformed" for body in malformed}
 
 
 def test_daily_runs_take_their_dates_and_depth(spark, tmp_path):
-    responses = support.frame(spark, "weather_responses", [response(run, day, run * 10 + day) for run in (7, 8) for day in range(1, 9)])
+    responses = support.frame(
+        spark, "weather_responses", [response(run, day, run * 10 + day) for run in (7, 8) for day in range(1, 9)]
+    )
     assert weather.load_daily(responses, str(tmp_path), [date(2025, 3, 8)], days=2)
     assert tuples(read_table(spark, str(tmp_path), schemas.DAILY_WEATHER), "value") == [(86.0,), (87.0,)]
     assert not weather.load_daily(responses, f"{tmp_path}/none", [date(2025, 3, 20)])
@@ -142,4 +197,8 @@ def test_stored_station_days_are_skipped_and_a_repeated_run_writes_nothing(spark
     written = files_below(tmp_path)
     assert not load(response(8, 6, 2), response(8, 6, 3, station="other"))
     assert files_below(tmp_path) == written
-    assert tuples(read_table(spark, str(tmp_path), schemas.DAILY_WEATHER), "station", "value") == [("S", 1.0), ("S", 1.0), ("other", 3.0)]
+    assert tuples(read_table(spark, str(tmp_path), schemas.DAILY_WEATHER), "station", "value") == [
+        ("S", 1.0),
+        ("S", 1.0),
+        ("other", 3.0),
+    ]

@@ -20,7 +20,12 @@ def test_numbers_are_finite_decimal_numerals(spark):
 
 
 def test_wholes_have_one_to_eighteen_digits(spark):
-    check(spark, values.whole, "string", {" 007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["9" * 19, "-1", "+1", "1.0", ""]))
+    check(
+        spark,
+        values.whole,
+        "string",
+        {" 007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["9" * 19, "-1", "+1", "1.0", ""]),
+    )
 
 
 def test_clocks_may_pass_midnight(spark):
@@ -61,7 +66,8 @@ def test_the_network_time_zone_is_a_setting(spark):
 
 
 @pytest.mark.parametrize(
-    ("places", "metres"), [((0, 1, 1, 1), 111_194.93), ((0, 179.5, 0, -179.5), 111_194.93), ((10, 20, -10, -160), 20_015_086.8)]
+    ("places", "metres"),
+    [((0, 1, 1, 1), 111_194.93), ((0, 179.5, 0, -179.5), 111_194.93), ((10, 20, -10, -160), 20_015_086.8)]
 )
 def test_distance_on_the_sphere(spark, places, metres):
     assert spark.range(1).select(geo.distance(*map(F.lit, places))).first()[0] == pytest.approx(metres, abs=0.5)

@@ -39,16 +39,22 @@ def with_other_outcomes(runs, tested: pd.DataFrame):
     """The runs with all that happened after the start of the test runs changed, and in another order."""
     is_test = F.col("service_date") >= F.lit(tested.service_date.min())
     changed = {"last_delay": F.lit(5000), "is_late": F.col("trip_id") > "0001"}
-    return runs.withColumns({name: F.when(is_test, value).otherwise(F.col(name)) for name, value in changed.items()}).repartition(5)
+    return runs.withColumns(
+        {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in changed.items()}
+    ).repartition(5)
 
 
 def test_end_delay_beats_assuming_no_change_without_seeing_the_end(runs, tmp_path):
     result = run_delays.train_end_delay(runs, f"{tmp_path}/a")
     tested = result.toPandas()
-    error, baseline = ((tested[guess] - tested.last_delay).abs().median() for guess in ("predicted_delay", "first_delay"))
+    error, baseline = (
+        (tested[guess] - tested.last_delay).abs().median() for guess in ("predicted_delay", "first_delay")
+    )
     assert tested.service_date.nunique() == 3 and len(tested) >= 100
     assert error <= 0.8 * baseline
-    assert report(tmp_path / "a") == pytest.approx({"test_runs": len(tested), "median_error": error, "baseline_median_error": baseline}, abs=1)
+    assert report(tmp_path / "a") == pytest.approx(
+        {"test_runs": len(tested), "median_error": error, "baseline_median_error": baseline}, abs=1
+    )
 
     blind = run_delays.train_end_delay(with_other_outcomes(runs, tested), f"{tmp_path}/b")
     assert_same(blind.drop("last_delay"), result.drop("last_delay").toArrow())
@@ -94,8 +100,21 @@ def test_alert_effects_are_learnt_from_the_wording(spark, large_sample, tmp_path
 
 
 def test_alert_texts_without_words_and_a_single_effect(spark, tmp_path):
-    wordings = [(0, "Detour", 7), (0, "Detour", 4), (0, "123", 4), (0, "?", None), (1, None, 2), (2, "", 2), (3, "Detour", 9), (3, "New", 1)]
-    alerts = support.frame(spark, "alerts", [{"ingestion_time": at(day * 86_400), "header": text, "effect": effect} for day, text, effect in wordings])
+    wordings = [
+        (0, "Detour", 7),
+        (0, "Detour", 4),
+        (0, "123", 4),
+        (0, "?", None),
+        (1, None, 2),
+        (2, "", 2),
+        (3, "Detour", 9),
+        (3, "New", 1),
+    ]
+    alerts = support.frame(
+        spark,
+        "alerts",
+        [{"ingestion_time": at(day * 86_400), "header": text, "effect": effect} for day, text, effect in wordings],
+    )
     assert tuples(alert_effects.train(alerts, str(tmp_path))) == [("?", "", None, False, 4), ("New", "", 1, True, 4)]
 
 
@@ -109,12 +128,16 @@ def test_routes_are_nearest_to_their_own_cluster(spark, delays, tmp_path):
     assert list(centres.index) == [0, 1, 2, 3] and centres.median_delay.is_monotonic_increasing
     assert (distances.argmin(axis=1) == routes.cluster).all()
     assert distances.min(axis=1).sum() <= (points**2).to_numpy().sum() / 2
-    assert dict(tuples(spark.read.parquet(f"{tmp_path}/a/centres"), "cluster", "routes")) == routes.cluster.value_counts().to_dict()
+    assert dict(
+        tuples(spark.read.parquet(f"{tmp_path}/a/centres"), "cluster", "routes")
+    ) == routes.cluster.value_counts().to_dict()
     assert_same(route_groups.train(delays.repartition(7), f"{tmp_path}/b"), result.toArrow())
 
 
 def test_equal_routes_share_a_cluster(spark, tmp_path):
-    events = [(route, delay) for route, delay in {"a": 0, "b": 0, "c": 400, None: 9}.items() for _ in range(30)] + [("few", 0)] * 29
+    events = [
+        (route, delay) for route, delay in {"a": 0, "b": 0, "c": 400, None: 9}.items() for _ in range(30)
+    ] + [("few", 0)] * 29
     result = route_groups.train(spark.createDataFrame(events, "route_id string, delay_seconds long"), str(tmp_path))
     assert tuples(result) == [("a", 0, 0, 0, 0), ("b", 0, 0, 0, 0), ("c", 400, 0, 1, 1)]
 
@@ -123,14 +146,21 @@ def test_highs_beat_the_monthly_mean_without_seeing_themselves(lake, tmp_path):
     archive = materialized(lake.archive_days)
     estimated, days = temperature.train(archive, str(tmp_path)).toPandas(), archive.toPandas()
     first_held_out = days.date.max() - timedelta(364)
-    assert len(estimated) == (days.tmax.isna() | (days.date >= first_held_out)).sum() and np.isfinite(estimated.predicted_tmax).all()
+    assert (
+        len(estimated) == (days.tmax.isna() | (days.date >= first_held_out)).sum()
+        and np.isfinite(estimated.predicted_tmax).all()
+    )
 
     training, tested = days[days.date < first_held_out], estimated.dropna(subset=["tmax"])
     normals = training.groupby(["station", training.date.map(lambda day: day.month)]).tmax.mean()
     baseline = np.array([normals[station, day.month] for station, day in zip(tested.station, tested.date)])
-    error, baseline_error = (np.sqrt(((guess - tested.tmax) ** 2).mean()) for guess in (tested.predicted_tmax, baseline))
+    error, baseline_error = (
+        np.sqrt(((guess - tested.tmax) ** 2).mean()) for guess in (tested.predicted_tmax, baseline)
+    )
     assert error <= 0.7 * baseline_error
-    assert report(tmp_path) == pytest.approx({"held_out_days": len(tested), "error": error, "baseline_error": baseline_error})
+    assert report(tmp_path) == pytest.approx(
+        {"held_out_days": len(tested), "error": error, "baseline_error": baseline_error}
+    )
 
     one = tested.iloc[100]
     is_it = (F.col("station") == one.station) & (F.col("date") == F.lit(one.date))
@@ -155,7 +185,9 @@ def made_up_hours() -> pd.DataFrame:
 
 def test_weather_effects_equal_a_full_regression_refitted_without_each_day(spark, made_up_hours):
     def fitted(hours: pd.DataFrame) -> np.ndarray:
-        strata = pd.get_dummies(hours.route_id + hours.hour.astype(str) + hours.service_date.map(lambda day: f"{day:%a}"), dtype=float)
+        strata = pd.get_dummies(
+            hours.route_id + hours.hour.astype(str) + hours.service_date.map(lambda day: f"{day:%a}"), dtype=float
+        )
         root = np.sqrt(hours.events.to_numpy())
         design = np.column_stack([hours[list(weather_effects.TERMS)], strata]) * root[:, None]
         return np.linalg.lstsq(design, hours.delay * root, rcond=None)[0][:3]
@@ -168,4 +200,8 @@ def test_weather_effects_equal_a_full_regression_refitted_without_each_day(spark
     network = found[found.route_id.isna()].set_index("term").loc[list(weather_effects.TERMS)]
     assert list(network.effect_seconds) == pytest.approx(effects) and list(network.std_error) == pytest.approx(errors)
     assert ((network.low < [40, 100, 60]) & (network.high > [40, 100, 60])).all()
-    assert found.set_index(["route_id", "term"]).effect_seconds.isna().loc["r0"].to_dict() == {"snow": False, "rain": False, "disruption": True}
+    assert found.set_index(["route_id", "term"]).effect_seconds.isna().loc["r0"].to_dict() == {
+        "snow": False,
+        "rain": False,
+        "disruption": True,
+    }

@@ -28,7 +28,9 @@ from tests.support import metres, tuples
 @pytest.fixture(scope="module")
 def series() -> list[tuple[str, int]]:
     chance = random.Random(0)
-    return sorted({(chance.choice(["hot", "hot", "a", "b", f"rare{index}"]), chance.randrange(-100, 400)) for index in range(700)})
+    return sorted(
+        {(chance.choice(["hot", "hot", "a", "b", f"rare{index}"]), chance.randrange(-100, 400)) for index in range(700)}
+    )
 
 
 def by_key(series) -> dict[str, list[int]]:
@@ -37,9 +39,15 @@ def by_key(series) -> dict[str, list[int]]:
 
 @pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_neighbours_are_found_across_chunks(spark, series, width):
-    found = sequences.with_neighbours(spark.createDataFrame(series, "key string, t int"), ["key"], ["t"], bucket("t", width))
-    expected = [(key, *trio) for key, times in by_key(series).items() for trio in zip(times, [None, *times], [*times[1:], None])]
-    assert tuples(found.select("key", "t", F.col("previous.t").alias("p"), F.col("next.t").alias("n"))) == sorted(expected, key=repr)
+    found = sequences.with_neighbours(
+        spark.createDataFrame(series, "key string, t int"), ["key"], ["t"], bucket("t", width)
+    )
+    expected = [
+        (key, *trio) for key, times in by_key(series).items() for trio in zip(times, [None, *times], [*times[1:], None])
+    ]
+    assert tuples(
+        found.select("key", "t", F.col("previous.t").alias("p"), F.col("next.t").alias("n"))
+    ) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("width", [1, 7, 10_000])
@@ -52,15 +60,22 @@ def test_chains_run_across_chunks(spark, series, width):
             expected[-1] = (key, expected[-1][1], time, expected[-1][3] + 1)
         else:
             expected.append((key, time, time, 1))
-    assert tuples(found.select("key", F.col("first.t").alias("a"), F.col("last.t").alias("b"), "size")) == sorted(expected, key=repr)
+    assert tuples(
+        found.select("key", F.col("first.t").alias("a"), F.col("last.t").alias("b"), "size")
+    ) == sorted(expected, key=repr)
 
 
 def test_as_of_join_takes_the_last_state_that_still_holds(spark, series):
-    states = spark.createDataFrame([(key, time, time + 9, time) for key, time in series[::4]], "key string, since int, until int, state int")
+    states = spark.createDataFrame(
+        [(key, time, time + 9, time) for key, time in series[::4]], "key string, since int, until int, state int"
+    )
     moments = spark.createDataFrame([*series, (None, 5)], "key string, t int")
     joined = sequences.as_of_join(moments, states, ["key"], F.col("t"), "since", "until", width=4)
     begins = defaultdict(list, by_key(series[::4]))
-    expected = [(key, t, max((since for since in begins[key] if since <= t <= since + 9), default=None)) for key, t in [*series, (None, 5)]]
+    expected = [
+        (key, t, max((since for since in begins[key] if since <= t <= since + 9), default=None))
+        for key, t in [*series, (None, 5)]
+    ]
     assert tuples(joined) == sorted(expected, key=repr)
 
 
@@ -84,8 +99,12 @@ def test_neighbours_read_their_input_once(spark, odd):
 
 def test_percentiles_are_exact(spark, series):
     values = [(key, time // 10) for key, time in series]
-    found = percentiles(spark.createDataFrame(values, "key string, v int"), ["key"], "v", {"p7": 7, "p50": 50, "p100": 100})
-    expected = [(key, len(v), *[v[-(-p * len(v) // 100) - 1] for p in (7, 50, 100)]) for key, v in by_key(values).items()]
+    found = percentiles(
+        spark.createDataFrame(values, "key string, v int"), ["key"], "v", {"p7": 7, "p50": 50, "p100": 100}
+    )
+    expected = [
+        (key, len(v), *[v[-(-p * len(v) // 100) - 1] for p in (7, 50, 100)]) for key, v in by_key(values).items()
+    ]
     assert tuples(found) == sorted(expected, key=repr)
 
 
@@ -93,8 +112,13 @@ def test_snapshot_lookups(spark):
     dates = [date(2025, 1, 1) + timedelta(3 * step) for step in range(7)]
     days = [date(2024, 12, 30) + timedelta(step) for step in range(25)]
     snapshots = Snapshots(tuple(dates))
-    found = spark.createDataFrame([(day,) for day in days], "d date").select("d", snapshots.in_force("d"), snapshots.after("d"))
-    expected = [(day, max((d for d in dates if d <= day), default=None), min((d for d in dates if d > day), default=None)) for day in days]
+    found = spark.createDataFrame([(day,) for day in days], "d date").select(
+        "d", snapshots.in_force("d"), snapshots.after("d")
+    )
+    expected = [
+        (day, max((d for d in dates if d <= day), default=None), min((d for d in dates if d > day), default=None))
+        for day in days
+    ]
     assert tuples(found) == sorted(expected, key=repr)
 
 
@@ -116,7 +140,11 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1200)] + [(2000, 2001), (2001, 2000)]
+    edges = (
+        [(node, node + 1) for node in range(300)]
+        + [(1000, leaf) for leaf in range(1001, 1200)]
+        + [(2000, 2001), (2001, 2000)]
+    )
     members = defaultdict(set)
     for node, component in tuples(graphs.connected_components(spark.createDataFrame(edges, "a long, b long"))):
         members[component].add(node)
@@ -132,7 +160,13 @@ def crowded_stops(spark):
     places += [(38 + chance.random() / 25, -98 + chance.random() / 25) for _ in range(150)] + [(38.01, -97.99)] * 100
     stops = {f"s{index:03}": place for index, place in enumerate(places)}
     near = [(a, b) for a, b in combinations(stops, 2) if metres(stops[a], stops[b]) <= 400]
-    return spark.createDataFrame([(stop, *place) for stop, place in stops.items()], "stop_id string, latitude double, longitude double"), stops, near
+    return (
+        spark.createDataFrame(
+            [(stop, *place) for stop, place in stops.items()], "stop_id string, latitude double, longitude double"
+        ),
+        stops,
+        near,
+    )
 
 
 def test_no_walk_is_missed_anywhere_on_the_globe(crowded_stops):
@@ -151,7 +185,9 @@ def test_clusters_follow_chains_of_walks(crowded_stops):
 
 def test_reach_over_many_bitmap_words_and_a_hub(spark):
     chance = random.Random(2)
-    trips = [[f"s{chance.choice([0, chance.randrange(400), chance.randrange(400)])}" for _ in range(6)] for _ in range(120)]
+    trips = [
+        [f"s{chance.choice([0, chance.randrange(400), chance.randrange(400)])}" for _ in range(6)] for _ in range(120)
+    ]
     calls = [(f"t{trip}", position, stop) for trip, stops in enumerate(trips) for position, stop in enumerate(stops)]
     onward = defaultdict(set)
     for stops in trips:
@@ -164,7 +200,9 @@ def test_reach_over_many_bitmap_words_and_a_hub(spark):
             reached = set().union(*[onward[other] for other in reached])
             sizes.append(len(reached) - 1)
         expected.append((stop, *sizes))
-    assert tuples(rides.reach(spark.createDataFrame(calls, "trip_id string, stop_sequence long, stop_id string"))) == sorted(expected, key=repr)
+    assert tuples(
+        rides.reach(spark.createDataFrame(calls, "trip_id string, stop_sequence long, stop_id string"))
+    ) == sorted(expected, key=repr)
 
 
 def test_page_rank_spreads_the_score_of_a_dead_end(spark):

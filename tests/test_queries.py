@@ -30,7 +30,7 @@ def folders(sample, odd, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The rows and plans of the selected cases. They run a few at a time, since a small query leaves most cores idle."""
+    """The rows and plans of the selected cases. They run a few at a time, as a small query leaves most cores idle."""
 
     def run(name: str, tables: str) -> tuple[pa.Table, str]:
         result = QUERIES[name](spark, folders[tables])
@@ -38,7 +38,10 @@ def results(request, spark, folders):
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys((params["name"], params["tables"]) for params in selected)}
+    yield {
+        case: pool.submit(run, *case)
+        for case in dict.fromkeys((params["name"], params["tables"]) for params in selected)
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -1,11 +1,13 @@
 """Ingestion of the three feeds, on messages that are made up for the tests, corrupted ones included."""
 
+import json
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from layover import schemas
-from layover.ingest import realtime
+from layover.ingest import realtime, stages
 from layover.sinks.tables import read_table
 from layover.sources import landing
 from tests import support, wire
@@ -16,7 +18,11 @@ NOW = 1_741_000_000
 
 def polls(spark, feed: str, *bodies: bytes | None, status: int = 200):
     common = {"endpoint": "e", "feed": feed, "fetched_at": at(NOW + 0.9), "status_code": status}
-    return support.frame(spark, "feed_polls", [common | {"payload_id": f"p{index}", "content": body} for index, body in enumerate(bodies)])
+    return support.frame(
+        spark,
+        "feed_polls",
+        [common | {"payload_id": f"p{index}", "content": body} for index, body in enumerate(bodies)],
+    )
 
 
 def rows(spark, feed: str, *entities: dict):
@@ -54,6 +60,16 @@ def test_alerts_keep_one_row_for_each_thing_named_or_for_none(spark):
     ]
 
 
+def test_the_stages_show_nested_fields_as_json(spark, tmp_path):
+    body = wire.feed({"id": "a", "alert": {"cause": 0, "informed": [{"stop_id": "S"}, {}]}}, timestamp=NOW)
+    folder = support.write_lake(tmp_path, feed_polls=polls(spark, "alerts", body).toArrow().to_pylist())
+    [(_, feed_time, count, entities)] = tuples(stages.feed_decode(spark, folder))
+    alert = {"active_period": [], "informed_entity": [{"stop_id": "S"}, {}], "cause": 0}
+    assert (feed_time, count, json.loads(entities)) == (NOW, 1, [{"id": "a", "alert": alert, "bad": False}])
+    [(informed,)] = tuples(stages.informed_entity_list(spark, folder), "informed")
+    assert json.loads(informed) == [{"agency_id": "", "route_id": "", "stop_id": stop} for stop in ("S", "")]
+
+
 BOUNDS = st.sampled_from([0, NOW - 9, NOW - 1, NOW, NOW + 1, NOW + 9])
 PERIODS = st.lists(st.fixed_dictionaries({}, optional={"start": BOUNDS, "end": BOUNDS}), max_size=4)
 
@@ -66,14 +82,18 @@ def test_the_stored_period_is_the_first_active_one_with_the_latest_start(spark,
         bounds = [(period.get("start", 0), period.get("end", 0)) for period in periods]
         active = [(start, end) for start, end in bounds if start <= NOW and (end == 0 or NOW <= end)]
         expected.append((cause, *max(active, key=lambda period: period[0], default=(None, None))))
-    stored = rows(spark, "alerts", *[{"alert": {"cause": cause, "periods": periods}} for cause, periods in enumerate(alerts)])
+    stored = rows(
+        spark, "alerts", *[{"alert": {"cause": cause, "periods": periods}} for cause, periods in enumerate(alerts)]
+    )
     assert tuples(stored, "cause", "start", "end") == sorted(expected, key=repr)
 
 
 def test_rejects_are_set_aside_with_their_bytes_and_the_rest_loads(spark, tmp_path):
     good = {"vehicle": {"vehicle": {"id": "V"}}}
     mixed = wire.feed({"vehicle": {"vehicle": {"id": b"\xff"}}}, good, {"vehicle": {"timestamp": 1 << 63}})
-    landed = polls(spark, "vehicle_positions", mixed, mixed[:-1], b"", None).union(polls(spark, "vehicle_positions", wire.feed(good), status=503))
+    landed = polls(spark, "vehicle_positions", mixed, mixed[:-1], b"", None).union(
+        polls(spark, "vehicle_positions", wire.feed(good), status=503)
+    )
     assert realtime.load_feed(landed, "vehicle_positions", f"{tmp_path}/table", quarantine=f"{tmp_path}/rejects") == 1
     assert tuples(spark.read.parquet(f"{tmp_path}/rejects"), "reason", "entity_indexes", "content") == [
         ("bad_entity", [0, 2], mixed),
@@ -101,7 +121,9 @@ def test_an_empty_batch_leaves_no_trace(spark, tmp_path):
 def test_saved_bodies_are_polls_too(spark, tmp_path):
     (tmp_path / "1.pb").write_bytes(wire.feed({"alert": {"cause": 2}}))
     (tmp_path / "notes.txt").write_text("not a poll")
-    assert tuples(realtime.raw_rows(landing.read_feed_files(spark, str(tmp_path), "alerts"), "alerts"), "cause") == [(2,)]
+    assert tuples(
+        realtime.raw_rows(landing.read_feed_files(spark, str(tmp_path), "alerts"), "alerts"), "cause"
+    ) == [(2,)]
 
 
 def test_feed_and_status_filters_reach_the_scan(spark, sample):

@@ -61,7 +61,9 @@ def test_compaction_makes_one_file_per_small_date_and_replaces_only_its_dates(sp
     before = files_below(tmp_path)
     again = compaction.compact(raw, str(tmp_path), [date(2025, 3, 9)])
     assert len(before) == again.select("ingestion_date").distinct().count()
-    assert [name.split("/")[0] for name in before.keys() - files_below(tmp_path).keys()] == ["ingestion_date=2025-03-09"]
+    assert [
+        name.split("/")[0] for name in before.keys() - files_below(tmp_path).keys()
+    ] == ["ingestion_date=2025-03-09"]
     assert_same(again.drop("ingestion_date"), raw.toArrow())
 
 
@@ -70,7 +72,10 @@ def test_a_backfill_is_not_squeezed_into_one_file(spark, tmp_path):
     assert len(files_below(tmp_path)) == 4
 
 
-@pytest.mark.parametrize(("stage", "files"), [(stages.append_single_file, 1), (stages.append_repartitioned, 4), (stages.append_unpartitioned, 2)])
+@pytest.mark.parametrize(
+    ("stage", "files"),
+    [(stages.append_single_file, 1), (stages.append_repartitioned, 4), (stages.append_unpartitioned, 2)],
+)
 def test_files_per_batch(spark, odd, stage, files):
     assert stage(spark, odd).count() == files
 
@@ -92,7 +97,9 @@ def test_merges_ignore_the_order_and_repeats_of_batches(spark, lake, tmp_path):
 def test_a_merge_that_stops_after_dropping_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
     def merge(*rows: tuple) -> None:
         batch = spark.createDataFrame(rows, "key int, value int, part int")
-        tables.merge(batch, str(tmp_path), "part", lambda both: both.groupBy("key", "part").agg(F.max("value").alias("value")))
+        tables.merge(
+            batch, str(tmp_path), "part", lambda both: both.groupBy("key", "part").agg(F.max("value").alias("value"))
+        )
 
     def drop_and_stop(*_) -> None:
         for file in (tmp_path / "part=0").iterdir():
@@ -137,8 +144,13 @@ def test_the_raw_layer_resumes_without_loading_anything_twice(spark, odd, lake,
     for feed in schemas.FEEDS:
         assert sizes.pop(f"realtime_gtfs/{feed}") == [catalog.queries()[f"ingest_{feed}"](spark, odd).count(), 0]
     database = support.duckdb_over(odd)
-    for table, query, key in [("weather", "ingest_weather_history", "partition_year"), ("noaa_daily_weather", "ingest_daily_weather", "date")]:
-        assert [tuple(sizes.pop(table))] == database.sql(sql.statement(query)).aggregate(f'count(*), count(DISTINCT "{key}")').fetchall()
+    for table, query, key in [
+        ("weather", "ingest_weather_history", "partition_year"),
+        ("noaa_daily_weather", "ingest_daily_weather", "date"),
+    ]:
+        assert [tuple(sizes.pop(table))] == database.sql(sql.statement(query)).aggregate(
+            f'count(*), count(DISTINCT "{key}")'
+        ).fetchall()
     assert sizes == dict.fromkeys(schemas.SCHEDULES, [0, 0]) | {"agency": [2, 1], "stops": [7, 2], "stop_times": [1, 1]}
 
 
@@ -152,4 +164,6 @@ def test_the_mart_resumes_at_its_first_unfinished_table_and_replaces_only_its_da
 
     before = files_below(tmp_path / mart.MART)
     assert_same(mart.build(lake, str(tmp_path), "second", [date(2025, 3, 9)]), whole)
-    assert {name.split("/")[0] for name in before.keys() - files_below(tmp_path / mart.MART).keys()} == {"service_date=2025-03-09"}
+    assert {
+        name.split("/")[0] for name in before.keys() - files_below(tmp_path / mart.MART).keys()
+    } == {"service_date=2025-03-09"}

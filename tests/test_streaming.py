@@ -28,8 +28,13 @@ class Job:
 
     def run(self, *rows_per_table: list[dict]):
         for table, rows in zip(self.tables, rows_per_table):
-            pq.write_table(support.arrow_table(table, rows), self.folder / table / f"{len(list((self.folder / table).iterdir()))}.parquet")
-        streams = [control.read_stream(self.spark, str(self.folder / table), schemas.TABLES[table]) for table in self.tables]
+            pq.write_table(
+                support.arrow_table(table, rows),
+                self.folder / table / f"{len(list((self.folder / table).iterdir()))}.parquet",
+            )
+        streams = [
+            control.read_stream(self.spark, str(self.folder / table), schemas.TABLES[table]) for table in self.tables
+        ]
         query = self.start(*streams, path=self.path, checkpoint=self.checkpoint, trigger=CATCH_UP)
         query.awaitTermination()
         return query
@@ -53,7 +58,14 @@ def report(ingested: int, reported: int | None = None, **changes) -> dict:
 
 def alert_poll(second: int, **headers: str) -> dict:
     entities = [{"id": name, "alert": {"header": {"translations": [{"text": text}]}}} for name, text in headers.items()]
-    return {"payload_id": f"p{second}", "endpoint": "e", "feed": "alerts", "fetched_at": at(NOON + second), "status_code": 200, "content": wire.feed(*entities)}
+    return {
+        "payload_id": f"p{second}",
+        "endpoint": "e",
+        "feed": "alerts",
+        "fetched_at": at(NOON + second),
+        "status_code": 200,
+        "content": wire.feed(*entities),
+    }
 
 
 def state_rows(query) -> int:
@@ -96,7 +108,9 @@ def test_a_fix_is_passed_on_once_and_then_forgotten(spark, tmp_path):
     job.run([report(900, 0, trip_id="A"), report(900)])
     job.forget_last_commit()
     last = job.run([report(5000)])
-    assert job.output("fix_time", "trip_id") == sorted([(at(NOON + second), "T") for second in (0, 900, 5000)], key=repr)
+    assert job.output("fix_time", "trip_id") == sorted(
+        [(at(NOON + second), "T") for second in (0, 900, 5000)], key=repr
+    )
     assert state_rows(last) == 1
 
 
@@ -106,7 +120,9 @@ def test_a_late_report_never_replaces_a_newer_position(spark, tmp_path):
     job.run([report(200, 50, latitude="2"), report(200, 900, latitude="3"), report(0, vehicle_id="W")])
     job.forget_last_commit()
     job.run([])
-    assert tuples(vehicles.latest_positions(spark.read.parquet(job.path)), "vehicle_id", "latitude") == [("V", 1.0), ("W", 38.0)]
+    assert tuples(
+        vehicles.latest_positions(spark.read.parquet(job.path)), "vehicle_id", "latitude"
+    ) == [("V", 1.0), ("W", 38.0)]
 
 
 def test_a_late_report_joins_two_sessions_and_closed_ones_leave_the_state(spark, tmp_path):
@@ -114,7 +130,10 @@ def test_a_late_report_joins_two_sessions_and_closed_ones_leave_the_state(spark,
     job.run([report(0), report(1200)])
     job.run([report(1500, 600, trip_id="U"), report(1801)])
     last = job.run([report(9000, trip_id=None)])
-    assert job.output("session_start", "session_end", "fixes", "trips") == [(at(NOON), at(NOON + 1200), 3, 2), (at(NOON + 1801), at(NOON + 1801), 1, 1)]
+    assert job.output("session_start", "session_end", "fixes", "trips") == [
+        (at(NOON), at(NOON + 1200), 3, 2),
+        (at(NOON + 1801), at(NOON + 1801), 1, 1),
+    ]
     assert state_rows(last) == 2
 
 
@@ -123,26 +142,45 @@ def test_windows_are_written_without_a_drain_once_they_cannot_change(spark, tmp_
     job.run([report(0, speed="2"), report(900, route_id="other")])
     job.run([report(900, 0, vehicle_id="W", speed="4")])
     job.run([report(9000)])
-    assert [row for row in job.output("route_id", "reports", "vehicles", "mean_speed") if row[0] == "R"] == [("R", 2, 2, 3.0)] * 3
+    assert [
+        row for row in job.output("route_id", "reports", "vehicles", "mean_speed") if row[0] == "R"
+    ] == [("R", 2, 2, 3.0)] * 3
 
 
 def test_either_stream_may_run_ahead_of_the_other(spark, tmp_path):
     def prediction(second: int) -> dict:
-        return {"trip_id": "T", "start_date": "20250306", "stop_sequence": 1, "arrival_time": NOON, "ingestion_time": at(NOON + second)}
+        return {
+            "trip_id": "T",
+            "start_date": "20250306",
+            "stop_sequence": 1,
+            "arrival_time": NOON,
+            "ingestion_time": at(NOON + second),
+        }
 
     job = Job(spark, tmp_path, trips.start_prediction_coverage, "vehicle_positions", "trip_updates")
     job.run([report(0), report(0), report(4000), report(20_000)], [prediction(-91)])
     job.run([report(20_060)], [prediction(-90), prediction(90), prediction(90), prediction(91), prediction(30_000)])
-    assert job.output("ingestion_time", "prediction_polls", "last_predicted_at") == [(at(NOON), 2, at(NOON + 90)), (at(NOON + 4000), 0, None)]
+    assert job.output("ingestion_time", "prediction_polls", "last_predicted_at") == [
+        (at(NOON), 2, at(NOON + 90)),
+        (at(NOON + 4000), 0, None),
+    ]
 
 
 @pytest.mark.parametrize("slices", [1, 5])
 def test_batch_cuts_do_not_matter(spark, odd, tmp_path, slices):
     lake = Lake(spark, odd)
     updates = lake.table("trip_updates")
-    replay(partial(trips.start_late_run_alarms, calls=lake.calls), [updates], "ingestion_time", f"{tmp_path}/alarms", slices)
+    replay(
+        partial(trips.start_late_run_alarms, calls=lake.calls),
+        [updates],
+        "ingestion_time",
+        f"{tmp_path}/alarms",
+        slices,
+    )
     alarms = read_table(spark, f"{tmp_path}/alarms", trips.late_run_alarms(updates, lake.calls).schema)
     assert_same(alarms, support.duckdb_over(odd).sql(sql.statement("stream_late_run_alarms")).to_arrow_table())
 
     replay(feeds.start_alert_changes, [lake.table("feed_polls")], "fetched_at", f"{tmp_path}/changes", slices)
-    assert_same(read_table(spark, f"{tmp_path}/changes", feeds.ALERT_CHANGES), brute_force.Polls(odd).stream_alert_changes())
+    assert_same(
+        read_table(spark, f"{tmp_path}/changes", feeds.ALERT_CHANGES), brute_force.Polls(odd).stream_alert_changes()
+    )

@@ -5,10 +5,22 @@ A message is a dict of its set fields. The numbers are those of the GTFS-Realtim
 
 import struct
 
-TRIP = {"trip_id": (1, str), "start_time": (2, str), "start_date": (3, str), "relationship": (4, int), "route_id": (5, str)}
+TRIP = {
+    "trip_id": (1, str),
+    "start_time": (2, str),
+    "start_date": (3, str),
+    "relationship": (4, int),
+    "route_id": (5, str),
+}
 VEHICLE = {"id": (1, str)}
 EVENT = {"delay": (1, int), "time": (2, int)}
-STOP_UPDATE = {"sequence": (1, int), "arrival": (2, EVENT), "departure": (3, EVENT), "stop_id": (4, str), "relationship": (5, int)}
+STOP_UPDATE = {
+    "sequence": (1, int),
+    "arrival": (2, EVENT),
+    "departure": (3, EVENT),
+    "stop_id": (4, str),
+    "relationship": (5, int),
+}
 POSITION = {"latitude": (1, float), "longitude": (2, float), "bearing": (3, float), "speed": (5, float)}
 TEXT = {"translations": (1, [{"text": (1, str), "language": (2, str)}])}
 ALERT = {
@@ -24,7 +36,10 @@ ENTITY = {
     "id": (1, str),
     "is_deleted": (2, int),
     "trip_update": (3, {"trip": (1, TRIP), "stops": (2, [STOP_UPDATE]), "vehicle": (3, VEHICLE)}),
-    "vehicle": (4, {"trip": (1, TRIP), "position": (2, POSITION), "timestamp": (5, "unsigned"), "vehicle": (8, VEHICLE)}),
+    "vehicle": (
+        4,
+        {"trip": (1, TRIP), "position": (2, POSITION), "timestamp": (5, "unsigned"), "vehicle": (8, VEHICLE)},
+    ),
     "alert": (5, ALERT),
 }
 FEED = {"header": (1, {"version": (1, str), "timestamp": (3, "unsigned")}), "entities": (2, [ENTITY])}
@@ -53,7 +68,13 @@ def encode(message: dict, fields: dict = FEED) -> bytes:
         for value in values:
             parts.append(_varint(number << 3 | _wire_type(kind)))
             if _wire_type(kind) == SIZED:
-                body = encode(value, kind) if isinstance(value, dict) else value.encode() if isinstance(value, str) else value
+                body = (
+                    encode(value, kind)
+                    if isinstance(value, dict)
+                    else value.encode()
+                    if isinstance(value, str)
+                    else value
+                )
                 parts.append(_varint(len(body)) + body)
             else:
                 parts.append(struct.pack("<f", value) if kind is float else _varint(value))
@@ -83,7 +104,11 @@ def _split(data: bytes):
         number, wire_type = divmod(varint(), 8)
         if number == 0 or wire_type not in (VARINT, FIXED64, SIZED, FIXED32):
             raise ValueError("this is no field")
-        yield number, wire_type, varint() if wire_type == VARINT else take({FIXED64: 8, FIXED32: 4}.get(wire_type) or varint())
+        yield (
+            number,
+            wire_type,
+            varint() if wire_type == VARINT else take({FIXED64: 8, FIXED32: 4}.get(wire_type) or varint()),
+        )
 
 
 def _value(payload, kind):
