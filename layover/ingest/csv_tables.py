@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from layover.functions.times import bucket
 from layover.functions.values import named
-from layover.operators.frames import cached, concurrently
+from layover.operators.frames import cached, concurrently, spread
 from layover.sources import csv_files
 
 # So many blocks of one file stay together. A larger file is parsed and written by several tasks.
@@ -21,7 +21,9 @@ def write_tables(files: DataFrame, partition: str, write: Callable[[str, DataFra
     The files are scanned once. Their text is shuffled in blocks, by partition, so that the records come out of the
     parser grouped for writing and are not shuffled again. Tables without records are not written.
     """
-    blocks = csv_files.blocks(files.select("table_name", partition, "content")).filter(F.col("lines").rlike(r"[^\r\n]"))
+    blocks = csv_files.blocks(spread(files.select("table_name", partition, "content"))).filter(
+        F.col("lines").rlike(r"[^\r\n]")
+    )
 
     def write_one(table: str, names: list[str]) -> None:
         grouped = (

@@ -6,13 +6,14 @@ things here: some fields are null when unset and others take their protobuf defa
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover import schemas
 from layover.functions.values import ColumnOrName, column, or_empty, or_zero
-from layover.operators.frames import cached
+from layover.operators.frames import cached, concurrently
 from layover.sinks import tables
 from layover.sources import feeds
 
@@ -163,6 +164,8 @@ def load_feed(
     is named. Each poll is decoded once for both tables. A batch without rows writes nothing.
     """
     with cached(decode_for_quarantine(feeds.of_feed(polls, feed))) as decoded:
+        rows = table_rows(decoded, feed, ingestion_time)
+        writes = [partial(tables.append, rows, path, files or FEEDS[feed].files_per_batch)]
         if quarantine:
-            tables.append(feeds.troubled_polls(decoded), quarantine)
-        return tables.append(table_rows(decoded, feed, ingestion_time), path, files or FEEDS[feed].files_per_batch)
+            writes.append(partial(tables.append, feeds.troubled_polls(decoded), quarantine))
+        return concurrently(polls.sparkSession, writes)[0]

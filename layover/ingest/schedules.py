@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from layover import schemas
 from layover.functions.values import day
 from layover.ingest import csv_tables, layout
+from layover.operators.frames import concurrently
 from layover.sinks.folders import Location
 from layover.sinks.tables import overwrite_partitions
 from layover.sources import landing
@@ -49,8 +51,8 @@ def load_history(files: DataFrame, root: str, tables: Sequence[str] = TABLES) ->
 
     Nothing is checked against what the tables hold, so a second run appends everything again.
     """
-    _report_missing(files, tables)
-    csv_tables.append_tables(landing.schedule_files(files, tables), root, PARTITION)
+    load = partial(csv_tables.append_tables, landing.schedule_files(files, tables), root, PARTITION)
+    concurrently(files.sparkSession, [load, partial(_report_missing, files, tables)])
 
 
 def stored_versions(spark: SparkSession, path: str) -> set[str]:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from layover import schemas
 from layover.functions.times import utc_date
 from layover.functions.values import ColumnOrName
 from layover.ingest import csv_tables, layout
-from layover.operators.frames import cached
+from layover.operators.frames import cached, concurrently
 from layover.sinks import tables
 from layover.sources import landing, weather_service
 
@@ -21,16 +22,20 @@ log = logging.getLogger(__name__)
 BACKFILL_DAYS = 5
 
 
+def _report_skipped(files: DataFrame) -> None:
+    skipped, example = landing.weather_files(files).filter(~F.col("is_csv")).agg(F.count("*"), F.min("path")).first()
+    if skipped:
+        log.warning("skipping %d weather files that are not CSV, such as %s", skipped, example)
+
+
 def load_history(files: DataFrame, root: str) -> None:
     """Append every landed archive to the ``weather`` table below the root, partitioned by the year in its name.
 
     Other files in a weather folder are reported and skipped. A second run appends everything again.
     """
-    skipped, example = landing.weather_files(files).filter(~F.col("is_csv")).agg(F.count("*"), F.min("path")).first()
-    if skipped:
-        log.warning("skipping %d weather files that are not CSV, such as %s", skipped, example)
     archives = landing.weather_archives(files).withColumn("table_name", F.lit(layout.WEATHER))
-    csv_tables.append_tables(archives, root, "partition_year")
+    load = partial(csv_tables.append_tables, archives, root, "partition_year")
+    concurrently(files.sparkSession, [load, partial(_report_skipped, files)])
 
 
 def run_date() -> Column:
@@ -95,9 +100,11 @@ def load_daily(
     records never stop the load; they go to the ``quarantine`` table if one is named.
     """
     with cached(checked_records(backfill_responses(responses, run_dates, days))) as records:
-        if quarantine:
-            tables.append(rejects(records), quarantine)
         rows = observation_rows(records)
         if skip_stored:
-            return tables.append_new(of_first_runs(rows), path, ["station", "date"], "date")
-        return tables.append_partitioned(rows, path, "date")
+            writes = [partial(tables.append_new, of_first_runs(rows), path, ["station", "date"], "date")]
+        else:
+            writes = [partial(tables.append_partitioned, rows, path, "date")]
+        if quarantine:
+            writes.append(partial(tables.append, rejects(records), quarantine))
+        return concurrently(responses.sparkSession, writes)[0]

@@ -16,8 +16,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
-    settings["spark.sql.maxMetadataStringLength"] = "1000"
     spark = session.build("layover tests", local_cores=8, **settings)
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get(SHARED_FOLDER_SETTING, None):
