@@ -63,7 +63,7 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
 
 
 def halts(fixes: DataFrame, within_m: float = 30, at_least_seconds: int = 180) -> DataFrame:
-    """Where and for how long vehicles stood still, judged by their places and not by the speed that they report."""
+    """Where and for how long vehicles stood still, going by their places and not by the speed that they report."""
 
     def linked(earlier: Column, later: Column) -> Column:
         return (_seconds(earlier, later) <= MAX_STEP_SECONDS) & (_metres(earlier, later) <= within_m)

@@ -33,7 +33,7 @@ def route_delay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily highs for the days that lack one, and for a held-out year to judge them by."""
+    """Estimated daily highs for the days that lack one, and for a held-out year to test them on."""
     return temperature.train(Lake(spark, data_dir).archive_days, work_folder(spark, "temperature-model"))
 
 

@@ -16,8 +16,11 @@ from layover.models.regression import GroupedRegression, clipped
 from layover.operators.frames import materialized
 from layover.operators.snapshots import Versioned
 
-# Beyond this many seconds, a delay or its growth is far more often a stale feed than a vehicle.
-PLAUSIBLE_SECONDS = 900
+# A run that starts further off its timetable than this is a stale prediction, which says nothing about its end.
+STALE_SECONDS = 3600
+
+# The fit sees delays and their growth only up to this many seconds, so that a few breakdowns do not decide it.
+USUAL_SECONDS = 900
 
 # The hours around which the time of day is described. Traffic changes fastest near the two peaks.
 HOUR_KNOTS = (0, 5, 7, 9, 12, 15, 17, 19)
@@ -54,11 +57,15 @@ def _conditions(clock: str) -> list[Column]:
 
 
 def _start_delay() -> Column:
-    return clipped("first_delay", -PLAUSIBLE_SECONDS, PLAUSIBLE_SECONDS)
+    return F.when(F.abs("first_delay") <= STALE_SECONDS, F.col("first_delay")).otherwise(0)
+
+
+def _usual(seconds: Column) -> Column:
+    return clipped(seconds, -USUAL_SECONDS, USUAL_SECONDS)
 
 
 DELAY_GROWTH = GroupedRegression(
-    lambda: [_start_delay(), *_conditions("first_clock")], "first_route_id", prior_weight=10
+    lambda: [_usual(_start_delay()), *_conditions("first_clock")], "first_route_id", prior_weight=10
 )
 LATE_RISK = GroupedRegression(lambda: _conditions("start_seconds"), "route_id", prior_weight=2, is_binary=True)
 
@@ -76,7 +83,7 @@ def train_end_delay(runs: DataFrame, path: str) -> DataFrame:
     """
     runs = materialized(runs.filter(F.col("events") >= 2))
     is_test = evaluation.in_last_days(runs, "service_date")
-    growth = clipped(F.col("last_delay") - _start_delay(), -PLAUSIBLE_SECONDS, PLAUSIBLE_SECONDS)
+    growth = _usual(F.col("last_delay") - _start_delay())
     DELAY_GROWTH.fit(runs.filter(~is_test), growth, path)
 
     tested = predict_end_delays(runs.filter(is_test), path)

@@ -5,20 +5,16 @@ Each function lists one file's rules as the rule's name, the field to report and
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.functions.values import clock, day, number, or_zero, whole
+from layover.quality.conformance.findings import by_file, cell_of, finding, listed
 from layover.schemas import WEEKDAYS
 
 Rule = tuple[str, str, Column]
 
 
-def cell_of(field: str | Column) -> Column:
-    """A record's value; null if it is empty or the file has no such column."""
-    return F.col("row")[field]
-
-
 def _has(field: str) -> Column:
     return cell_of(field).isNotNull()
 
@@ -137,3 +133,16 @@ RECORD_RULES: dict[str, Callable[[], list[Rule]]] = {
         *_forbidden(_has("agency_id") | _has("route_id"), "trip_id"),
     ],
 }
+
+
+def record_findings(records: DataFrame) -> DataFrame:
+    """Records with a wrong form, and those that break a rule of their file."""
+    form = [
+        finding(F.col("surplus") != 0, "wrong_cell_count", value=F.col("surplus")),
+        finding(F.col("misquoted"), "broken_quoting"),
+    ]
+    rules = {
+        name: F.array(*form, *[finding(broken, rule, field, cell_of(field)) for rule, field, broken in of_file()])
+        for name, of_file in RECORD_RULES.items()
+    }
+    return listed(records, F.coalesce(by_file(rules), F.array(*form)))

@@ -1,7 +1,7 @@
 """The CSV files and fields of the public GTFS Schedule specification.
 
-A field's type is the name of a format in ``conformance.FORMATS``, the range of its allowed codes, or a
-:class:`Reference`. Fields that are required only under a condition are optional here; the conditions are rules.
+A field's type is the name of a format in ``cells.FORMATS``, the range of its allowed codes, or a
+:class:`ForeignKey`. Fields that are required only under a condition are optional here; the conditions are rules.
 """
 
 from dataclasses import dataclass, field
@@ -10,14 +10,14 @@ from layover.schemas import WEEKDAYS
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """An id that one of these files must define in its ``field``."""
 
     field: str
     files: tuple[str, ...]
 
 
-FieldType = str | range | tuple[int, ...] | Reference
+FieldType = str | range | tuple[int, ...] | ForeignKey
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class File:
     required: dict[str, FieldType] = field(default_factory=dict)
     optional: dict[str, FieldType] = field(default_factory=dict)
 
+    @property
+    def fields(self) -> dict[str, FieldType]:
+        return self.required | self.optional
+
 
 def _all(kind: FieldType, *names: str) -> dict[str, FieldType]:
     return dict.fromkeys(names, kind)
@@ -35,24 +39,24 @@ def _ends(name: str, kind: FieldType) -> dict[str, FieldType]:
     return _all(kind, f"from_{name}", f"to_{name}")
 
 
-AGENCY = Reference("agency_id", ("agency.txt",))
-STOP = Reference("stop_id", ("stops.txt",))
-ZONE = Reference("zone_id", ("stops.txt",))
-ROUTE = Reference("route_id", ("routes.txt",))
-TRIP = Reference("trip_id", ("trips.txt",))
-SERVICE = Reference("service_id", ("calendar.txt", "calendar_dates.txt"))
-AREA = Reference("area_id", ("areas.txt",))
-NETWORK = Reference("network_id", ("routes.txt", "networks.txt"))
-TIMEFRAME = Reference("timeframe_group_id", ("timeframes.txt",))
-PRODUCT = Reference("fare_product_id", ("fare_products.txt",))
-LOCATION_GROUP = Reference("location_group_id", ("location_groups.txt",))
-BOOKING_RULE = Reference("booking_rule_id", ("booking_rules.txt",))
+AGENCY = ForeignKey("agency_id", ("agency.txt",))
+STOP = ForeignKey("stop_id", ("stops.txt",))
+ZONE = ForeignKey("zone_id", ("stops.txt",))
+ROUTE = ForeignKey("route_id", ("routes.txt",))
+TRIP = ForeignKey("trip_id", ("trips.txt",))
+SERVICE = ForeignKey("service_id", ("calendar.txt", "calendar_dates.txt"))
+AREA = ForeignKey("area_id", ("areas.txt",))
+NETWORK = ForeignKey("network_id", ("routes.txt", "networks.txt"))
+TIMEFRAME = ForeignKey("timeframe_group_id", ("timeframes.txt",))
+PRODUCT = ForeignKey("fare_product_id", ("fare_products.txt",))
+LOCATION_GROUP = ForeignKey("location_group_id", ("location_groups.txt",))
+BOOKING_RULE = ForeignKey("booking_rule_id", ("booking_rules.txt",))
 
 FLAG = range(2)
 _CONTINUOUS = _all(range(4), "continuous_pickup", "continuous_drop_off")
 _TRANSFER_ENDS = _ends("stop_id", STOP) | _ends("route_id", ROUTE) | _ends("trip_id", TRIP)
 _LEG_MATCH = {"network_id": NETWORK} | _ends("area_id", AREA) | _ends("timeframe_group_id", TIMEFRAME)
-_LEG_GROUPS = _ends("leg_group_id", Reference("leg_group_id", ("fare_leg_rules.txt",)))
+_LEG_GROUPS = _ends("leg_group_id", ForeignKey("leg_group_id", ("fare_leg_rules.txt",)))
 
 FILES = {
     "agency.txt": File(
@@ -67,7 +71,7 @@ FILES = {
         _all("text", "stop_code", "stop_name", "tts_stop_name", "stop_desc", "zone_id", "platform_code")
         | {"stop_lat": "latitude", "stop_lon": "longitude", "stop_url": "url", "location_type": range(5)}
         | {"parent_station": STOP, "stop_timezone": "timezone", "wheelchair_boarding": range(3)}
-        | {"level_id": Reference("level_id", ("levels.txt",)), "stop_access": FLAG},
+        | {"level_id": ForeignKey("level_id", ("levels.txt",)), "stop_access": FLAG},
     ),
     "routes.txt": File(
         ("route_id",),
@@ -81,7 +85,7 @@ FILES = {
         ("trip_id",),
         {"route_id": ROUTE, "service_id": SERVICE, "trip_id": "text"},
         _all("text", "trip_headsign", "trip_short_name", "block_id")
-        | {"direction_id": FLAG, "shape_id": Reference("shape_id", ("shapes.txt",))}
+        | {"direction_id": FLAG, "shape_id": ForeignKey("shape_id", ("shapes.txt",))}
         | _all(range(3), "wheelchair_accessible", "bikes_allowed", "cars_allowed"),
     ),
     "stop_times.txt": File(
@@ -106,7 +110,7 @@ FILES = {
     ),
     "fare_rules.txt": File(
         ("fare_id", "route_id", "origin_id", "destination_id", "contains_id"),
-        {"fare_id": Reference("fare_id", ("fare_attributes.txt",))},
+        {"fare_id": ForeignKey("fare_id", ("fare_attributes.txt",))},
         {"route_id": ROUTE} | _all(ZONE, "origin_id", "destination_id", "contains_id"),
     ),
     "timeframes.txt": File(
@@ -125,8 +129,8 @@ FILES = {
     "fare_products.txt": File(
         ("fare_product_id", "rider_category_id", "fare_media_id"),
         {"fare_product_id": "text", "amount": "float", "currency": "currency"},
-        {"fare_product_name": "text", "fare_media_id": Reference("fare_media_id", ("fare_media.txt",))}
-        | {"rider_category_id": Reference("rider_category_id", ("rider_categories.txt",))},
+        {"fare_product_name": "text", "fare_media_id": ForeignKey("fare_media_id", ("fare_media.txt",))}
+        | {"rider_category_id": ForeignKey("rider_category_id", ("rider_categories.txt",))},
     ),
     "fare_leg_rules.txt": File(
         (*_LEG_MATCH, "fare_product_id"),
@@ -211,10 +215,13 @@ FILES = {
     ),
 }
 
+# The one file that is not CSV. It is accepted without being read.
+LOCATIONS = "locations.geojson"
+
 # A feed needs one file of each of these groups.
 REQUIRED_FILES = (
     ("agency.txt",),
-    ("stops.txt", "locations.geojson"),
+    ("stops.txt", LOCATIONS),
     ("routes.txt",),
     ("trips.txt",),
     ("stop_times.txt",),

@@ -7,7 +7,8 @@ from layover import schemas
 from layover.ingest import schedules as schedule_ingest
 from layover.ingest import weather
 from layover.lake import Lake
-from layover.quality import conformance, landed, raw_tables, schedules
+from layover.quality import landed, raw_tables, schedules
+from layover.quality.conformance.check import all_findings
 from layover.sinks.folders import work_folder
 from layover.sinks.tables import replace_partitions
 from layover.sources import feeds
@@ -91,4 +92,4 @@ def schedule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything in the landed schedule folders that breaks the GTFS specification, with its file and line."""
-    return conformance.findings(Lake(spark, data_dir).table("landed_files"))
+    return all_findings(Lake(spark, data_dir).table("landed_files"))

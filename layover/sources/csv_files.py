@@ -57,7 +57,8 @@ def blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """
     others = [name for name in files.columns if name != "content"]
     body = F.regexp_replace(_text(), _HEADER, "")
-    pieces = F.regexp_extract_all(body, F.lit(rf"(?s).{{1,{block_chars}}}+[^\n]*+\n?"), 0)
+    cut = F.regexp_extract_all(body, F.lit(rf"(?s).{{1,{block_chars}}}+[^\n]*+\n?"), 0)
+    pieces = F.when(F.octet_length("content") <= block_chars, F.array(body)).otherwise(cut)
     return (
         with_header(files)
         .withColumn("names", _usable_names(F.col("names")))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from layover.quality import conformance, gtfs_spec
-from layover.quality.gtfs_spec import Reference
+from layover.quality.conformance import cells, spec
+from layover.quality.conformance.check import all_findings
 from tests import support
 from tests.support import at, tuples
 
@@ -127,7 +127,7 @@ def findings(spark) -> list[tuple]:
         if text is not None
     ]
     return tuples(
-        conformance.findings(support.frame(spark, "landed_files", files)),
+        all_findings(support.frame(spark, "landed_files", files)),
         "root",
         "file_name",
         "line",
@@ -143,13 +143,10 @@ def test_exactly_the_faults_are_found(findings, case):
 
 
 def test_the_specification_is_consistent():
-    for file in gtfs_spec.FILES.values():
-        fields = file.required | file.optional
-        assert set(file.key) <= set(fields)
-        for kind in fields.values():
+    for file in spec.FILES.values():
+        assert set(file.key) <= set(file.fields)
+        for kind in file.fields.values():
             if isinstance(kind, str):
-                assert kind == "text" or kind in conformance.FORMATS
-            elif isinstance(kind, Reference):
-                assert all(
-                    kind.field in gtfs_spec.FILES[name].required | gtfs_spec.FILES[name].optional for name in kind.files
-                )
+                assert kind == "text" or kind in cells.FORMATS
+            elif isinstance(kind, spec.ForeignKey):
+                assert all(kind.field in spec.FILES[name].fields for name in kind.files)
