@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from layover.analytics import alerts, estimates, operations, punctuality, timetable, vehicles, weather
 from layover.clean import predictions
 from layover.lake import Lake
-from layover.plans import mart
+from layover.plans import cleaned_layer, mart
 from layover.sinks.folders import work_folder
-from layover.sinks.tables import replace_partitions
 
 
 def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +16,7 @@ def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every scheduled trip of every snapshot, with its agency, end stops, times and length."""
-    lake = Lake(spark, data_dir)
-    dimension = timetable.trip_dimension(lake.trips.rows, lake.routes.rows, lake.calls.rows, lake.stops.rows)
-    return replace_partitions(dimension, work_folder(spark, "trip-dimension"), "snapshot_date")
+    return cleaned_layer.write(Lake(spark, data_dir), work_folder(spark, "cleaned"), "trips")
 
 
 def route_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:

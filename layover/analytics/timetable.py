@@ -8,6 +8,7 @@ from layover.functions.geo import distance
 from layover.functions.times import service_day_start
 from layover.functions.values import or_empty, or_zero
 from layover.operators.snapshots import Snapshots, Versioned
+from layover.sinks.tables import replace_partitions
 
 TRIP = ["trip_id", "snapshot_date"]
 
@@ -85,6 +86,13 @@ def trip_dimension(trips: DataFrame, routes: DataFrame, calls: DataFrame, stops:
     )
 
 
+def write_trip_dimension(
+    trips: Versioned, routes: Versioned, calls: Versioned, stops: Versioned, path: str
+) -> DataFrame:
+    """Write the :func:`trip_dimension` by snapshot, and return the table."""
+    return replace_partitions(trip_dimension(trips.rows, routes.rows, calls.rows, stops.rows), path, "snapshot_date")
+
+
 def _routed(trips: Versioned, editions: Snapshots) -> DataFrame:
     routed = trips.at(editions).filter(F.isnotnull("route_id"))
     return routed.select(*TRIP, "service_id", "route_id", or_empty("direction_id").alias("direction_id"))

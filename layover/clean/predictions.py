@@ -158,3 +158,8 @@ def with_delays(events: DataFrame, calls: Versioned, keep_unmatched: bool = Fals
     return paired.select(
         *events.columns, "pair.*", seconds_between("pair.planned", "pair.actual").alias("delay_seconds")
     )
+
+
+def write_delays(delays: DataFrame, path: str) -> DataFrame:
+    """Write the delay facts by service day, replacing the days that they cover, and return the table."""
+    return tables.replace_partitions(delays.drop("arrival", "departure", "ingestion_time"), path, "service_date")

@@ -2,29 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layover.clean import alerts, positions, predictions, stop_history as history, timetable, weather
+from layover.clean import predictions, timetable, weather
+from layover.clean import stop_history as history
 from layover.functions.values import date_value, day
 from layover.ingest import realtime
 from layover.lake import Lake
 from layover.operators.batches import time_slices
 from layover.operators.snapshots import Snapshots, Versioned
+from layover.plans import cleaned_layer
 from layover.sinks import tables
 from layover.sinks.folders import work_folder
 
 
+def _cleaned(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return cleaned_layer.write(Lake(spark, data_dir), work_folder(spark, "cleaned"), job)
+
+
 def clean_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid, typed fix per vehicle and second."""
-    root = work_folder(spark, "fixes")
-    raw = Lake(spark, data_dir).table("vehicle_positions")
-    return positions.write_fixes(raw, f"{root}/fixes", f"{root}/quarantine").drop("fix_date")
+    return _cleaned(spark, data_dir, "fixes").drop("fix_date")
 
 
 def clean_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final arrival and departure per run and stop."""
-    root = work_folder(spark, "stop-events")
-    return predictions.write_stop_events(
-        Lake(spark, data_dir).table("trip_updates"), f"{root}/events", f"{root}/quarantine"
-    )
+    return _cleaned(spark, data_dir, "stop_events")
 
 
 def merge_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +39,12 @@ def merge_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per continuous showing of an alert."""
-    return alerts.write_episodes(
-        Lake(spark, data_dir).table("alerts"), work_folder(spark, "episodes")
-    ).drop("first_date")
+    return _cleaned(spark, data_dir, "alert_episodes").drop("first_date")
 
 
 def clean_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed timetable of every snapshot, with times filled in at stops that have none."""
-    root = work_folder(spark, "stop-times")
-    return timetable.write_stop_times(Lake(spark, data_dir).table("stop_times"), f"{root}/calls", f"{root}/quarantine")
+    return _cleaned(spark, data_dir, "stop_times")
 
 
 def upsert_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +57,7 @@ def upsert_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives and the daily service as one typed row per station and day."""
-    lake, path = Lake(spark, data_dir), work_folder(spark, "weather-by-day")
-    return weather.write_daily_weather(lake.table("landed_files"), lake.table("weather_responses"), path).drop("year")
+    return _cleaned(spark, data_dir, "weather_days").drop("year")
 
 
 def stop_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +78,4 @@ def service_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay fact table: each final stop time against the timetable in force on its service day."""
-    facts = Lake(spark, data_dir).delays.drop("arrival", "departure", "ingestion_time")
-    return tables.replace_partitions(facts, work_folder(spark, "delays"), "service_date")
+    return _cleaned(spark, data_dir, "stop_delays")

@@ -15,6 +15,7 @@ from layover.sources import csv_files, landing, weather_service
 # GHCN-Daily measures: wind speed, precipitation, snowfall, snow depth, and mean, highest and lowest temperature.
 MEASURES = ("AWND", "PRCP", "SNOW", "SNWD", "TAVG", "TMAX", "TMIN")
 DAILY_MEASURES = ("TMAX", "TMIN", "PRCP", "SNOW", "SNWD", "AWND")
+ARCHIVE_COLUMNS = ("STATION", "DATE", *MEASURES)
 
 # The service writes station ids with this prefix, and the archives without.
 STATION_PREFIX = "GHCND:"
@@ -22,14 +23,24 @@ STATION_PREFIX = "GHCND:"
 VALUE_KEY = ("station", "date", "datatype")
 
 
-def archive_days(files: DataFrame) -> DataFrame:
+def landed_archives(files: DataFrame) -> DataFrame:
+    """The records of the landed archives as text, each with the time at which its file was ``modified_at``."""
+    blocks = spread(csv_files.blocks(landing.weather_archives(files).select("modified_at", "content")))
+    return csv_files.read_columns(blocks, ARCHIVE_COLUMNS, keep=["modified_at"])
+
+
+def loaded_archives(raw: DataFrame) -> DataFrame:
+    """The same from the raw table. That does not know when its files were made, so they all count as equally new."""
+    text = [F.col(name) if name in raw.columns else F.lit(None).cast("string") for name in ARCHIVE_COLUMNS]
+    return raw.select(*text, F.timestamp_seconds(F.lit(0))).toDF(*ARCHIVE_COLUMNS, "modified_at")
+
+
+def archive_days(cells: DataFrame) -> DataFrame:
     """One row per station and date that has a value in the archives, with a lower-case column for each measure.
 
     Cells that are not numbers, such as ``T`` for a trace, give no value. Where downloads overlap, the newest file
-    that has a value wins, measure by measure.
+    that has a value wins, measure by measure, and then the greatest value.
     """
-    blocks = spread(csv_files.blocks(landing.weather_archives(files).select("modified_at", "content")))
-    cells = csv_files.read_columns(blocks, ["STATION", "DATE", *MEASURES], keep=["modified_at"])
     names = [measure.lower() for measure in MEASURES]
     typed = with_computed(
         cells.toDF("station", "date", *names, "modified_at"),
@@ -84,9 +95,9 @@ def daily_weather(archived: DataFrame, observed: DataFrame) -> DataFrame:
     return both.select("station", "date", *values, source.alias("source")).filter(F.isnotnull("source"))
 
 
-def write_daily_weather(files: DataFrame, responses: DataFrame, path: str) -> DataFrame:
+def write_daily_weather(archived: DataFrame, observed: DataFrame, path: str) -> DataFrame:
     """Write the united weather table by year, and return it."""
-    days = daily_weather(archive_days(files), observations(responses))
+    days = daily_weather(archived, observed)
     return tables.replace_partitions(days.withColumn("year", F.year("date")), path, "year")
 
 

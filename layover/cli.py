@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -10,17 +10,34 @@ from pyspark.sql import SparkSession
 from layover import catalog, schemas, session
 from layover.ingest import compaction, layout, schedules, weather
 from layover.lake import Lake
-from layover.plans import mart, raw_layer
+from layover.plans import cleaned_layer, live, mart, raw_layer
 from layover.sources import landing
 from layover.streaming import control, feeds
 
+Arguments = argparse.Namespace
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+PATHS = {
+    "landed": "folder of the landed tables",
+    "raw": "root of the raw tables",
+    "data": "folder of the tables to read",
+    "source": "folder that holds gtfs/ and weather/",
+    "polls": "folder in which polls land",
+    "output": "where to write",
+    "checkpoint": "folder in which the stream keeps its progress",
+}
+
+DATES = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "default: all"}
+RUN_ID = {"required": True, "help": "the same id resumes a stopped run; a new one runs again"}
+
+
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Fill the raw layer from all landed tables."""
     raw_layer.load(Lake(spark, args.landed), args.raw, args.run_id, args.jobs)
     raw_layer.table_sizes(spark, args.raw).orderBy("table_name").show(truncate=False)
 
 
-def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_files(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of downloaded CSV files."""
     files = landing.read_files(spark, args.source)
     if args.kind == "weather":
         weather.load_history(files, args.raw)
@@ -30,32 +47,46 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
         schedules.load_history(files, args.raw)
 
 
-def _daily_weather(spark: SparkSession, args: argparse.Namespace) -> None:
+def daily_weather(spark: SparkSession, args: Arguments) -> None:
+    """Load runs of the daily weather backfill."""
     responses = Lake(spark, args.landed).table("weather_responses")
     path, quarantine = f"{args.raw}/{layout.DAILY_WEATHER}", f"{args.raw}/{layout.QUARANTINE}/daily_weather"
     weather.load_daily(responses, path, args.run_dates, args.days, args.skip_stored, quarantine)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Ingest one feed continuously."""
     if args.bodies:
         polls = landing.read_feed_files(spark, args.polls, args.feed, stream=True)
     else:
         polls = control.read_stream(spark, args.polls, schemas.FEED_POLLS)
+    path, trigger = f"{args.raw}/{layout.feed_table(args.feed)}", control.Trigger(args.interval, args.catch_up)
+    feeds.start_ingest(polls, args.feed, path, args.checkpoint, trigger).awaitTermination()
+
+
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table up to date as its input grows."""
     trigger = control.Trigger(args.interval, args.catch_up)
-    feeds.start_ingest(
-        polls, args.feed, f"{args.raw}/{layout.feed_table(args.feed)}", args.checkpoint, trigger
-    ).awaitTermination()
+    live.start(Lake(spark, args.data), args.job, args.output, args.checkpoint, trigger).awaitTermination()
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a realtime table as large files by date."""
     compaction.compact(Lake(spark, args.raw).table(args.feed), args.output, args.dates)
 
 
-def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
+def clean(spark: SparkSession, args: Arguments) -> None:
+    """Fill the cleaned layer from the raw one."""
+    cleaned_layer.build(Lake(spark, args.raw), args.output, args.run_id, args.jobs)
+
+
+def route_days(spark: SparkSession, args: Arguments) -> None:
+    """Build the table with one row per route and day, and those that it rests on."""
     mart.build(Lake(spark, args.raw), args.output, args.run_id, args.dates)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query."""
     result = catalog.queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -63,81 +94,71 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _list_queries() -> None:
-    for name, query in catalog.queries().items():
-        print(f"{name:30}{query.__doc__}")
+def _add_trigger(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--interval", type=int, default=control.EVERY_MINUTE.interval_seconds, metavar="SECONDS")
+    command.add_argument("--catch-up", action="store_true", help="process what has landed, then stop")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="layover", description="Ingest, clean and model transit and weather data.")
-    parser.add_argument(
-        "--local", type=int, metavar="CORES", help="run on this machine instead of the configured cluster"
-    )
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(required=True, dest="command")
-    dates = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "default: all"}
-    run_id = {"required": True, "help": "the same id resumes a stopped run; a new one runs again"}
-
-    def command(name: str, run, description: str, **paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=description, description=description)
-        sub.set_defaults(run=run)
-        for path, meaning in paths.items():
-            sub.add_argument(path, help=meaning)
-        return sub
-
-    landed, raw = "folder of the landed tables", "root of the raw tables"
-    sub = command("ingest", _ingest, "fill the raw layer from all landed tables", landed=landed, raw=raw)
-    sub.add_argument("--run-id", **run_id)
-    sub.add_argument("--jobs", nargs="+", choices=list(raw_layer.JOBS), default=list(raw_layer.JOBS))
-
-    sub = command(
-        "load-files", _load_files, "load downloaded CSV files", source="folder that holds gtfs/ and weather/", raw=raw
-    )
-    sub.add_argument("--kind", choices=["schedules", "weather"], default="schedules")
-    sub.add_argument("--only-new", action="store_true", help="skip the schedule versions that are stored")
-
-    sub = command("daily-weather", _daily_weather, "load the daily weather backfill", landed=landed, raw=raw)
-    sub.add_argument("--run-dates", **dates)
-    sub.add_argument("--days", type=int, default=weather.BACKFILL_DAYS, help="how many days each run reaches back")
-    sub.add_argument("--skip-stored", action="store_true", help="skip the station days that are stored")
-
-    sub = command(
-        "stream",
-        _stream,
-        "ingest one feed continuously",
-        polls="folder in which polls land",
-        raw=raw,
-        checkpoint="its progress",
-    )
-    sub.add_argument("--feed", required=True, choices=list(schemas.FEEDS))
-    sub.add_argument("--bodies", action="store_true", help="the polls are .pb files instead of Parquet")
-    sub.add_argument("--interval", type=int, default=control.EVERY_MINUTE.interval_seconds, metavar="SECONDS")
-    sub.add_argument("--catch-up", action="store_true", help="load what has landed, then stop")
-
-    sub = command(
-        "compact", _compact, "rewrite a realtime table as large files by date", raw=raw, output="the compacted table"
-    )
-    sub.add_argument("--feed", choices=list(schemas.FEEDS), default="trip_updates")
-    sub.add_argument("--dates", **dates)
-
-    sub = command(
-        "mart", _mart, "build the cleaned tables and the route-day table", raw=raw, output="root of the built tables"
-    )
-    sub.add_argument("--run-id", **run_id)
-    sub.add_argument("--dates", **dates)
-
-    sub = command("query", _query, "run a ready-made query")
-    sub.add_argument("name", choices=list(catalog.queries()), metavar="name", help="see the command 'queries'")
-    sub.add_argument("data", help="folder of the tables")
-    sub.add_argument("--output", help="a new Parquet folder for the result; default: show its first rows")
-
-    command("queries", None, "list the ready-made queries")
+
+    def add(name: str, run: Callable[[SparkSession, Arguments], None], *paths: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for path in paths:
+            command.add_argument(path, help=PATHS[path])
+        return command
+
+    command = add("ingest", ingest, "landed", "raw")
+    command.add_argument("--run-id", **RUN_ID)
+    command.add_argument("--jobs", nargs="+", choices=list(raw_layer.JOBS), default=list(raw_layer.JOBS))
+
+    command = add("load-files", load_files, "source", "raw")
+    command.add_argument("--kind", choices=["schedules", "weather"], default="schedules")
+    command.add_argument("--only-new", action="store_true", help="skip the schedule versions that are stored")
+
+    command = add("daily-weather", daily_weather, "landed", "raw")
+    command.add_argument("--run-dates", **DATES)
+    command.add_argument("--days", type=int, default=weather.BACKFILL_DAYS, help="how many days each run reaches back")
+    command.add_argument("--skip-stored", action="store_true", help="skip the station days that are stored")
+
+    command = add("stream", stream, "polls", "raw", "checkpoint")
+    command.add_argument("--feed", required=True, choices=list(schemas.FEEDS))
+    command.add_argument("--bodies", action="store_true", help="the polls are .pb files instead of Parquet")
+    _add_trigger(command)
+
+    command = add("watch", watch, "data", "output", "checkpoint")
+    command.add_argument("--job", required=True, choices=list(live.JOBS))
+    _add_trigger(command)
+
+    command = add("compact", compact, "raw", "output")
+    command.add_argument("--feed", choices=list(schemas.FEEDS), default="trip_updates")
+    command.add_argument("--dates", **DATES)
+
+    command = add("clean", clean, "raw", "output")
+    command.add_argument("--run-id", **RUN_ID)
+    command.add_argument("--jobs", nargs="+", choices=list(cleaned_layer.JOBS), default=list(cleaned_layer.JOBS))
+
+    command = add("mart", route_days, "raw", "output")
+    command.add_argument("--run-id", **RUN_ID)
+    command.add_argument("--dates", **DATES)
+
+    command = add("query", query)
+    command.add_argument("name", choices=list(catalog.queries()), metavar="name", help="see the command 'queries'")
+    command.add_argument("data", help=PATHS["data"])
+    command.add_argument("--output", help="a new Parquet folder for the result; default: show its first rows")
+
+    commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "queries":
-        _list_queries()
+        for name, function in catalog.queries().items():
+            print(f"{name:30}{function.__doc__}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("layover").setLevel(logging.INFO)

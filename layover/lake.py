@@ -15,7 +15,8 @@ from layover.sinks.folders import Location
 class Lake:
     """The landed and raw tables below a folder, and lazy cleaned views of them.
 
-    A table is either ``NAME.parquet`` or lies where the ingestion jobs write it.
+    A table is either ``NAME.parquet`` or lies where the ingestion jobs write it. Weather comes from the landed tables
+    if the folder has them, and otherwise from the raw tables that they were loaded into.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -24,11 +25,11 @@ class Lake:
 
     def path(self, name: str) -> str:
         exported = self.folder / f"{name}.parquet"
-        return (
-            exported.uri
-            if exported.exists()
-            else (self.folder / (layout.feed_table(name) if name in schemas.FEEDS else name)).uri
-        )
+        ingested = self.folder / (layout.feed_table(name) if name in schemas.FEEDS else name)
+        return exported.uri if exported.exists() else ingested.uri
+
+    def has(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
 
     def table(self, name: str) -> DataFrame:
         """A landed or raw table, read with its fixed schema."""
@@ -77,15 +78,22 @@ class Lake:
 
     @cached_property
     def archive_days(self) -> DataFrame:
-        return weather.archive_days(self.table("landed_files"))
+        if self.has("landed_files"):
+            return weather.archive_days(weather.landed_archives(self.table("landed_files")))
+        raw = layout.read_csv_table(self.spark, self.path(layout.WEATHER), "partition_year")
+        return weather.archive_days(weather.loaded_archives(raw))
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        if self.has("weather_responses"):
+            return weather.observations(self.table("weather_responses"))
+        return weather.current_values(self.table(layout.DAILY_WEATHER))
 
     @cached_property
     def home_observations(self) -> DataFrame:
-        """From the landed responses if the folder has them, else from the raw table that they were loaded into."""
-        station = settings.home_station()
-        if Location(self.spark, self.path("weather_responses")).exists():
-            return weather.station_observations(self.table("weather_responses"), station)
-        return weather.current_values(self.table(layout.DAILY_WEATHER).filter(F.col("station") == station))
+        if self.has("weather_responses"):
+            return weather.station_observations(self.table("weather_responses"), settings.home_station())
+        return self.observations.filter(F.col("station") == settings.home_station())
 
     @cached_property
     def home_weather(self) -> DataFrame:

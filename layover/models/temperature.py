@@ -100,9 +100,8 @@ def _described(days: DataFrame, path: str) -> DataFrame:
 
 
 def _predicted(described: DataFrame, path: str) -> DataFrame:
-    return HIGH_ANOMALY.score(described, path).withColumn(
-        "predicted_tmax", F.round(F.col("tmax_normal") + F.col("estimate"), 3)
-    )
+    scored = HIGH_ANOMALY.score(described, path)
+    return scored.withColumn("predicted_tmax", F.round(F.col("tmax_normal") + F.col("estimate"), 3))
 
 
 def predict_highs(archive_days: DataFrame, path: str) -> DataFrame:
@@ -126,7 +125,6 @@ def train(archive_days: DataFrame, path: str) -> DataFrame:
 
     errors = {"error": "predicted_tmax", "baseline_error": "tmax_normal"}
     roots = [F.sqrt(F.avg(F.pow(F.col(guess) - F.col("tmax"), 2))).alias(name) for name, guess in errors.items()]
-    evaluation.report(
-        days.sparkSession, path, estimated.agg(F.count("tmax").alias("held_out_days"), *roots).first().asDict()
-    )
+    figures = estimated.agg(F.count("tmax").alias("held_out_days"), *roots)
+    evaluation.report(days.sparkSession, path, figures.first().asDict())
     return estimated.select("station", "date", "tmax", "predicted_tmax")

@@ -2,28 +2,51 @@ import pytest
 
 from layover import catalog, cli, session
 from layover.lake import Lake
+from layover.plans import cleaned_layer
 from tests import support, wire
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(session, "build", lambda *_: spark)
-    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+@pytest.fixture(scope="module")
+def run(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(session, "build", lambda *_: spark)
+        yield lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_from_landed_tables_to_the_mart(spark, run, sample, tmp_path):
-    run("ingest", sample, tmp_path / "raw", "--run-id", "first")
-    run("compact", tmp_path / "raw", tmp_path / "compacted", "--feed", "alerts")
-    run("mart", tmp_path / "raw", tmp_path / "mart", "--run-id", "first")
-    assert (
-        spark.read.parquet(f"{tmp_path}/compacted").count()
-        == Lake(spark, f"{tmp_path}/raw").table("alerts").count()
-        > 0
-    )
-    mart = spark.read.parquet(f"{tmp_path}/mart/route_days")
+@pytest.fixture(scope="module")
+def raw(run, sample, tmp_path_factory):
+    """The raw layer that ingestion makes of the landed sample."""
+    root = tmp_path_factory.mktemp("raw")
+    run("ingest", sample, root, "--run-id", "first")
+    return root
+
+
+def test_the_mart_is_built_from_an_ingested_lake(spark, run, raw, tmp_path):
+    run("mart", raw, tmp_path, "--run-id", "first")
+    mart = spark.read.parquet(f"{tmp_path}/route_days")
     assert mart.dropna(subset=["mean_delay", "tmax"]).filter("planned_runs > 0 AND vehicles > 0").count() > 0
 
 
+def test_the_cleaned_layer_is_built_once_per_run(spark, run, raw, sample, tmp_path):
+    run("clean", raw, tmp_path, "--run-id", "first")
+    written = support.files_below(tmp_path)
+    run("clean", raw, tmp_path, "--run-id", "first")
+    assert support.files_below(tmp_path) == written
+    assert {name.split("/")[0] for name in written} == {*cleaned_layer.JOBS, "quarantine"}
+    assert Lake(spark, str(raw)).archive_days.count() == Lake(spark, sample).archive_days.count()
+
+
+def test_compaction_keeps_every_row(spark, run, raw, tmp_path):
+    run("compact", raw, tmp_path, "--feed", "alerts")
+    assert spark.read.parquet(str(tmp_path)).count() == Lake(spark, str(raw)).table("alerts").count() > 0
+
+
+@pytest.mark.parametrize("job", ["latest_positions", "late_run_alarms"])
+def test_live_tables_follow_the_raw_ones(spark, run, raw, tmp_path, job):
+    run("watch", raw, tmp_path / "table", tmp_path / "checkpoint", "--job", job, "--catch-up")
+    assert spark.read.parquet(f"{tmp_path}/table").count() > 0
+
+
 def test_downloads_and_saved_polls(spark, run, tmp_path):
     (tmp_path / "city/gtfs/GTFS20250301").mkdir(parents=True)
     (tmp_path / "city/gtfs/GTFS20250301/stops.txt").write_text("stop_id\n001\n")
