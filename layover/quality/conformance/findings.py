@@ -32,11 +32,8 @@ def finding(condition: Column, rule: Text, field: Text = None, value: Text = Non
     return F.when(condition, F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()]))
 
 
-def listed(rows: DataFrame, findings: Column) -> DataFrame:
-    """One row for each element of an array of findings that is not null, at the place of its row."""
-    place = [name for name in PLACE if name in rows.columns]
-    return rows.select(*place, F.inline(findings)).filter(F.isnotnull("rule"))
-
-
 def found(rows: DataFrame, *findings: Column) -> DataFrame:
-    return listed(rows, F.array(*findings))
+    """One row for each finding that applies to a row, at that row's place. Most rows have none and are not expanded."""
+    place = [name for name in PLACE if name in rows.columns]
+    faulty = rows.filter(F.coalesce(*findings).isNotNull())
+    return faulty.select(*place, F.inline(F.array(*findings))).filter(F.isnotnull("rule"))

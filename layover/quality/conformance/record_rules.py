@@ -1,6 +1,7 @@
 """The conditions that the GTFS specification sets on single records, beyond the types of their fields.
 
-Each function lists one file's rules as the rule's name, the field to report and when the rule is broken.
+Each function lists one file's rules as the rule's name, the field to report and when the rule is broken. They see
+the file's fields as columns.
 """
 
 from collections.abc import Callable
@@ -9,18 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.functions.values import clock, day, number, or_zero, whole
-from layover.quality.conformance.findings import by_file, cell_of, finding, listed
+from layover.operators.frames import union_all, with_computed
+from layover.quality.conformance import spec
+from layover.quality.conformance.findings import cell_of, finding, found
 from layover.schemas import WEEKDAYS
 
 Rule = tuple[str, str, Column]
 
 
 def _has(field: str) -> Column:
-    return cell_of(field).isNotNull()
+    return F.isnotnull(field)
 
 
 def _code(field: str) -> Column:
-    return or_zero(whole(cell_of(field)))
+    return or_zero(whole(F.col(field)))
 
 
 def _required(condition: Column, *fields: str) -> list[Rule]:
@@ -32,7 +35,7 @@ def _forbidden(condition: Column, *fields: str) -> list[Rule]:
 
 
 def _in_order(parse: Callable[[Column], Column], first: str, second: str) -> list[Rule]:
-    return [("ends_before_start", second, parse(cell_of(second)) < parse(cell_of(first)))]
+    return [("ends_before_start", second, parse(F.col(second)) < parse(F.col(first)))]
 
 
 def _stops() -> list[Rule]:
@@ -42,7 +45,7 @@ def _stops() -> list[Rule]:
         *_required(kind.between(2, 4), "parent_station"),
         *_forbidden(kind == 1, "parent_station"),
         *_forbidden((kind != 0) | ~_has("parent_station"), "stop_access"),
-        ("stop_at_origin", "stop_lat", (number(cell_of("stop_lat")) == 0) & (number(cell_of("stop_lon")) == 0)),
+        ("stop_at_origin", "stop_lat", (number(F.col("stop_lat")) == 0) & (number(F.col("stop_lon")) == 0)),
     ]
 
 
@@ -83,7 +86,7 @@ def _timeframes() -> list[Rule]:
 
 
 def _fare_transfers() -> list[Rule]:
-    same_group = cell_of("from_leg_group_id").eqNullSafe(cell_of("to_leg_group_id"))
+    same_group = F.col("from_leg_group_id").eqNullSafe(F.col("to_leg_group_id"))
     return [
         *_required(_has("duration_limit"), "duration_limit_type"),
         *_forbidden(~_has("duration_limit"), "duration_limit_type"),
@@ -104,12 +107,12 @@ def _booking_rules() -> list[Rule]:
 
 
 def _translations() -> list[Rule]:
-    of_feed = cell_of("table_name") == "feed_info"
+    of_feed = F.col("table_name") == "feed_info"
     return [
         *_forbidden(of_feed, "field_value"),
         *_forbidden(of_feed | _has("field_value"), "record_id", "record_sub_id"),
         *_required(~of_feed & ~_has("field_value"), "record_id"),
-        *_required((cell_of("table_name") == "stop_times") & _has("record_id"), "record_sub_id"),
+        *_required((F.col("table_name") == "stop_times") & _has("record_id"), "record_sub_id"),
     ]
 
 
@@ -137,12 +140,15 @@ RECORD_RULES: dict[str, Callable[[], list[Rule]]] = {
 
 def record_findings(records: DataFrame) -> DataFrame:
     """Records with a wrong form, and those that break a rule of their file."""
-    form = [
+
+    def of_file(name: str, rules: list[Rule]) -> DataFrame:
+        findings = [finding(broken, rule, field, F.col(field)) for rule, field, broken in rules]
+        cells = {field: cell_of(field) for field in spec.FILES[name].fields}
+        return found(with_computed(records.filter(F.col("file_name") == name), **cells), *findings)
+
+    malformed = found(
+        records,
         finding(F.col("surplus") != 0, "wrong_cell_count", value=F.col("surplus")),
         finding(F.col("misquoted"), "broken_quoting"),
-    ]
-    rules = {
-        name: F.array(*form, *[finding(broken, rule, field, cell_of(field)) for rule, field, broken in of_file()])
-        for name, of_file in RECORD_RULES.items()
-    }
-    return listed(records, F.coalesce(by_file(rules), F.array(*form)))
+    )
+    return union_all([malformed, *[of_file(name, rules()) for name, rules in RECORD_RULES.items()]])

@@ -13,9 +13,9 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(_HERE.parent.glob("*/sql/*.sql"))}
 
 
-def names(package: str | None = None) -> list[str]:
-    """The queries, of one package or of all, that have a statement."""
-    return [name for name, path in _files().items() if package in (None, path.parent.parent.name)]
+def names() -> list[str]:
+    """The queries that have a statement."""
+    return list(_files())
 
 
 def statement(name: str) -> str:
