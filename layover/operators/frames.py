@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layover.sinks.folders import work_folder
+from layover.sinks.folders import Location, Scratch, shared_root, work_folder
 
 T = TypeVar("T")
 
@@ -66,11 +66,41 @@ def materialized(rows: DataFrame) -> DataFrame:
     That cuts their lineage in a way that survives the loss of executors. It also gives the planner their true size,
     so a later join broadcasts them only if they are small.
     """
-    path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, "step"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The intermediate tables of one job, in a folder that is removed at the end of the ``with`` block.
+
+    Whatever outlives the block must be ``materialized`` before it ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Scratch(Location(spark, shared_root(spark)))
+        self._tables: list[tuple[DataFrame, Scratch]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.discard()
+
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like ``materialized``. ``replacing`` names a kept table that is spent once this one is written."""
+        folder = Scratch(self._folder)
+        table = _written(rows, folder.uri)
+        for kept, spent in self._tables:
+            if kept is replacing:
+                spent.discard()
+        self._tables.append((table, folder))
+        return table
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones fill the cores that large ones leave."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -5,46 +5,49 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from layover.operators.frames import cached, materialized
+from layover.operators.frames import Workspace, cached, materialized
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """The distinct edges between different nodes in both directions, and a loop on each of their ends."""
+    ends = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a in "ab" for b in "ab"]
+    return edges.filter(F.col("a") != F.col("b")).select(F.inline(F.array(*ends))).distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in a random order that the seed fixes."""
+    """For each node, the first of the nodes within two steps of it, in a random order that the seed fixes."""
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def first(node: str) -> Column:
+        return F.min_by(node, F.xxhash64(F.lit(seed), node)).alias("leader")
 
-    best = links.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
-    return best.select(
-        F.col("a").alias("node"), F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("leader")
-    )
+    near = links.groupBy("a").agg(first("b")).toDF("b", "leader")
+    return links.join(near, "b").groupBy(F.col("a").alias("node")).agg(first("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` at an end of an edge ``a``-``b`` between two longs, a ``component`` that names one of them.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): nodes merge into their leaders until no
-    edge is left. The graph shrinks by a constant factor per pass, even along a chain, and no component is ever
+    edge is left. A star takes one pass, a chain shrinks by a constant factor per pass, and no component is ever
     gathered in one place.
     """
-    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    links = materialized(edges.filter(F.col("a") != F.col("b")).select(both_ways).distinct())
-    passes = []
-    for seed in count():
-        leaders = _leaders(links, seed)
-        passes.append(leaders)
-        contracted = (
-            links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").select("x", "y").toDF("a", "b")
-        )
-        links = materialized(contracted.filter(F.col("a") != F.col("b")).distinct())
-        if links.isEmpty():
-            break
-
-    components = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
-        onward = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = onward.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+    with Workspace(edges.sparkSession) as work:
+        links = work.keep(_links(edges))
+        passes = []
+        for seed in count():
+            leaders = work.keep(_leaders(links, seed))
+            passes.append(leaders)
+            once = links.filter(F.col("a") < F.col("b"))
+            contracted = once.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
+            links = work.keep(_links(contracted.select("x", "y").toDF("a", "b")), replacing=links)
+            if links.isEmpty():
+                break
+
+        components = passes.pop().toDF("node", "component")
+        for leaders in reversed(passes):
+            onward = leaders.join(components.toDF("leader", "component"), "leader", "left")
+            components = onward.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialized(components)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -60,10 +63,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # An empty loop on every node keeps those that receive nothing in the result, without a second join.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
 
-    with cached(materialized(shares.unionByName(loops)).repartition("source")) as flows:
-        scores = materialized(flows.select(F.col("source").alias("node")).distinct())
-        size = max(scores.count(), 1)
-        scores = scores.withColumn("score", F.lit(1 / size))
+    with (
+        Workspace(nodes.sparkSession) as work,
+        cached(work.keep(shares.unionByName(loops)).repartition("source")) as flows,
+    ):
+        stored = work.keep(flows.select(F.col("source").alias("node")).distinct())
+        size = max(stored.count(), 1)
+        scores = stored.withColumn("score", F.lit(1 / size))
         for _ in range(iterations):
             carried = Observation()
             received = (
@@ -71,6 +77,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
                 .groupBy(F.col("target").alias("node"))
                 .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )
-            scores = materialized(received.observe(carried, F.sum("score").alias("total")))
-            scores = scores.withColumn("score", F.col("score") + (1 - (carried.get.get("total") or 0.0)) / size)
-    return scores
+            stored = work.keep(received.observe(carried, F.sum("score").alias("total")), replacing=stored)
+            scores = stored.withColumn("score", F.col("score") + (1 - (carried.get.get("total") or 0.0)) / size)
+        return materialized(scores)
