@@ -23,6 +23,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """The columns under plain names, since ``mapInArrow`` cannot take every name."""
+    return rows.toDF(*[f"_{number}" for number in range(len(rows.columns))])
+
+
 def unclashed(keep: Sequence[str], added: Sequence[str]) -> list[str]:
     """The names to keep that no added column replaces. Like Spark, this ignores case."""
     return [name for name in keep if name.lower() not in {other.lower() for other in added}]
@@ -64,6 +69,7 @@ def annotate(
     sent = list(dict.fromkeys([*kept, "text"]))
     source = rows.select(*[F.col(name).cast("string") if name == "text" else named(name) for name in sent])
     names, text = [*kept, *added.names], sent.index("text")
+    fields = [*source.schema.fields[: len(kept)], *added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, slice_bytes):
@@ -71,7 +77,7 @@ def annotate(
             columns = [pa.array(value, kind) for value, kind in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names)
 
-    return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *added.fields]))
+    return by_position(source).mapInArrow(run, StructType(fields))
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray], *others: str) -> DataFrame:

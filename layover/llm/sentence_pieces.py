@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from layover.llm.batches import annotate, as_lists, flat_bytes, named, offsets_of, readable, run_sums, unclashed
+from layover.llm.batches import (
+    annotate,
+    as_lists,
+    by_position,
+    flat_bytes,
+    named,
+    offsets_of,
+    readable,
+    run_sums,
+    unclashed,
+)
 from layover.llm.double_array import ROOT, DoubleArrayTrie
 
 MARKER = "▁"
@@ -162,4 +172,5 @@ def decode(encoded: DataFrame, tokenizer: UnigramTokenizer, keep: Sequence[str]
                 *columns, ids = batch.slice(start, _LISTS_AT_ONCE).columns
                 yield pa.RecordBatch.from_arrays([*columns, tokenizer.decode(ids)], [*kept, "text"])
 
-    return source.mapInArrow(run, StructType([*source.schema.fields[:-1], StructField("text", StringType())]))
+    schema = StructType([*source.schema.fields[:-1], StructField("text", StringType())])
+    return by_position(source).mapInArrow(run, schema)
