@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.llm.batches import named, unclashed
-from layover.llm.tables import numbered, running_totals, text_hash
+from layover.llm.tables import BROADCAST_KEYS, numbered, running_totals, text_hash
 from layover.operators.frames import Workspace, materialized
 
 # A median is found in a histogram first, and then among the about so many rows of its bin.
@@ -50,8 +50,12 @@ def _with_coordinate(work: Workspace, points: DataFrame, units: DataFrame, value
     return located.withColumn(value, place).drop("key", "weight", "upto")
 
 
-def _split(work: Workspace, points: DataFrame, values: Sequence[str], bins: int) -> DataFrame:
+def _split(work: Workspace, points: DataFrame, values: Sequence[str], bins: int, shards: int) -> DataFrame:
     """The next level. A node is the ``shard`` that its range starts with, and the ``span`` of that range."""
+
+    def per_node(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if shards <= BROADCAST_KEYS else rows
+
     inner = points.filter(F.col("span") > 1)
     widths = [
         F.struct(F.max(f"{value}.middle") - F.min(f"{value}.middle"), F.lit(-axis).alias("axis"))
@@ -60,7 +64,7 @@ def _split(work: Workspace, points: DataFrame, values: Sequence[str], bins: int)
     goal = F.sum("size") * (F.floor(F.max("span") / 2) / F.max("span"))
     nodes = inner.groupBy("shard").agg((-F.array_max(F.array(*widths))["axis"]).alias("axis"), goal.alias("goal"))
     x = F.get(F.array(*[f"{value}.x" for value in values]), F.col("axis"))
-    placed = inner.join(nodes, "shard").select("shard", "axis", "goal", "size", x.alias("x"))
+    placed = inner.join(per_node(nodes), "shard").select("shard", "axis", "goal", "size", x.alias("x"))
     placed = placed.withColumn("bin", F.floor(F.col("x") * bins))
 
     def sum_before(order: str) -> Column:
@@ -70,10 +74,10 @@ def _split(work: Workspace, points: DataFrame, values: Sequence[str], bins: int)
     crossing = histogram.withColumn("before", sum_before("bin")).filter(
         (F.col("before") < F.col("goal")) & (F.col("goal") <= F.col("before") + F.col("size"))
     )
-    near = placed.join(crossing.select("shard", "bin", "before"), ["shard", "bin"])
+    near = placed.join(per_node(crossing.select("shard", "bin", "before")), ["shard", "bin"])
     near = near.withColumn("right", F.col("before") + sum_before("x") + F.col("size") / 2 > F.col("goal"))
     cut = F.coalesce(F.min(F.when(F.col("right"), F.col("x"))), (F.max("bin") + 1) / bins)
-    medians = work.keep(near.groupBy("shard", "axis").agg(cut.alias("cut")))
+    medians = per_node(near.groupBy("shard", "axis").agg(cut.alias("cut")))
 
     half, right = F.shiftright("span", 1), x >= F.col("cut")
     children = {
@@ -118,7 +122,7 @@ def assign(
             points = _with_coordinate(work, points, units, value, total)
         points = work.keep(points.withColumns({"shard": F.lit(0), "span": F.lit(shards)}))
         for _ in range((shards - 1).bit_length()):
-            points = _split(work, points, values, max(_LEAST_BINS, count // _ROWS_PER_BIN))
+            points = _split(work, points, values, max(_LEAST_BINS, count // _ROWS_PER_BIN), shards)
 
         placed = rows.drop(*values).join(points.select("_unit", "shard"), "_unit")
         order = [F.col("_id"), F.col("_group"), F.col("_row")]

@@ -49,5 +49,6 @@ def running_totals(
 
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.coalesce(f"_{name}", F.lit(0)) + F.sum(name).over(so_far) for name in amounts}
-    joined = ranged.join(starts, ["_group", "_range"])
+    # Without groups, there are no more starts than the shuffle has partitions.
+    joined = ranged.join(starts if within else F.broadcast(starts), ["_group", "_range"])
     return joined.withColumns(sums).drop("_group", "_range", *[f"_{name}" for name in amounts])
