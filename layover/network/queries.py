@@ -1,10 +1,11 @@
 """Run each network analysis on the tables of a folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from layover.functions.values import date_value
 from layover.lake import Lake
 from layover.network import arrivals, journeys, matching, rides, walking
 from layover.operators.frames import materialized
@@ -37,16 +38,18 @@ def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.earliest_arrivals(arrivals.calls_of_day(day, lake.service_days, lake.trips, lake.calls))
 
 
-def journey_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned and experienced journeys of up to an hour between all stops, for every hour of the best observed day."""
+def journey_time_matrix(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None, budget_seconds: int | None = None
+) -> DataFrame:
+    """Planned and experienced journeys between all stops, from every hour of every observed service day."""
     lake = Lake(spark, data_dir)
-    events = materialized(lake.stop_events)
-    day = journeys.best_observed_day(events) or max(lake.calls.snapshots.dates, default=date.min)
-    planned = arrivals.calls_of_day(day, lake.service_days, lake.trips, lake.calls)
-    matrix = journeys.journey_times(
-        planned, journeys.experienced_calls(events, day), walking.transfers(lake.stops.on(day))
-    )
-    return matrix.select(date_value(day).alias("service_date"), "*")
+    events = lake.stop_events if dates is None else lake.stop_events.filter(F.col("service_date").isin(list(dates)))
+    experienced = materialized(journeys.experienced_calls(events))
+    observed = experienced.select("service_date").distinct()
+    planned = journeys.planned_calls(lake.service_days.join(observed, "service_date"), lake.trips, lake.calls)
+    walks = lake.stops.transform(lambda stops: walking.transfers(stops, within=["snapshot_date"]))
+    transfers = walks.attach(observed, "service_date", [])
+    return journeys.journey_times(planned, experienced, transfers, budget_seconds=budget_seconds)
 
 
 def match_fixes_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:

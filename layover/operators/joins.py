@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int = 2000) -> DataFrame:
-    """An inner equi-join that spreads the output of a crowded key over many tasks.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    rows_per_task: int = 2000,
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """An inner or left equi-join, with an optional further condition, that spreads a crowded key over many tasks.
 
     Adaptive execution splits keys by their input bytes, and so misses a key whose few megabytes multiply. Here the
     left rows of such a key are dealt into parts of about ``rows_per_task``, and its right rows go to every part.
@@ -21,4 +28,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_t
     parts = F.coalesce("_parts", F.lit(1))
     dealt = left.join(crowded, on, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), parts))
     copied = right.join(crowded, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.drop("_parts").join(copied.drop("_parts"), [*on, "_part"]).drop("_part")
+    keys = {name: f"_right_{name}" for name in [*on, "_part"]}
+    equal = [F.col(name) == F.col(other) for name, other in keys.items()]
+    conditions = equal if condition is None else [*equal, condition]
+    joined = dealt.drop("_parts").join(copied.drop("_parts").withColumnsRenamed(keys), conditions, how)
+    return joined.drop("_part", *keys.values())
