@@ -7,6 +7,7 @@ from layover.clean.alerts import identity
 from layover.clean.predictions import event_time
 from layover.functions.times import DAY, bucket
 from layover.functions.values import is_present, or_empty
+from layover.operators.joins import salted_join
 
 # An alert touches the stop events up to this many seconds after a poll that shows it.
 TOUCH_SECONDS = 120
@@ -47,7 +48,7 @@ def affected_runs(alerts: DataFrame, events: DataFrame) -> DataFrame:
     ).withColumn("slot", bucket(F.unix_micros("time"), reach))
 
     return (
-        lookups.join(showings, ["named_route", "named_stop", "slot"])
+        salted_join(lookups, showings, ["named_route", "named_stop", "slot"], 20_000)
         .filter(F.unix_micros("time").between(F.col("shown_from"), F.col("shown_to")))
         .groupBy("alert", "service_date", "trip_id")
         .agg(

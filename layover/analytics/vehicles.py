@@ -9,6 +9,7 @@ from layover.functions.geo import distance
 from layover.functions.times import bucket, local_date, local_hour, seconds_between, utc_date
 from layover.functions.values import or_zero
 from layover.operators.frames import with_computed
+from layover.operators.joins import salted_join
 from layover.operators.proximity import cell, with_cells_around
 from layover.operators.sequences import as_of_join, chains, with_neighbours
 from layover.operators.snapshots import Versioned
@@ -100,9 +101,12 @@ def nearest_stop(fixes: DataFrame, stops: Versioned, radius_m: float = 200) -> D
         )
 
     located = fixes.select(*FIX, *PLACE, cell(*PLACE, 2 * radius_m).alias("cell"))
-    pairs = stops.transform(candidates).attach(located, local_date("fix_time"), ["cell"], "left")
-    pairs = with_computed(pairs, distance_m=distance(*PLACE, "stop_lat", "stop_lon"))
-    nearest = F.min(F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "stop_id")))
+    located = located.withColumn("snapshot_date", stops.snapshots.in_force(local_date("fix_time")))
+    metres = distance(*PLACE, "stop_lat", "stop_lon")
+    pairs = salted_join(
+        located, candidates(stops.rows), ["snapshot_date", "cell"], 20_000, "left", condition=metres <= radius_m
+    )
+    nearest = F.min(F.when(F.isnotnull("stop_id"), F.struct(metres.alias("distance_m"), "stop_id")))
     return (
         pairs.groupBy("fix_time", "vehicle_id")
         .agg(nearest.alias("nearest"))
