@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -11,15 +12,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.functions.values import ColumnOrName, column, date_value, day
+from layover.functions.values import ColumnOrName, column, day
+
+_PAGE_DAYS = 256
 
 
 @dataclass(frozen=True)
 class Snapshots:
     """The ascending dates of a table's versions.
 
-    There is at most one per calendar day, however large the table is. They become part of the plan, which makes
-    "the version in force" an expression on each row instead of a range join.
+    There is at most one per calendar day, however large the table is. They become a constant lookup table, so "the
+    version in force" takes the same few steps on each row, and the same few nodes in a plan, however many there are.
     """
 
     dates: tuple[date, ...]
@@ -42,15 +45,26 @@ class Snapshots:
         return self._search(column(on), [*self.dates, None])
 
     def _search(self, on: Column, answers: Sequence[date | None]) -> Column:
-        """Binary search: ``answers[n]`` is the result for a date that has ``n`` snapshots up to and including it."""
+        """``answers[n]`` is the result for a date that has ``n`` snapshots up to and including it.
+
+        The days from the eve of the first snapshot to the last are listed in pages. Equal pages are stored once, so
+        a stray snapshot in a distant year costs little.
+        """
+        days = [snapshot.toordinal() for snapshot in self.dates] or [1]
+        first, last, pages, starts = days[0] - 1, days[-1], {}, []
+        for start in range(first, last + 1, _PAGE_DAYS):
+            page = tuple(bisect_right(days, number) for number in range(start, start + _PAGE_DAYS))
+            starts.append(pages.setdefault(page, len(pages) * _PAGE_DAYS))
 
-        def among(low: int, high: int) -> Column:
-            if low == high:
-                return date_value(answers[low])
-            middle = (low + high) // 2
-            return F.when(on < date_value(self.dates[middle]), among(low, middle)).otherwise(among(middle + 1, high))
+        def constant(values: list, kind: str) -> Column:
+            return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
-        return F.when(on.isNotNull(), among(0, len(self.dates)))
+        epoch = date(1970, 1, 1).toordinal()
+        offset = F.greatest(F.least(F.unix_date(on) + (epoch - first), F.lit(last - first)), F.lit(0))
+        place = F.get(constant(starts, "int"), (offset / _PAGE_DAYS).cast("int")) + offset % _PAGE_DAYS
+        count = F.get(constant([count for page in pages for count in page], "int"), place)
+        found = F.get(constant([answer and answer.toordinal() - epoch for answer in answers], "int"), count)
+        return F.when(on.isNotNull(), F.date_from_unix_date(found))
 
 
 class Versioned:
@@ -105,6 +119,11 @@ class Versioned:
         """
         if editions == self.snapshots:
             return self.rows
-        all_editions = F.array(*[date_value(edition) for edition in editions.dates])
-        in_force = F.filter(all_editions, lambda edition: self.snapshots.in_force(edition) == F.col("snapshot_date"))
-        return self.rows.withColumn("snapshot_date", F.explode(in_force))
+        restated = (
+            self.raw.sparkSession.range(1)
+            .select(F.explode(F.split(F.lit(",".join(map(str, editions.dates))), ",")).alias("edition"))
+            .select(F.col("edition").try_cast("date").alias("edition"))
+            .withColumn("snapshot_date", self.snapshots.in_force("edition"))
+        )
+        joined = self.rows.join(F.broadcast(restated), "snapshot_date")
+        return joined.withColumn("snapshot_date", F.col("edition")).select(*self.rows.columns)
