@@ -1,18 +1,19 @@
 """Cluster routes by how punctual they are."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.analytics.punctuality import is_early, is_late
-from layover.operators.frames import cached, materialized
+from layover.operators.frames import materialized
 from layover.operators.percentiles import frequency_of, histogram, percentile
 
 FEATURES = ("median_delay", "early_share", "late_share")
 
-# K-means can end with an empty cluster. It is then started again from other seeds, this many times at most.
-ATTEMPTS = 10
+# K-means runs from this many starts at once, and the tightest result is kept.
+STARTS = 8
 
 
 def route_features(delays: DataFrame, at_least_events: int = 30) -> DataFrame:
@@ -37,27 +38,58 @@ def _standardised(routes: DataFrame) -> Column:
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, routes.agg(*spreads).first())
     ]
-    return array_to_vector(F.array(*scaled))
+    return F.array(*scaled)
 
 
-def _clustered(routes: DataFrame, groups: int) -> DataFrame:
-    """Add ``cluster``, numbered from the least median delay up.
+def _nearest(centres: Column) -> Column:
+    """The squared ``distance`` from a ``point`` to the nearest of the centres, and that ``centre``'s number."""
+
+    def gap(centre: Column, number: Column) -> Column:
+        squares = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES)))
+        return F.struct(squares.alias("distance"), number.alias("centre"))
+
+    return F.array_min(F.transform(centres, gap))
+
+
+def _centres(points: DataFrame, groups: int) -> np.ndarray:
+    """Lloyd's algorithm from k-means++ starts. Draws are hashes of the route, so no partitioning affects the result."""
+    tries = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
 
-    Routes are put in a fixed order, since the seeded choice of first centres depends on where each row lies.
-    """
+    def assigned(centres: np.ndarray) -> DataFrame:
+        constant = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+        return tries.select("*", F.inline(F.array(_nearest(F.get(constant, "start")))))
+
+    centres = np.empty((STARTS, 0, len(FEATURES)))
+    for step in range(groups):
+        wait = -F.log((F.shiftrightunsigned(F.xxhash64("route_id", "start", F.lit(step)), 11) + 1) / 2.0**53)
+        rows = assigned(centres) if step else tries.withColumn("distance", F.lit(1.0))
+        drawn = rows.groupBy("start").agg(F.min_by("point", F.try_divide(wait, "distance"))).collect()
+        centres = np.concatenate([centres, [[point] for _, point in sorted(drawn)]], axis=1)
+
+    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
+    farthest = F.max(F.struct("distance", "point"))
+    while True:
+        found = assigned(centres).groupBy("start", "centre").agg(mean, F.sum("distance"), farthest).collect()
+        moved, spreads = np.full_like(centres, np.nan), np.zeros(STARTS)
+        for start, centre, middle, spread, _ in found:
+            moved[start, centre] = middle
+            spreads[start] += spread
+        # A centre that has lost all its points starts again from the point that is served worst.
+        for start, centre in np.argwhere(np.isnan(moved[..., 0])):
+            moved[start, centre] = max(row[-1] for row in found if row.start == start).point
+        if len(found) == STARTS * groups and np.allclose(moved, centres, rtol=0, atol=1e-9):
+            return centres[spreads.round(6).argmin()]
+        centres = moved
+
+
+def _clustered(routes: DataFrame, groups: int) -> DataFrame:
+    """Add ``cluster``, numbered from the least median delay up. No cluster is empty."""
     wanted = len(routes.select(*FEATURES).distinct().take(groups))
     if wanted < 2:
         return routes.withColumn("cluster", F.lit(0))
-    points = routes.withColumn("features", _standardised(routes))
-    tasks = routes.sparkSession.sparkContext.defaultParallelism
-    with cached(points.repartition(tasks, "route_id").sortWithinPartitions("route_id")) as ordered:
-        for seed in range(ATTEMPTS):
-            model = KMeans(k=wanted, seed=seed, initSteps=5, maxIter=200, tol=0.0).fit(ordered)
-            if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-                break
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*routes.columns, F.get(numbers, "prediction").alias("cluster"))
+    points = routes.withColumn("point", _standardised(routes))
+    centres = F.array(*map(F.lit, sorted(_centres(points, wanted).tolist())))
+    return points.select(*routes.columns, _nearest(centres)["centre"].alias("cluster"))
 
 
 def train(delays: DataFrame, path: str, groups: int = 4) -> DataFrame:

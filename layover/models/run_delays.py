@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layover import settings
 from layover.analytics import punctuality
 from layover.analytics.timetable import trip_spans
 from layover.functions.times import HOUR, service_day_start
@@ -16,12 +17,6 @@ from layover.models.regression import GroupedRegression, clipped
 from layover.operators.frames import materialized
 from layover.operators.snapshots import Versioned
 
-# A run that starts further off its timetable than this is a stale prediction, which says nothing about its end.
-STALE_SECONDS = 3600
-
-# The fit sees delays and their growth only up to this many seconds, so that a few breakdowns do not decide it.
-USUAL_SECONDS = 900
-
 # The hours around which the time of day is described. Traffic changes fastest near the two peaks.
 HOUR_KNOTS = (0, 5, 7, 9, 12, 15, 17, 19)
 
@@ -57,11 +52,11 @@ def _conditions(clock: str) -> list[Column]:
 
 
 def _start_delay() -> Column:
-    return F.when(F.abs("first_delay") <= STALE_SECONDS, F.col("first_delay")).otherwise(0)
+    return F.when(F.abs("first_delay") <= settings.stale_start_seconds(), F.col("first_delay")).otherwise(0)
 
 
 def _usual(seconds: Column) -> Column:
-    return clipped(seconds, -USUAL_SECONDS, USUAL_SECONDS)
+    return clipped(seconds, -settings.usual_delay_seconds(), settings.usual_delay_seconds())
 
 
 DELAY_GROWTH = GroupedRegression(

@@ -27,9 +27,6 @@ TERMS = ("snow", "rain", "disruption")
 # Alerts with this GTFS-Realtime cause are a result of the weather, so adjusting for them would hide part of its effect.
 WEATHER_CAUSE = 8
 
-# Delays are held within this many seconds, beyond which they are mostly stale predictions.
-PLAUSIBLE_SECONDS = 1800
-
 _RESULT = """route_id string, term string, effect_seconds double, std_error double, low double, high double,
     days bigint, events bigint"""
 
@@ -37,15 +34,18 @@ _RESULT = """route_id string, term string, effect_seconds double, std_error doub
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def route_hours(delays: DataFrame, raw_alerts: DataFrame, home_weather: DataFrame) -> DataFrame:
-    """The mean ``delay`` per route and planned hour, with the terms. Days of unknown weather are left out."""
+def route_hours(
+    delays: DataFrame, raw_alerts: DataFrame, home_weather: DataFrame, clip_seconds: int | None = None
+) -> DataFrame:
+    """The mean ``delay`` per route and planned hour, with the terms. Days of unknown weather are left out.
+
+    Delays count in full, unless ``clip_seconds`` holds them within a range to damp a feed's stale predictions.
+    """
+    delay = F.col("delay_seconds") if clip_seconds is None else clipped("delay_seconds", -clip_seconds, clip_seconds)
     hours = (
         delays.filter(F.isnotnull("route_id"))
         .groupBy("route_id", "service_date", bucket(F.unix_seconds("planned"), HOUR).alias("hour"))
-        .agg(
-            F.count("*").alias("events"),
-            F.avg(clipped("delay_seconds", -PLAUSIBLE_SECONDS, PLAUSIBLE_SECONDS)).alias("delay"),
-        )
+        .agg(F.count("*").alias("events"), F.avg(delay).alias("delay"))
     )
     disrupted = (
         active(raw_alerts)

@@ -11,3 +11,13 @@ def local_zone() -> str:
 def home_station() -> str:
     """The weather station whose observations stand for the whole network."""
     return SparkSession.active().conf.get("spark.layover.homeStation", "GHCND:ZZ000000001")
+
+
+def stale_start_seconds() -> int:
+    """A run that starts further off its timetable than this is a stale prediction, and says nothing about its end."""
+    return int(SparkSession.active().conf.get("spark.layover.staleStartSeconds", "3600"))
+
+
+def usual_delay_seconds() -> int:
+    """The end-delay fit sees delays and their growth only up to this, so that a few breakdowns do not decide it."""
+    return int(SparkSession.active().conf.get("spark.layover.usualDelaySeconds", "900"))

@@ -205,3 +205,30 @@ def test_weather_effects_equal_a_full_regression_refitted_without_each_day(spark
         "rain": False,
         "disruption": True,
     }
+
+
+def test_a_snow_effect_of_an_hour_is_recovered_from_stop_events(spark):
+    """Made-up Mondays on one route: an inch of snow costs 1,200 s, rain 50 s, and an hour under an alert 70 s."""
+    weather, delays, alerts = [], [], []
+    for week, (snow, rain) in enumerate([(0.0, 0.0), (3.0, 0.3), (0.0, 1.0), (2.0, 0.2), (0.0, 0.0), (0.0, 0.5)]):
+        noon = at(1_736_186_400 + week * 7 * 86_400)
+        weather.append((noon.date(), snow, rain, 30.0))
+        delays.append(("R", noon.date(), noon, int(20 + 1200 * snow + 50 * rain * (snow == 0) + 70 * (week == 4))))
+        if week in (3, 4):
+            cause = weather_effects.WEATHER_CAUSE if week == 3 else 3
+            alerts.append({"route_id": "R", "ingestion_time": noon, "cause": cause, "start": 0, "end": 0})
+    hours = weather_effects.route_hours(
+        spark.createDataFrame(delays, "route_id string, service_date date, planned timestamp, delay_seconds long"),
+        support.frame(spark, "alerts", alerts),
+        spark.createDataFrame(weather, "service_date date, snow double, prcp double, tmax double"),
+    )
+    assert set(tuples(hours, "hour")) == {(12,)}
+    found = dict(tuples(weather_effects.effects(hours).filter("route_id = 'R'"), "term", "effect_seconds"))
+    assert found == pytest.approx({"snow": 1200, "rain": 50, "disruption": 70})
+
+
+def test_late_risk_reaches_its_area_on_a_thousand_runs(spark, large_sample, tmp_path):
+    lake = Lake(spark, large_sample)
+    runs = materialized(run_delays.run_table(lake.delays, lake.calls, lake.home_weather))
+    assert run_delays.train_late_risk(runs, str(tmp_path)).count() >= 1000
+    assert report(tmp_path)["area_under_curve"] >= 0.65
