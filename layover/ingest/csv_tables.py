@@ -1,5 +1,6 @@
 """The common part of loading schedules and weather archives: many CSV files into few tables."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -8,34 +9,42 @@ from pyspark.sql import functions as F
 
 from layover.functions.times import bucket
 from layover.functions.values import named
+from layover.ingest import layout
 from layover.operators.frames import cached, concurrently, spread
 from layover.sources import csv_files
 
+log = logging.getLogger(__name__)
+
 # So many blocks of one file stay together. A larger file is parsed and written by several tasks.
 BLOCKS_PER_TASK = 128
 
 
-def write_tables(files: DataFrame, partition: str, write: Callable[[str, DataFrame], None]) -> None:
+def write_tables(files: DataFrame, root: str, partition: str, write: Callable[[str, DataFrame], None]) -> None:
     """Parse files that have a ``table_name`` and a partition value, and pass each table's records to ``write``.
 
     The files are scanned once. Their text is shuffled in blocks, by partition, so that the records come out of the
-    parser grouped for writing and are not shuffled again. Tables without records are not written.
+    parser grouped for writing and are not shuffled again. Tables without records are not written. Files whose
+    headers would give a table too many columns go to the quarantine below the root, and the others still load.
     """
     blocks = csv_files.blocks(spread(files.select("table_name", partition, "content"))).filter(
         F.col("lines").rlike(r"[^\r\n]")
     )
 
     def write_one(table: str, names: list[str]) -> None:
-        grouped = (
-            blocks.filter(F.col("table_name") == table)
-            .withColumn("piece", bucket("block", BLOCKS_PER_TASK))
-            .hint("rebalance", partition, "piece")
-        )
+        own = blocks.filter(F.col("table_name") == table)
+        if table in overfull:
+            strays = own.filter(~csv_files.has_only(names))
+            log.warning("setting aside files of %s that seem to have no header", table)
+            strays.write.mode("append").parquet(f"{root}/{layout.QUARANTINE}/csv_{table}")
+            own = own.filter(csv_files.has_only(names))
+        if not names:
+            return
+        grouped = own.withColumn("piece", bucket("block", BLOCKS_PER_TASK)).hint("rebalance", partition, "piece")
         columns = [name for name in names if name.lower() != partition]
         write(table, csv_files.read_columns(grouped, columns, keep=[partition], ignore_case=True))
 
     with cached(blocks):
-        tables = csv_files.column_names(blocks, "table_name")
+        tables, overfull = csv_files.column_names(blocks, "table_name")
         concurrently(files.sparkSession, [partial(write_one, *table) for table in tables.items()])
 
 
@@ -43,6 +52,7 @@ def append_tables(files: DataFrame, root: str, partition: str) -> None:
     """Append the records of the files to their tables below the root."""
     write_tables(
         files,
+        root,
         partition,
         lambda table, rows: rows.write.mode("append").partitionBy(partition).parquet(f"{root}/{table}"),
     )

@@ -87,5 +87,5 @@ def load_new_versions(files: DataFrame, root: str, tables: Sequence[str] = TABLE
         for version in set(versions) & set(layout.partition_values(spark, target.uri, PARTITION)):
             (target / "_load_finished" / version).touch()
 
-    csv_tables.write_tables(new_files, PARTITION, write)
+    csv_tables.write_tables(new_files, root, PARTITION, write)
     return {table: stored_versions(spark, f"{root}/{table}") - before[table] for table in tables}

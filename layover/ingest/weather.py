@@ -51,13 +51,18 @@ def backfill_dates(run: ColumnOrName, days: int = BACKFILL_DAYS) -> Column:
 
 
 def backfill_responses(
-    responses: DataFrame, run_dates: Iterable[date] | None = None, days: int = BACKFILL_DAYS
+    responses: DataFrame,
+    run_dates: Iterable[date] | None = None,
+    days: int = BACKFILL_DAYS,
+    stations: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The responses that the given runs, or all runs, got for the dates of their backfill."""
+    """The responses that the given runs, or all runs, got for the dates of their backfill, for some or all stations."""
     if days < 1:
         raise ValueError("a backfill covers at least one day")
     if run_dates is not None:
         responses = responses.filter(run_date().isin(list(run_dates)))
+    if stations is not None:
+        responses = responses.filter(F.col("request_station").isin(list(stations)))
     return responses.filter(F.datediff(run_date(), "request_date").between(1, days))
 
 
@@ -74,15 +79,22 @@ def of_first_runs(rows: DataFrame) -> DataFrame:
     return with_run.join(first_runs, ["station", "date", "run_date"], "left_semi").select(*rows.columns)
 
 
+def _with_key(responses: DataFrame) -> DataFrame:
+    """Add what tells one ``response`` from another, without its body."""
+    others = [name for name in schemas.WEATHER_RESPONSES.names if name != "content"]
+    return responses.withColumn("response", F.struct(*others, F.xxhash64("content").alias("body")))
+
+
 def checked_records(responses: DataFrame) -> DataFrame:
-    """All records and failures of the responses. Only the rejected ones keep the ``content`` that they came from."""
-    records = weather_service.records(responses, schemas.WEATHER_RESPONSES.names)
-    return records.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
+    """All records and failures of the responses, each with the key of its ``response``."""
+    return weather_service.records(_with_key(responses), ["response", "fetched_at"])
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """What cannot be loaded, in the shape of the quarantine table."""
-    return records.filter(F.isnotnull("reason")).select(*schemas.WEATHER_RESPONSES.names, "record_index", "reason")
+def troubled_responses(responses: DataFrame, records: DataFrame) -> DataFrame:
+    """The quarantine table: each body that has something to reject, once, with the list of its ``rejects``."""
+    listed = F.sort_array(F.collect_set(F.struct("record_index", "reason"))).alias("rejects")
+    troubled = records.filter(F.isnotnull("reason")).groupBy("response").agg(listed)
+    return _with_key(responses).join(troubled, "response").select(*schemas.WEATHER_RESPONSES.names, "rejects")
 
 
 def load_daily(
@@ -92,6 +104,7 @@ def load_daily(
     days: int = BACKFILL_DAYS,
     skip_stored: bool = False,
     quarantine: str | None = None,
+    stations: Iterable[str] | None = None,
 ) -> bool:
     """Append the observations of the given runs, or of all, partitioned by date, and say whether there were any.
 
@@ -99,12 +112,13 @@ def load_daily(
     day is stored only by the first run that has it, and a repeated run writes nothing. Failed responses and bad
     records never stop the load; they go to the ``quarantine`` table if one is named.
     """
-    with cached(checked_records(backfill_responses(responses, run_dates, days))) as records:
+    responses = backfill_responses(responses, run_dates, days, stations)
+    with cached(checked_records(responses)) as records:
         rows = observation_rows(records)
         if skip_stored:
             writes = [partial(tables.append_new, of_first_runs(rows), path, ["station", "date"], "date")]
         else:
             writes = [partial(tables.append_partitioned, rows, path, "date")]
         if quarantine:
-            writes.append(partial(tables.append, rejects(records), quarantine))
+            writes.append(partial(tables.append, troubled_responses(responses, records), quarantine))
         return concurrently(responses.sparkSession, writes)[0]

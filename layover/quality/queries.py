@@ -44,8 +44,11 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine weather responses and records that cannot be loaded with their body, and list them with the reason."""
-    rejects = weather.rejects(weather.checked_records(Lake(spark, data_dir).table("weather_responses")))
-    stored = replace_partitions(rejects, work_folder(spark, "weather-quarantine"), "reason")
+    responses = Lake(spark, data_dir).table("weather_responses")
+    troubled = weather.troubled_responses(responses, weather.checked_records(responses))
+    dated = troubled.withColumn("run_date", weather.run_date())
+    stored = replace_partitions(dated, work_folder(spark, "weather-quarantine"), "run_date")
+    stored = stored.select("*", F.inline("rejects"))
     return stored.select("payload_id", "record_index", "request_station", "request_date", "reason")
 
 

@@ -7,7 +7,7 @@ mark and one record per line; blank lines are skipped, nothing is trimmed, and e
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.functions.values import ColumnOrName, column, present
@@ -90,22 +90,38 @@ def read_columns(
     return placed.select(*values, *keep)
 
 
-def column_names(file_blocks: DataFrame, group: str, most: int = 10_000) -> Mapping[str, list[str]]:
-    """The union of the headers in each group of files, in about the order in which the files have them.
+def column_names(file_blocks: DataFrame, group: str, most: int = 10_000) -> tuple[Mapping[str, list[str]], set[str]]:
+    """The union of the headers in each group of files, in about the files' order, and the groups with too many names.
 
-    Spark takes names that differ only in case for one column, so these get one spelling. More than ``most`` names
-    mean that something other than a header was read, and raise an error.
+    Spark takes names that differ only in case for one column, so these get their commonest spelling. More than
+    ``most`` names in a group mean that some files have no header, and their first records were read as names. Such a
+    group keeps only the names that are more frequent than the first one that does not fit.
     """
-    found = (
+    spellings = (
         file_blocks.select(group, F.posexplode("names").alias("position", "name"))
-        .groupBy(group, F.lower("name"))
-        .agg(F.min("name").alias("name"), F.avg("position").alias("position"))
-        .orderBy("position", "name")
-        .take(most + 1)
+        .groupBy(group, "name")
+        .agg(F.count("*").alias("uses"), F.sum("position").alias("position"))
+    )
+    found = (
+        spellings.groupBy(group, F.lower("name"))
+        .agg(
+            F.min_by("name", F.struct(-F.col("uses"), "name")).alias("name"),
+            F.sum("uses").alias("uses"),
+            (F.sum("position") / F.sum("uses")).alias("position"),
+        )
+        .withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(F.desc("uses"), "name")))
+        .filter(F.col("rank") <= most + 1)
+        .collect()
     )
-    if len(found) > most:
-        raise ValueError(f"the files have more than {most} different columns")
-    names: dict[str, list[str]] = {}
-    for row in found:
-        names.setdefault(row[group], []).append(row["name"])
-    return names
+    too_rare = {row[group]: row["uses"] for row in found if row["rank"] > most}
+    names: dict[str, list[str]] = {row[group]: [] for row in found}
+    for row in sorted(found, key=lambda row: (row["position"], row["name"])):
+        if row["uses"] > too_rare.get(row[group], 0):
+            names[row[group]].append(row["name"])
+    return names, set(too_rare)
+
+
+def has_only(names: Sequence[str]) -> Column:
+    """Whether all ``names`` of a block are among these, whatever their case."""
+    allowed = F.split(F.lower(F.lit("\n".join(names))), "\n")
+    return F.forall("names", lambda name: F.array_contains(allowed, F.lower(name)))

@@ -14,8 +14,8 @@ from layover.operators.frames import spread, with_computed
 from layover.sources.feeds import WHOLE_PAYLOAD, succeeded
 
 # Fields whose JSON type matters are read as variants, so that the number 5 is not taken for the station "5".
-BODY_SCHEMA = "array<struct<results: variant, checksum: bigint>>"
-RESULTS_SCHEMA = "array<struct<station: variant, datatype: variant, value: string, date: string>>"
+RECORD_SCHEMA = "struct<station: variant, datatype: variant, value: string, date: string>"
+RESULTS_SCHEMA = f"array<{RECORD_SCHEMA}>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -32,21 +32,32 @@ def with_results(responses: DataFrame) -> DataFrame:
     """Add ``results``: the records of the body, none if it has no such key, and null if it is malformed.
 
     Spark stops reading after the first JSON value. To notice text after it, the body is parsed as the first of two
-    list elements, and the second must come out intact.
+    list elements, and the second must come out intact. A variant cannot hold a repeated key, so a body that gives none
+    is read again as text, record by record; there the last of repeated keys wins.
     """
     text, checksum = F.col("content").cast("string"), F.crc32("content")
     framed = F.concat(F.lit("["), text, F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]"))
-    parsed = with_computed(
-        responses, results=F.when(F.is_valid_utf8(text), F.from_json(framed, BODY_SCHEMA, STRICT_JSON))
-    )
 
-    body, frame = F.get("results", 0), F.get("results", 1)
-    complete = (F.size("results") == 2) & body.isNotNull() & (frame["checksum"] == checksum)
-    absent = body["results"].isNull() | F.is_variant_null(body["results"])
-    listed = F.when(absent, F.array().cast(RESULTS_SCHEMA)).otherwise(
-        F.try_variant_get(body["results"], "$", RESULTS_SCHEMA)
+    def parsed(kind: str) -> Column:
+        schema = f"array<struct<results: {kind}, checksum: bigint>>"
+        return F.when(F.is_valid_utf8(text), F.from_json(framed, schema, STRICT_JSON))
+
+    def is_complete(name: str) -> Column:
+        return (F.size(name) == 2) & F.get(name, 0).isNotNull() & (F.get(name, 1)["checksum"] == checksum)
+
+    variant, listed = F.get("_variant", 0)["results"], F.get("_text", 0)["results"]
+    has_variant = (is_complete("_variant") & variant.isNotNull()).eqNullSafe(True)
+    read = with_computed(responses, _variant=parsed("variant"))
+    read = with_computed(read, _text=F.when(~has_variant, parsed("string")))
+    none = F.array().cast(RESULTS_SCHEMA)
+    one_by_one = F.transform(F.from_json(listed, "array<string>"), lambda record: F.from_json(record, RECORD_SCHEMA))
+    results = (
+        F.when(has_variant & F.is_variant_null(variant), none)
+        .when(has_variant, F.try_variant_get(variant, "$", RESULTS_SCHEMA))
+        .when(is_complete("_text") & listed.isNull(), none)
+        .when(is_complete("_text") & listed.startswith("["), one_by_one)
     )
-    return with_computed(parsed, results=F.when(complete, listed))
+    return with_computed(read, results=results).drop("_variant", "_text")
 
 
 def records(responses: DataFrame, keep: Sequence[str], with_text: bool = False) -> DataFrame:
