@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layover.operators.frames import concurrently, materialized, union_all
-from layover.quality.conformance import cells, files, record_rules, relations
+from layover.quality.conformance import cells, files, geometry, record_rules, relations
 from layover.quality.conformance.findings import PLACE
 from layover.sources import landing
 
@@ -20,6 +20,7 @@ WARNINGS = (
     "stop_at_origin",
     "trip_too_short",
     "travel_too_fast",
+    "stop_far_from_shape",
 )
 
 
@@ -39,6 +40,11 @@ def all_findings(landed_files: DataFrame) -> DataFrame:
         relations.station_findings(records),
         relations.agency_findings(records),
         relations.frequency_findings(records),
+        relations.translation_findings(records),
+        relations.continuous_stopping_findings(records),
+        geometry.shape_findings(records),
+        geometry.location_findings(in_feeds, records),
+        geometry.pathway_findings(records),
     ]
     severity = F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error")
     return union_all(findings).select(*PLACE, severity.alias("severity"), "rule", "field", "value")

@@ -42,6 +42,8 @@ def records(files: DataFrame) -> DataFrame:
 
 def _missing_files(file_headers: DataFrame) -> DataFrame:
     absent = [F.when(~F.bool_or(F.col("file_name").isin(*group)), group[0]) for group in spec.REQUIRED_FILES]
+    has = {name: F.bool_or(F.col("file_name") == name) for name in ("translations.txt", "feed_info.txt")}
+    absent.append(F.when(has["translations.txt"] & ~has["feed_info.txt"], "feed_info.txt"))
     return (
         file_headers.groupBy(*FEED)
         .agg(F.array_compact(F.array(*absent)).alias("absent"))
@@ -50,7 +52,8 @@ def _missing_files(file_headers: DataFrame) -> DataFrame:
 
 
 def _column_findings(file_headers: DataFrame) -> DataFrame:
-    required = by_file({name: texts(file.required) for name, file in spec.FILES.items()})
+    columns = {name: [*file.required, *spec.REQUIRED_COLUMNS.get(name, ())] for name, file in spec.FILES.items()}
+    required = by_file({name: texts(dict.fromkeys(own)) for name, own in columns.items()})
     known = by_file({name: texts(file.fields) for name, file in spec.FILES.items()})
     names, name = F.col("names"), F.col("name")
     mentions = F.size(names) - F.size(F.array_remove(names, name))

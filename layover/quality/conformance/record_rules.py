@@ -109,6 +109,7 @@ def _booking_rules() -> list[Rule]:
 def _translations() -> list[Rule]:
     of_feed = F.col("table_name") == "feed_info"
     return [
+        ("invalid_code", "table_name", ~F.trim("table_name").isin(*spec.TRANSLATED)),
         *_forbidden(of_feed, "field_value"),
         *_forbidden(of_feed | _has("field_value"), "record_id", "record_sub_id"),
         *_required(~of_feed & ~_has("field_value"), "record_id"),

@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from layover.functions.geo import distance, is_place
 from layover.functions.values import clock, number, or_zero, whole
 from layover.operators.ranking import first_per_key
-from layover.quality.conformance.findings import FEED, PLACE, cell_of, finding, found
+from layover.quality.conformance import spec
+from layover.quality.conformance.findings import FEED, PLACE, by_file, cell_of, finding, found
 
 # No train is faster, in metres per second. Timetables are rounded, so a hop is given a minute more than it has.
 TOP_SPEED, ROUNDING_SECONDS = 140, 60
 
-STOP, STATION, BOARDING_AREA = 0, 1, 4
+STOP, STATION, ENTRANCE, BOARDING_AREA = 0, 1, 2, 4
 
 
-def _table(records: DataFrame, file_name: str, key: list[str], **columns: Column) -> DataFrame:
+def keyed_table(records: DataFrame, file_name: str, key: list[str], **columns: Column) -> DataFrame:
     """One file's first line with each key. Later ones are reported as repeated, and would only crowd the windows."""
     rows = records.filter(F.col("file_name") == file_name).withColumns(columns).select(*PLACE, *columns)
     return first_per_key(rows.dropna(subset=key), [*FEED, *key], [F.col("line")])
 
 
-def _stops(records: DataFrame) -> DataFrame:
+def stop_table(records: DataFrame) -> DataFrame:
     latitude, longitude = number(cell_of("stop_lat")), number(cell_of("stop_lon"))
-    return _table(
+    return keyed_table(
         records,
         "stops.txt",
         ["stop_id"],
@@ -35,7 +36,7 @@ def _stops(records: DataFrame) -> DataFrame:
 
 def _calls(records: DataFrame) -> DataFrame:
     arrival, departure = clock(cell_of("arrival_time")), clock(cell_of("departure_time"))
-    calls = _table(
+    calls = keyed_table(
         records,
         "stop_times.txt",
         ["trip_id", "sequence"],
@@ -47,7 +48,7 @@ def _calls(records: DataFrame) -> DataFrame:
         untimed=F.coalesce(cell_of("arrival_time"), cell_of("start_pickup_drop_off_window")).isNull(),
         travelled=number(cell_of("shape_dist_traveled")),
     )
-    return calls.join(_stops(records).select(*FEED, "stop_id", "place", "kind"), [*FEED, "stop_id"], "left")
+    return calls.join(stop_table(records).select(*FEED, "stop_id", "place", "kind"), [*FEED, "stop_id"], "left")
 
 
 def trip_findings(records: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def trip_findings(records: DataFrame) -> DataFrame:
 
 def station_findings(records: DataFrame) -> DataFrame:
     """A boarding area belongs to a platform, and everything else that has a parent to a station."""
-    stops = _stops(records)
+    stops = stop_table(records)
     parents = stops.select(*FEED, F.col("stop_id").alias("parent"), F.col("kind").alias("parent_kind"))
     is_wrong = F.col("parent_kind") != F.when(F.col("kind") == BOARDING_AREA, STOP).otherwise(STATION)
     children = stops.join(parents, [*FEED, "parent"])
@@ -106,7 +107,48 @@ def agency_findings(records: DataFrame) -> DataFrame:
 def frequency_findings(records: DataFrame) -> DataFrame:
     """A trip has one headway at a time."""
     bounds = {name: clock(cell_of(f"{name}_time")) for name in ("start", "end")}
-    spans = _table(records, "frequencies.txt", ["trip_id", "start"], trip_id=cell_of("trip_id"), **bounds)
+    spans = keyed_table(records, "frequencies.txt", ["trip_id", "start"], trip_id=cell_of("trip_id"), **bounds)
     earlier = Window.partitionBy(*FEED, "trip_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     overlapping = spans.withColumn("overlaps", F.col("start") < F.max("end").over(earlier))
     return found(overlapping, finding(F.col("overlaps"), "overlapping_frequencies", "trip_id", F.col("trip_id")))
+
+
+def of_file(records: DataFrame, file_name: str, *fields: str) -> DataFrame:
+    """The places of one file's records, and some of their cells."""
+    rows = records.filter(F.col("file_name") == file_name)
+    return rows.select(*PLACE, *[cell_of(field).alias(field) for field in fields])
+
+
+def translation_findings(records: DataFrame) -> DataFrame:
+    """A translation that names a record must name one that its table has."""
+    keys = {f"{table}.txt": cell_of(field) for table, field in spec.TRANSLATED.items() if field}
+    defined = records.filter(F.col("file_name").isin(*keys)).select(
+        *FEED, F.col("file_name").alias("target"), by_file(keys).alias("record_id")
+    )
+    named = of_file(records, "translations.txt", "table_name", "record_id").dropna()
+    named = named.withColumn("target", F.concat("table_name", F.lit(".txt"))).filter(F.col("target").isin(*keys))
+    dangling = named.join(defined.distinct(), [*FEED, "target", "record_id"], "left_anti")
+    return found(dangling, finding(F.lit(True), "unknown_id", "record_id", F.col("record_id")))
+
+
+def continuous_stopping_findings(records: DataFrame) -> DataFrame:
+    """A trip that stops anywhere along its way needs a shape, and cannot also have pickup and drop-off windows."""
+    flags, window = ("continuous_pickup", "continuous_drop_off"), "start_pickup_drop_off_window"
+    continuous = F.coalesce(*[F.when(F.trim(flag).isin("0", "2", "3"), True) for flag in flags])
+    routes = of_file(records, "routes.txt", "route_id", *flags).filter(continuous).select(*FEED, "route_id").distinct()
+    calls = (
+        of_file(records, "stop_times.txt", "trip_id", window, *flags)
+        .filter(continuous | F.isnotnull(window))
+        .groupBy(*FEED, "trip_id")
+        .agg(F.bool_or(continuous).alias("by_call"), F.bool_or(F.isnotnull(window)).alias("windowed"))
+    )
+    trips = (
+        of_file(records, "trips.txt", "trip_id", "route_id", "shape_id")
+        .join(routes.withColumn("by_route", F.lit(True)), [*FEED, "route_id"], "left")
+        .join(calls, [*FEED, "trip_id"], "left")
+    )
+    return found(
+        trips,
+        finding(F.coalesce("by_route", "by_call") & F.isnull("shape_id"), "missing_value", "shape_id"),
+        finding(F.col("by_route") & F.col("windowed"), "continuous_stopping_with_window", "trip_id", F.col("trip_id")),
+    )

@@ -215,9 +215,25 @@ FILES = {
     ),
 }
 
-# The one file that is not CSV. It is accepted without being read.
+# The one file that is not CSV.
 LOCATIONS = "locations.geojson"
 
+# Columns that must be in the header, although their cells may be empty.
+REQUIRED_COLUMNS = {"transfers.txt": ("transfer_type",), "fare_attributes.txt": ("transfers",)}
+
+# The tables that can be translated, each with the field that a translation's record_id refers to.
+TRANSLATED = {
+    "agency": "agency_id",
+    "stops": "stop_id",
+    "routes": "route_id",
+    "trips": "trip_id",
+    "stop_times": "trip_id",
+    "pathways": "pathway_id",
+    "levels": "level_id",
+    "feed_info": None,
+    "attributions": "attribution_id",
+}
+
 # A feed needs one file of each of these groups.
 REQUIRED_FILES = (
     ("agency.txt",),

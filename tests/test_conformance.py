@@ -72,6 +72,58 @@ CASES = {
             ("trips.txt", 4, "unused_id", "trip_id", "idle"),
         ],
     ),
+    "shapes": (
+        {
+            "trips.txt": "route_id,service_id,trip_id,shape_id\nR,S,T,H\n",
+            "shapes.txt": "shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence,shape_dist_traveled\n"
+            + "H,37.99,-98,1,5\nH,38.005,-98,2,4\n",
+        },
+        [
+            ("shapes.txt", 3, "distance_does_not_grow", "shape_id", "H"),
+            ("stops.txt", 3, "stop_far_from_shape", "shape_id", "H"),
+        ],
+    ),
+    "transfers and translations": (
+        {
+            "transfers.txt": "from_stop_id,to_stop_id\nA,B\n",
+            "translations.txt": "table_name,field_name,language,translation,record_id\n"
+            + "halts,stop_name,fr,x,A\nstops,stop_name,fr,x,A\nstops,stop_name,fr,x,ghost\n",
+        },
+        [
+            ("transfers.txt", 1, "missing_column", "transfer_type", None),
+            ("translations.txt", 2, "invalid_code", "table_name", "halts"),
+            ("translations.txt", 4, "unknown_id", "record_id", "ghost"),
+            ("feed_info.txt", None, "missing_file", None, None),
+        ],
+    ),
+    "zones that are not JSON": (
+        {"locations.geojson": "<kml/>"},
+        [("locations.geojson", None, "invalid_json", None, None)],
+    ),
+    "zones": (
+        {
+            "locations.geojson": '{"type": "FeatureCollection", "features": ['
+            + '{"type": "Feature", "id": "Z", "properties": {}, "geometry": {"type": "Polygon", "coordinates": []}},'
+            + '{"type": "Feature", "id": "A", "geometry": {"type": "Point", "coordinates": [0, 0]}}]}'
+        },
+        [
+            ("locations.geojson", 2, "missing_value", "properties", None),
+            ("locations.geojson", 2, "invalid_code", "geometry", "Point"),
+            ("locations.geojson", 2, "repeated_key", "id", "A"),
+        ],
+    ),
+    "pathways": (
+        more("stops.txt", "E,Door,38,-98,2,P", "N,Stairs,38,-98,3,P")
+        | {
+            "pathways.txt": "pathway_id,from_stop_id,to_stop_id,pathway_mode,is_bidirectional\n"
+            + "p,E,N,1,1\nq,N,A,4,0\n"
+        },
+        [("stops.txt", 2, "platform_without_exit", "stop_id", "A")],
+    ),
+    "continuous stopping": (
+        {"routes.txt": "route_id,route_short_name,route_type,continuous_pickup\nR,1,3,0\n"},
+        [("trips.txt", 2, "missing_value", "shape_id", None)],
+    ),
     "conditions": (
         changed("stops.txt", "B,Oak,38.01,-98,0,", "B,,38.01,-98,0,A") | changed("routes.txt", "R,1", "R,"),
         [
