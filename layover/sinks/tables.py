@@ -46,9 +46,9 @@ def append_partitioned(rows: DataFrame, path: str, partition: str) -> bool:
     return True
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, *partition: str) -> None:
     """Replace the partitions that the rows belong to and leave the others, writing the rows as they lie."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Continuous jobs on landed polls: ingestion of the three feeds, and the change log of alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from layover import schemas
 from layover.functions.times import utc_date, utc_hour_start
-from layover.functions.values import is_present
+from layover.functions.values import is_among, is_present
 from layover.ingest import realtime
-from layover.operators.frames import cached
+from layover.operators.frames import Workspace, cached, concurrently, empty
 from layover.operators.sequences import with_neighbours
 from layover.sinks import tables
 from layover.sources import feeds
@@ -32,8 +34,14 @@ ALERT_CHANGES = (
 def start_ingest(
     polls: DataFrame, feed: str, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append each landed poll of a feed to its raw table, with the same rows as the batch job and without a shuffle."""
-    return control.start_appending(realtime.raw_rows(polls, feed), path, checkpoint, trigger)
+    """Append each landed poll of a feed to its raw table, with the rows and the files per batch of the batch job.
+
+    Catching up may bring a backlog of any size, so there each task writes its own rows instead.
+    """
+    rows = realtime.raw_rows(polls, feed)
+    if not trigger.catch_up:
+        rows = rows.repartition(realtime.FEEDS[feed].files_per_batch)
+    return control.start_appending(rows, path, checkpoint, trigger)
 
 
 def start_quarantine(polls: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -63,18 +71,9 @@ def shown_alerts(polls: DataFrame) -> DataFrame:
     )
 
 
-def _last_polls(shown: DataFrame) -> DataFrame:
-    """The ``last`` poll of each endpoint."""
-    return shown.filter(F.isnull("alert_id")).groupBy("endpoint").agg(F.max(F.struct(*POLL[1:])).alias("last"))
-
-
-def alert_changes(shown: DataFrame, before: DataFrame) -> DataFrame:
-    """The alerts that each poll opened, changed or closed, given what the endpoints showed ``before`` these polls."""
-    both = shown.withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False)))
-    polls = both.filter(F.isnull("alert_id")).select(*POLL, "is_new")
-    steps = with_neighbours(polls, ["endpoint"], POLL[1:], utc_hour_start("fetched_at")).filter("is_new")
-    alerts = both.filter(F.isnotnull("alert_id")).select(F.col("payload_id").alias("source"), "alert_id", "wording")
-
+def alert_changes(steps: DataFrame, shown: DataFrame) -> DataFrame:
+    """The alerts that each poll opened, changed or closed since its ``previous`` one, given what the polls showed."""
+    alerts = shown.select(F.col("payload_id").alias("source"), "alert_id", "wording")
     sides = F.array(
         F.struct(F.col("payload_id").alias("source"), F.lit(True).alias("is_current")),
         F.struct(F.col("previous.payload_id").alias("source"), F.lit(False).alias("is_current")),
@@ -100,29 +99,54 @@ def alert_changes(shown: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
+def _withdraw(steps: DataFrame, path: str) -> None:
+    """Take the changes of some polls out of the log. Only the days of those polls are rewritten."""
+    spark, schema = steps.sparkSession, StructType([*ALERT_CHANGES]).add("change_date", "date")
+    tables.finish_rewrites(spark, path, "change_date", schema)
+    days = {day for (day,) in steps.select("poll_date").distinct().collect()}
+    if not days:
+        return
+    stored = tables.read_table(spark, path, schema).filter(is_among("change_date", list(days)))
+    with cached(stored.join(steps, "payload_id", "left_anti")) as rest:
+        emptied = days - {day for (day,) in rest.select("change_date").distinct().collect()}
+        tables.rewrite_partitions(rest, path, "change_date")
+    for day in emptied:
+        empty(spark, ALERT_CHANGES).write.mode("overwrite").parquet(f"{path}/change_date={day}")
+
+
 def start_alert_changes(
     polls: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
     """Turn the full snapshots of the alert feed into a log of alerts opened, changed and closed.
 
-    What each endpoint showed last is kept as a table beside the checkpoint. Batches write it to two slots in turn,
-    so one that is repeated finds its starting point intact. Unlike keyed state, this lets a batch with many polls of
-    one endpoint spread over many tasks. A poll that lands after a newer one of its endpoint is out of date and ignored.
+    The polls and what each showed are kept as tables beside the checkpoint. Unlike keyed state, this lets a batch with
+    many polls of one endpoint spread over many tasks. Changes are appended; but a poll that lands late also replaces
+    those of the poll after it, so the log is the same in whatever order polls land, and a repeated batch adds nothing.
     """
-    state = f"{checkpoint}/open_alerts"
-
-    def write(batch: DataFrame, number: int) -> None:
-        landed = shown_alerts(batch)
-        before = tables.read_table(batch.sparkSession, f"{state}/slot={(number + 1) % 2}", landed.schema)
-        position = F.struct(*POLL[1:])
-        newer = landed.join(_last_polls(before), "endpoint", "left").filter(
-            F.isnull("last") | (position > F.col("last"))
-        )
-        with cached(newer.drop("last")) as shown:
-            changes = alert_changes(shown, before).withColumn("change_date", utc_date("changed_at"))
+    poll_table, shown_table = f"{checkpoint}/polls", f"{checkpoint}/shown"
+
+    def write(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        with Workspace(spark) as work:
+            landed = work.keep(shown_alerts(batch).withColumn("poll_date", utc_date("fetched_at")))
+            new = landed.filter(F.isnull("alert_id")).select(*POLL, "poll_date")
+            alerts = landed.filter(F.isnotnull("alert_id"))
+            stores = [
+                partial(tables.append_new, alerts, shown_table, ["payload_id", "alert_id"], "poll_date"),
+                partial(tables.merge, new, poll_table, "poll_date", lambda rows: rows.distinct()),
+            ]
+            concurrently(spark, stores)
+
+            marks = new.select("payload_id", F.lit(True).alias("is_new"))
+            known = tables.read_table(spark, poll_table, new.schema).join(marks, "payload_id", "left")
+            steps = with_neighbours(known, ["endpoint"], POLL[1:], utc_hour_start("fetched_at"))
+            steps = work.keep(steps.filter(F.col("is_new") | F.col("previous.is_new")))
+            _withdraw(steps.filter(F.isnull("is_new")), path)
+
+            days = steps.select(F.explode(F.array("poll_date", "previous.poll_date"))).distinct().collect()
+            shown = tables.read_table(spark, shown_table, alerts.schema)
+            changes = alert_changes(steps, shown.filter(is_among("poll_date", [day for (day,) in days])))
+            changes = changes.withColumn("change_date", utc_date("changed_at"))
             tables.append_new(changes, path, ["payload_id", "alert_id"], "change_date")
-            known = shown.unionByName(before)
-            current = known.join(_last_polls(known), "endpoint").filter(position == F.col("last")).drop("last")
-            tables.overwrite_partitions(current.withColumn("slot", F.lit(number % 2)), state, "slot")
 
     return control.start_batches(polls, write, checkpoint, trigger)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layover.clean import positions
 from layover.functions.ordering import least_row
-from layover.functions.times import seconds_between
+from layover.functions.times import seconds_between, utc_date
 from layover.functions.values import is_present, or_empty, present
 from layover.sinks import tables
 from layover.streaming import control
@@ -52,10 +52,13 @@ def unique_fixes(raw: DataFrame) -> DataFrame:
 
 
 def start_unique_fixes(raw: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Append each report once, without delay. A repeated batch has the same time, so it replaces its own partition."""
+    """Append each report once, without delay, under its UTC ``fix_date``.
+
+    Each batch has a folder of its own below the date. A repeated batch has the same time, and so replaces it.
+    """
 
     def write(batch: DataFrame, _: int) -> None:
-        tables.overwrite_partitions(batch, path, "passed_on")
+        tables.overwrite_partitions(batch.withColumn("fix_date", utc_date("fix_time")), path, "fix_date", "passed_on")
 
     return control.start_batches(unique_fixes(raw), write, checkpoint, trigger, mode="update")
 
