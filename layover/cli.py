@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +12,7 @@ from layover.ingest import compaction, layout, schedules, weather
 from layover.lake import Lake
 from layover.plans import cleaned_layer, live, mart, raw_layer
 from layover.sources import landing
-from layover.streaming import control, feeds
+from layover.streaming import control
 
 Arguments = argparse.Namespace
 
@@ -27,12 +27,13 @@ PATHS = {
 }
 
 DATES = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "default: all"}
+STATIONS = {"nargs": "+", "metavar": "STATION", "help": "of the daily weather; default: all"}
 RUN_ID = {"required": True, "help": "the same id resumes a stopped run; a new one runs again"}
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
-    """Fill the raw layer from all landed tables."""
-    raw_layer.load(Lake(spark, args.landed), args.raw, args.run_id, args.jobs)
+    """Fill the raw layer from the landed tables."""
+    raw_layer.load(Lake(spark, args.landed, args.since, args.until), args.raw, args.run_id, args.jobs, args.stations)
     raw_layer.table_sizes(spark, args.raw).orderBy("table_name").show(truncate=False)
 
 
@@ -51,7 +52,7 @@ def daily_weather(spark: SparkSession, args: Arguments) -> None:
     """Load runs of the daily weather backfill."""
     responses = Lake(spark, args.landed).table("weather_responses")
     path, quarantine = f"{args.raw}/{layout.DAILY_WEATHER}", f"{args.raw}/{layout.QUARANTINE}/daily_weather"
-    weather.load_daily(responses, path, args.run_dates, args.days, args.skip_stored, quarantine)
+    weather.load_daily(responses, path, args.run_dates, args.days, args.skip_stored, quarantine, args.stations)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -60,8 +61,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         polls = landing.read_feed_files(spark, args.polls, args.feed, stream=True)
     else:
         polls = control.read_stream(spark, args.polls, schemas.FEED_POLLS)
-    path, trigger = f"{args.raw}/{layout.feed_table(args.feed)}", control.Trigger(args.interval, args.catch_up)
-    feeds.start_ingest(polls, args.feed, path, args.checkpoint, trigger).awaitTermination()
+    trigger = control.Trigger(args.interval, args.catch_up)
+    raw_layer.start_feed(polls, args.feed, args.raw, args.checkpoint, trigger).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -77,12 +78,12 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Fill the cleaned layer from the raw one."""
-    cleaned_layer.build(Lake(spark, args.raw), args.output, args.run_id, args.jobs)
+    cleaned_layer.build(Lake(spark, args.raw), args.output, args.run_id, args.jobs, args.dates)
 
 
 def route_days(spark: SparkSession, args: Arguments) -> None:
     """Build the table with one row per route and day, and those that it rests on."""
-    mart.build(Lake(spark, args.raw), args.output, args.run_id, args.dates)
+    mart.build(Lake(spark, args.raw, cleaned=args.cleaned), args.output, args.run_id, args.dates)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -94,6 +95,12 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=60)
 
 
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names its offset."""
+    value = datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=UTC)
+
+
 def _add_trigger(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval", type=int, default=control.EVERY_MINUTE.interval_seconds, metavar="SECONDS")
     command.add_argument("--catch-up", action="store_true", help="process what has landed, then stop")
@@ -114,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add("ingest", ingest, "landed", "raw")
     command.add_argument("--run-id", **RUN_ID)
     command.add_argument("--jobs", nargs="+", choices=list(raw_layer.JOBS), default=list(raw_layer.JOBS))
+    command.add_argument("--since", type=_instant, metavar="TIME", help="load only what landed from this time on")
+    command.add_argument("--until", type=_instant, metavar="TIME", help="load only what landed before this time")
+    command.add_argument("--stations", **STATIONS)
 
     command = add("load-files", load_files, "source", "raw")
     command.add_argument("--kind", choices=["schedules", "weather"], default="schedules")
@@ -122,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("daily-weather", daily_weather, "landed", "raw")
     command.add_argument("--run-dates", **DATES)
     command.add_argument("--days", type=int, default=weather.BACKFILL_DAYS, help="how many days each run reaches back")
+    command.add_argument("--stations", **STATIONS)
     command.add_argument("--skip-stored", action="store_true", help="skip the station days that are stored")
 
     command = add("stream", stream, "polls", "raw", "checkpoint")
@@ -140,10 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     command = add("clean", clean, "raw", "output")
     command.add_argument("--run-id", **RUN_ID)
     command.add_argument("--jobs", nargs="+", choices=list(cleaned_layer.JOBS), default=list(cleaned_layer.JOBS))
+    command.add_argument("--dates", **DATES)
 
     command = add("mart", route_days, "raw", "output")
     command.add_argument("--run-id", **RUN_ID)
     command.add_argument("--dates", **DATES)
+    command.add_argument("--cleaned", metavar="FOLDER", help="a cleaned layer to read the fixes from")
 
     command = add("query", query)
     command.add_argument("name", choices=list(catalog.queries()), metavar="name", help="see the command 'queries'")

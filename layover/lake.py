@@ -1,5 +1,6 @@
 """One handle on the tables of a folder, raw and cleaned."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,14 @@ from pyspark.sql import functions as F
 
 from layover import schemas, settings
 from layover.clean import positions, predictions, timetable, weather
+from layover.functions.times import utc_date
 from layover.ingest import layout
 from layover.operators.snapshots import Versioned
 from layover.sinks.folders import Location
+from layover.sinks.tables import read_table
+
+# When each row of a landed table came.
+LANDED_AT = {"feed_polls": "fetched_at", "weather_responses": "fetched_at", "landed_files": "modified_at"}
 
 
 class Lake:
@@ -17,11 +23,22 @@ class Lake:
 
     A table is either ``NAME.parquet`` or lies where the ingestion jobs write it. Weather comes from the landed tables
     if the folder has them, and otherwise from the raw tables that they were loaded into.
+
+    With ``since`` or ``until``, the landed tables show only what came from the one instant up to, and without, the
+    other. With ``cleaned``, fixes and stop events are read from that cleaned layer instead of being derived again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        since: datetime | None = None,
+        until: datetime | None = None,
+        cleaned: str | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.since, self.until, self.cleaned = since, until, cleaned
 
     def path(self, name: str) -> str:
         exported = self.folder / f"{name}.parquet"
@@ -34,7 +51,17 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         """A landed or raw table, read with its fixed schema."""
         schema = schemas.TABLES[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        if name in LANDED_AT and self.since:
+            rows = rows.filter(F.col(LANDED_AT[name]) >= self.since)
+        if name in LANDED_AT and self.until:
+            rows = rows.filter(F.col(LANDED_AT[name]) < self.until)
+        return rows
+
+    def _stored(self, name: str, derived: DataFrame) -> DataFrame:
+        if self.cleaned and Location(self.spark, f"{self.cleaned}/{name}").exists():
+            return read_table(self.spark, f"{self.cleaned}/{name}", derived.schema)
+        return derived
 
     @cached_property
     def stops(self) -> Versioned:
@@ -64,13 +91,19 @@ class Lake:
     def service_days(self) -> DataFrame:
         return timetable.service_days(self.calendar, self.calendar_exceptions)
 
+    @cached_property
+    def dated_fixes(self) -> DataFrame:
+        """The fixes with their UTC ``fix_date``, by which the stored table is partitioned."""
+        derived = positions.fixes(self.table("vehicle_positions"))
+        return self._stored("fixes", derived.withColumn("fix_date", utc_date("fix_time")))
+
     @cached_property
     def fixes(self) -> DataFrame:
-        return positions.fixes(self.table("vehicle_positions"))
+        return self.dated_fixes.drop("fix_date")
 
     @cached_property
     def stop_events(self) -> DataFrame:
-        return predictions.stop_events(self.table("trip_updates"))
+        return self._stored("stop_events", predictions.stop_events(self.table("trip_updates")))
 
     @cached_property
     def delays(self) -> DataFrame:

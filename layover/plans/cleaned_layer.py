@@ -1,16 +1,20 @@
 """Fill the cleaned layer from the raw one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layover.analytics.timetable import write_trip_dimension
 from layover.clean import alerts, positions, predictions, stop_history, timetable, weather
+from layover.functions.times import utc_date
 from layover.ingest import layout
 from layover.lake import Lake
 from layover.operators.frames import concurrently
 from layover.plans.progress import Progress
+from layover.sinks.tables import replace_partitions
 
 # Each job takes the lake, the path of its table and that of its quarantine table, and returns the table as stored.
 JOBS: dict[str, Callable[[Lake, str, str], DataFrame]] = {
@@ -30,8 +34,33 @@ def write(lake: Lake, root: str, job: str) -> DataFrame:
     return JOBS[job](lake, f"{root}/{job}", f"{root}/{layout.QUARANTINE}/{job}")
 
 
-def build(lake: Lake, root: str, run_id: str, jobs: Iterable[str] = tuple(JOBS)) -> None:
-    """Write all or the chosen tables side by side. After a stop, the same ``run_id`` skips those that were finished."""
-    progress = Progress(lake.spark, root, run_id)
-    steps = [partial(progress.step, job, partial(write, lake, root, job)) for job in dict.fromkeys(jobs)]
-    concurrently(lake.spark, steps)
+def write_dates(lake: Lake, root: str, job: str, dates: Sequence[date]) -> DataFrame:
+    """Replace only some days of a table that grows by the day. The quarantine is left to runs over all days."""
+    if job == "fixes":
+        rows = positions.fixes_with_copies(lake.table("vehicle_positions")).withColumn("fix_date", utc_date("fix_time"))
+        return replace_partitions(rows.filter(F.col("fix_date").isin(list(dates))), f"{root}/{job}", "fix_date")
+    if job == "stop_events":
+        updates = lake.table("trip_updates").filter(F.col("start_date").isin([f"{day:%Y%m%d}" for day in dates]))
+        return replace_partitions(predictions.stop_events_with_polls(updates), f"{root}/{job}", "service_date")
+    if job == "stop_delays":
+        events = lake.stop_events.filter(F.col("service_date").isin(list(dates)))
+        return predictions.write_delays(predictions.with_delays(events, lake.calls.covering(dates)), f"{root}/{job}")
+    return write(lake, root, job)
+
+
+def build(
+    lake: Lake, root: str, run_id: str, jobs: Iterable[str] = tuple(JOBS), dates: Sequence[date] | None = None
+) -> None:
+    """Write all or the chosen tables side by side. After a stop, the same ``run_id`` skips those that were finished.
+
+    Delays come last, and are computed from the stop events that this run has stored.
+    """
+    progress, jobs = Progress(lake.spark, root, run_id), list(dict.fromkeys(jobs))
+    writer = write if dates is None else partial(write_dates, dates=dates)
+
+    def step(source: Lake, job: str) -> None:
+        progress.step(job, partial(writer, source, root, job))
+
+    concurrently(lake.spark, [partial(step, lake, job) for job in jobs if job != "stop_delays"])
+    if "stop_delays" in jobs:
+        step(Lake(lake.spark, lake.folder.uri, cleaned=root) if "stop_events" in jobs else lake, "stop_delays")

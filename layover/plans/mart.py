@@ -1,7 +1,7 @@
 """From the raw layer through cleaned tables to the modelled table: one row per route and service day."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -70,7 +70,13 @@ def build(lake: Lake, root: str, run_id: str, dates: Sequence[date] | None = Non
     """
     spark, progress = lake.spark, Progress(lake.spark, root, run_id)
     wanted, updates, calls = F.lit(True), lake.table("trip_updates"), lake.calls
+    fixes, raw_alerts = lake.dated_fixes, lake.table("alerts")
     if dates is not None:
+        # In any time zone, a local date lies within the UTC dates around it. Those bounds reach the scans.
+        around = sorted({day + timedelta(shift) for day in dates for shift in (-1, 0, 1)}) or [date(1970, 1, 1)]
+        first, last = (datetime.combine(day, time(), UTC) for day in (around[0], around[-1] + timedelta(1)))
+        fixes = fixes.filter(F.col("fix_date").isin(around))
+        raw_alerts = raw_alerts.filter(F.col("ingestion_time").between(first, last))
         wanted, calls = F.col("service_date").isin(list(dates)), calls.covering(dates)
         updates = updates.filter(F.col("start_date").isin([f"{day:%Y%m%d}" for day in dates]))
 
@@ -84,13 +90,13 @@ def build(lake: Lake, root: str, run_id: str, dates: Sequence[date] | None = Non
         return table(name, rows.withColumn("month", F.trunc("service_date", "month")), "month").drop("month")
 
     events = predictions.with_delays(predictions.stop_events(updates), calls, keep_unmatched=True)
-    fixes = lake.fixes.withColumn("service_date", local_date("fix_time"))
+    fixes = fixes.drop("fix_date").withColumn("service_date", local_date("fix_time"))
     cleaned = concurrently(
         spark,
         [
             partial(table, "stop_events", events),
             partial(table, "fixes", fixes.filter(wanted)),
-            partial(table, "route_alerts", route_alerts(lake.table("alerts")).filter(wanted)),
+            partial(table, "route_alerts", route_alerts(raw_alerts).filter(wanted)),
             partial(by_month, "planned_runs", planned_route_runs(lake.service_days, lake.trips)),
             partial(by_month, "home_weather", lake.home_weather),
         ],

@@ -1,10 +1,11 @@
-"""Fill the whole raw layer from everything that has landed."""
+"""Fill the raw layer from what has landed: all of it, a period that the ``Lake`` names, or each batch of a stream."""
 
 from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from layover.ingest import layout, realtime, schedules, weather
@@ -12,16 +13,21 @@ from layover.lake import Lake
 from layover.operators.frames import concurrently, union_all
 from layover.plans.progress import Progress
 from layover.sinks.tables import read_table
+from layover.streaming.control import EVERY_MINUTE, Trigger, start_batches
 
 
-def _load_feed(feed: str, landed: Lake, root: str) -> None:
+def _load_polls(polls: DataFrame, feed: str, root: str) -> None:
     path, quarantine = f"{root}/{layout.feed_table(feed)}", f"{root}/{layout.QUARANTINE}/{feed}"
-    realtime.load_feed(landed.table("feed_polls"), feed, path, quarantine=quarantine)
+    realtime.load_feed(polls, feed, path, quarantine=quarantine)
+
+
+def _load_feed(feed: str, landed: Lake, root: str) -> None:
+    _load_polls(landed.table("feed_polls"), feed, root)
 
 
-def _load_daily_weather(landed: Lake, root: str) -> None:
+def _load_daily_weather(landed: Lake, root: str, stations: Iterable[str] | None = None) -> None:
     path, quarantine = f"{root}/{layout.DAILY_WEATHER}", f"{root}/{layout.QUARANTINE}/daily_weather"
-    weather.load_daily(landed.table("weather_responses"), path, quarantine=quarantine)
+    weather.load_daily(landed.table("weather_responses"), path, quarantine=quarantine, stations=stations)
 
 
 # Each job reads landed tables and appends to raw tables below a root.
@@ -33,13 +39,29 @@ JOBS: dict[str, Callable[[Lake, str], None]] = {
 }
 
 
-def load(landed: Lake, root: str, run_id: str, jobs: Iterable[str] = tuple(JOBS)) -> None:
+def load(
+    landed: Lake, root: str, run_id: str, jobs: Iterable[str] = tuple(JOBS), stations: Iterable[str] | None = None
+) -> None:
     """Run all or the chosen jobs side by side. Each is appended once per ``run_id``, however often the run stops."""
     jobs = list(dict.fromkeys(jobs))
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; expected some of {list(JOBS)}")
     progress = Progress(landed.spark, root, run_id)
-    concurrently(landed.spark, [partial(progress.appending_step, job, partial(JOBS[job], landed)) for job in jobs])
+    loads = JOBS | {"daily_weather": partial(_load_daily_weather, stations=stations)}
+    concurrently(landed.spark, [partial(progress.appending_step, job, partial(loads[job], landed)) for job in jobs])
+
+
+def start_feed(
+    polls: DataFrame, feed: str, root: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
+    """Run a feed's batch load on each batch of a stream, exactly once: one decode fills its table and its quarantine."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = Progress(batch.sparkSession, root, f"stream-{stream_id}/{number // 1000}/{number}")
+        progress.appending_step(feed, partial(_load_polls, batch, feed))
+
+    return start_batches(polls, write, checkpoint, trigger)
 
 
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:

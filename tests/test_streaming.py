@@ -7,6 +7,7 @@ import pytest
 
 from layover import schemas, sql
 from layover.lake import Lake
+from layover.plans import raw_layer
 from layover.sinks.tables import read_table
 from layover.streaming import control, feeds, trips, vehicles
 from layover.streaming.control import CATCH_UP
@@ -102,6 +103,37 @@ def test_alert_changes_survive_a_repeated_batch(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("order", [(0, 2, 1), (2, 1, 0)])
+def test_alert_changes_do_not_depend_on_the_order_in_which_polls_land(spark, tmp_path, order):
+    polls = [[alert_poll(0, a="x"), alert_poll(9, a="x")], [alert_poll(5, a="x", b="y"), alert_poll(10, c="z")]]
+    polls.append([alert_poll(86_400, c="z")])
+    job = Job(spark, tmp_path, feeds.start_alert_changes, "feed_polls")
+    for number in order:
+        job.run(polls[number])
+    job.forget_last_commit()
+    job.run([])
+    assert job.output("payload_id", "alert_id", "change") == [
+        ("p0", "a", "opened"),
+        ("p10", "a", "closed"),
+        ("p10", "c", "opened"),
+        ("p5", "b", "opened"),
+        ("p9", "b", "closed"),
+    ]
+
+
+def test_one_stream_fills_a_table_and_its_quarantine_exactly_once(spark, tmp_path):
+    def start(polls, path, **others):
+        return raw_layer.start_feed(polls, "alerts", path, **others)
+
+    job = Job(spark, tmp_path, start, "feed_polls")
+    job.run([alert_poll(0, a="one"), alert_poll(1, a="two"), alert_poll(2) | {"content": b"<html>"}])
+    job.forget_last_commit()
+    job.run([alert_poll(3, a="three")])
+    assert tuples(Lake(spark, job.path).table("alerts"), "header") == [("one",), ("three",), ("two",)]
+    assert len(support.files_below(f"{job.path}/realtime_gtfs/alerts")) == 2
+    assert tuples(spark.read.parquet(f"{job.path}/quarantine/alerts"), "payload_id") == [("p2",)]
+
+
 def test_a_fix_is_passed_on_once_and_then_forgotten(spark, tmp_path):
     job = Job(spark, tmp_path, vehicles.start_unique_fixes, "vehicle_positions")
     job.run([report(0, trip_id="U"), report(0)])
@@ -112,6 +144,7 @@ def test_a_fix_is_passed_on_once_and_then_forgotten(spark, tmp_path):
         [(at(NOON + second), "T") for second in (0, 900, 5000)], key=repr
     )
     assert state_rows(last) == 1
+    assert {name.split("/")[0] for name in support.files_below(job.path)} == {"fix_date=2025-03-06"}
 
 
 def test_a_late_report_never_replaces_a_newer_position(spark, tmp_path):
