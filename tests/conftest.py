@@ -26,16 +26,22 @@ def spark(tmp_path_factory) -> SparkSession:
     return spark
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the generated tables sf0.01 and sf0.1", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of a generated network with two weeks of feeds."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """The same with ten times the routes."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")

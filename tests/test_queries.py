@@ -5,6 +5,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from layover import catalog, sql
 from tests import brute_force, support
@@ -29,14 +30,29 @@ def folders(sample, odd, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def written_plans():
+    """The plan behind each table that a query writes, by its path. The query's own plan only reads that table."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, written_plans):
     """The rows and plans of the selected cases. They run a few at a time, as a small query leaves most cores idle."""
 
     def run(name: str, tables: str) -> tuple[pa.Table, str]:
         result = QUERIES[name](spark, folders[tables])
         return result.toArrow(), support.plan(result)
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if {"results", "tables"} <= set(item.fixturenames)]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         case: pool.submit(run, *case)
@@ -71,3 +87,9 @@ def test_has_rows_and_a_plan_that_scales(name, tables, results):
 def test_empty_tables_give_no_rows(name, tables, results):
     rows, _ = results[name, tables].result()
     assert rows["row_count"].to_pylist() == [0] * 12 if name == "ingest_all_sources" else rows.num_rows == 0
+
+
+def test_every_written_table_has_a_plan_that_scales(results, written_plans):
+    for result in results.values():
+        result.result()
+    assert [(path, name) for path, plan in written_plans.items() for name in UNSCALABLE if name in plan] == []
