@@ -12,10 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.llm.batches import annotate, count_keys, flat_bytes, offsets_of, owners, run_sums
+from layover.operators.frames import cached
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -105,31 +106,37 @@ class LanguageModels:
         return [np.where(lettered, best, UNDETERMINED), posterior * lettered, pa.array(per_byte, mask=~lettered)]
 
 
+def _most_frequent(counted: DataFrame, allowance: int) -> DataFrame:
+    """At most so many keys of each language, from the highest counts down. Counts within a tenth stay or go together."""
+    graded = counted.withColumns({"lang": F.shiftright("key", _GRAM_BITS), "grade": F.floor(F.log(1.1, "count"))})
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
+    fitting = graded.groupBy("lang", "grade").count().withColumn("count", so_far).filter(F.col("count") <= allowance)
+    return graded.join(F.broadcast(fitting), ["lang", "grade"], "left_semi").select("key", "count")
+
+
 def fit(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModels:
     """Count the byte contexts of every document that has a ``lang`` and a non-empty ``text``. Repeats count again.
 
-    ``max_grams`` bounds the model that goes to the executors. The languages share it equally: with an allowance of n,
-    a language keeps each longest context and symbol that makes up at least 1/n of its bytes.
+    ``max_grams`` bounds the model that goes to the executors. The languages share it equally, and one that has more
+    longest contexts and symbols than its share keeps the most frequent.
     """
     if not 1 <= order < _GRAM_BITS // 8:
         raise ValueError(f"the order must be from 1 to {_GRAM_BITS // 8 - 1}")
     labelled = documents.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = labelled.filter(F.col("lang").isNotNull() & (F.col("text") != ""))
-    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
+    names = [name for (name,) in labelled.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
+    if len(names) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values")
-    if not sizes:
+    if not names:
         return LanguageModels(order, {})
-    names = [name for name, _ in sizes]
 
     def keys_of(texts: pa.Array, langs: pa.Array) -> np.ndarray:
         grams, offsets = _grams(texts, order)
         numbers = pc.index_in(langs, pa.array(names, langs.type)).to_numpy().astype(np.int64)
         return grams | (numbers << _GRAM_BITS)[owners(offsets)]
 
-    least_counts = F.lit([size / (max_grams // len(names)) for _, size in sizes])
-    enough = F.col("count") >= F.get(least_counts, F.shiftright("key", _GRAM_BITS).cast("int"))
-    table = count_keys(labelled, keys_of, "lang").filter(enough).toArrow()
+    with cached(count_keys(labelled, keys_of, "lang")) as counted:
+        table = _most_frequent(counted, max_grams // len(names)).toArrow()
     keys, counts = table["key"].to_numpy(), table["count"].to_numpy()
     own = {name: keys >> _GRAM_BITS == number for number, name in enumerate(names)}
     return LanguageModels(order, {name: ContextTree(keys[rows], counts[rows], order) for name, rows in own.items()})

@@ -57,6 +57,12 @@ def test_languages_of_odd_rows_ties_and_no_rows(spark):
     assert set(tuples(language.identify(docs, language.fit(empty)), "lang_pred")) == {("und",)}
 
 
+def test_a_bounded_model_keeps_the_frequent_contexts(spark):
+    rows = [(1, "abcd" * 50 + "efghijklmnop", "aa"), (2, "wxyz" * 50, "bb")]
+    models = language.fit(corpus.documents(spark, rows, "lang"), max_grams=16)
+    assert [len(tree.levels[-1].grams) for tree in models.trees.values()] == [4, 7]
+
+
 def test_held_out_languages(spark, sample):
     found = queries.language_predictions(spark, sample).join(queries.table(spark, sample, "documents"), "doc_id")
     assert found.filter("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
