@@ -14,14 +14,15 @@ def _links(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("a") != F.col("b")).select(F.inline(F.array(*ends))).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(work: Workspace, links: DataFrame, seed: int) -> DataFrame:
     """For each node, the first of the nodes within two steps of it, in a random order that the seed fixes."""
 
     def first(node: str) -> Column:
         return F.min_by(node, F.xxhash64(F.lit(seed), node)).alias("leader")
 
-    near = links.groupBy("a").agg(first("b")).toDF("b", "leader")
-    return links.join(near, "b").groupBy(F.col("a").alias("node")).agg(first("leader"))
+    # Written apart, this side of the join can be copied to the pieces into which Spark splits a hub's links.
+    near = work.keep(links.groupBy("a").agg(first("b")).toDF("b", "leader"))
+    return work.keep(links.join(near, "b").groupBy(F.col("a").alias("node")).agg(first("leader")), replacing=near)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = work.keep(_links(edges))
         passes = []
         for seed in count():
-            leaders = work.keep(_leaders(links, seed))
+            leaders = _leaders(work, links, seed)
             passes.append(leaders)
             once = links.filter(F.col("a") < F.col("b"))
             contracted = once.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
