@@ -6,6 +6,9 @@ of n nodes costs n - 1 comparisons on the full sets, and the confirmed links giv
 A star misses a link between two members that are unlike its centre. So the members of buckets that still span several
 components are bucketed once more, by their rarest shingles, which any two linked sets must share. There a passage that
 many unlike documents have is no key, and only pairs from different components are compared.
+
+Figures per bucket, shingle or component are written before they are joined back to the members. Spark can then split
+a crowded key, which it cannot do in a join that reuses the partitions of an aggregate.
 """
 
 from fractions import Fraction
@@ -48,21 +51,21 @@ class _Linker:
         """The rows with the current ``component`` of their ``node``."""
         return rows.join(self.components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    def unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of the buckets that span several components, each with its component."""
-        members = self.labelled(members.drop("component"))
-        mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).filter("mixed")
-        return members.join(mixed, "bucket", "left_semi")
+    def unsettled(self, members: DataFrame, *figures: Column) -> DataFrame:
+        """The members of the buckets that span several components, with their components and their buckets' figures."""
+        members = self.labelled(members)
+        buckets = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"), *figures)
+        return members.join(self.work.keep(buckets.filter("mixed").drop("mixed")), "bucket")
 
 
-def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each node's shingles that can be the rarest it shares with a partner, as ``bucket``, with the ``rest`` from there.
+def _rarest_shingles(work: Workspace, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles that can be the rarest a node shares with a partner, as ``bucket``, with the ``rest`` from there.
 
     ``slack`` is the rest less the overlap that a partner of the same size needs. Of two linked sets, at least one has
     no negative slack at their rarest common shingle.
     """
     postings = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket"))
-    shared = postings.groupBy("bucket").count().filter(F.col("count") > 1)
+    shared = work.keep(postings.groupBy("bucket").count().filter(F.col("count") > 1))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("bucket"))).cast("long")
     top, bottom = threshold.numerator, threshold.denominator
     slack = F.col("rest") * (top + bottom) - F.col("size") * 2 * top
@@ -77,7 +80,7 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _link_the_rest(linker: _Linker, nodes: DataFrame) -> None:
     """Find every link between different components among the nodes."""
     work, fields = linker.work, ("node", "component", "size", "rest", "slack")
-    prefixes = work.keep(_rarest_shingles(linker.sets.join(nodes, "node", "left_semi"), linker.threshold))
+    prefixes = work.keep(_rarest_shingles(work, linker.sets.join(nodes, "node", "left_semi"), linker.threshold))
 
     def link(joined: DataFrame) -> None:
         apart = F.col("component") != F.col("other.component")
@@ -86,9 +89,8 @@ def _link_the_rest(linker: _Linker, nodes: DataFrame) -> None:
 
     def with_centres() -> DataFrame:
         """The members that a centre might still take, each with its bucket's most typical member as ``other``."""
-        members = linker.unsettled(prefixes)
-        centres = members.groupBy("bucket").agg(F.max_by(F.struct(*fields), F.struct("slack", "node")).alias("other"))
-        return work.keep(members.join(centres, "bucket").filter(F.col("slack") + F.col("other.slack") >= 0))
+        centre = F.max_by(F.struct(*fields), F.struct("slack", "node")).alias("other")
+        return work.keep(linker.unsettled(prefixes, centre).filter(F.col("slack") + F.col("other.slack") >= 0))
 
     members, before = with_centres(), linker.components
     link(members)
@@ -103,7 +105,9 @@ def _link_the_rest(linker: _Linker, nodes: DataFrame) -> None:
     link(salted_join(members, outside.select("bucket", "other", wanted.alias("roomy")), ["bucket", "roomy"], 500))
 
 
-def _grouped(work: Workspace, documents: DataFrame, threshold: float, shingle_words: int, miss_rate: float) -> DataFrame:
+def _grouped(
+    work: Workspace, documents: DataFrame, threshold: float, shingle_words: int, miss_rate: float
+) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, and the ``first`` of those two in its component."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -122,7 +126,8 @@ def _grouped(work: Workspace, documents: DataFrame, threshold: float, shingle_wo
     representatives = sketches.select(F.col("_row").alias("node"), "buckets").join(nodes, "node", "left_semi")
     postings = representatives.select("node", F.explode("buckets").alias("bucket"))
     stars = postings.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    members = work.keep(postings.join(stars.filter(F.col("centre") < F.col("last")), "bucket").drop("last"))
+    stars = work.keep(stars.filter(F.col("centre") < F.col("last")).drop("last"))
+    members = work.keep(postings.join(stars, "bucket"))
     leaves = members.filter(F.col("node") != F.col("centre"))
 
     # Only the documents that share a bucket are read again, for their full sets.
@@ -137,12 +142,12 @@ def _grouped(work: Workspace, documents: DataFrame, threshold: float, shingle_wo
     if not left_over.isEmpty():
         _link_the_rest(linker, left_over)
 
-    nodes = linker.labelled(nodes)
-    firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
-    firsts = nodes.select("fingerprint", "component").join(firsts, "component")
+    leaders = work.keep(linker.components.join(nodes, "node").groupBy("component").agg(F.min("first").alias("least")))
+    firsts = linker.labelled(nodes).join(leaders, "component", "left")
+    firsts = firsts.select("fingerprint", F.coalesce("least", "first").alias("first"))
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "fingerprint")
     alone = rows.filter(~linkable).withColumn("first", F.struct("doc_id", "text_hash"))
-    return rows.filter(linkable).join(firsts, "fingerprint").drop("component").unionByName(alone).drop("fingerprint")
+    return rows.filter(linkable).join(firsts, "fingerprint").unionByName(alone).drop("fingerprint")
 
 
 def components(
