@@ -223,7 +223,8 @@ def _fitted(documents: DataFrame, items: list[tuple[str, str, str | None]], rule
         return rows, block.factor / index.norms(rows)
 
     with Workspace(spark) as work:
-        corpus = work.keep(documents.select(F.col("text").cast("string")).mapInArrow(packed, "terms binary, count long"))
+        texts = documents.select(F.col("text").cast("string"))
+        corpus = work.keep(texts.mapInArrow(packed, "terms binary, count long"))
         # The corpus as a whole weighs no more than the benchmark, whose directions it would otherwise crowd out.
         factor = math.sqrt(min(1, len(index.item_rows) / (corpus.agg(F.sum("count")).first()[0] or 1)))
         own = spark.createDataFrame(pa.table({"terms": [index.item_rows.tobytes()], "factor": [1.0]}))
@@ -252,7 +253,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules(
 
 
 def report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` joined by commas, and the best ``overlap``."""
+    """For each row: ``doc_id``, ``contaminated``, the sorted, comma-joined ``item_ids`` and the best ``overlap``."""
     key = F.struct("doc_id", "text_hash").alias("key")
     items = F.array_join(F.sort_array(F.collect_set("item_id")), ",").alias("item_ids")
     found = leaks.groupBy(key).agg(items, F.max("overlap").alias("overlap"))

@@ -107,7 +107,7 @@ class LanguageModels:
 
 
 def _most_frequent(counted: DataFrame, allowance: int) -> DataFrame:
-    """At most so many keys of each language, from the highest counts down. Counts within a tenth stay or go together."""
+    """At most so many keys of each language, from the highest counts down. Close counts stay or go together."""
     graded = counted.withColumns({"lang": F.shiftright("key", _GRAM_BITS), "grade": F.floor(F.log(1.1, "count"))})
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     fitting = graded.groupBy("lang", "grade").count().withColumn("count", so_far).filter(F.col("count") <= allowance)

@@ -107,5 +107,5 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     def quantised(value: Column) -> Column:
         return F.when(F.abs(value) < math.inf, F.floor(value.cast("double") * 64))
 
-    vectors = table(spark, sf_dir, "embeddings").select("vec_id", F.transform("embedding", quantised).alias("embedding"))
+    vectors = table(spark, sf_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantised))
     return search.top_k(vectors.filter(F.col("vec_id") % 20 == 0), vectors, k=20)

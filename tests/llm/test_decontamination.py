@@ -52,7 +52,7 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
         102: loosely,
     }
     rows = [
-        (number, " ".join(corpus.prose(number, 30 + number) + planted.get(number, []) + corpus.prose(-number - 500, 40)))
+        (number, " ".join(corpus.prose(number, 30 + number) + planted.get(number, []) + corpus.prose(number + 500, 40)))
         for number in range(200)
     ]
     benchmark = [(number, " ".join(item), "planted answer" * (number == 25)) for number, item in enumerate(items)]
