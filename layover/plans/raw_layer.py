@@ -54,7 +54,7 @@ def load(
 def start_feed(
     polls: DataFrame, feed: str, root: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Run a feed's batch load on each batch of a stream, exactly once: one decode fills its table and its quarantine."""
+    """Run a feed's batch load on each batch of a stream, exactly once: one decode fills table and quarantine."""
 
     def write(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -34,16 +34,19 @@ def test_repeated_keys_lose_nothing_and_a_body_is_quarantined_once(spark, tmp_pa
         response("elsewhere", record("5"), station="other"),
     ]
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
-    weather.load_daily(support.frame(spark, "weather_responses", responses), table, quarantine=quarantine, stations=["S"])
+    landed = support.frame(spark, "weather_responses", responses)
+    weather.load_daily(landed, table, quarantine=quarantine, stations=["S"])
     assert tuples(spark.read.parquet(table), "value") == [(1,), (3,), (4,)]
-    assert tuples(spark.read.parquet(quarantine).select("payload_id", F.size("rejects"))) == [("bad", 50), ("repeats", 1)]
+    stored = spark.read.parquet(quarantine).select("payload_id", F.size("rejects"))
+    assert tuples(stored) == [("bad", 50), ("repeats", 1)]
 
 
 def test_files_without_a_header_do_not_stop_the_others_and_the_commonest_spelling_wins(spark, tmp_path):
     good = ["stop_id\na", "stop_id\nb", "STOP_ID\nc"]
     headless = [",".join(f"v{file}_{cell}" for cell in range(50)) + "\nx" for file in range(201)]
     rows = [("stops", "1", text.encode()) for text in good + headless]
-    csv_tables.append_tables(spark.createDataFrame(rows, "table_name string, p string, content binary"), str(tmp_path), "p")
+    files = spark.createDataFrame(rows, "table_name string, p string, content binary")
+    csv_tables.append_tables(files, str(tmp_path), "p")
     stops = spark.read.parquet(str(tmp_path / "stops"))
     assert stops.columns == ["stop_id", "p"] and tuples(stops, "stop_id") == [("a",), ("b",), ("c",)]
     assert spark.read.parquet(str(tmp_path / "quarantine/csv_stops")).count() == 201
