@@ -128,7 +128,8 @@ def test_one_stream_fills_a_table_and_its_quarantine_exactly_once(spark, tmp_pat
     job = Job(spark, tmp_path, start, "feed_polls")
     job.run([alert_poll(0, a="one"), alert_poll(1, a="two"), alert_poll(2) | {"content": b"<html>"}])
     job.forget_last_commit()
-    job.run([alert_poll(3, a="three")])
+    query = job.run([alert_poll(3, a="three")])
+    assert (tmp_path / f"output/_runs/stream-{query.id}").exists()
     assert tuples(Lake(spark, job.path).table("alerts"), "header") == [("one",), ("three",), ("two",)]
     assert len(support.files_below(f"{job.path}/realtime_gtfs/alerts")) == 2
     assert tuples(spark.read.parquet(f"{job.path}/quarantine/alerts"), "payload_id") == [("p2",)]
