@@ -15,7 +15,7 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is not a huge number of them.
 ROW_BYTES = 256
 # Keys that a task sorts and counts at once.
-KEYS_AT_ONCE = 4 << 20
+KEYS_AT_ONCE = 2 << 20
 
 
 def named(name: str) -> Column:
@@ -40,6 +40,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = SLICE_BYT
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow's allocator would hold on to the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def readable(texts: pa.Array) -> pa.Array:

@@ -26,7 +26,7 @@ from layover.llm.tables import match_documents, text_hash
 from layover.llm.words import BY_PUNCTUATION, Words, runs_of, split
 from layover.operators.frames import Workspace, materialized, union_all
 
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 20
 _LEAKS = (
     "leaks array<struct<item_id: string, first_word: long, cosine: double, overlap: double, longest_run: long, "
     "answer_found: boolean>>"
@@ -218,9 +218,9 @@ def _fitted(documents: DataFrame, items: list[tuple[str, str, str | None]], rule
             _, _, rows = index.plausible(_words(readable(batch[0])), rules.passage_words)
             yield pa.RecordBatch.from_pydict({"terms": [rows.tobytes()], "count": [len(rows)]})
 
-    def rows_of(block) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.frombuffer(block.terms, np.int32).reshape(-1, index.item_rows.shape[1])
-        return rows, block.factor / index.norms(rows)
+    def rows_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.frombuffer(block["terms"], np.int32).reshape(-1, index.item_rows.shape[1])
+        return rows, block["factor"] / index.norms(rows)
 
     with Workspace(spark) as work:
         texts = documents.select(F.col("text").cast("string"))
@@ -229,7 +229,7 @@ def _fitted(documents: DataFrame, items: list[tuple[str, str, str | None]], rule
         factor = math.sqrt(min(1, len(index.item_rows) / (corpus.agg(F.sum("count")).first()[0] or 1)))
         own = spark.createDataFrame(pa.table({"terms": [index.item_rows.tobytes()], "factor": [1.0]}))
         blocks = corpus.select("terms", F.lit(factor).alias("factor")).union(own)
-        blocks = blocks.coalesce(spark.sparkContext.defaultParallelism).rdd
+        blocks = blocks.coalesce(spark.sparkContext.defaultParallelism)
         index.embed(term_vectors(blocks, rows_of, index.idf, rules.dimensions))
     return index
 

@@ -149,4 +149,4 @@ def identify(documents: DataFrame, models: LanguageModels, keep: Sequence[str] =
     has no letter is ``und`` with a score of 0 and null bits, and so is every text if nothing was learned. Null and
     repeated ids pass through, and the new columns replace kept ones of their names.
     """
-    return annotate(documents, models.describe, "lang_pred string, score double, bits_per_byte double", keep, 2 << 20)
+    return annotate(documents, models.describe, "lang_pred string, score double, bits_per_byte double", keep)

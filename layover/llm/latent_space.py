@@ -1,9 +1,13 @@
 """A randomised truncated SVD (Halko, Martinsson and Tropp, 2011) of a sparse matrix whose rows lie on the cluster."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark import RDD
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from layover.llm.batches import as_lists
 
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 2048
@@ -18,24 +22,25 @@ def project(terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 
 def term_vectors(
-    blocks: RDD, rows_of: Callable, weights: np.ndarray, dimensions: int, power_iterations: int = 1
+    blocks: DataFrame, rows_of: Callable, weights: np.ndarray, dimensions: int, power_iterations: int = 1
 ) -> np.ndarray:
     """The leading right singular vectors, scaled so that ``project`` maps a row of terms into the latent space.
 
-    ``rows_of`` turns an element of ``blocks`` into rows of term numbers and a factor for each row. A term counts with
-    its weight. The tasks apply the Gram matrix to a thin basis and their results are summed in a tree, so only arrays
-    of terms by dimensions leave the executors.
+    ``rows_of`` turns a row of ``blocks``, as a dict, into rows of term numbers and a factor for each. A term counts
+    with its weight. The tasks apply the Gram matrix to a thin basis and their results are summed per term, so only
+    one array of terms by dimensions leaves the executors.
     """
 
     def scaled(basis: np.ndarray) -> np.ndarray:
         return np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
-        forward = scaled(basis)
+        forward, basis_shape = scaled(basis), basis.shape
 
-        def partial(elements: Iterable) -> Iterator[np.ndarray]:
-            total = np.zeros(forward.shape)
-            for all_terms, factors in map(rows_of, elements):
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(basis_shape)
+            for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+                all_terms, factors = rows_of(block)
                 for start in range(0, len(all_terms), _ROWS_AT_ONCE):
                     terms = all_terms[start : start + _ROWS_AT_ONCE]
                     latent = project(terms, forward) * factors[start : start + _ROWS_AT_ONCE, None] ** 2
@@ -43,9 +48,15 @@ def term_vectors(
                     used, which = np.unique(terms[row, place], return_inverse=True)
                     sums = [np.bincount(which, column[row], len(used)) for column in np.ascontiguousarray(latent.T)]
                     total[used] += np.array(sums).T
-            yield total[:-1].astype(np.float32)
+            used = np.flatnonzero(total.any(axis=1))
+            sums = as_lists(total[used].astype(np.float32).ravel(), np.arange(len(used) + 1) * total.shape[1])
+            yield pa.RecordBatch.from_pydict({"term": used, "sums": sums})
 
-        return blocks.mapPartitions(partial).treeReduce(np.add, depth=3) * weights[:, None]
+        summed = F.expr("array(" + ", ".join(f"sum(sums[{n}])" for n in range(basis_shape[1])) + ")").alias("sums")
+        table = blocks.mapInArrow(partial, "term long, sums array<float>").groupBy("term").agg(summed).toArrow()
+        product, rows = np.zeros(basis_shape), table["sums"].combine_chunks().flatten().to_numpy()
+        product[table["term"].to_numpy()] = rows.reshape(-1, basis_shape[1])
+        return product * weights[:, None]
 
     basis = np.random.default_rng(0).standard_normal((len(weights), min(dimensions + _OVERSAMPLING, len(weights))))
     for _ in range(power_iterations + 1):

@@ -29,8 +29,8 @@ def test_the_randomised_decomposition_finds_the_leading_subspace(spark):
     rows = 20 * chance.integers(0, 3, (600, 1)) + chance.integers(0, 20, (600, 30))
     weights, matrix = chance.uniform(1, 2, 60), np.zeros((600, 60))
     np.add.at(matrix, (np.arange(600)[:, None], rows), weights[rows])
-    blocks = spark.sparkContext.parallelize(np.split(rows, 6), 3)
-    vectors = latent_space.term_vectors(blocks, lambda block: (block, np.ones(len(block))), weights, 3)
+    blocks = spark.createDataFrame([(part.tolist(),) for part in np.split(rows, 6)], "terms array<array<long>>")
+    vectors = latent_space.term_vectors(blocks, lambda block: (np.array(block["terms"]), np.ones(100)), weights, 3)
     found = np.linalg.svd(latent_space.project(rows, vectors), compute_uv=False)
     assert found == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=1e-3)
 
