@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from layover.functions.ordering import greatest_row
 from layover.functions.values import iso_day, number
+from layover.ingest import layout
 from layover.operators.frames import spread, with_computed
 from layover.sinks import tables
 from layover.sources import csv_files, landing, weather_service
@@ -30,9 +31,10 @@ def landed_archives(files: DataFrame) -> DataFrame:
 
 
 def loaded_archives(raw: DataFrame) -> DataFrame:
-    """The same from the raw table. That does not know when its files were made, so they all count as equally new."""
-    text = [F.col(name) if name in raw.columns else F.lit(None).cast("string") for name in ARCHIVE_COLUMNS]
-    return raw.select(*text, F.timestamp_seconds(F.lit(0))).toDF(*ARCHIVE_COLUMNS, "modified_at")
+    """The same from the raw table. Records that were stored without the time of their file count as the oldest."""
+    wanted = (*ARCHIVE_COLUMNS, layout.FILE_TIME)
+    *text, micros = [F.col(name) if name in raw.columns else F.lit(None).cast("string") for name in wanted]
+    return raw.select(*text, F.timestamp_micros(micros.try_cast("long"))).toDF(*ARCHIVE_COLUMNS, "modified_at")
 
 
 def archive_days(cells: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The common part of loading schedules and weather archives: many CSV files into few tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,14 +19,19 @@ log = logging.getLogger(__name__)
 BLOCKS_PER_TASK = 128
 
 
-def write_tables(files: DataFrame, root: str, partition: str, write: Callable[[str, DataFrame], None]) -> None:
+def write_tables(
+    files: DataFrame, root: str, partition: str, write: Callable[[str, DataFrame], None], keep: Sequence[str] = ()
+) -> None:
     """Parse files that have a ``table_name`` and a partition value, and pass each table's records to ``write``.
 
     The files are scanned once. Their text is shuffled in blocks, by partition, so that the records come out of the
     parser grouped for writing and are not shuffled again. Tables without records are not written. Files whose
     headers would give a table too many columns go to the quarantine below the root, and the others still load.
+
+    Each record gets its file's partition value and the columns to ``keep``, in place of any cells of those names.
     """
-    blocks = csv_files.blocks(spread(files.select("table_name", partition, "content"))).filter(
+    carried = [*keep, partition]
+    blocks = csv_files.blocks(spread(files.select("table_name", *carried, "content"))).filter(
         F.col("lines").rlike(r"[^\r\n]")
     )
 
@@ -40,21 +45,22 @@ def write_tables(files: DataFrame, root: str, partition: str, write: Callable[[s
         if not names:
             return
         grouped = own.withColumn("piece", bucket("block", BLOCKS_PER_TASK)).hint("rebalance", partition, "piece")
-        columns = [name for name in names if name.lower() != partition]
-        write(table, csv_files.read_columns(grouped, columns, keep=[partition], ignore_case=True))
+        columns = [name for name in names if name.lower() not in carried]
+        write(table, csv_files.read_columns(grouped, columns, keep=carried, ignore_case=True))
 
     with cached(blocks):
         tables, overfull = csv_files.column_names(blocks, "table_name")
         concurrently(files.sparkSession, [partial(write_one, *table) for table in tables.items()])
 
 
-def append_tables(files: DataFrame, root: str, partition: str) -> None:
+def append_tables(files: DataFrame, root: str, partition: str, keep: Sequence[str] = ()) -> None:
     """Append the records of the files to their tables below the root."""
     write_tables(
         files,
         root,
         partition,
         lambda table, rows: rows.write.mode("append").partitionBy(partition).parquet(f"{root}/{table}"),
+        keep,
     )
 
 

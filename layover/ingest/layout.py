@@ -11,6 +11,9 @@ WEATHER = "weather"
 DAILY_WEATHER = "noaa_daily_weather"
 QUARANTINE = "quarantine"
 
+# The column of the weather table that says when a record's file was modified, in microseconds since 1970.
+FILE_TIME = "_file_modified_micros"
+
 
 def feed_table(feed: str) -> str:
     return f"realtime_gtfs/{feed}"

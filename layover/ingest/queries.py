@@ -31,9 +31,8 @@ def ingest_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all yearly weather archives, and list the records of the raw table."""
     root = work_folder(spark, "weather")
     weather.load_history(Lake(spark, data_dir).table("landed_files"), root)
-    return csv_tables.as_cells(
-        layout.read_csv_table(spark, f"{root}/{layout.WEATHER}", "partition_year"), "partition_year"
-    )
+    stored = layout.read_csv_table(spark, f"{root}/{layout.WEATHER}", "partition_year")
+    return csv_tables.as_cells(stored.drop(layout.FILE_TIME), "partition_year")
 
 
 def ingest_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

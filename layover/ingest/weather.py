@@ -31,10 +31,13 @@ def _report_skipped(files: DataFrame) -> None:
 def load_history(files: DataFrame, root: str) -> None:
     """Append every landed archive to the ``weather`` table below the root, partitioned by the year in its name.
 
-    Other files in a weather folder are reported and skipped. A second run appends everything again.
+    Other files in a weather folder are reported and skipped. A second run appends everything again. Each record keeps
+    the time of its file, by which a revised download wins over an older one when the table is cleaned.
     """
-    archives = landing.weather_archives(files).withColumn("table_name", F.lit(layout.WEATHER))
-    load = partial(csv_tables.append_tables, archives, root, "partition_year")
+    archives = landing.weather_archives(files).withColumns(
+        {"table_name": F.lit(layout.WEATHER), layout.FILE_TIME: F.unix_micros("modified_at").cast("string")}
+    )
+    load = partial(csv_tables.append_tables, archives, root, "partition_year", keep=[layout.FILE_TIME])
     concurrently(files.sparkSession, [load, partial(_report_skipped, files)])
 
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from layover import schemas
 from layover.ingest import layout, schedules, stages, weather
+from layover.lake import Lake
 from layover.sinks.tables import read_table
 from layover.sources import csv_files, landing, weather_service
 from tests import support
@@ -101,10 +102,34 @@ def test_a_real_folder_of_downloads_is_a_landed_table(spark, tmp_path, caplog):
     (folder / "2024-a b+c.csv").write_text("STATION,TMAX\nX,031\n")
     (folder / "notes.md").write_text("hello")
     weather.load_history(landing.read_files(spark, str(folder.parent)), f"{tmp_path}/raw")
-    assert tuples(layout.read_csv_table(spark, f"{tmp_path}/raw/weather", "partition_year")) == [("X", "031", "2024")]
+    stored = layout.read_csv_table(spark, f"{tmp_path}/raw/weather", "partition_year")
+    modified = str((folder / "2024-a b+c.csv").stat().st_mtime_ns // 1_000_000 * 1000)
+    assert tuples(stored) == [("X", "031", modified, "2024")]
     assert "skipping 1 weather files" in caplog.text
 
 
+def test_the_newest_archive_wins_also_in_a_lake_without_landed_files(spark, tmp_path):
+    downloads = [
+        {"path": f"a/weather/2024-{name}.csv", "modified_at": modified_at, "content": text.encode()}
+        for name, modified_at, text in [
+            ("first", at(10.000001), "STATION,DATE,TMAX,TMIN\nX,2024-01-01,50,20"),
+            ("revised", at(10.000002), "STATION,DATE,TMAX\nX,2024-01-01,40"),
+            ("undated", None, "STATION,DATE,TMAX,TMIN\nX,2024-01-01,60,30"),
+        ]
+    ]
+    weather.load_history(support.frame(spark, "landed_files", downloads), f"{tmp_path}/raw")
+    for folder in (f"{tmp_path}/raw", support.write_lake(tmp_path / "landed", landed_files=downloads)):
+        assert tuples(Lake(spark, folder).archive_days, "tmax", "tmin") == [(40, 20)]
+
+
+def test_archives_that_were_stored_without_their_time_count_as_oldest(spark, tmp_path):
+    old = spark.createDataFrame([("X", "2024-01-01", "50", "20")], ["STATION", "DATE", "TMAX", "TMIN"])
+    old.write.parquet(f"{tmp_path}/weather/partition_year=2024")
+    assert tuples(Lake(spark, str(tmp_path)).archive_days, "tmax", "tmin") == [(50, 20)]
+    weather.load_history(files(spark, {"a/weather/2024-x.csv": "STATION,DATE,TMAX\nX,2024-01-01,40"}), str(tmp_path))
+    assert tuples(Lake(spark, str(tmp_path)).archive_days, "tmax", "tmin") == [(40, 20)]
+
+
 def test_the_stages_of_a_file_load(spark, tmp_path):
     contents = {
         "a/gtfs/GTFS1GTFS/trips.txt": "x,y\n1,",
