@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layover.operators.batches import aligned_slices
 from layover.operators.frames import concurrently
-from layover.sinks.folders import Location, work_folder
+from layover.sinks.folders import Location, Scratch, work_folder
 from layover.streaming import control
 
 
@@ -19,23 +19,26 @@ def replay(
 
     ``start`` takes one stream per table, and ``path``, ``checkpoint`` and ``trigger``. The history is cut into equally
     long slices, of as many files as their size needs. They land one by one, and for each the job starts from its
-    checkpoint, catches up and stops.
+    checkpoint, catches up and stops. The slices are a copy of the history, and are removed however the replay ends.
     """
     spark = history[0].sparkSession
     work = Location(spark, work_folder(spark, "replay"))
-    checkpoint = (work / "checkpoint").uri
-    writes = [
-        partial(rows.write.parquet, (work / f"waiting/{table}/{number}").uri)
-        for table, batches in enumerate(aligned_slices(history, time, slices))
-        for number, rows in enumerate(batches)
-    ]
-    concurrently(spark, writes)
+    checkpoint, staging = (work / "checkpoint").uri, Scratch(work)
+    try:
+        writes = [
+            partial(rows.write.parquet, (staging / f"waiting/{table}/{number}").uri)
+            for table, batches in enumerate(aligned_slices(history, time, slices))
+            for number, rows in enumerate(batches)
+        ]
+        concurrently(spark, writes)
 
-    landings = [work / f"landed/{table}" for table in range(len(history))]
-    for number in range(slices):
-        for table, landing in enumerate(landings):
-            (work / f"waiting/{table}/{number}").move_into(landing / str(number))
-        if number == slices - 1:
-            control.drain(spark, checkpoint)
-        streams = [control.read_stream(spark, landing.uri, rows.schema) for landing, rows in zip(landings, history)]
-        start(*streams, path=path, checkpoint=checkpoint, trigger=control.CATCH_UP).awaitTermination()
+        landings = [staging / f"landed/{table}" for table in range(len(history))]
+        for number in range(slices):
+            for table, landing in enumerate(landings):
+                (staging / f"waiting/{table}/{number}").move_into(landing / str(number))
+            if number == slices - 1:
+                control.drain(spark, checkpoint)
+            streams = [control.read_stream(spark, landing.uri, rows.schema) for landing, rows in zip(landings, history)]
+            start(*streams, path=path, checkpoint=checkpoint, trigger=control.CATCH_UP).awaitTermination()
+    finally:
+        staging.discard()

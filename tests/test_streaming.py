@@ -1,6 +1,8 @@
 """Continuous jobs under other batch cuts, repeated batches and late rows. Their results are in ``test_queries``."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -200,6 +202,18 @@ def test_either_stream_may_run_ahead_of_the_other(spark, tmp_path):
     ]
 
 
+def test_a_replay_leaves_no_copy_of_its_input(spark, odd, tmp_path):
+    history, folders = Lake(spark, odd).table("alerts"), []
+
+    def start(rows, path, checkpoint, trigger):
+        folders.append(Path(urlparse(checkpoint).path).parent)
+        return control.start_appending(rows, path, checkpoint, trigger)
+
+    replay(start, [history], "ingestion_time", f"{tmp_path}/copy", slices=1)
+    assert spark.read.parquet(f"{tmp_path}/copy").count() == history.dropna(subset="ingestion_time").count() > 0
+    assert [entry.name for entry in folders[0].iterdir()] == ["checkpoint"]
+
+
 @pytest.mark.parametrize("slices", [1, 5])
 def test_batch_cuts_do_not_matter(spark, odd, tmp_path, slices):
     lake = Lake(spark, odd)
