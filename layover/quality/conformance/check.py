@@ -41,6 +41,7 @@ def all_findings(landed_files: DataFrame) -> DataFrame:
         relations.agency_findings(records),
         relations.frequency_findings(records),
         relations.translation_findings(records),
+        relations.translated_call_findings(records),
         relations.continuous_stopping_findings(records),
         geometry.shape_findings(records),
         geometry.location_findings(in_feeds, records),

@@ -1,6 +1,6 @@
 """Check what a feed says about space: shapes, the zones of on-demand service, and the paths through stations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.functions.geo import EARTH_RADIUS_M, wrapped
@@ -57,6 +57,20 @@ def shape_findings(records: DataFrame) -> DataFrame:
     return found(points, falling).unionByName(found(nearest, far))
 
 
+def _is_ring(positions: Column) -> Column:
+    """Whether there are four or more positions on the globe, longitude first, of which the last repeats the first."""
+    on_globe = F.forall(positions, lambda place: (F.abs(F.get(place, 0)) <= 180) & (F.abs(F.get(place, 1)) <= 90))
+    return (F.size(positions) >= 4) & (F.get(positions, 0) == F.try_element_at(positions, F.lit(-1))) & on_globe
+
+
+def _has_broken_rings(geometry: Column) -> Column:
+    """Whether a polygon's or multi-polygon's coordinates are anything but rings. Crossing edges are not looked for."""
+    kind, text = geometry["type"], geometry["coordinates"]
+    listed = F.when(kind == "Polygon", F.concat(F.lit("["), text, F.lit("]"))).when(kind == "MultiPolygon", text)
+    polygons = F.from_json(listed, "array<array<array<array<double>>>>")
+    return listed.isNotNull() & ~F.forall(polygons, lambda rings: F.forall(rings, _is_ring)).eqNullSafe(True)
+
+
 def location_findings(files: DataFrame, records: DataFrame) -> DataFrame:
     """The zones must be a GeoJSON collection of polygons with ids of their own, and calls may name no others.
 
@@ -88,6 +102,7 @@ def location_findings(files: DataFrame, records: DataFrame) -> DataFrame:
         *[finding(F.isnull(column), "missing_value", field) for field, column in required.items()],
         finding(~F.col("zone.type").eqNullSafe("Feature"), "invalid_code", "type", F.col("zone.type")),
         finding(~kind.isin("Polygon", "MultiPolygon"), "invalid_code", "geometry", kind),
+        finding(_has_broken_rings(F.col("zone.geometry")), "invalid_polygon", "geometry", kind),
         finding(F.col("line") > F.col("first"), "repeated_key", "id", F.col("id")),
     )
     named = of_file(records, "stop_times.txt", "location_id").dropna().withColumnRenamed("location_id", "id")

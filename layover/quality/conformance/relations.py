@@ -131,6 +131,18 @@ def translation_findings(records: DataFrame) -> DataFrame:
     return found(dangling, finding(F.lit(True), "unknown_id", "record_id", F.col("record_id")))
 
 
+def translated_call_findings(records: DataFrame) -> DataFrame:
+    """A translation of a call names it by trip and ``record_sub_id``, which must be a sequence number of that trip."""
+    calls = of_file(records, "stop_times.txt", "trip_id", "stop_sequence").select(
+        *FEED, F.col("trip_id").alias("record_id"), whole("stop_sequence").alias("sequence")
+    )
+    named = of_file(records, "translations.txt", "table_name", "record_id", "record_sub_id").dropna()
+    named = named.filter(F.col("table_name") == "stop_times").withColumn("sequence", whole("record_sub_id"))
+    of_known_trips = named.join(calls, [*FEED, "record_id"], "left_semi")
+    dangling = of_known_trips.join(calls, [*FEED, "record_id", "sequence"], "left_anti")
+    return found(dangling, finding(F.lit(True), "unknown_id", "record_sub_id", F.col("record_sub_id")))
+
+
 def continuous_stopping_findings(records: DataFrame) -> DataFrame:
     """A trip that stops anywhere along its way needs a shape, and cannot also have pickup and drop-off windows."""
     flags, window = ("continuous_pickup", "continuous_drop_off"), "start_pickup_drop_off_window"

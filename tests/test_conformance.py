@@ -1,5 +1,7 @@
 """Feeds that are made up for the tests: a correct one, and copies of it with deliberate faults."""
 
+import json
+
 import pytest
 
 from layover.quality.conformance import cells, spec
@@ -28,6 +30,16 @@ def changed(name: str, old: str, new: str) -> dict[str, str]:
     return {name: CORRECT[name].replace(old, new)}
 
 
+def zones(*geometries: tuple[str, list]) -> dict[str, str]:
+    features = [
+        {"type": "Feature", "id": f"Z{number}", "properties": {}, "geometry": {"type": kind, "coordinates": rings}}
+        for number, (kind, rings) in enumerate(geometries, 1)
+    ]
+    return {"locations.geojson": json.dumps({"type": "FeatureCollection", "features": features})}
+
+
+RING = [[-98, 38], [-97.5, 38], [-98, 38.5], [-98, 38]]
+
 # For each faulty feed: its changed files, and all its findings as file, line, rule, field and value.
 CASES = {
     "correct": ({}, []),
@@ -112,6 +124,46 @@ CASES = {
             ("locations.geojson", 2, "repeated_key", "id", "A"),
         ],
     ),
+    "rings": (
+        zones(
+            ("Polygon", [RING]),
+            ("MultiPolygon", [[RING], [[[*position, 400] for position in RING]]]),
+            ("Polygon", [[*RING, [-97, 38]]]),
+            ("Polygon", [[RING[0], RING[1], RING[0]]]),
+            ("Polygon", [[position[::-1] for position in RING]]),
+            ("Polygon", RING),
+            ("MultiPolygon", [RING]),
+        ),
+        [("locations.geojson", line, "invalid_polygon", "geometry", "Polygon") for line in range(3, 7)]
+        + [("locations.geojson", 7, "invalid_polygon", "geometry", "MultiPolygon")],
+    ),
+    "service on demand": (
+        zones(("Polygon", [RING]))
+        | {
+            "routes.txt": "route_id,route_short_name,route_type,continuous_pickup\nR,1,3,0\n",
+            "stop_times.txt": "trip_id,stop_sequence,location_id,pickup_type,drop_off_type,"
+            + "start_pickup_drop_off_window,end_pickup_drop_off_window\n"
+            + "T,0,Z1,2,1,8:00:00,9:00:00\nT,1,ghost,1,2,8:00:00,9:00:00\n",
+        },
+        [
+            ("stop_times.txt", 3, "unknown_id", "location_id", "ghost"),
+            ("stops.txt", 2, "unused_id", "stop_id", "A"),
+            ("stops.txt", 3, "unused_id", "stop_id", "B"),
+            ("trips.txt", 2, "missing_value", "shape_id", None),
+            ("trips.txt", 2, "continuous_stopping_with_window", "trip_id", "T"),
+        ],
+    ),
+    "translated calls": (
+        {
+            "translations.txt": "table_name,field_name,language,translation,record_id,record_sub_id\n"
+            + "".join(f"stop_times,stop_headsign,fr,x,{call}\n" for call in ("T,1", "T,02", "T,7", "ghost,1")),
+        },
+        [
+            ("translations.txt", 4, "unknown_id", "record_sub_id", "7"),
+            ("translations.txt", 5, "unknown_id", "record_id", "ghost"),
+            ("feed_info.txt", None, "missing_file", None, None),
+        ],
+    ),
     "pathways": (
         more("stops.txt", "E,Door,38,-98,2,P", "N,Stairs,38,-98,3,P")
         | {
