@@ -1,14 +1,16 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root is the add-half distribution over the whole vocabulary, which grows with the corpus and stays a table. Below
-it, a context of earlier words becomes a state if its next-word distribution diverges enough from that of its longest
-suffix state. A state lists its frequent successors with discounted shares, and gives the remaining mass to all other
-words in the proportions of that suffix. Each token is scored in the longest state that its history ends in.
-
-As in the original algorithm, only sequences of at least a set share of the corpus are looked at. So each depth has at
-most 1 / ``min_share`` of them, however large the corpus, and the tree can go to every executor.
+The root is the add-half distribution over the whole vocabulary. Below it, a context of earlier words becomes a state
+if its next-word distribution diverges enough from that of its longest suffix state. A state lists its frequent
+successors with discounted shares, and gives the remaining mass to all other words in the proportions of that suffix.
+Each token is scored in the longest state that its history ends in.
+
+The tree grows with the corpus, so it is counted and tested in tables. A token's *gain*, the log10 of how much likelier
+it is than at the root, is a sum: the *backoff* of each state that its history ends in, and the *step* of each listed
+sequence that it ends. So the *head* of commonest sequences can be walked on every executor, and the *tail* is joined.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,13 +19,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.llm.batches import annotate, as_lists, count_keys, offsets_of, run_sums
+from layover.llm.batches import (
+    KEYS_AT_ONCE,
+    annotate,
+    as_lists,
+    count_keys,
+    offsets_of,
+    places,
+    readable,
+    run_starts,
+    run_sums,
+    slices,
+)
 from layover.llm.tables import numbered
 from layover.llm.words import split
-from layover.operators.frames import Workspace, materialized
+from layover.operators.frames import Workspace, materialized, union_all
 
 # The token that ends every text.
 END = 0
+_SIEVE_CELLS, _SIEVE_SHIFTS = 1 << 20, (40, 46, 52)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,16 +46,43 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.offsets[1:], END), offsets_of(words.counts + 1)
 
 
+def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The key of a sequence is that of its context, rotated by one bit, with its last word mixed in."""
+    return (contexts << 1 | contexts >> 63 & 1) ^ words
+
+
+def _extended_column(context: str, word: str) -> Column:
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col(word))
+
+
+@dataclass
+class Sieve:
+    """A Bloom filter of bounded size. It passes all of its keys, so a fuller one costs work but changes no result."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Sieve":
+        cells = np.zeros(min(1 << rows.count().bit_length(), _SIEVE_CELLS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _SIEVE_SHIFTS)
+        cell = F.col("key").bitwiseAND(len(cells) - 1).alias("cell")
+        table = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        cells[table["cell"].to_numpy()] = table["bits"].to_numpy()
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        cells, passed = self.cells[keys & len(self.cells) - 1], 1
+        for shift in _SIEVE_SHIFTS:
+            passed = passed & cells >> (keys >> shift & 63)
+        return passed.astype(bool)
+
+
 @dataclass
 class Level:
-    """The frequent sequences of one length. A key is the number of its context in the level above, and of its word."""
+    """The head's sequences of one length. A key is the number of its context in the level above, and of its word."""
 
     keys: pd.Index
-    counts: np.ndarray
-    # The number, in the level above, of the sequence without its first word.
-    suffixes: np.ndarray
-    # The log10 of how much likelier the last word is than at the root.
-    gains: np.ndarray
+    steps: np.ndarray
     # For each sequence of the level above as a context: whether it is a state, and the gain of its unlisted words.
     is_state: np.ndarray
     backoffs: np.ndarray
@@ -49,78 +90,127 @@ class Level:
 
 @dataclass
 class SuffixTree:
-    """The frequent words with their counts, and the levels of contexts below the root."""
+    """The head's words with their counts, its levels of contexts below the root, and a sieve for the tail's keys."""
 
     train_tokens: int
     distinct_tokens: int
     words: pd.Index
     counts: np.ndarray
     levels: list[Level] = field(default_factory=list)
+    tail: Sieve | None = None
 
     @property
     def mass(self) -> float:
         """The denominator of the root's distribution, in which all unknown words are one more symbol."""
         return self.train_tokens + 0.5 * (self.distinct_tokens + 1)
 
-    def walk(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For numbered words: the gain of each in its state, and the keys that a further level would have to count."""
-        gains, ending = np.zeros(len(words)), words
-        for level in [*self.levels, None]:
+    def walk(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For numbered words: the gain of each in the head, and per level whether it ends a sequence of the head."""
+        gains, ending, listed = np.zeros(len(words)), words, []
+        for level in self.levels:
             contexts = np.roll(ending, 1)
             contexts[offsets[:-1]] = -1
             # A sequence can be frequent only if it is so without its first word, and without its last.
             possible = np.flatnonzero((contexts >= 0) & (ending >= 0))
-            keys = contexts[possible] * len(self.words) + words[possible]
-            if level is None:
-                return gains, keys
-            gains += np.append(level.backoffs, 0)[contexts]
             ending = np.full(len(words), -1)
-            ending[possible] = level.keys.get_indexer(keys)
-            listed = np.flatnonzero(ending >= 0)
-            gains[listed] = level.gains[ending[listed]]
-
-    def next_keys(self, texts: pa.Array) -> np.ndarray:
-        tokens, offsets = tokens_of(texts)
-        return self.walk(self.words.get_indexer(tokens), offsets)[1]
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, discount: float, divergence: float) -> None:
-        """Add a level from the counts of its frequent sequences, and test each of their contexts."""
-        context, word = np.divmod(keys, len(self.words))
-        if self.levels:
-            above = self.levels[-1]
-            suffixes = above.keys.get_indexer(above.suffixes[context] * len(self.words) + word)
-            totals, inherited = above.counts, above.gains[suffixes]
-        else:
-            suffixes, totals, inherited = word, self.counts, np.zeros(len(keys))
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(context, values, len(totals))
-
-        in_suffix = (self.counts[word] + 0.5) / self.mass * 10**inherited
-        in_context = (counts - discount) / totals[context]
-        ratios = in_context / in_suffix
-        rest_ratios = (1 - per_context(in_context)) / (1 - per_context(in_suffix))
-        # The occurrences of a context times the Kullback-Leibler divergence from its suffix, in nats.
-        evidence = per_context(counts * np.log(ratios)) + (totals - per_context(counts)) * np.log(rest_ratios)
-        is_state = evidence > divergence * per_context(np.ones(len(keys)))
-        gains = inherited + np.log10(ratios) * is_state[context]
-        self.levels.append(Level(pd.Index(keys), counts, suffixes, gains, is_state, np.log10(rest_ratios) * is_state))
+            ending[possible] = level.keys.get_indexer(contexts[possible] * len(self.words) + words[possible])
+            gains += np.append(level.backoffs, 0)[contexts] + np.append(level.steps, 0)[ending]
+            listed.append(ending >= 0)
+        return gains, listed
+
+    def grow(self, above: pd.Index, sequences: pa.Table, states: pa.Table) -> pd.Index:
+        """Add a level below the sequences with the keys ``above``, and return the keys of its own."""
+        context, word = sequences["context"].to_numpy(), sequences["word"].to_numpy()
+        keys = pd.Index(above.get_indexer(context) * len(self.words) + self.words.get_indexer(word))
+        state = pd.Index(states["context"].to_numpy()).get_indexer(above)
+        backoffs = np.append(states["backoff"].to_numpy(), 0)[state]
+        self.levels.append(Level(keys, sequences["step"].to_numpy(), state >= 0, backoffs))
+        return pd.Index(_extended(context, word))
 
     def describe(self, texts: pa.Array) -> list:
         tokens, offsets = tokens_of(texts)
-        words = self.words.get_indexer(tokens)
-        rare = words < 0
+        words, place = self.words.get_indexer(tokens), places(offsets)
         log_counts = run_sums(np.append(np.log10(self.counts + 0.5), 0)[words], offsets)
-        gains = run_sums(self.walk(words, offsets)[0], offsets)
-        return [np.diff(offsets), log_counts, gains, as_lists(tokens[rare], offsets_of(run_sums(rare, offsets)))]
+        gains, listed = self.walk(words, offsets)
+        keys, wanted = [tokens], [words < 0]
+        for depth, in_head in enumerate(listed, 1):
+            keys.append(_extended(np.roll(keys[-1], 1), tokens))
+            wanted.append(~in_head & (place >= depth) & self.tail.passes(keys[-1]))
+        asked = np.column_stack(wanted)
+        lookups = as_lists(np.column_stack(keys)[asked], offsets_of(run_sums(asked.sum(axis=1), offsets)))
+        return [np.diff(offsets), run_sums(wanted[0], offsets), log_counts, run_sums(gains, offsets), lookups]
 
 
 @dataclass
 class LanguageModel:
-    """The tree, and a table with the ``count`` of every word by its hash ``key``."""
+    """The head, a table with the ``count`` of every word by its hash ``key``, and one with the tail's ``gain``."""
 
     tree: SuffixTree
     vocabulary: DataFrame
+    tail: DataFrame
+
+
+def _count_successors(documents: DataFrame, depth: int, frequent: Sieve) -> DataFrame:
+    """The ``count`` of each ``word`` after each ``context`` of so many words, wherever the two can be frequent."""
+
+    def pairs_of(texts: pa.Array) -> np.ndarray:
+        tokens, offsets = tokens_of(texts)
+        keys = tokens
+        for _ in range(1, depth):
+            keys = _extended(np.roll(keys, 1), tokens)
+        passed = frequent.passes(keys)
+        at = np.flatnonzero(passed & np.roll(passed, 1) & (places(offsets) >= depth))
+        return np.array([keys[at - 1], tokens[at]])
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        contexts, words = np.hstack(found)
+        found.clear()
+        keys = _extended(contexts, words)
+        order = np.argsort(keys)
+        firsts = run_starts(keys[order])
+        chosen, counts = order[firsts], np.diff(firsts, append=len(keys))
+        return pa.RecordBatch.from_pydict({"context": contexts[chosen], "word": words[chosen], "count": counts})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in slices(batches, 0):
+            found.append(pairs_of(readable(batch[0])))
+            if sum(pairs.shape[1] for pairs in found) >= KEYS_AT_ONCE:
+                yield counted(found)
+        if found:
+            yield counted(found)
+
+    partial = documents.select(F.col("text").cast("string")).mapInArrow(run, "context long, word long, count long")
+    return partial.groupBy("context", "word").agg(F.sum("count").alias("count"))
+
+
+def _tested(
+    work: Workspace, counted: DataFrame, above: DataFrame, discount: float, divergence: float
+) -> tuple[DataFrame, DataFrame]:
+    """The sequences of a level with their ``chance`` and ``step``, and the contexts that are states."""
+    count, total, in_context, in_suffix = map(F.col, ("count", "total", "in_context", "in_suffix"))
+    shares = work.keep(
+        counted.join(above.select(F.col("key").alias("context"), count.alias("total"), "suffix"), "context")
+        .withColumns({"suffix": _extended_column("suffix", "word"), "in_context": (count - discount) / total})
+        .join(above.select(F.col("key").alias("suffix"), F.col("chance").alias("in_suffix")), "suffix")
+    )
+    rest_ratio = (1 - F.sum(in_context)) / (1 - F.sum(in_suffix))
+    # The occurrences of a context times the Kullback-Leibler divergence from its suffix, in nats.
+    evidence = F.sum(count * F.log(in_context / in_suffix)) + (total - F.sum(count)) * F.log(rest_ratio)
+    contexts = shares.groupBy("context", "total").agg(
+        F.log10(rest_ratio).alias("backoff"), (evidence > divergence * F.count("*")).alias("is_state")
+    )
+    states = work.keep(contexts.filter("is_state"))
+    sequences = shares.join(states.drop("total"), "context", "left").select(
+        _extended_column("context", "word").alias("key"),
+        "context",
+        "word",
+        "suffix",
+        "count",
+        F.when(F.col("is_state"), in_context).otherwise(in_suffix).alias("chance"),
+        F.coalesce(F.log10(in_context / in_suffix) - F.col("backoff"), F.lit(0.0)).alias("step"),
+    )
+    return work.keep(sequences, replacing=shares), states
 
 
 def fit(
@@ -134,24 +224,35 @@ def fit(
     """Learn from every whole text, with one scan for the words and one for each depth.
 
     Words are cut at ASCII white space with A-Z lower-cased, a null text is empty, and repeated rows count again. A
-    sequence is frequent from ``min_count`` occurrences and ``min_share`` of all tokens. A context becomes a state if
-    it gains more than ``divergence`` nats of likelihood for each successor that it lists.
+    sequence is frequent from ``min_count`` occurrences, however large the corpus. A context becomes a state if it
+    gains more than ``divergence`` nats of likelihood for each successor that it lists.
+
+    ``min_share`` changes no score. Sequences with that share of all tokens are the head, which therefore has at most
+    1 / ``min_share`` of each length.
     """
     if not 0 < discount < 1 or min_share <= 0:
         raise ValueError("the discount must lie between 0 and 1, and the least share above 0")
     vocabulary = materialized(count_keys(documents, lambda texts: tokens_of(texts)[0]))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    head_count, count = max(min_count, min_share * total), F.col("count")
+    words = vocabulary.filter(count >= head_count).toArrow().sort_by("key")
+    tree = SuffixTree(total, distinct, pd.Index(words["key"].to_numpy()), words["count"].to_numpy())
 
-    def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = counted.filter(F.col("count") >= max(min_count, min_share * total)).toArrow().sort_by("key")
-        return table["key"].to_numpy(), table["count"].to_numpy()
-
-    keys, counts = frequent(vocabulary)
-    tree = SuffixTree(total, distinct, pd.Index(keys), counts)
-    while len(keys) and len(tree.levels) < max_depth:
-        keys, counts = frequent(count_keys(documents, tree.next_keys))
-        tree.grow(keys, counts, discount, divergence)
-    return LanguageModel(tree, vocabulary)
+    root = {"suffix": F.lit(0).cast("long"), "chance": (count + 0.5) / tree.mass}
+    sequences, head = vocabulary.filter(count >= min_count).withColumns(root), tree.words
+    gains = [vocabulary.limit(0).select("key", F.lit(0.0).alias("gain"))]
+    with Workspace(documents.sparkSession) as work:
+        while len(tree.levels) < max_depth and (frequent := Sieve.of(sequences)).cells.any():
+            counted = _count_successors(documents, len(tree.levels) + 1, frequent).filter(count >= min_count)
+            sequences, states = _tested(work, work.keep(counted), sequences, discount, divergence)
+            listed = sequences.filter(count >= head_count).select("context", "word", "step")
+            contexts = states.filter(F.col("total") >= head_count).select("context", "backoff")
+            head = tree.grow(head, listed.toArrow(), contexts.toArrow())
+            gains.append(sequences.filter(count < head_count).selectExpr("key", "step AS gain"))
+            gains.append(states.filter(F.col("total") < head_count).selectExpr("context AS key", "backoff AS gain"))
+        tail = materialized(union_all(gains).filter("gain != 0").groupBy("key").agg(F.sum("gain").alias("gain")))
+    tree.tail = Sieve.of(tail)
+    return LanguageModel(tree, vocabulary, tail)
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -161,8 +262,8 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     or empty text is just an end. Null and repeated ids keep their rows, and other columns are ignored. A model that
     learned from nothing gives every text 0.
 
-    A rare word's probability is its root probability times a factor that depends only on the state. So texts are read
-    once, and only their rare words are joined to the vocabulary. The words that would be hot keys are in the tree.
+    Texts are read once, and only their words and sequences outside the head are joined to the vocabulary and the tail.
+    Those that would be hot keys are in the head.
     """
     tree = model.tree
 
@@ -170,26 +271,29 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return F.coalesce(name, F.lit(0))
 
     with Workspace(documents.sparkSession) as work:
-        schema = "n_tokens long, log_counts double, gain double, rare array<long>"
+        schema = "n_tokens long, n_rare long, log_counts double, head_gain double, lookups array<long>"
         walked = numbered(work, annotate(documents, tree.describe, schema))
+        known = union_all([model.vocabulary, model.tail])
         found = (
-            walked.select("_row", F.explode("rare").alias("key"))
-            .join(model.vocabulary, "key")
+            walked.select("_row", F.explode("lookups").alias("key"))
+            .join(known.hint("shuffle_hash"), "key")
             .groupBy("_row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 0.5)).alias("found_log_counts"))
+            .agg(
+                F.count("count").alias("found"),
+                F.sum(F.log10(F.col("count") + 0.5)).alias("found_log_counts"),
+                F.sum("gain").alias("tail_gain"),
+            )
         )
         unknown = F.col("n_rare") - or_zero("found")
         log_counts = F.col("log_counts") + or_zero("found_log_counts") + unknown * float(np.log10(0.5))
         base_score = log_counts - F.col("n_tokens") * float(np.log10(tree.mass))
         return materialized(
-            walked.withColumn("n_rare", F.size("rare"))
-            .join(found, "_row", "left")
-            .select(
+            walked.join(found, "_row", "left").select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_tokens") - unknown).alias("n_known"),
                 F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
                 base_score.alias("base_score"),
-                (base_score + F.col("gain")).alias("score"),
+                (base_score + F.col("head_gain") + or_zero("tail_gain")).alias("score"),
             )
         )

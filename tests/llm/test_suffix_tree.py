@@ -47,6 +47,16 @@ def test_a_score_is_the_sum_over_its_tokens(spark, model):
     assert (found.n_tokens, found.n_known, found.score) == (8, 7, pytest.approx(expected))
 
 
+def test_the_size_of_the_head_changes_no_score(spark):
+    rows = [(number, " ".join(corpus.prose(number, 200, 60))) for number in range(60)]
+    docs = corpus.documents(spark, rows + [(100 + number, "once upon a time") for number in range(6)])
+    whole, split = (suffix_tree.fit(docs, min_share=share) for share in (1e-6, 0.005))
+    expected, found = (dict(tuples(suffix_tree.score(docs, learned), "doc_id", "score")) for learned in (whole, split))
+    assert found == pytest.approx(expected)
+    assert found[100] == pytest.approx(math.log10(6.5 / split.tree.mass * (5.1 / 6) ** 4))
+    assert whole.tail.isEmpty() and len(split.tree.words) < len(whole.tree.words)
+
+
 def test_odd_rows_and_no_rows(spark):
     docs, empty = corpus.documents(spark, corpus.ODD_ROWS), corpus.documents(spark, [])
     learned = suffix_tree.fit(docs)
