@@ -37,6 +37,8 @@ _LEAKS = (
 class Rules:
     """Any verbatim run of ``passage_words + stride - 1`` words holds a whole passage, and so is always retrieved.
 
+    A shorter item is also looked up in every window of its own length, so its verbatim copies are always found too.
+
     A candidate is a leak if it has ``min_overlap`` of the item's words in order, or ``min_run`` of them in a row, or
     the answer and ``answer_overlap`` of them, which must be a passage's worth. An item without an answer is taken to
     end in it, with its last ``answer_words`` words.
@@ -91,6 +93,12 @@ class _Index:
         self.terms = pd.Index(np.unique(np.concatenate([self.items.hashes, runs_of(self.items, 2)])))
         self.item, self.place, size = self._passages(self.items, 1)
         self.item_rows = self._rows(self._numbered(self.items), self.items.offsets[self.item] + self.place, size)
+        # By their length, the items that need not hold a whole passage of a text, each with the hash of its words.
+        self.short_items: dict[int, pd.DataFrame] = {}
+        for length in set(self.items.counts.tolist()) & set(range(1, rules.passage_words + rules.stride - 1)):
+            item = np.flatnonzero(self.items.counts == length)
+            hashes = runs_of(self.items, length)[self.items.offsets[item]]
+            self.short_items[length] = pd.DataFrame({"item": item, "hash": hashes})
 
     def _numbered(self, words: Words) -> np.ndarray:
         """The term number of each word, and of the pair that it starts; -1 for those that the benchmark lacks."""
@@ -153,6 +161,16 @@ class _Index:
         points = project(rows, self.vectors)
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
 
+    def _short_copies(self, words: Words) -> Iterator[list[int]]:
+        """The text, item and first word of the first verbatim copy of each short item in each text."""
+        for length, items in self.short_items.items():
+            hashes = runs_of(words, length)
+            at = np.flatnonzero(pd.Index(hashes).isin(items["hash"]))
+            text = np.searchsorted(words.offsets, at, side="right") - 1
+            windows = pd.DataFrame({"text": text, "start": at - words.offsets[text], "hash": hashes[at]})
+            copies = windows.drop_duplicates(["text", "hash"]).merge(items, on="hash")
+            yield from copies[["text", "item", "start"]].to_numpy().tolist()
+
     def _candidates(self, words: Words) -> dict[tuple[int, int, int], tuple[float, int]]:
         """By text, item and neighbourhood: the best cosine, and the word at which it has the item start."""
         text, place, rows = self.plausible(words, self.rules.stride)
@@ -166,6 +184,8 @@ class _Index:
             keys = zip(text[passage].tolist(), item.tolist(), (start // self.rules.passage_words).tolist())
             for key, value in zip(keys, zip(cosines[near[row], column].tolist(), start.tolist())):
                 found[key] = max(found.get(key, value), value)
+        for text, item, start in self._short_copies(words):
+            found[text, item, start // self.rules.passage_words] = (1.0, start)
         return found
 
     def describe(self, texts: pa.Array) -> list:

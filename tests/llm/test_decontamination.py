@@ -65,6 +65,17 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
     assert tuples(leaks.filter("doc_id = 3"), "overlap", "longest_run", "answer_found") == [(1.0, 18, True)]
 
 
+def test_short_items_are_found_at_every_place_in_longer_texts(spark):
+    items = [corpus.prose(2000 + number, 3 + number % 10, 500) for number in range(100)]
+    rows = [
+        (number, " ".join(corpus.prose(number, 20 + number // 100) + item + corpus.prose(number + 500, 20)))
+        for number, item in enumerate(items * 4)
+    ]
+    benchmark = spark.createDataFrame([(number, " ".join(item), None) for number, item in enumerate(items)], BENCHMARK)
+    leaks = decontamination.find_leaks(corpus.documents(spark, rows), benchmark)
+    assert set(tuples(leaks, "doc_id", "item_id", "overlap")) >= {(n, str(n % 100), 1.0) for n in range(400)}
+
+
 def test_odd_rows_and_no_rows(spark):
     item = " ".join(corpus.prose(7, 20))
     rows = [*corpus.ODD_ROWS, (None, item), (907, item), (950, f"{corpus.LONG_TEXT} {item}"), (None, item)]
