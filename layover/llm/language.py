@@ -3,20 +3,35 @@
 Each language has a tree of byte contexts up to a fixed order. A byte is coded in the longest context that has seen
 it, after an escape from each longer one (method C, with exclusion). The statistics are frozen after training, so a
 text's code length is exact and depends on nothing but the text.
+
+A byte's code length is a sum over the contexts and grams that it has in the tree. So a model that is too large for one
+executor is applied in parts, one scan for each, and nothing is pruned.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.llm.batches import annotate, count_keys, flat_bytes, offsets_of, owners, run_sums
-from layover.operators.frames import cached
+from layover.llm.batches import (
+    annotate,
+    as_lists,
+    count_keys,
+    flat_bytes,
+    named,
+    offsets_of,
+    owners,
+    readable,
+    run_sums,
+    unclashed,
+)
+from layover.operators.frames import Workspace, materialized
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -24,6 +39,11 @@ MAX_LANGUAGES = 1000
 _START = b"\xff"
 # A key is a language's number above the bytes of a context and of the symbol that follows.
 _GRAM_BITS = 48
+_ENTRY = ["lang", "length", "is_context", "gram"]
+# Code lengths that differ by less than this share are a tie.
+_ROUNDING = 1e-12
+_VERDICT = {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()}
+_VERDICT_SCHEMA = "lang_pred string, score double, bits_per_byte double"
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +57,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class _Level:
-    """The contexts of one order: the bits of each symbol seen in them, and the bits of escaping from them."""
+    """The contexts of one order with the bits of escaping from them, and what a symbol seen in them changes."""
 
     grams: pd.Index
     symbol_bits: np.ndarray
@@ -46,64 +66,108 @@ class _Level:
 
 
 class ContextTree:
-    """The frozen model of one language, from the counts of its longest contexts and their symbols."""
+    """The frozen model of one language, or a part of it, from its rows of ``_code_table``."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(self, entries: pd.DataFrame, order: int):
         self.levels: list[_Level] = []
-        shorter = None
         for length in range(order + 1):
-            own, which = np.unique(grams & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
-            seen = np.bincount(which, counts, len(own))
-            contexts, context = np.unique(own >> 8, return_inverse=True)
-            escapes = np.bincount(context, minlength=len(contexts))
-            totals = np.bincount(context, seen, len(contexts)) + escapes
-            shares = seen / totals[context]
-            # An escape rules this context's symbols out, so the shorter context spreads its mass over the others.
-            if shorter is None:
-                excluded = escapes / 256
-            else:
-                parent = self.levels[-1].grams.get_indexer(own & ((1 << 8 * length) - 1))
-                excluded = np.bincount(context, shorter[parent], len(contexts))
-            escape_bits = -np.log2(escapes / totals / (1 - excluded))
-            self.levels.append(_Level(pd.Index(own), -np.log2(shares), pd.Index(contexts), escape_bits))
-            shorter = shares
+            own = entries[entries["length"] == length]
+            grams, contexts = own[~own["is_context"]], own[own["is_context"]]
+            columns = [(pd.Index(rows["gram"]), np.append(rows["bits"], 0)) for rows in (grams, contexts)]
+            self.levels.append(_Level(*columns[0], *columns[1]))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The code length of the last byte of each gram after the others."""
+        """What these entries add to the 8 bits of the last byte of each gram."""
         bits = np.zeros(len(grams))
-        waiting = np.arange(len(grams))
-        for length, level in reversed(list(enumerate(self.levels))):
-            own = grams[waiting] & ((1 << 8 * (length + 1)) - 1)
-            gram = level.grams.get_indexer(own)
-            bits[waiting[gram >= 0]] += level.symbol_bits[gram[gram >= 0]]
-            waiting, context = waiting[gram < 0], level.contexts.get_indexer(own[gram < 0] >> 8)
-            bits[waiting[context >= 0]] += level.escape_bits[context[context >= 0]]
-        bits[waiting] += 8
+        for length, level in enumerate(self.levels):
+            own = grams & ((1 << 8 * (length + 1)) - 1)
+            bits += level.symbol_bits[level.grams.get_indexer(own)]
+            bits += level.escape_bits[level.contexts.get_indexer(own >> 8)]
         return bits
 
 
+def _trees(entries: DataFrame, names: Sequence[str], order: int) -> dict[str, ContextTree]:
+    table = entries.toArrow().to_pandas()
+    return {name: ContextTree(table[table["lang"] == number], order) for number, name in enumerate(names)}
+
+
 @dataclass
 class LanguageModels:
+    """The commonest part of each language's tree. The ``rest``, if any, is a table that is applied in ``parts``."""
+
     order: int
     trees: dict[str, ContextTree]
+    rest: DataFrame | None = None
+    parts: int = 0
+
+    def further_parts(self) -> Iterator["LanguageModels"]:
+        for part in range(self.parts):
+            entries = self.rest.filter(F.pmod(F.xxhash64(*_ENTRY), F.lit(self.parts)) == part)
+            yield LanguageModels(self.order, _trees(entries, list(self.trees), self.order))
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text (rows) in each language (columns)."""
+    def code_lengths(self, texts: pa.Array, plain_bits: int = 8) -> np.ndarray:
+        """The bits of each text (rows) in each language (columns), without what further parts add."""
         grams, offsets = _grams(texts, self.order)
         which, distinct = pd.factorize(grams)
-        lengths = [run_sums(tree.bits(distinct)[which], offsets) for tree in self.trees.values()]
+        lengths = [run_sums((plain_bits + tree.bits(distinct))[which], offsets) for tree in self.trees.values()]
         return np.array(lengths).reshape(len(self.trees), len(texts)).T
 
+    def added_bits(self, texts: pa.Array) -> list:
+        return [as_lists(self.code_lengths(texts, 0).ravel(), np.arange(len(texts) + 1) * len(self.trees))]
+
     def describe(self, texts: pa.Array) -> list:
         if not self.trees:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]
-        bits = self.code_lengths(texts)
-        least = bits.min(axis=1)
-        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.array(list(self.trees), object)[bits.argmin(axis=1)]
-        posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
-        per_byte = least / np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
-        return [np.where(lettered, best, UNDETERMINED), posterior * lettered, pa.array(per_byte, mask=~lettered)]
+        return _verdicts(texts, self.code_lengths(texts), list(self.trees))
+
+
+def _verdicts(texts: pa.Array, bits: np.ndarray, names: Sequence[str]) -> list:
+    least = bits.min(axis=1)
+    lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    best = np.array(names, object)[(bits <= least[:, None] * (1 + _ROUNDING)).argmax(axis=1)]
+    posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
+    per_byte = least / np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
+    return [np.where(lettered, best, UNDETERMINED), posterior * lettered, pa.array(per_byte, mask=~lettered)]
+
+
+def _last_bytes(name: str, count: str) -> Column:
+    return F.expr(f"{name} & (shiftleft(1L, 8 * ({count})) - 1)")
+
+
+def _endings(counted: DataFrame, order: int) -> DataFrame:
+    """Each key's ``gram`` for every ``length`` of context."""
+    lengths = counted.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(order))))
+    lang, gram = F.shiftright("key", _GRAM_BITS), _last_bytes("key", "length + 1")
+    return lengths.select(lang.alias("lang"), "length", gram.alias("gram"), "count")
+
+
+def _entries(grams: DataFrame, symbol_bits: Column, escape_bits: Column) -> DataFrame:
+    kinds = ((False, F.col("gram"), symbol_bits), (True, F.shiftright("gram", 8), escape_bits))
+    symbols, contexts = (
+        grams.select("lang", "length", F.lit(kind), gram, bits).toDF(*_ENTRY, "bits") for kind, gram, bits in kinds
+    )
+    return symbols.union(contexts.dropDuplicates(_ENTRY))
+
+
+def _code_table(work: Workspace, counted: DataFrame, order: int) -> DataFrame:
+    """From all counts: the ``bits`` that each context and each gram adds to a byte which has it.
+
+    A context adds its escape. A gram takes that back, and puts its own code in the place of the shorter context's.
+    """
+    # A context has at most 256 symbols.
+    context = Window.partitionBy("lang", "length", F.shiftright("gram", 8))
+    count, escapes, total = map(F.col, ("count", "escapes", "total"))
+    seen = _endings(counted, order).groupBy("lang", "length", "gram").agg(F.sum(count).alias("count"))
+    seen = seen.withColumn("escapes", F.count("*").over(context))
+    seen = work.keep(seen.withColumn("total", F.sum(count).over(context) + escapes))
+    shorter = seen.selectExpr("lang", "length + 1 AS length", "gram AS ending", "count AS was", "total AS was_of")
+    paired = seen.withColumn("ending", _last_bytes("gram", "length"))
+    paired = paired.join(shorter, ["lang", "length", "ending"], "left").fillna({"was": 1, "was_of": 256})
+    # An escape rules this context's symbols out, so the shorter context spreads its mass over the others.
+    excluded = F.sum("was").over(context) / F.col("was_of")
+    paired = paired.withColumn("escape_bits", -F.log2(escapes / total / (1 - excluded)))
+    symbol_bits = F.log2(F.col("was") / F.col("was_of")) - F.log2(count / total) - F.col("escape_bits")
+    return work.keep(_entries(paired, symbol_bits, F.col("escape_bits")))
 
 
 def _most_frequent(counted: DataFrame, allowance: int) -> DataFrame:
@@ -117,8 +181,8 @@ def _most_frequent(counted: DataFrame, allowance: int) -> DataFrame:
 def fit(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModels:
     """Count the byte contexts of every document that has a ``lang`` and a non-empty ``text``. Repeats count again.
 
-    ``max_grams`` bounds the model that goes to the executors. The languages share it equally, and one that has more
-    longest contexts and symbols than its share keeps the most frequent.
+    ``max_grams`` bounds what goes to the executors at once, and changes no result. The languages share it equally.
+    What one has beyond its most frequent longest grams stays a table, and costs ``identify`` further scans.
     """
     if not 1 <= order < _GRAM_BITS // 8:
         raise ValueError(f"the order must be from 1 to {_GRAM_BITS // 8 - 1}")
@@ -135,11 +199,15 @@ def fit(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Lan
         numbers = pc.index_in(langs, pa.array(names, langs.type)).to_numpy().astype(np.int64)
         return grams | (numbers << _GRAM_BITS)[owners(offsets)]
 
-    with cached(count_keys(labelled, keys_of, "lang")) as counted:
-        table = _most_frequent(counted, max_grams // len(names)).toArrow()
-    keys, counts = table["key"].to_numpy(), table["count"].to_numpy()
-    own = {name: keys >> _GRAM_BITS == number for number, name in enumerate(names)}
-    return LanguageModels(order, {name: ContextTree(keys[rows], counts[rows], order) for name, rows in own.items()})
+    with Workspace(documents.sparkSession) as work:
+        counted = work.keep(count_keys(labelled, keys_of, "lang"))
+        entries, allowance = _code_table(work, counted, order), max_grams // len(names)
+        if counted.groupBy(F.shiftright("key", _GRAM_BITS)).count().filter(F.col("count") > allowance).isEmpty():
+            return LanguageModels(order, _trees(entries, names, order))
+        first = work.keep(_entries(_endings(_most_frequent(counted, allowance), order).distinct(), F.lit(0), F.lit(0)))
+        rest = materialized(entries.join(first, _ENTRY, "left_anti"))
+        trees = _trees(entries.join(first, _ENTRY, "left_semi"), names, order)
+    return LanguageModels(order, trees, rest, -(-rest.count() // max_grams))
 
 
 def identify(documents: DataFrame, models: LanguageModels, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -149,4 +217,25 @@ def identify(documents: DataFrame, models: LanguageModels, keep: Sequence[str] =
     has no letter is ``und`` with a score of 0 and null bits, and so is every text if nothing was learned. Null and
     repeated ids pass through, and the new columns replace kept ones of their names.
     """
-    return annotate(documents, models.describe, "lang_pred string, score double, bits_per_byte double", keep)
+    if not models.parts:
+        return annotate(documents, replace(models, rest=None).describe, _VERDICT_SCHEMA, keep)
+    names, kept = list(models.trees), unclashed(keep, list(_VERDICT))
+
+    def judged(texts: pa.Array, added: pa.Array) -> pa.Array:
+        texts = readable(texts)
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+        verdicts = _verdicts(texts, 8 * sizes[:, None] + added.flatten().to_numpy().reshape(-1, len(names)), names)
+        return pa.StructArray.from_arrays(list(map(pa.array, verdicts, _VERDICT.values())), list(_VERDICT))
+
+    # The kept columns travel under plain names, and the text only once.
+    plain = {name: "text" if name == "text" else f"_{number}" for number, name in enumerate(kept)}
+    carried = [named(name).alias(own) for name, own in plain.items() if name != "text"]
+    rows = documents.select(*carried, F.col("text").cast("string"))
+    rows = rows.withColumn("bits", F.array_repeat(F.lit(0.0), len(names)))
+    with Workspace(documents.sparkSession) as work:
+        for part in chain([replace(models, rest=None)], models.further_parts()):
+            more = annotate(rows, part.added_bits, "more array<double>", rows.columns)
+            summed = more.withColumn("bits", F.zip_with("bits", "more", lambda bits, added: bits + added))
+            rows = work.keep(summed.drop("more"), replacing=rows)
+        found = rows.withColumn("verdict", F.arrow_udf(judged, _VERDICT_SCHEMA)("text", "bits"))
+        return materialized(found.select(*[F.col(own).alias(name) for name, own in plain.items()], "verdict.*"))

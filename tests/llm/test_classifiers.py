@@ -63,6 +63,17 @@ def test_a_bounded_model_keeps_the_frequent_contexts(spark):
     assert [len(tree.levels[-1].grams) for tree in models.trees.values()] == [4, 7]
 
 
+def test_a_bounded_model_codes_as_the_whole_one_does(spark):
+    rows = [(1, "abcd" * 50 + "efghijklmnop", "aa"), (2, "wxyz" * 50, "bb")]
+    texts = ["efghijklmnop", "abcd wxyz", "ponm 梦"]
+    docs = corpus.documents(spark, [*enumerate(texts), (3, None)])
+    models = language.fit(corpus.documents(spark, rows, "lang"), max_grams=30)
+    found = language.identify(docs, models, docs.columns)
+    expected = [min(textbook_bits([row[1]], text, 3) for row in rows) / len(text.encode()) for text in texts]
+    assert [bits for _, bits in tuples(found, "doc_id", "bits_per_byte")] == pytest.approx([*expected, None])
+    assert models.parts > 1 and "a.b" in found.columns and "Score" not in found.columns
+
+
 def test_held_out_languages(spark, sample):
     found = queries.language_predictions(spark, sample).join(queries.table(spark, sample, "documents"), "doc_id")
     assert found.filter("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
