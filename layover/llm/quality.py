@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from layover.llm.batches import annotate, as_lists
 from layover.llm.quality_features import NAMES, measure
-from layover.llm.tables import text_hash
+from layover.llm.tables import BROADCAST_KEYS, running_totals, text_hash
+from layover.operators.frames import Workspace
 
 # The score of a document that lies exactly on the line.
 PASS_SCORE = 0.3
@@ -98,14 +99,33 @@ def fit_preferences(
     return _fit_pairs(figures, winners, losers, penalty)
 
 
+def _best_cut(documents: DataFrame, labels: DataFrame, ranker: Ranker) -> float:
+    """The line between two neighbouring merits that misjudges the fewest of all labelled documents."""
+    texts, merit = documents.select("doc_id", "text"), F.col("merit")
+    # Texts are never shuffled: with many labels all are scored, and only their merits are joined.
+    if labels.count() <= BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    scored = classify(texts.withColumn("text_hash", text_hash()), ranker, keep=("doc_id", "text_hash"))
+    judged = scored.groupBy("doc_id").agg(F.min_by(merit, "text_hash").alias("merit")).join(labels, "doc_id")
+    with Workspace(documents.sparkSession) as work:
+        merits = work.keep(judged.groupBy("merit").agg(F.sum(2 * F.col("quality") - 1).alias("more_good")))
+        highest = merits.agg(F.max(merit)).first()[0]
+        lines = running_totals(work, merits, [merit], mistakes=F.col("more_good")).filter(merit < highest)
+        best = lines.agg(F.min(F.struct("mistakes", "merit"))).first()[0]
+        if best is None:
+            return highest
+        return (best.merit + merits.filter(merit > best.merit).agg(F.min(merit)).first()[0]) / 2
+
+
 def fit_labels(
     documents: DataFrame, labels: DataFrame, max_labels: int = 50_000, rivals: int = 4, penalty: float = 0.01
 ) -> Ranker:
     """Learn from a ``quality`` of 1 or 0 per ``doc_id``, by preferring good documents to bad ones.
 
-    At most ``max_labels`` labels are used, chosen by hash, and each gives about ``rivals`` pairs. The line is the
-    quantile of their merits that misjudges the fewest. Labels that are null, contradict each other or have no
-    document are ignored. Without both kinds nothing is learned, and every document passes.
+    The weights come from at most ``max_labels`` labels, chosen by hash, and each gives about ``rivals`` pairs. The
+    line is the quantile of the merits of all labelled documents that misjudges the fewest. Labels that are null,
+    contradict each other or have no document are ignored. Without both kinds nothing is learned, and every document
+    passes.
     """
     known = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     agreed = known.groupBy("doc_id").agg(F.avg("quality").alias("quality")).filter(F.col("quality").isin(0, 1))
@@ -117,10 +137,7 @@ def fit_labels(
     random = np.random.default_rng(0)
     sides = [random.permutation(np.resize(np.flatnonzero(side), rivals * len(good))) for side in (good, ~good)]
     ranker = _fit_pairs(figures, *sides, penalty)
-    merits = ranker.merits(figures)
-    mistakes = np.cumsum(np.where(good[np.argsort(merits, kind="stable")], 1, -1))[:-1]
-    reject_share = (mistakes.argmin() + 0.5) / (len(merits) - 1)
-    return replace(ranker, cut=float(np.quantile(merits, reject_share)))
+    return replace(ranker, cut=_best_cut(documents, agreed, ranker))
 
 
 def cut_at_quantile(documents: DataFrame, ranker: Ranker, reject_share: float) -> Ranker:

@@ -96,6 +96,16 @@ def test_preferences_order_unseen_documents_and_a_quantile_draws_the_line(spark)
     assert unseen.score.rank().corr(unseen.doc_id) < -0.95 and abs((found.predicted == 0).sum() - 15) <= 1
 
 
+def test_the_line_misjudges_the_fewest_of_all_labels_and_not_of_the_sample(spark):
+    # Made-up texts, corrupted on purpose with more and more noise.
+    rows = [(noise, " ".join(corpus.prose(noise, 100)) + " $#" * noise) for noise in range(200)]
+    labels = spark.createDataFrame([(noise, int(noise < 90)) for noise, _ in rows], "doc_id long, quality int")
+    docs = corpus.documents(spark, rows)
+    found = quality.classify(docs, quality.fit_labels(docs, labels, max_labels=10)).join(labels, "doc_id").toPandas()
+    fewest = min(((found.merit >= cut) != found.quality).sum() for cut in found.merit)
+    assert (found.predicted != found.quality).sum() == fewest
+
+
 def test_quality_of_odd_rows_and_without_labels(spark):
     docs = corpus.documents(spark, corpus.ODD_ROWS)
     labels = [(900, 0), (904, 0), (906, 1), (906, 1), (907, 1), (905, 0), (905, 1), (None, 1), (903, None), (5, 0)]
