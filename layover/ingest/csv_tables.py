@@ -4,64 +4,96 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layover import schemas
 from layover.functions.times import bucket
 from layover.functions.values import named
 from layover.ingest import layout
+from layover.ingest.layout import Root, below
 from layover.operators.frames import cached, concurrently, spread
-from layover.sources import csv_files
+from layover.sources import csv_files, large_files
 
 log = logging.getLogger(__name__)
 
 # So many blocks of one file stay together. A larger file is parsed and written by several tasks.
 BLOCKS_PER_TASK = 128
 
+# The standard columns of each table, in lower case.
+STANDARD_COLUMNS = {
+    **{table: schema.names for table, schema in schemas.SCHEDULES.items()},
+    layout.WEATHER: ["station", "name", "date"],
+}
+
+# Gets the number of ``records`` that are loaded from each block, with its ``table_name`` and ``modified_at``.
+Tally = Callable[[DataFrame], object]
+
+
+def has_header() -> Column:
+    """Whether a file's own first line shows it to be a header.
+
+    It does if it names a standard column of its table, or has no digit: records have ids, times or measures.
+    """
+    standard = F.lit([f"{table}/{name}" for table, names in STANDARD_COLUMNS.items() for name in names])
+    own = F.transform("names", lambda name: F.concat_ws("/", "table_name", F.lower(F.trim(name))))
+    return F.arrays_overlap(standard, own) | ~F.array_join("names", ",").rlike("[0-9]")
+
 
 def write_tables(
-    files: DataFrame, root: str, partition: str, write: Callable[[str, DataFrame], None], keep: Sequence[str] = ()
+    files: DataFrame,
+    root: Root,
+    partition: str,
+    write: Callable[[str, DataFrame], None],
+    keep: Sequence[str] = (),
+    tally: Tally | None = None,
 ) -> None:
     """Parse files that have a ``table_name`` and a partition value, and pass each table's records to ``write``.
 
     The files are scanned once. Their text is shuffled in blocks, by partition, so that the records come out of the
-    parser grouped for writing and are not shuffled again. Tables without records are not written. Files whose
-    headers would give a table too many columns go to the quarantine below the root, and the others still load.
+    parser grouped for writing and are not shuffled again. Tables without records are not written.
+
+    A file that :func:`has_header` always loads, whatever the others hold. So do the rest, unless their first lines
+    would give a table thousands of columns; then they go to the quarantine below the root.
 
     Each record gets its file's partition value and the columns to ``keep``, in place of any cells of those names.
     """
     carried = [*keep, partition]
-    blocks = csv_files.blocks(spread(files.select("table_name", *carried, "content"))).filter(
-        F.col("lines").rlike(r"[^\r\n]")
-    )
+    landed_at = ["modified_at"] if tally else []
+    described = large_files.in_pieces(files).select("table_name", *carried, *landed_at, "content")
+    blocks = csv_files.blocks(spread(described)).filter(F.col("lines").rlike(r"[^\r\n]"))
+
+    def set_aside(table: str) -> None:
+        log.warning("setting aside files of %s that seem to have no header", table)
+        strays = blocks.filter((F.col("table_name") == table) & ~has_header())
+        strays.write.mode("append").parquet(below(root, f"{layout.QUARANTINE}/csv_{table}"))
 
     def write_one(table: str, names: list[str]) -> None:
-        own = blocks.filter(F.col("table_name") == table)
-        if table in overfull:
-            strays = own.filter(~csv_files.has_only(names))
-            log.warning("setting aside files of %s that seem to have no header", table)
-            strays.write.mode("append").parquet(f"{root}/{layout.QUARANTINE}/csv_{table}")
-            own = own.filter(csv_files.has_only(names))
-        if not names:
-            return
+        own = accepted.filter(F.col("table_name") == table)
         grouped = own.withColumn("piece", bucket("block", BLOCKS_PER_TASK)).hint("rebalance", partition, "piece")
         columns = [name for name in names if name.lower() not in carried]
         write(table, csv_files.read_columns(grouped, columns, keep=carried, ignore_case=True))
 
     with cached(blocks):
-        tables, overfull = csv_files.column_names(blocks, "table_name")
-        concurrently(files.sparkSession, [partial(write_one, *table) for table in tables.items()])
+        tables, overflowing = csv_files.column_names(blocks, "table_name", has_header())
+        accepted = blocks.filter(has_header() | ~F.col("table_name").isin(*overflowing)) if overflowing else blocks
+        actions = [partial(write_one, table, names) for table, names in tables.items() if names]
+        actions += [partial(set_aside, table) for table in overflowing]
+        if tally:
+            records = csv_files.record_count().alias("records")
+            actions.append(partial(tally, accepted.select("table_name", "modified_at", records)))
+        concurrently(files.sparkSession, actions)
 
 
-def append_tables(files: DataFrame, root: str, partition: str, keep: Sequence[str] = ()) -> None:
+def append_tables(
+    files: DataFrame, root: Root, partition: str, keep: Sequence[str] = (), tally: Tally | None = None
+) -> None:
     """Append the records of the files to their tables below the root."""
-    write_tables(
-        files,
-        root,
-        partition,
-        lambda table, rows: rows.write.mode("append").partitionBy(partition).parquet(f"{root}/{table}"),
-        keep,
-    )
+
+    def append(table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(partition).parquet(below(root, table))
+
+    write_tables(files, root, partition, append, keep, tally)
 
 
 def as_cells(table: DataFrame, partition: str) -> DataFrame:

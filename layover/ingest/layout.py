@@ -1,5 +1,7 @@
 """Where the raw tables lie below their root, and how they are partitioned."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,11 +16,23 @@ QUARANTINE = "quarantine"
 # The column of the weather table that says when a record's file was modified, in microseconds since 1970.
 FILE_TIME = "_file_modified_micros"
 
+# Where a job writes: below a folder, or wherever a function puts each table, as for a batch of a versioned lake.
+Root = str | Callable[[str], str]
+
+
+def below(root: Root, table: str) -> str:
+    return root(table) if callable(root) else f"{root}/{table}"
+
 
 def feed_table(feed: str) -> str:
     return f"realtime_gtfs/{feed}"
 
 
+def stored_name(table: str) -> str:
+    """The path of any landed or raw table below its root."""
+    return feed_table(table) if table in schemas.FEEDS else table
+
+
 # Every raw table with its partition column, if it has one.
 PARTITIONS = {
     **dict.fromkeys(schemas.SCHEDULES, "partition_date"),

@@ -1,7 +1,7 @@
 """Load dated folders of GTFS schedule files into one raw table per file name, versioned by ``partition_date``."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +46,14 @@ def _report_missing(files: DataFrame, tables: Sequence[str]) -> None:
         log.warning("skipping %s.txt in %d snapshot folders that lack it, such as %s", table, count, example)
 
 
-def load_history(files: DataFrame, root: str, tables: Sequence[str] = TABLES) -> None:
+def load_history(
+    files: DataFrame, root: layout.Root, tables: Sequence[str] = TABLES, tally: csv_tables.Tally | None = None
+) -> None:
     """Append every landed snapshot to the tables below the root. Missing files are reported and skipped.
 
     Nothing is checked against what the tables hold, so a second run appends everything again.
     """
-    load = partial(csv_tables.append_tables, landing.schedule_files(files, tables), root, PARTITION)
+    load = partial(csv_tables.append_tables, landing.schedule_files(files, tables), root, PARTITION, tally=tally)
     concurrently(files.sparkSession, [load, partial(_report_missing, files, tables)])
 
 
@@ -62,6 +64,14 @@ def stored_versions(spark: SparkSession, path: str) -> set[str]:
     return set(layout.partition_values(spark, path, PARTITION)) - unfinished
 
 
+def new_version_files(files: DataFrame, stored: Mapping[str, Iterable[str]]) -> DataFrame:
+    """The files in dated snapshots of the given tables, apart from the versions that each has ``stored``."""
+    is_stored = F.concat_ws("/", "table_name", PARTITION).isin(
+        [f"{table}/{version}" for table, versions in stored.items() for version in versions]
+    )
+    return landing.schedule_files(files, stored).filter(landing.is_dated() & day(PARTITION).isNotNull() & ~is_stored)
+
+
 def load_new_versions(files: DataFrame, root: str, tables: Sequence[str] = TABLES) -> dict[str, set[str]]:
     """Load the dated snapshots that each table lacks, and return the versions that it gained.
 
@@ -70,12 +80,7 @@ def load_new_versions(files: DataFrame, root: str, tables: Sequence[str] = TABLE
     """
     spark = files.sparkSession
     before = {table: stored_versions(spark, f"{root}/{table}") for table in tables}
-    is_stored = F.concat_ws("/", "table_name", PARTITION).isin(
-        [f"{table}/{version}" for table, versions in before.items() for version in versions]
-    )
-    new_files = landing.schedule_files(files, tables).filter(
-        landing.is_dated() & day(PARTITION).isNotNull() & ~is_stored
-    )
+    new_files = new_version_files(files, before)
     landed = new_files.select("table_name", PARTITION).distinct().collect()
 
     def write(table: str, rows: DataFrame) -> None:

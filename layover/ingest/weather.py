@@ -28,7 +28,7 @@ def _report_skipped(files: DataFrame) -> None:
         log.warning("skipping %d weather files that are not CSV, such as %s", skipped, example)
 
 
-def load_history(files: DataFrame, root: str) -> None:
+def load_history(files: DataFrame, root: layout.Root) -> None:
     """Append every landed archive to the ``weather`` table below the root, partitioned by the year in its name.
 
     Other files in a weather folder are reported and skipped. A second run appends everything again. Each record keeps
@@ -82,22 +82,9 @@ def of_first_runs(rows: DataFrame) -> DataFrame:
     return with_run.join(first_runs, ["station", "date", "run_date"], "left_semi").select(*rows.columns)
 
 
-def _with_key(responses: DataFrame) -> DataFrame:
-    """Add what tells one ``response`` from another, without its body."""
-    others = [name for name in schemas.WEATHER_RESPONSES.names if name != "content"]
-    return responses.withColumn("response", F.struct(*others, F.xxhash64("content").alias("body")))
-
-
-def checked_records(responses: DataFrame) -> DataFrame:
-    """All records and failures of the responses, each with the key of its ``response``."""
-    return weather_service.records(_with_key(responses), ["response", "fetched_at"])
-
-
-def troubled_responses(responses: DataFrame, records: DataFrame) -> DataFrame:
-    """The quarantine table: each body that has something to reject, once, with the list of its ``rejects``."""
-    listed = F.sort_array(F.collect_set(F.struct("record_index", "reason"))).alias("rejects")
-    troubled = records.filter(F.isnotnull("reason")).groupBy("response").agg(listed)
-    return _with_key(responses).join(troubled, "response").select(*schemas.WEATHER_RESPONSES.names, "rejects")
+def troubled_responses(checked: DataFrame) -> DataFrame:
+    """The quarantine table: each checked response that has something to reject, with the list of its ``rejects``."""
+    return checked.filter(F.size("rejects") > 0).select(*schemas.WEATHER_RESPONSES.names, "rejects")
 
 
 def load_daily(
@@ -113,15 +100,15 @@ def load_daily(
 
     Runs overlap, so by default a day is stored once for each run that fetched it. With ``skip_stored`` a station's
     day is stored only by the first run that has it, and a repeated run writes nothing. Failed responses and bad
-    records never stop the load; they go to the ``quarantine`` table if one is named.
+    records never stop the load; they go to the ``quarantine`` table if one is named. Each body is read once.
     """
     responses = backfill_responses(responses, run_dates, days, stations)
-    with cached(checked_records(responses)) as records:
-        rows = observation_rows(records)
+    with cached(weather_service.checked(responses)) as checked:
+        rows = checked.select(F.inline("records"), F.col("fetched_at").alias("ingestion_time"))
         if skip_stored:
             writes = [partial(tables.append_new, of_first_runs(rows), path, ["station", "date"], "date")]
         else:
             writes = [partial(tables.append_partitioned, rows, path, "date")]
         if quarantine:
-            writes.append(partial(tables.append, troubled_responses(responses, records), quarantine))
+            writes.append(partial(tables.append, troubled_responses(checked), quarantine))
         return concurrently(responses.sparkSession, writes)[0]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from layover.ingest import layout, realtime, schedules, weather
+from layover.ingest.layout import Root, below
 from layover.lake import Lake
 from layover.operators.frames import concurrently, union_all
 from layover.plans.progress import Progress
@@ -16,22 +17,22 @@ from layover.sinks.tables import read_table
 from layover.streaming.control import EVERY_MINUTE, Trigger, start_batches
 
 
-def _load_polls(polls: DataFrame, feed: str, root: str) -> None:
-    path, quarantine = f"{root}/{layout.feed_table(feed)}", f"{root}/{layout.QUARANTINE}/{feed}"
+def _load_polls(polls: DataFrame, feed: str, root: Root) -> None:
+    path, quarantine = below(root, layout.feed_table(feed)), below(root, f"{layout.QUARANTINE}/{feed}")
     realtime.load_feed(polls, feed, path, quarantine=quarantine)
 
 
-def _load_feed(feed: str, landed: Lake, root: str) -> None:
+def _load_feed(feed: str, landed: Lake, root: Root) -> None:
     _load_polls(landed.table("feed_polls"), feed, root)
 
 
-def _load_daily_weather(landed: Lake, root: str, stations: Iterable[str] | None = None) -> None:
-    path, quarantine = f"{root}/{layout.DAILY_WEATHER}", f"{root}/{layout.QUARANTINE}/daily_weather"
+def _load_daily_weather(landed: Lake, root: Root, stations: Iterable[str] | None = None) -> None:
+    path, quarantine = below(root, layout.DAILY_WEATHER), below(root, f"{layout.QUARANTINE}/daily_weather")
     weather.load_daily(landed.table("weather_responses"), path, quarantine=quarantine, stations=stations)
 
 
 # Each job reads landed tables and appends to raw tables below a root.
-JOBS: dict[str, Callable[[Lake, str], None]] = {
+JOBS: dict[str, Callable[[Lake, Root], None]] = {
     "schedule_history": lambda landed, root: schedules.load_history(landed.table("landed_files"), root),
     "weather_history": lambda landed, root: weather.load_history(landed.table("landed_files"), root),
     "daily_weather": _load_daily_weather,

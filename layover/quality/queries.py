@@ -11,7 +11,7 @@ from layover.quality import landed, raw_tables, schedules
 from layover.quality.conformance.check import all_findings
 from layover.sinks.folders import work_folder
 from layover.sinks.tables import replace_partitions
-from layover.sources import feeds
+from layover.sources import feeds, weather_service
 
 
 def _realtime_tables(lake: Lake) -> dict[str, DataFrame]:
@@ -45,7 +45,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine weather responses and records that cannot be loaded with their body, and list them with the reason."""
     responses = Lake(spark, data_dir).table("weather_responses")
-    troubled = weather.troubled_responses(responses, weather.checked_records(responses))
+    troubled = weather.troubled_responses(weather_service.checked(responses))
     dated = troubled.withColumn("run_date", weather.run_date())
     stored = replace_partitions(dated, work_folder(spark, "weather-quarantine"), "run_date")
     stored = stored.select("*", F.inline("rejects"))

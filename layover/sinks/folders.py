@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -66,6 +67,26 @@ class Location:
         stream.write(text.encode())
         stream.close()
 
+    def create(self, text: str) -> bool:
+        """Write a small file unless it exists, and say whether this call wrote it."""
+        try:
+            stream = self._files.create(self._path, False)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+        stream.write(text.encode())
+        stream.close()
+        return True
+
+    def read(self, most: int | None = None) -> bytes:
+        """The bytes of a small file, or at ``most`` so many from the start of any."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
+        finally:
+            stream.close()
+
     def move_into(self, target: Location) -> None:
         """Move this folder's content into another, replacing nothing. It can be repeated after an interruption."""
         if not target.exists():

@@ -66,13 +66,21 @@ def blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     )
 
 
+def _lines() -> Column:
+    return F.split(F.replace(F.concat("lines", F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def record_count() -> Column:
+    """The number of :func:`records` in a block."""
+    return F.size(F.array_remove(_lines(), ""))
+
+
 def records(file_blocks: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
     """One row per record, with its ``text``, its ``cells`` and its ``line`` within the block, counted from 0."""
-    lines = F.split(F.replace(F.concat("lines", F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
     kept = file_blocks.select(*keep, "lines")
     carried = kept.columns[:-1]
     return (
-        kept.select(*carried, F.posexplode(lines).alias("line", "text"))
+        kept.select(*carried, F.posexplode(_lines()).alias("line", "text"))
         .filter(F.col("text") != "")
         .withColumn("cells", cells("text"))
     )
@@ -90,38 +98,35 @@ def read_columns(
     return placed.select(*values, *keep)
 
 
-def column_names(file_blocks: DataFrame, group: str, most: int = 10_000) -> tuple[Mapping[str, list[str]], set[str]]:
-    """The union of the headers in each group of files, in about the files' order, and the groups with too many names.
+def column_names(
+    file_blocks: DataFrame, group: str, has_header: Column, most: int = 10_000
+) -> tuple[Mapping[str, list[str]], set[str]]:
+    """The union of the headers in each group of files, in about the files' order, and the groups that overflow.
 
-    Spark takes names that differ only in case for one column, so these get their commonest spelling. More than
-    ``most`` names in a group mean that some files have no header, and their first records were read as names. Such a
-    group keeps only the names that are more frequent than the first one that does not fit.
+    Spark takes names that differ only in case for one column, so these get their commonest spelling. The names of a
+    file that surely ``has_header`` always count. Those of the other files count too, unless they add more than
+    ``most`` to a group. Then they were records and not names, and the group overflows.
     """
     spellings = (
-        file_blocks.select(group, F.posexplode("names").alias("position", "name"))
+        file_blocks.withColumn("is_sure", has_header)
+        .select(group, "is_sure", F.posexplode("names").alias("position", "name"))
         .groupBy(group, "name")
-        .agg(F.count("*").alias("uses"), F.sum("position").alias("position"))
+        .agg(F.count("*").alias("uses"), F.sum("position").alias("position"), F.max("is_sure").alias("is_sure"))
     )
     found = (
         spellings.groupBy(group, F.lower("name"))
         .agg(
             F.min_by("name", F.struct(-F.col("uses"), "name")).alias("name"),
-            F.sum("uses").alias("uses"),
             (F.sum("position") / F.sum("uses")).alias("position"),
+            F.max("is_sure").alias("is_sure"),
         )
-        .withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(F.desc("uses"), "name")))
-        .filter(F.col("rank") <= most + 1)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(group, "is_sure").orderBy("name")))
+        .filter(F.col("is_sure") | (F.col("rank") <= most + 1))
         .collect()
     )
-    too_rare = {row[group]: row["uses"] for row in found if row["rank"] > most}
+    overflowing = {row[group] for row in found if not row["is_sure"] and row["rank"] > most}
     names: dict[str, list[str]] = {row[group]: [] for row in found}
     for row in sorted(found, key=lambda row: (row["position"], row["name"])):
-        if row["uses"] > too_rare.get(row[group], 0):
+        if row["is_sure"] or row[group] not in overflowing:
             names[row[group]].append(row["name"])
-    return names, set(too_rare)
-
-
-def has_only(names: Sequence[str]) -> Column:
-    """Whether all ``names`` of a block are among these, whatever their case."""
-    allowed = F.split(F.lower(F.lit("\n".join(names))), "\n")
-    return F.forall("names", lambda name: F.array_contains(allowed, F.lower(name)))
+    return names, overflowing

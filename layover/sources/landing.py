@@ -16,16 +16,22 @@ from layover.sinks.folders import Location
 SNAPSHOT_PREFIX = "GTFS"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A larger file is never read as one value.
+WHOLE_BYTES = 32 << 20
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder as a landed table. The folder itself is their ROOT."""
+
+def read_files(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """The files below a folder as a landed table. The folder itself is their ROOT.
+
+    A file of more than ``whole_bytes`` has no ``content``, and says instead where it lies ``unread``. The loads read
+    such a file by byte ranges, in many tasks.
+    """
     parent = Location(spark, folder).qualified().rsplit("/", 1)[0]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.substr("path", F.lit(len(parent) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    named = [F.substr("path", F.lit(len(parent) + 2)).alias("path"), F.col("modificationTime").alias("modified_at")]
+    unread = F.struct("path", F.col("_metadata.file_path").alias("uri")).alias("unread")
+    small, large = files.filter(F.col("length") <= whole_bytes), files.filter(F.col("length") > whole_bytes)
+    return small.select(*named, "content").unionByName(large.select(*named, unread), allowMissingColumns=True)
 
 
 def read_feed_files(spark: SparkSession, folder: str, feed: str, stream: bool = False) -> DataFrame:

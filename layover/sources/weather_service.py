@@ -60,6 +60,44 @@ def with_results(responses: DataFrame) -> DataFrame:
     return with_computed(read, results=results).drop("_variant", "_text")
 
 
+def _failure() -> Column:
+    """Why a response that has its ``results`` gives no records, if so."""
+    return F.when(~succeeded(), "status").when(F.isnull("results"), "malformed")
+
+
+def _fields(record: Column) -> dict[str, Column]:
+    return {
+        "station": _string(record["station"]),
+        "datatype": _string(record["datatype"]),
+        "value": number(record["value"]),
+        "date": observation_date(record["date"]),
+    }
+
+
+def checked(responses: DataFrame) -> DataFrame:
+    """Each response with the list of its good ``records``, typed, and that of its ``rejects``.
+
+    A reject has a ``record_index``, which is -1 for the response as a whole, and a ``reason``. Only a response with
+    rejects keeps its ``content``. Nothing is shuffled or joined, so one scan serves the table and its quarantine.
+    """
+    names = list(_fields(F.col("record")))
+
+    def typed(record: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in _fields(record).items()])
+
+    def flaw(record: Column) -> Column:
+        return F.coalesce(*[F.when(record[name].isNull(), name) for name in names])
+
+    def reject(index: Column, reason: Column) -> Column:
+        return F.when(reason.isNotNull(), F.struct(index.alias("record_index"), reason.alias("reason")))
+
+    parsed = with_computed(with_results(spread(responses)), records=F.when(succeeded(), F.transform("results", typed)))
+    bad_records = F.transform("records", lambda record, index: reject(index, flaw(record)))
+    rejects = F.array_compact(F.coalesce(bad_records, F.array(reject(F.lit(WHOLE_PAYLOAD), _failure()))))
+    judged = with_computed(parsed, records=F.filter("records", lambda record: flaw(record).isNull()), rejects=rejects)
+    return judged.withColumn("content", F.when(F.size("rejects") > 0, F.col("content"))).drop("results")
+
+
 def records(responses: DataFrame, keep: Sequence[str], with_text: bool = False) -> DataFrame:
     """Every record of the responses, typed, with its ``record_index`` and the ``reason`` to reject it, if any.
 
@@ -67,19 +105,13 @@ def records(responses: DataFrame, keep: Sequence[str], with_text: bool = False)
     value and the date as they were sent.
     """
     parsed = with_results(spread(responses.select(*dict.fromkeys([*keep, "status_code", "content"]))))
-    failure = F.when(~succeeded(), "status").when(F.isnull("results"), "malformed")
     exploded = parsed.select(
         *keep,
-        failure.alias("failure"),
+        _failure().alias("failure"),
         F.posexplode_outer(F.when(succeeded(), F.col("results"))).alias("record_index", "record"),
     ).filter(F.isnotnull("failure") | F.isnotnull("record_index"))
 
-    fields = {
-        "station": _string(F.col("record.station")),
-        "datatype": _string(F.col("record.datatype")),
-        "value": number("record.value"),
-        "date": observation_date("record.date"),
-    }
+    fields = _fields(F.col("record"))
     reason = F.coalesce("failure", *[F.when(F.isnull(name), name) for name in fields])
     index = F.coalesce("record_index", F.lit(WHOLE_PAYLOAD))
     texts = [F.col(f"record.{name}").alias(f"{name}_text") for name in ("value", "date") if with_text]

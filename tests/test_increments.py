@@ -10,6 +10,7 @@ from layover.operators.frames import Workspace
 from layover.operators.snapshots import Snapshots
 from layover.plans import cleaned_layer, raw_layer
 from layover.sinks.folders import Location
+from layover.sources import weather_service
 from tests import support
 from tests.support import tuples
 
@@ -52,6 +53,23 @@ def test_files_without_a_header_do_not_stop_the_others_and_the_commonest_spellin
     assert spark.read.parquet(str(tmp_path / "quarantine/csv_stops")).count() == 201
 
 
+def test_a_file_with_a_real_header_loads_whatever_the_others_hold(spark, tmp_path):
+    good = ["stop_id,level2\na,rare", "code,label\nb,unheard of"]
+    headless = [",".join(f"{file}.{cell}" for cell in range(50)) + "\nx" for file in range(201)]
+    rows = [("stops", "1", text.encode()) for text in good + headless]
+    files = spark.createDataFrame(rows, "table_name string, p string, content binary")
+    csv_tables.append_tables(files, str(tmp_path), "p")
+    stops = spark.read.parquet(str(tmp_path / "stops")).select("stop_id", "level2", "code", "label")
+    assert tuples(stops) == [("a", "rare", None, None), (None, None, "b", "unheard of")]
+    assert spark.read.parquet(str(tmp_path / "quarantine/csv_stops")).count() == 201
+
+
+def test_the_weather_quarantine_needs_one_scan_and_no_join(spark, sample):
+    checked = weather_service.checked(Lake(spark, sample).table("weather_responses"))
+    plan = support.plan(weather.troubled_responses(checked))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
 def test_two_periods_load_what_one_run_does(spark, sample, tmp_path):
     midnight = datetime(2025, 3, 18, tzinfo=UTC)
     periods = {"before": Lake(spark, sample, until=midnight), "after": Lake(spark, sample, since=midnight)}
