@@ -1,5 +1,7 @@
 """Dates and hours of instants. None of them depends on the time zone of the Spark session."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ def bucket(value: ColumnOrName, width: int) -> Column:
     return F.floor(column(value) / width)
 
 
+def instant_value(value: datetime) -> Column:
+    """A constant instant, exact to the microsecond in any year."""
+    return F.timestamp_micros(F.lit((value - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)))
+
+
+def instant_at(micros: int) -> datetime:
+    """The instant so many microseconds after the start of 1970."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(bucket(F.unix_seconds(instant), DAY).cast("int"))
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover import schemas, settings
-from layover.clean import positions, predictions, timetable, weather
+from layover.clean import positions, predictions, shapes, timetable, weather
 from layover.functions.times import utc_date
 from layover.ingest import layout
+from layover.operators.frames import empty
 from layover.operators.snapshots import Versioned
 from layover.sinks.folders import Location
 from layover.sinks.tables import read_table
+from layover.sinks.versions import Contents, Versions
 
 # When each row of a landed table came.
 LANDED_AT = {"feed_polls": "fetched_at", "weather_responses": "fetched_at", "landed_files": "modified_at"}
@@ -26,6 +28,9 @@ class Lake:
 
     With ``since`` or ``until``, the landed tables show only what came from the one instant up to, and without, the
     other. With ``cleaned``, fixes and stop events are read from that cleaned layer instead of being derived again.
+
+    A folder with versions is read as of the one that is latest when the handle is made, so all its tables agree
+    whatever is published meanwhile. ``contents`` chooses another version, or any of its batches.
     """
 
     def __init__(
@@ -35,29 +40,41 @@ class Lake:
         since: datetime | None = None,
         until: datetime | None = None,
         cleaned: str | None = None,
+        contents: Contents | None = None,
     ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.since, self.until, self.cleaned = since, until, cleaned
+        versions = Versions(spark, folder)
+        self.contents = contents or (versions.at() if versions.exists() else None)
 
     def path(self, name: str) -> str:
+        if self.contents:
+            raise ValueError(f"the folder of {name} may hold unpublished batches; a versioned lake is read by table")
         exported = self.folder / f"{name}.parquet"
-        ingested = self.folder / (layout.feed_table(name) if name in schemas.FEEDS else name)
-        return exported.uri if exported.exists() else ingested.uri
+        return exported.uri if exported.exists() else (self.folder / layout.stored_name(name)).uri
 
     def has(self, name: str) -> bool:
+        if self.contents:
+            return self.contents.has(layout.stored_name(name))
         return Location(self.spark, self.path(name)).exists()
 
     def table(self, name: str) -> DataFrame:
         """A landed or raw table, read with its fixed schema."""
         schema = schemas.TABLES[name]
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        if self.contents:
+            rows = self.contents.read(layout.stored_name(name), schema)
+        else:
+            rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
         if name in LANDED_AT and self.since:
             rows = rows.filter(F.col(LANDED_AT[name]) >= self.since)
         if name in LANDED_AT and self.until:
             rows = rows.filter(F.col(LANDED_AT[name]) < self.until)
         return rows
 
+    def _optional(self, name: str) -> DataFrame:
+        return self.table(name) if self.has(name) else empty(self.spark, schemas.TABLES[name])
+
     def _stored(self, name: str, derived: DataFrame) -> DataFrame:
         if self.cleaned and Location(self.spark, f"{self.cleaned}/{name}").exists():
             return read_table(self.spark, f"{self.cleaned}/{name}", derived.schema)
@@ -87,6 +104,14 @@ class Lake:
     def calendar_exceptions(self) -> Versioned:
         return Versioned(self.table("calendar_dates"), timetable.calendar_exceptions)
 
+    @cached_property
+    def shape_points(self) -> Versioned:
+        return Versioned(self._optional("shapes"), shapes.points)
+
+    @cached_property
+    def trip_shapes(self) -> Versioned:
+        return Versioned(self._optional("trip_shapes"), shapes.trip_shapes)
+
     @cached_property
     def service_days(self) -> DataFrame:
         return timetable.service_days(self.calendar, self.calendar_exceptions)
@@ -113,7 +138,10 @@ class Lake:
     def archive_days(self) -> DataFrame:
         if self.has("landed_files"):
             return weather.archive_days(weather.landed_archives(self.table("landed_files")))
-        raw = layout.read_csv_table(self.spark, self.path(layout.WEATHER), "partition_year")
+        if self.contents:
+            raw = self.contents.read_text(layout.WEATHER, "partition_year")
+        else:
+            raw = layout.read_csv_table(self.spark, self.path(layout.WEATHER), "partition_year")
         return weather.archive_days(weather.loaded_archives(raw))
 
     @cached_property

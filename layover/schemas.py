@@ -92,6 +92,14 @@ SCHEDULES = {
     "calendar_dates": _schedule("service_id", "date", "exception_type"),
 }
 
+# The street lines that trips follow. They are versioned like the schedule tables, but come typed.
+SHAPES = {
+    "shapes": _table(
+        shape_id=LONG, shape_pt_sequence=LONG, shape_pt_lat=DoubleType(), shape_pt_lon=DoubleType(), partition_date=TEXT
+    ),
+    "trip_shapes": _table(trip_id=TEXT, shape_id=LONG, partition_date=TEXT),
+}
+
 FEEDS = {"vehicle_positions": VEHICLE_POSITIONS, "trip_updates": TRIP_UPDATES, "alerts": ALERTS}
 
 TABLES = {
@@ -101,4 +109,5 @@ TABLES = {
     "noaa_daily_weather": DAILY_WEATHER,
     **FEEDS,
     **SCHEDULES,
+    **SHAPES,
 }

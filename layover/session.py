@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs run best with. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +27,16 @@ def build(name: str = "layover", local_cores: int | None = None, **settings: str
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=SETTINGS | settings).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the actions that run in this block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # Where blocks overlap in several threads, only the one that made the change takes it back.
+        if before != value:
+            spark.conf.set(name, before)

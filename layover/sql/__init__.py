@@ -18,7 +18,12 @@ def names() -> list[str]:
     return list(_files())
 
 
-def statement(name: str) -> str:
-    """One self-contained statement. It expects a view for each landed and raw table, under the table's name."""
+def with_terms(query: str) -> str:
+    """A query that uses the shared terms as one statement. It expects a view for each landed and raw table."""
     terms = (_HERE / "terms.sql").read_text()
-    return f"WITH {terms}SELECT * FROM (\n{_files()[name].read_text()})"
+    return f"WITH {terms}SELECT * FROM (\n{query})"
+
+
+def statement(name: str) -> str:
+    """The self-contained statement of a query."""
+    return with_terms(_files()[name].read_text())

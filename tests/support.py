@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -73,6 +77,26 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped at a function or method, once that has been called so many times."""
+    original, calls = getattr(owner, name), count()
+
+    def stop(*arguments, **options):
+        if next(calls) >= after:
+            raise Stop
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException)):
+        patch.setattr(owner, name, stop)
+        yield
+    assert next(calls) > after
+
+
 def files_below(folder: Path | str) -> dict[str, int]:
     """The Parquet files that readers of a table see, with the times at which they were written."""
     visible = (path for path in Path(folder).rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}")
