@@ -1,18 +1,21 @@
 """Run each ingestion job on the landed tables of a folder, into a new place, and return what it wrote."""
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layover import schemas
+from layover.functions.times import instant_at
 from layover.ingest import compaction, csv_tables, layout, realtime, schedules, weather
-from layover.lake import Lake
+from layover.lake import LANDED_AT, Lake
 from layover.operators.frames import concurrently, union_all
-from layover.plans import raw_layer
+from layover.plans import arrivals, publishing, raw_layer
 from layover.sinks import tables
 from layover.sinks.folders import work_folder
+from layover.sinks.versions import Versions
 
 
 def ingest_schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,30 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_layer.table_sizes(spark, root)
 
 
+def ingest_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all that has landed in three successive runs, and list the rows that each date added to each raw table."""
+    lake, root = Lake(spark, data_dir), work_folder(spark, "raw")
+    times = union_all(lake.table(name).select(F.unix_micros(time).alias("at")) for name, time in LANDED_AT.items())
+    thirds, last = times.agg(F.approx_percentile("at", [1 / 3, 2 / 3]), F.max("at")).first()
+    cuts = [] if last is None else [instant_at(micros) for micros in (*thirds, last + 1)]
+    for since, until in pairwise([None, *cuts]):
+        arrivals.load(spark, data_dir, root, since, until)
+    return arrivals.growth(spark, root)
+
+
+def publish_lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the realtime tables a date per version, roll the last date back, and count what each version holds."""
+    lake, versions = Lake(spark, data_dir), Versions(spark, work_folder(spark, "versions"))
+    feeds = {feed: lake.table(feed) for feed in schemas.FEEDS}
+    dates = publishing.ingestion_dates(feeds)
+    for day in dates:
+        publishing.publish_date(versions, feeds, day)
+    if dates:
+        versions.roll_back(dates[-1].isoformat())
+    history = publishing.feed_history(versions)
+    return history.withColumn("batch", F.col("batch").cast("date")).withColumnRenamed("batch", "batch_date")
+
+
 def load_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly landed schedule versions to a copy of the loaded history, and count the rows of every version."""
     lake, root = Lake(spark, data_dir), work_folder(spark, "schedule-history")
