@@ -66,6 +66,17 @@ def fixes(raw: DataFrame) -> DataFrame:
     return chosen.select(*_fix_columns())
 
 
+def ranked_reports(raw: DataFrame) -> DataFrame:
+    """Every valid report in the shape of a fix, with the raw values that give its ``precedence`` over its repeats."""
+    return valid_reports(raw).select(*_fix_columns(), F.struct(*PRECEDENCE).alias("precedence"))
+
+
+def first_of(reports: DataFrame) -> DataFrame:
+    """The fixes among any mix of :func:`ranked_reports` and fixes that were chosen from such before."""
+    order = [F.asc_nulls_last(f"precedence.{name}") for name in PRECEDENCE]
+    return first_per_key(reports, ["fix_time", "vehicle_id"], order)
+
+
 def fixes_with_copies(raw: DataFrame) -> DataFrame:
     """The :func:`fixes`, each with the number of valid ``copies`` that it stands for."""
     return (

@@ -10,6 +10,7 @@ from layover.functions.ordering import greatest_row
 from layover.functions.values import iso_day, number
 from layover.ingest import layout
 from layover.operators.frames import spread, with_computed
+from layover.operators.ranking import first_per_key
 from layover.sinks import tables
 from layover.sources import csv_files, landing, weather_service
 
@@ -60,20 +61,34 @@ def current_values(raw: DataFrame) -> DataFrame:
     return latest.select(*VALUE_KEY, "row.value")
 
 
+def last_of(raw: DataFrame) -> DataFrame:
+    """The whole rows that give the :func:`current_values`, so that they can be merged with later ones."""
+    return first_per_key(raw, VALUE_KEY, [F.desc("ingestion_time"), F.desc("value")])
+
+
+def _records(responses: DataFrame) -> DataFrame:
+    return weather_service.good_records(responses).withColumnRenamed("fetched_at", "ingestion_time")
+
+
 def observations(responses: DataFrame) -> DataFrame:
     """The :func:`current_values` of all landed responses."""
-    return current_values(weather_service.good_records(responses).withColumnRenamed("fetched_at", "ingestion_time"))
+    return current_values(_records(responses))
 
 
-def station_observations(responses: DataFrame, station: str) -> DataFrame:
-    """The observations of one station.
+def station_records(responses: DataFrame, station: str) -> DataFrame:
+    """The good records of one station.
 
     Any response may hold them, whatever it was asked for. But one that has neither the station's id nor an escape
     sequence cannot, and is not parsed.
     """
     text = F.col("content").cast("string")
     candidates = responses.filter(text.contains(station) | text.contains("\\"))
-    return observations(candidates).filter(F.col("station") == station)
+    return _records(candidates).filter(F.col("station") == station)
+
+
+def station_observations(responses: DataFrame, station: str) -> DataFrame:
+    """The observations of one station."""
+    return current_values(station_records(responses, station))
 
 
 def by_measure(values: DataFrame, measures: tuple[str, ...] = DAILY_MEASURES) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layover.analytics import alerts as alert_reach
 from layover.clean import alerts, predictions
@@ -19,6 +20,19 @@ from layover.sinks import tables
 
 ROUTE_DAY = ["service_date", "route_id"]
 MART = "route_days"
+SCHEMA = (
+    StructType()
+    .add("service_date", "date")
+    .add("route_id", "string")
+    .add("observed_runs", "long")
+    .add("mean_delay", "double")
+    .add("planned_runs", "long")
+    .add("vehicles", "long")
+    .add("active_alerts", "long")
+    .add("tmax", "double")
+    .add("prcp", "double")
+    .add("snow", "double")
+)
 
 
 def planned_route_runs(days: DataFrame, trips: Versioned) -> DataFrame:

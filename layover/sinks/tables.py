@@ -1,7 +1,8 @@
 """The four ways in which jobs write: append, append by partition, replace partitions and merge."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +100,22 @@ def merge(batch: DataFrame, path: str, partition: str, combine: Callable[[DataFr
         rewrite_partitions(merged.select(*batch.columns), path, partition)
 
 
-def rewrite_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace partitions by rows that are computed from those very partitions.
+def replace_dates(rows: DataFrame, path: str, partition: str, dates: Iterable[date]) -> None:
+    """Make the partitions of some dates hold just the given rows, which may be computed from those very partitions.
+
+    A stored date that gets no row is emptied, so keys that have vanished go too. No other date's files are touched.
+    """
+    spark = rows.sparkSession
+    stored = {f"{partition}={day.isoformat()}" for day in dates} & set(Location(spark, path).names())
+    if not stored:
+        overwrite_partitions(_by_partition(rows, partition), path, partition)
+        return
+    for folder in stored - rewrite_partitions(rows, path, partition):
+        empty(spark, rows.drop(partition).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def rewrite_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> set[str]:
+    """Replace partitions by rows that are computed from those very partitions, and return their folders' names.
 
     Spark swaps a partition by dropping the old folder and then moving the new one in, so a stop between the two would
     lose the only copy. The new rows are therefore saved in a hidden folder of the table first, from which
@@ -111,7 +126,9 @@ def rewrite_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequ
     laid_out.write.partitionBy(partition).parquet((saved / "rows").uri)
     (saved / "complete").touch()
     _swap_in(saved, path, partition, rows.schema)
+    folders = {name for name in (saved / "rows").names() if name.startswith(f"{partition}=")}
     saved.discard()
+    return folders
 
 
 def finish_rewrites(spark: SparkSession, path: str, partition: str, schema: StructType) -> None:
