@@ -1,12 +1,26 @@
 """Run each analysis on the raw tables of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from layover.analytics import alerts, estimates, operations, punctuality, timetable, vehicles, weather
+from pyspark.sql import functions as F
+
+from layover.analytics import (
+    alerts,
+    disruptions,
+    estimates,
+    observed_schedule,
+    operations,
+    punctuality,
+    timetable,
+    vehicles,
+    weather,
+)
 from layover.clean import predictions
 from layover.lake import Lake
-from layover.plans import cleaned_layer, mart
+from layover.operators.batches import time_slices
+from layover.operators.frames import Workspace, materialized
+from layover.plans import cleaned_layer, mart, publishing, refresh
 from layover.sinks.folders import work_folder
+from layover.sinks.versions import Versions
 
 
 def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +182,35 @@ def route_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.build(Lake(spark, data_dir), work_folder(spark, "mart"), run_id="initial")
 
 
+def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route-day table after the landed schedules and two batches of polls, each carried through all layers."""
+    source, root = Lake(spark, data_dir), work_folder(spark, "refreshed")
+    versions = Versions(spark, work_folder(spark, "raw"))
+    publishing.adopt(versions, "history", source, refresh.SOURCES)
+    refresh.refresh(versions, root)
+    with Workspace(spark) as work:
+        known = work.keep(refresh.route_days(spark, root).select(*mart.ROUTE_DAY, F.lit(False).alias("is_new")))
+        publishing.publish_schedules(versions, source.table("landed_files"), refresh.SCHEDULES)
+        for number, polls in enumerate(time_slices(source.table("feed_polls"), "fetched_at", 2)):
+            publishing.publish_polls(versions, f"polls-{number}", polls)
+            refresh.refresh(versions, root)
+        current = refresh.route_days(spark, root).join(known, mart.ROUTE_DAY, "left")
+        return materialized(current.fillna(True, ["is_new"]))
+
+
+def export_observed_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what ran on each service day as GTFS files, and return the calls that those files hold."""
+    lake, root = Lake(spark, data_dir), work_folder(spark, "observed-schedule")
+    folders = observed_schedule.export(lake.stop_events, lake.stops, lake.routes, root)
+    return observed_schedule.read_calls(spark, root, folders)
+
+
+def unannounced_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a route ran badly late, and whether and when an alert told its riders."""
+    lake = Lake(spark, data_dir)
+    return disruptions.announced_spells(lake.delays, lake.table("alerts"))
+
+
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles and trips by route and day, rolled up from stored sketches."""
     positions = Lake(spark, data_dir).table("vehicle_positions")
