@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ log = logging.getLogger(__name__)
 TEST_DAYS = 3
 
 
+def last_days(rows: DataFrame, day: ColumnOrName, count: int = TEST_DAYS) -> list[date]:
+    """The greatest ``count`` dates that the rows have."""
+    return [row.day for row in rows.select(column(day).alias("day")).distinct().orderBy(F.desc("day")).take(count)]
+
+
 def in_last_days(rows: DataFrame, day: ColumnOrName, count: int = TEST_DAYS) -> Column:
-    """Whether a date is one of the greatest ``count`` that the rows have."""
-    latest = rows.select(column(day).alias("day")).distinct().orderBy(F.desc("day")).take(count)
-    return is_among(day, [row.day for row in latest])
+    """Whether a date is one of the :func:`last_days`."""
+    return is_among(day, last_days(rows, day, count))
 
 
 def report(spark: SparkSession, model_path: str, figures: Mapping[str, float | None]) -> None:

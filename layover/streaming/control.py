@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
 from layover.sinks.folders import Location
+from layover.sinks.versions import Place, Versions
 
 # The first second of the year 9000, which no report reaches.
 _END_OF_TIME = 221_845_392_000
@@ -54,6 +56,22 @@ def start_batches(
     return _start(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger)
 
 
+def start_publishing(
+    rows: DataFrame, write: Callable[[DataFrame, Place], None], root: str, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Publish whatever tables ``write`` makes of each batch as one version of a lake, exactly once.
+
+    A batch is named by its checkpoint's id and its number, so the lake knows one that a restart brings again.
+    """
+    versions = Versions(rows.sparkSession, root)
+
+    def publish(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        versions.publish(f"stream-{stream_id}-{number}", partial(write, batch))
+
+    return start_batches(rows, publish, checkpoint, trigger)
+
+
 def with_event_time(rows: DataFrame, time: str, delay_seconds: int, checkpoint: str) -> DataFrame:
     """Put a watermark on a stream, in a way that lets :func:`drain` close everything that is still open.
 

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from layover import schemas
+from layover.clean import predictions
 from layover.lake import Lake
+from layover.models import arrival_forecasts, evaluation
 from layover.operators.frames import concurrently, union_all
 from layover.sinks.folders import work_folder
 from layover.sinks.tables import read_table
 from layover.sources.feeds import of_feed
-from layover.streaming import feeds, trips, vehicles
+from layover.streaming import feeds, forecasts, ingestion, trips, vehicles
 from layover.streaming.replay import replay
 
 
@@ -57,6 +59,13 @@ def continuous_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, [partial(batches, feed) for feed in schemas.FEEDS]))
 
 
+def stream_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three feeds ingested by one job: its polls, rows and rejects per endpoint, feed and outcome."""
+    root = work_folder(spark, "streamed")
+    replay(ingestion.start, [Lake(spark, data_dir).table("feed_polls")], "fetched_at", root)
+    return ingestion.report(spark, root)
+
+
 def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts that each poll opened, changed or closed."""
     polls = of_feed(Lake(spark, data_dir).table("feed_polls"), "alerts")
@@ -107,3 +116,20 @@ def stream_late_run_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = lake.table("trip_updates")
     start = partial(trips.start_late_run_alarms, calls=lake.calls)
     return _replayed(start, [updates], trips.late_run_alarms(updates, lake.calls).schema)
+
+
+def stream_arrival_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival predictions of the last three days, corrected live by a model of the earlier ones, with windows."""
+    lake, model, root = Lake(spark, data_dir), work_folder(spark, "forecast-model"), work_folder(spark, "streamed")
+    updates = lake.table("trip_updates")
+    open_days = predictions.predictions(updates).filter(F.col("arrival") > F.col("ingestion_time"))
+    live_days = [day.isoformat().replace("-", "") for day in evaluation.last_days(open_days, "service_date")]
+    is_live = F.col("start_date").isin(live_days)
+    live, earlier = updates.filter(is_live), updates.filter(~is_live)
+
+    history = arrival_forecasts.described(arrival_forecasts.cases(earlier), lake.calls)
+    arrival_forecasts.fit(arrival_forecasts.with_outcomes(history, predictions.stop_events(earlier)), model)
+    replay(partial(forecasts.start, calls=lake.calls, model=model), [live], "ingestion_time", root)
+    settled = arrival_forecasts.with_outcomes(forecasts.stored(spark, root), predictions.stop_events(live))
+    evaluation.report(spark, model, arrival_forecasts.figures(settled))
+    return forecasts.stored(spark, root)

@@ -191,6 +191,27 @@ class Polls:
             ]
         return rejects
 
+    def stream_ingest_report(self):
+        rows = [*self.vehicle_position_rows(), *self.trip_update_rows(), *self.ingest_alerts()]
+        written, rejects = (Counter(row["payload_id"] for row in own) for own in (rows, self.feed_rejects()))
+        groups = defaultdict(list)
+        for poll in (poll for poll in self._polls if poll["feed"] in PARTS):
+            outcomes = {
+                "status": poll["status_code"] != 200,
+                "undecodable": poll["message"] is None,
+                "bad_entities": rejects[poll["payload_id"]],
+                "empty": not written[poll["payload_id"]],
+                "loaded": True,
+            }
+            groups[poll["endpoint"], poll["feed"], next(filter(outcomes.get, outcomes))].append(poll)
+        return [
+            polls[-1]
+            | {"outcome": outcome, "polls": len(polls), "last_fetched": polls[-1]["fetched_at"]}
+            | {"rows_written": sum(written[poll["payload_id"]] for poll in polls)}
+            | {"rejects": sum(rejects[poll["payload_id"]] for poll in polls)}
+            for (*_, outcome), polls in groups.items()
+        ]
+
     def poll_health(self):
         hours, last_body = (
             defaultdict(lambda: Counter(dict.fromkeys(("failed", "undecodable", "empty", "unchanged", "entities"), 0))),
