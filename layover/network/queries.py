@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.lake import Lake
-from layover.network import arrivals, journeys, matching, rides, walking
-from layover.operators.frames import materialized
+from layover.network import arrivals, journeys, matching, rides, trajectories, walking
+from layover.operators.frames import Workspace
 
 
 def walking_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +44,22 @@ def journey_time_matrix(
     """Planned and experienced journeys between all stops, from every hour of every observed service day."""
     lake = Lake(spark, data_dir)
     events = lake.stop_events if dates is None else lake.stop_events.filter(F.col("service_date").isin(list(dates)))
-    experienced = materialized(journeys.experienced_calls(events))
-    observed = experienced.select("service_date").distinct()
-    planned = journeys.planned_calls(lake.service_days.join(observed, "service_date"), lake.trips, lake.calls)
-    walks = lake.stops.transform(lambda stops: walking.transfers(stops, within=["snapshot_date"]))
-    transfers = walks.attach(observed, "service_date", [])
-    return journeys.journey_times(planned, experienced, transfers, budget_seconds=budget_seconds)
+    with Workspace(spark) as work:
+        experienced = work.keep(journeys.experienced_calls(events))
+        observed = experienced.select("service_date").distinct()
+        planned = journeys.planned_calls(lake.service_days.join(observed, "service_date"), lake.trips, lake.calls)
+        walks = lake.stops.transform(lambda stops: walking.transfers(stops, within=["snapshot_date"]))
+        transfers = walks.attach(observed, "service_date", [])
+        return journeys.journey_times(planned, experienced, transfers, budget_seconds=budget_seconds)
 
 
 def match_fixes_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position fix snapped to the path of its trip, which is inferred where the report names none."""
     lake = Lake(spark, data_dir)
     return matching.match_fixes(lake.fixes, lake.calls, lake.stops, lake.trips, lake.service_days)
+
+
+def run_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fix of a trip as forward-only progress along the trip's street path, also where that doubles back."""
+    lake = Lake(spark, data_dir)
+    return trajectories.trajectories(lake.fixes, lake.shape_points, lake.trip_shapes, lake.calls, lake.stops)

@@ -7,6 +7,7 @@ table gets nulls, empty strings, padded and malformed values, repeated rows, and
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 from layover.schemas import WEEKDAYS
@@ -134,6 +135,30 @@ def _schedules() -> dict[str, list[dict]]:
     }
 
 
+def _shapes() -> dict[str, list[dict]]:
+    """Route B's shape doubles back, C's has one point and D has none. Trips get their shapes a version late."""
+    points = [
+        {"shape_id": number, "shape_pt_sequence": 7 * index + third, "partition_date": snapshot}
+        | {"shape_pt_lat": start[0] + (end[0] - start[0]) * third / 3}
+        | {"shape_pt_lon": start[1] + (end[1] - start[1]) * third / 3 + 0.0002 * version}
+        for version, snapshot in enumerate(SNAPSHOTS[::2])
+        for number, route in enumerate("ABC")
+        for index, (start, end) in enumerate(pairwise(map(STOPS.get, ROUTES[route])))
+        for third in range(4)
+        if route != "C" or index == third == 0
+    ]
+    shapes = [
+        {"trip_id": trip, "shape_id": "ABCD".index(route), "partition_date": snapshot}
+        for snapshot in SNAPSHOTS[1:]
+        for trip, (route, _) in TRIPS.items()
+    ]
+    places = [None, float("nan"), 999.0, 38.0005]
+    return {
+        "shapes": _dirty(points[::-1], 0.08, shape_id=[None], shape_pt_sequence=[None, 7], shape_pt_lat=places),
+        "trip_shapes": _dirty(shapes, 0.1, trip_id=ODD_IDS, shape_id=[None, 0, 9], partition_date=[None, "latest"]),
+    }
+
+
 def _realtime() -> dict[str, list[dict]]:
     chance, updates, reports, alerts = random.Random(1), [], [], []
     for day, (trip, (route, start)) in ((day, trip) for day in DAYS for trip in TRIPS.items() if chance.random() < 0.9):
@@ -366,6 +391,7 @@ def _responses() -> list[dict]:
 def tables() -> dict[str, list[dict]]:
     return (
         _schedules()
+        | _shapes()
         | _realtime()
         | {"feed_polls": _polls(), "landed_files": _files(), "weather_responses": _responses()}
     )
