@@ -160,6 +160,11 @@ def with_delays(events: DataFrame, calls: Versioned, keep_unmatched: bool = Fals
     )
 
 
+def delay_facts(delays: DataFrame) -> DataFrame:
+    """Delays as they are stored: with the two times that were compared, and without the others."""
+    return delays.drop("arrival", "departure", "ingestion_time")
+
+
 def write_delays(delays: DataFrame, path: str) -> DataFrame:
     """Write the delay facts by service day, replacing the days that they cover, and return the table."""
-    return tables.replace_partitions(delays.drop("arrival", "departure", "ingestion_time"), path, "service_date")
+    return tables.replace_partitions(delay_facts(delays), path, "service_date")

@@ -10,6 +10,7 @@ from layover.lake import Lake
 from layover.operators.batches import time_slices
 from layover.operators.snapshots import Snapshots, Versioned
 from layover.plans import cleaned_layer
+from layover.plans.trip_store import TripStore
 from layover.sinks import tables
 from layover.sinks.folders import work_folder
 
@@ -79,3 +80,10 @@ def service_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay fact table: each final stop time against the timetable in force on its service day."""
     return _cleaned(spark, data_dir, "stop_delays")
+
+
+def bucketed_stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay facts again, joined without any exchange from events and calls that are stored in buckets by trip."""
+    store = TripStore(spark, work_folder(spark, "trip-store"))
+    store.write(Lake(spark, data_dir), buckets=spark.sparkContext.defaultParallelism)
+    return store.write_delays(work_folder(spark, "delays"))

@@ -36,6 +36,10 @@ class Snapshots:
     def __or__(self, other: Snapshots) -> Snapshots:
         return Snapshots(tuple(sorted({*self.dates, *other.dates})))
 
+    def covering(self, days: Iterable[date]) -> list[date]:
+        """The snapshots that are in force on some of these days."""
+        return sorted({self.dates[count - 1] for count in (bisect_right(self.dates, when) for when in days) if count})
+
     def in_force(self, on: ColumnOrName) -> Column:
         """The greatest snapshot that is not after the date; null before the first."""
         return self._search(column(on), [None, *self.dates])
@@ -95,9 +99,7 @@ class Versioned:
 
     def covering(self, days: Iterable[date]) -> Versioned:
         """Only the snapshots that are in force on some of these days. No other partition is read."""
-        dates = self.snapshots.dates
-        needed = {dates[count - 1] for count in (bisect_right(dates, when) for when in days) if count}
-        names = sorted(snapshot.isoformat().replace("-", "") for snapshot in needed)
+        names = [snapshot.isoformat().replace("-", "") for snapshot in self.snapshots.covering(days)]
         return Versioned(self.raw.filter(F.col("partition_date").isin(names)), self._clean, self.snapshots)
 
     def on(self, when: date) -> DataFrame:
