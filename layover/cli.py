@@ -3,22 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from layover import catalog, schemas, session
+from layover.analytics import observed_schedule
 from layover.ingest import compaction, layout, schedules, weather
-from layover.lake import Lake
-from layover.plans import cleaned_layer, live, mart, raw_layer
+from layover.lake import LANDED_AT, Lake
+from layover.plans import arrivals, cleaned_layer, live, mart, publishing, raw_layer, refresh
+from layover.plans.trip_store import TripStore
+from layover.sinks.versions import Versions
 from layover.sources import landing
-from layover.streaming import control
+from layover.streaming import control, ingestion
 
 Arguments = argparse.Namespace
 
 PATHS = {
     "landed": "folder of the landed tables",
     "raw": "root of the raw tables",
+    "lake": "root of a raw layer with versions",
     "data": "folder of the tables to read",
     "source": "folder that holds gtfs/ and weather/",
     "polls": "folder in which polls land",
@@ -30,6 +34,9 @@ DATES = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "d
 STATIONS = {"nargs": "+", "metavar": "STATION", "help": "of the daily weather; default: all"}
 RUN_ID = {"required": True, "help": "the same id resumes a stopped run; a new one runs again"}
 
+# What was fetched this long ago is taken to have landed.
+SETTLING_TIME = timedelta(minutes=15)
+
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Fill the raw layer from the landed tables."""
@@ -37,6 +44,62 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     raw_layer.table_sizes(spark, args.raw).orderBy("table_name").show(truncate=False)
 
 
+def load_arrivals(spark: SparkSession, args: Arguments) -> None:
+    """Add what has landed and is not loaded yet to a versioned raw layer."""
+    until = args.until or datetime.now(UTC) - SETTLING_TIME
+    print("version", arrivals.load(spark, args.landed, args.lake, args.since, until, args.stations))
+
+
+def stream_all(spark: SparkSession, args: Arguments) -> None:
+    """Ingest all three feeds continuously into a versioned raw layer, with their rejects and accounts."""
+    polls = control.read_stream(spark, args.polls, schemas.FEED_POLLS)
+    trigger = control.Trigger(args.interval, args.catch_up)
+    files = {feed: int(count) for feed, count in args.files}
+    ingestion.start(polls, args.lake, args.checkpoint, trigger, files).awaitTermination()
+
+
+def poll_report(spark: SparkSession, args: Arguments) -> None:
+    """Show what became of the polls that a versioned raw layer has taken."""
+    report = ingestion.report(spark, args.lake, args.version)
+    report.orderBy("endpoint", "feed", "outcome").show(args.rows, truncate=False)
+
+
+def adopt(spark: SparkSession, args: Arguments) -> None:
+    """Start a versioned lake from raw tables that will not change any more, without copying them."""
+    raw_tables = [name for name in (*schemas.TABLES, layout.WEATHER) if name not in LANDED_AT]
+    print("version", publishing.adopt(Versions(spark, args.lake), args.name, Lake(spark, args.raw), raw_tables))
+
+
+def list_versions(spark: SparkSession, args: Arguments) -> None:
+    """List the versions of a lake."""
+    for change in Versions(spark, args.lake).log():
+        print(change.version, "rolled back" if change.is_rollback else "published", change.batch.name, sep="\t")
+
+
+def roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Publish a version of a lake without one of its batches."""
+    print("version", Versions(spark, args.lake).roll_back(args.batch))
+
+
+def refresh_tables(spark: SparkSession, args: Arguments) -> None:
+    """Bring the cleaned tables and the route-day table up to a lake's latest version."""
+    for table, dates in refresh.refresh(Versions(spark, args.lake), args.output).items():
+        print(f"{table}: {len(dates)} dates from {dates[0]} to {dates[-1]}")
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Write what ran as GTFS files, one folder per service day."""
+    lake = Lake(spark, args.raw, cleaned=args.cleaned)
+    observed_schedule.export(lake.stop_events, lake.stops, lake.routes, args.output, args.dates)
+
+
+def store_by_trip(spark: SparkSession, args: Arguments) -> None:
+    """Store stop events and calls in buckets by trip, and join their delays without a shuffle."""
+    store = TripStore(spark, args.output)
+    store.write(Lake(spark, args.raw), args.buckets, args.dates)
+    store.write_delays(f"{args.output}/stop_delays", args.dates)
+
+
 def load_files(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of downloaded CSV files."""
     files = landing.read_files(spark, args.source)
@@ -125,6 +188,32 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--until", type=_instant, metavar="TIME", help="load only what landed before this time")
     command.add_argument("--stations", **STATIONS)
 
+    command = add("arrivals", load_arrivals, "landed", "lake")
+    command.add_argument("--since", type=_instant, metavar="TIME", help="default: from the beginning")
+    command.add_argument("--until", type=_instant, metavar="TIME", help="default: a quarter of an hour ago")
+    command.add_argument("--stations", **STATIONS)
+
+    command = add("stream-all", stream_all, "polls", "lake", "checkpoint")
+    command.add_argument("--files", nargs=2, action="append", default=[], metavar=("FEED", "COUNT"), help="per batch")
+    _add_trigger(command)
+
+    command = add("poll-report", poll_report, "lake")
+    command.add_argument("--version", type=int, help="default: the latest")
+    command.add_argument("--rows", type=int, default=200, help="how many rows to show")
+
+    add("adopt", adopt, "raw", "lake").add_argument("--name", default="history", help="of the batch")
+    add("versions", list_versions, "lake")
+    add("roll-back", roll_back, "lake").add_argument("batch", help="its name, as the command 'versions' lists it")
+    add("refresh", refresh_tables, "lake", "output")
+
+    command = add("export", export, "raw", "output")
+    command.add_argument("--dates", **DATES)
+    command.add_argument("--cleaned", metavar="FOLDER", help="a cleaned layer to read the stop events from")
+
+    command = add("store-by-trip", store_by_trip, "raw", "output")
+    command.add_argument("--buckets", type=int, required=True, help="as many as jobs on the store should have tasks")
+    command.add_argument("--dates", **DATES)
+
     command = add("load-files", load_files, "source", "raw")
     command.add_argument("--kind", choices=["schedules", "weather"], default="schedules")
     command.add_argument("--only-new", action="store_true", help="skip the schedule versions that are stored")

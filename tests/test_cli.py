@@ -1,9 +1,11 @@
+import shutil
+
 import pytest
 
 from layover import catalog, cli, session
 from layover.lake import Lake
 from layover.plans import cleaned_layer
-from tests import support, wire
+from tests import odd_lake, support, wire
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,23 @@ def test_queries_are_listed_and_run_by_name(spark, run, sample, tmp_path, capsys
     assert len(capsys.readouterr().out.splitlines()) == len(catalog.queries())
     run("query", "service_days", sample, "--output", tmp_path / "days")
     assert spark.read.parquet(f"{tmp_path}/days").count() > 0
+
+
+def test_a_versioned_lake_is_loaded_refreshed_and_rolled_back(spark, run, odd, tmp_path, capsys):
+    lake, tables = tmp_path / "lake", tmp_path / "tables"
+    (tmp_path / "polls").mkdir()
+    shutil.copy(f"{odd}/feed_polls.parquet", tmp_path / "polls")
+    run("adopt", odd, lake)
+    run("arrivals", odd, lake, "--until", "2025-03-08", "--stations", odd_lake.HOME)
+    run("stream-all", tmp_path / "polls", lake, tmp_path / "checkpoint", "--files", "alerts", 2, "--catch-up")
+    run("refresh", lake, tables)
+    assert spark.read.parquet(f"{tables}/route_days").dropna().count() > 0
+    run("export", lake, tmp_path / "gtfs", "--dates", "2025-03-04")
+    assert (tmp_path / "gtfs/GTFS20250304/stop_times.txt").exists()
+    run("store-by-trip", lake, tmp_path / "store", "--buckets", 2, "--dates", "2025-03-04")
+    assert spark.read.parquet(f"{tmp_path}/store/stop_delays").count() > 0
+    run("roll-back", lake, "arrivals-2")
+    run("poll-report", lake, "--version", 3)
+    run("versions", lake)
+    shown = capsys.readouterr().out
+    assert "undecodable" in shown and shown.endswith("4\trolled back\tarrivals-2\n")
