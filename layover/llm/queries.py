@@ -1,4 +1,4 @@
-"""Each operator on a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+"""Each operator on a folder with the tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
 
 import math
 
@@ -17,6 +17,8 @@ from layover.llm import (
     suffix_tree,
     token_counts,
 )
+from layover.llm.warc import archives, pages
+from layover.sinks.folders import work_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +111,12 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     vectors = table(spark, sf_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantised))
     return search.top_k(vectors.filter(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the pages to web archives that hold each payload once, and list the records as they are read back."""
+    folder = work_folder(spark, "archives")
+    pages.archive(table(spark, sf_dir, "pages"), folder)
+    refers_to = F.col("original_page_id").alias("refers_to")
+    records = pages.records(archives.read(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "fault")

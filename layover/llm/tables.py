@@ -26,6 +26,21 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, identity: Column) -> DataFrame:
+    """A left join with a written table that has one row per key, and says in ``uses`` how many rows have that key.
+
+    Spark broadcasts the table if its files are small. Otherwise the rows of a crowded key are dealt into parts by their
+    ``identity``. A key is crowded from a thousandth of all uses, so at most a thousand are, and those are broadcast.
+    """
+    per_part = max(1000, (table.agg(F.sum("uses")).first()[0] or 0) // 1000)
+    table = table.withColumn("_parts", F.ceil(F.col("uses") / per_part)).drop("uses")
+    crowded = F.broadcast(table.filter("_parts > 1").select(key, "_parts"))
+    part = F.pmod(F.xxhash64(identity), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(crowded, key, "left").withColumn("_part", part).drop("_parts")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    return dealt.join(copies, [key, "_part"], "left").drop("_part")
+
+
 def match_documents(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents that are (``left_semi``) or are not (``left_anti``) among written ``doc_id`` and ``text_hash``."""
     listed = broadcast_if_few(keys.select(F.struct("doc_id", "text_hash").alias("key")))
