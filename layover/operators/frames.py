@@ -94,12 +94,16 @@ class Workspace:
         """Like ``materialized``. ``replacing`` names a kept table that is spent once this one is written."""
         folder = Scratch(self._folder)
         table = _written(rows, folder.uri)
-        for kept, spent in self._tables:
-            if kept is replacing:
-                spent.discard()
+        self.drop(replacing)
         self._tables.append((table, folder))
         return table
 
+    def drop(self, *spent: DataFrame | None) -> None:
+        """Remove kept tables that nothing will read any more."""
+        for kept, folder in self._tables:
+            if any(kept is table for table in spent):
+                folder.discard()
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones fill the cores that large ones leave."""

@@ -1,7 +1,7 @@
 """A Spark session with the settings that the jobs run best with. Any other session works too."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +40,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         # Where blocks overlap in several threads, only the one that made the change takes it back.
         if before != value:
             spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block, a write frees its shuffle files when it ends, and not at some later garbage collection."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
