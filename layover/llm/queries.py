@@ -18,6 +18,7 @@ from layover.llm import (
     token_counts,
 )
 from layover.llm.warc import archives, pages
+from layover.operators.frames import Workspace
 from layover.sinks.folders import work_folder
 
 
@@ -38,7 +39,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log probability of each document under a model that has not seen one fold of them."""
     documents = table(spark, sf_dir, "documents")
-    scores = suffix_tree.score(documents, suffix_tree.fit(documents.filter(~_held_out(1))))
+    with Workspace(spark) as work:
+        scores = suffix_tree.score(documents, suffix_tree.fit(documents.filter(~_held_out(1)), store=work.keep))
     return scores.select("doc_id", _held_out(1), *scores.columns[1:])
 
 

@@ -10,8 +10,10 @@ it is than at the root, is a sum: the *backoff* of each state that its history e
 sequence that it ends. So the *head* of commonest sequences can be walked on every executor, and the *tail* is joined.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layover.llm import parcels
 from layover.llm.batches import (
-    KEYS_AT_ONCE,
     annotate,
     as_lists,
     count_keys,
@@ -34,10 +36,12 @@ from layover.llm.batches import (
 from layover.llm.tables import numbered
 from layover.llm.words import split
 from layover.operators.frames import Workspace, materialized, union_all
+from layover.session import releasing_shuffles
 
 # The token that ends every text.
 END = 0
 _SIEVE_CELLS, _SIEVE_SHIFTS = 1 << 20, (40, 46, 52)
+_FINDINGS = ("found", "found_log_counts", "tail_gain")
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +55,11 @@ def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (contexts << 1 | contexts >> 63 & 1) ^ words
 
 
+def _context_of(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    rotated = (keys ^ words).view(np.uint64)
+    return (rotated >> 1 | rotated << 63).view(np.int64)
+
+
 def _extended_column(context: str, word: str) -> Column:
     return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col(word))
 
@@ -150,50 +159,53 @@ class LanguageModel:
     tail: DataFrame
 
 
-def _count_successors(documents: DataFrame, depth: int, frequent: Sieve) -> DataFrame:
-    """The ``count`` of each ``word`` after each ``context`` of so many words, wherever the two can be frequent."""
+def _count_successors(documents: DataFrame, depth: int, frequent: Sieve, min_count: int, ranges: int) -> DataFrame:
+    """The ``count`` of each ``word`` that follows a ``context`` of so many words at least ``min_count`` times."""
 
-    def pairs_of(texts: pa.Array) -> np.ndarray:
-        tokens, offsets = tokens_of(texts)
+    def sequences_of(batch: pa.RecordBatch) -> parcels.Columns:
+        tokens, offsets = tokens_of(readable(batch[0]))
         keys = tokens
         for _ in range(1, depth):
             keys = _extended(np.roll(keys, 1), tokens)
         passed = frequent.passes(keys)
         at = np.flatnonzero(passed & np.roll(passed, 1) & (places(offsets) >= depth))
-        return np.array([keys[at - 1], tokens[at]])
+        return {"key": _extended(keys[at - 1], tokens[at]), "word": tokens[at]}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in parcels.gathered(map(sequences_of, slices(batches, 0))):
+            order = np.argsort(found["key"])
+            firsts = run_starts(found["key"][order])
+            distinct = {name: values[order[firsts]] for name, values in found.items()}
+            yield parcels.packed(distinct | {"count": np.diff(firsts, append=len(order)).astype(np.int32)}, ranges)
 
-    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        contexts, words = np.hstack(found)
-        found.clear()
-        keys = _extended(contexts, words)
+    def add_up(counted: pa.Table) -> pa.Table:
+        keys, words, counts = parcels.unpacked(counted, "key", "word", "count")
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
-        chosen, counts = order[firsts], np.diff(firsts, append=len(keys))
-        return pa.RecordBatch.from_pydict({"context": contexts[chosen], "word": words[chosen], "count": counts})
+        totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        chosen = order[firsts[totals >= min_count]]
+        contexts = _context_of(keys[chosen], words[chosen])
+        return pa.table({"context": contexts, "word": words[chosen], "count": totals[totals >= min_count]})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for batch in slices(batches, 0):
-            found.append(pairs_of(readable(batch[0])))
-            if sum(pairs.shape[1] for pairs in found) >= KEYS_AT_ONCE:
-                yield counted(found)
-        if found:
-            yield counted(found)
-
-    partial = documents.select(F.col("text").cast("string")).mapInArrow(run, "context long, word long, count long")
-    return partial.groupBy("context", "word").agg(F.sum("count").alias("count"))
+    schema = "range long, key array<long>, word array<long>, count array<int>"
+    partial = documents.select(F.col("text").cast("string")).mapInArrow(count, schema)
+    return partial.groupBy("range").applyInArrow(add_up, "context long, word long, count long")
 
 
 def _tested(
     work: Workspace, counted: DataFrame, above: DataFrame, discount: float, divergence: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The sequences of a level with their ``chance`` and ``step``, and the contexts that are states."""
+    """The sequences of a level with their ``chance`` and ``step``, and the contexts that are states.
+
+    The two given tables are spent by this.
+    """
     count, total, in_context, in_suffix = map(F.col, ("count", "total", "in_context", "in_suffix"))
     shares = work.keep(
         counted.join(above.select(F.col("key").alias("context"), count.alias("total"), "suffix"), "context")
         .withColumns({"suffix": _extended_column("suffix", "word"), "in_context": (count - discount) / total})
         .join(above.select(F.col("key").alias("suffix"), F.col("chance").alias("in_suffix")), "suffix")
     )
+    work.drop(counted, above)
     rest_ratio = (1 - F.sum(in_context)) / (1 - F.sum(in_suffix))
     # The occurrences of a context times the Kullback-Leibler divergence from its suffix, in nats.
     evidence = F.sum(count * F.log(in_context / in_suffix)) + (total - F.sum(count)) * F.log(rest_ratio)
@@ -220,6 +232,7 @@ def fit(
     min_count: int = 5,
     discount: float = 0.9,
     divergence: float = 2.0,
+    store: Callable[[DataFrame], DataFrame] = materialized,
 ) -> LanguageModel:
     """Learn from every whole text, with one scan for the words and one for each depth.
 
@@ -228,72 +241,113 @@ def fit(
     gains more than ``divergence`` nats of likelihood for each successor that it lists.
 
     ``min_share`` changes no score. Sequences with that share of all tokens are the head, which therefore has at most
-    1 / ``min_share`` of each length.
+    1 / ``min_share`` of each length. The model's two tables are written by ``store``, which may be a workspace's.
     """
     if not 0 < discount < 1 or min_share <= 0:
         raise ValueError("the discount must lie between 0 and 1, and the least share above 0")
-    vocabulary = materialized(count_keys(documents, lambda texts: tokens_of(texts)[0]))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    head_count, count = max(min_count, min_share * total), F.col("count")
-    words = vocabulary.filter(count >= head_count).toArrow().sort_by("key")
-    tree = SuffixTree(total, distinct, pd.Index(words["key"].to_numpy()), words["count"].to_numpy())
-
-    root = {"suffix": F.lit(0).cast("long"), "chance": (count + 0.5) / tree.mass}
-    sequences, head = vocabulary.filter(count >= min_count).withColumns(root), tree.words
-    gains = [vocabulary.limit(0).select("key", F.lit(0.0).alias("gain"))]
-    with Workspace(documents.sparkSession) as work:
+    with Workspace(documents.sparkSession) as work, releasing_shuffles(documents.sparkSession):
+        vocabulary = store(count_keys(documents, lambda texts: tokens_of(texts)[0]))
+        total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        head_count, count = max(min_count, min_share * total), F.col("count")
+        words = vocabulary.filter(count >= head_count).toArrow().sort_by("key")
+        tree = SuffixTree(total, distinct, pd.Index(words["key"].to_numpy()), words["count"].to_numpy())
+
+        root = {"suffix": F.lit(0).cast("long"), "chance": (count + 0.5) / tree.mass}
+        sequences, head = vocabulary.filter(count >= min_count).withColumns(root), tree.words
+        gains = [vocabulary.limit(0).select("key", F.lit(0.0).alias("gain"))]
         while len(tree.levels) < max_depth and (frequent := Sieve.of(sequences)).cells.any():
-            counted = _count_successors(documents, len(tree.levels) + 1, frequent).filter(count >= min_count)
+            counted = _count_successors(documents, len(tree.levels) + 1, frequent, min_count, parcels.ranges_for(total))
             sequences, states = _tested(work, work.keep(counted), sequences, discount, divergence)
             listed = sequences.filter(count >= head_count).select("context", "word", "step")
             contexts = states.filter(F.col("total") >= head_count).select("context", "backoff")
             head = tree.grow(head, listed.toArrow(), contexts.toArrow())
-            gains.append(sequences.filter(count < head_count).selectExpr("key", "step AS gain"))
-            gains.append(states.filter(F.col("total") < head_count).selectExpr("context AS key", "backoff AS gain"))
-        tail = materialized(union_all(gains).filter("gain != 0").groupBy("key").agg(F.sum("gain").alias("gain")))
+            steps = sequences.filter(count < head_count).selectExpr("key", "step AS gain")
+            backoffs = states.filter(F.col("total") < head_count).select("context", "backoff")
+            gains.append(work.keep(steps.union(backoffs).filter("gain != 0"), replacing=states))
+        tail = store(union_all(gains).groupBy("key").agg(F.sum("gain").alias("gain")))
     tree.tail = Sieve.of(tail)
     return LanguageModel(tree, vocabulary, tail)
 
 
-def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the lookups of each ``_row`` find. In each range the model's parcels come first, and only they are held."""
+
+    def runs() -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+        for batch in batches:
+            ranges, asks = batch["range"].to_numpy(), np.asarray(batch["_row"].is_valid())
+            for start, end in pairwise([*run_starts(2 * ranges + asks), len(batch)]):
+                yield ranges[start], asks[start], batch.slice(start, end - start)
+
+    for _, own in groupby(runs(), itemgetter(0)):
+        held, known = [], None
+        for _, asks, batch in own:
+            if not asks:
+                held.append(batch)
+            elif held:
+                if known is None:
+                    # A word that is also a state of the tail comes twice.
+                    keys, *values = parcels.unpacked(pa.Table.from_batches(held), "key", "count", "gain")
+                    numbers, known = pd.Index(keys).factorize()
+                    counts, gains = (np.bincount(numbers, value) for value in values)
+                keys, rows = parcels.unpacked(batch, "key", "_row")
+                at = known.get_indexer(keys)
+                rows, at = rows[at >= 0], at[at >= 0]
+                starts, is_word = run_starts(rows), counts[at] > 0
+                amounts = (is_word, is_word * np.log10(counts[at] + 0.5), gains[at])
+                sums = [run_sums(amount, np.append(starts, len(rows))) for amount in amounts]
+                yield pa.record_batch([rows[starts], *sums], ["_row", *_FINDINGS])
+
+
+def _looked_up(walked: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each ``_row``: how many of its ``lookups`` are known words, their log counts, and its gain in the tail."""
+    known = union_all([model.vocabulary, model.tail]).fillna(0)
+    ranges = parcels.ranges_for(known.count() + (walked.agg(F.sum("n_tokens")).first()[0] or 0))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in parcels.gathered(map(entries_of, batches)):
+            yield parcels.packed(lot, ranges)
+
+    def entries_of(batch: pa.RecordBatch) -> parcels.Columns:
+        if "lookups" not in batch.column_names:
+            return {name: batch[name].to_numpy() for name in batch.column_names}
+        rows = np.repeat(batch["_row"].to_numpy(), batch["lookups"].value_lengths().to_numpy())
+        return {"key": batch["lookups"].flatten().to_numpy(), "_row": rows}
+
+    entries = known.mapInArrow(pack, "range long, key array<long>, count array<long>, gain array<double>")
+    asked = walked.select("_row", "lookups").mapInArrow(pack, "range long, key array<long>, _row array<long>")
+    in_order = union_all([entries, asked]).repartition("range").sortWithinPartitions("range", F.isnotnull("_row"))
+    found = in_order.mapInArrow(_answered, "_row long, found long, found_log_counts double, tail_gain double")
+    return found.groupBy("_row").agg(*[F.sum(name).alias(name) for name in _FINDINGS])
+
+
+def score(documents: DataFrame, model: LanguageModel, portions: int = 4) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text and its end, and ``base_score`` that of the root alone. A null
-    or empty text is just an end. Null and repeated ids keep their rows, and other columns are ignored. A model that
-    learned from nothing gives every text 0.
+    or empty text is just an end. Null and repeated ids keep their rows, other columns are ignored, and no rows give
+    none. A model that learned from nothing gives every text 0.
 
-    Texts are read once, and only their words and sequences outside the head are joined to the vocabulary and the tail.
-    Those that would be hot keys are in the head.
+    Only a text's words and sequences outside the head are joined to the vocabulary and the tail; those that would be
+    hot keys are in the head. They can still outweigh the text. So the documents are taken in ``portions``, each of
+    which frees its disk before the next. That changes no score.
     """
-    tree = model.tree
-
-    def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    with Workspace(documents.sparkSession) as work:
-        schema = "n_tokens long, n_rare long, log_counts double, head_gain double, lookups array<long>"
-        walked = numbered(work, annotate(documents, tree.describe, schema))
-        known = union_all([model.vocabulary, model.tail])
-        found = (
-            walked.select("_row", F.explode("lookups").alias("key"))
-            .join(known.hint("shuffle_hash"), "key")
-            .groupBy("_row")
-            .agg(
-                F.count("count").alias("found"),
-                F.sum(F.log10(F.col("count") + 0.5)).alias("found_log_counts"),
-                F.sum("gain").alias("tail_gain"),
-            )
-        )
-        unknown = F.col("n_rare") - or_zero("found")
-        log_counts = F.col("log_counts") + or_zero("found_log_counts") + unknown * float(np.log10(0.5))
-        base_score = log_counts - F.col("n_tokens") * float(np.log10(tree.mass))
-        return materialized(
-            walked.join(found, "_row", "left").select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_tokens") - unknown).alias("n_known"),
-                F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
-                base_score.alias("base_score"),
-                (base_score + F.col("head_gain") + or_zero("tail_gain")).alias("score"),
-            )
-        )
+    if portions < 1:
+        raise ValueError("the documents need at least one portion")
+    tree, scored = model.tree, []
+    unknown = F.col("n_rare") - F.col("found")
+    log_counts = F.col("log_counts") + F.col("found_log_counts") + unknown * float(np.log10(0.5))
+    base_score = log_counts - F.col("n_tokens") * float(np.log10(tree.mass))
+    figures = [
+        (F.col("n_tokens") - unknown).alias("n_known"),
+        F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("head_gain") + F.col("tail_gain")).alias("score"),
+    ]
+    schema = "n_tokens long, n_rare long, log_counts double, head_gain double, lookups array<long>"
+    with Workspace(documents.sparkSession) as work, releasing_shuffles(documents.sparkSession):
+        for portion in range(portions):
+            own = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(portions)) == portion)
+            walked = numbered(work, annotate(own, tree.describe, schema))
+            joined = walked.join(_looked_up(walked, model), "_row", "left").fillna(0, list(_FINDINGS))
+            scored.append(work.keep(joined.select("doc_id", "n_tokens", *figures), replacing=walked))
+        return materialized(union_all(scored))

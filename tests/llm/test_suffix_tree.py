@@ -1,11 +1,13 @@
 import math
 import random
+from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from layover.llm import queries, statements, suffix_tree
+from layover.llm import parcels, queries, statements, suffix_tree
 from tests.llm import corpus
 from tests.support import assert_same, tuples
 
@@ -57,6 +59,45 @@ def test_the_size_of_the_head_changes_no_score(spark):
     assert whole.tail.isEmpty() and len(split.tree.words) < len(whole.tree.words)
 
 
+def plain_scores(training: list[str], texts: list[str]) -> list[float]:
+    """The model with its default parameters, in dictionaries of whole distributions."""
+    counts, successors = Counter(), defaultdict(dict)
+    for tokens in ((*corpus.words(text), b"") for text in training):
+        counts.update(tokens[start : start + n] for n in range(1, 5) for start in range(len(tokens) - n + 1))
+    for sequence, count in counts.items():
+        if count >= 5 or len(sequence) == 1:
+            successors[sequence[:-1]][sequence[-1]] = count
+
+    @cache
+    def chances(context: tuple) -> dict:
+        listed, total = successors[context], counts[context]
+        if not context:
+            mass = sum(listed.values()) + (len(listed) + 1) / 2
+            return {word: (count + 0.5) / mass for word, count in (listed | {None: 0}).items()}
+        shorter = chances(context[1:])
+        own = {word: (count - 0.9) / total for word, count in listed.items()}
+        rest = (1 - sum(own.values())) / (1 - sum(map(shorter.get, own)))
+        gain = sum(count * math.log(own[word] / shorter[word]) for word, count in listed.items())
+        is_state = gain + (total - sum(listed.values())) * math.log(rest) > 2 * len(listed)
+        return {word: chance * rest for word, chance in shorter.items()} | own if is_state else shorter
+
+    def score(tokens: tuple) -> float:
+        steps = [(chances(tokens[max(0, place - 3) : place]), word) for place, word in enumerate(tokens)]
+        return sum(math.log10(chance.get(word, chance[None])) for chance, word in steps)
+
+    return [score((*corpus.words(text), b"")) for text in texts]
+
+
+def test_scores_with_a_joined_tail_equal_those_of_a_tree_in_dictionaries(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "RANGE_KEYS", 300)
+    chance, phrases = random.Random(1), [" ".join(corpus.prose(seed, 1 + seed % 5, 90)) for seed in range(120)]
+    texts = [" ".join(chance.choices(phrases, k=40)) + f" rare{number}" for number in range(70)]
+    learned = suffix_tree.fit(corpus.documents(spark, enumerate(texts[:60])), min_share=0.005)
+    assert learned.tail.count() > 200 and len(learned.tree.levels[0].keys) > 5
+    found = dict(tuples(suffix_tree.score(corpus.documents(spark, enumerate(texts)), learned), "doc_id", "score"))
+    assert found == pytest.approx(dict(enumerate(plain_scores(texts[:60], texts))), rel=1e-9)
+
+
 def test_odd_rows_and_no_rows(spark):
     docs, empty = corpus.documents(spark, corpus.ODD_ROWS), corpus.documents(spark, [])
     learned = suffix_tree.fit(docs)
