@@ -270,7 +270,7 @@ def fit(
 
 
 def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the lookups of each ``_row`` find. In each range the model's parcels come first, and only they are held."""
+    """A row for each lookup that finds its key. In each range the model's parcels come first; only they are held."""
 
     def runs() -> Iterator[tuple[int, bool, pa.RecordBatch]]:
         for batch in batches:
@@ -292,10 +292,7 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys, rows = parcels.unpacked(batch, "key", "_row")
                 at = known.get_indexer(keys)
                 rows, at = rows[at >= 0], at[at >= 0]
-                starts, is_word = run_starts(rows), counts[at] > 0
-                amounts = (is_word, is_word * np.log10(counts[at] + 0.5), gains[at])
-                sums = [run_sums(amount, np.append(starts, len(rows))) for amount in amounts]
-                yield pa.record_batch([rows[starts], *sums], ["_row", *_FINDINGS])
+                yield pa.record_batch([rows, counts[at], gains[at]], ["_row", "count", "gain"])
 
 
 def _looked_up(walked: DataFrame, model: LanguageModel) -> DataFrame:
@@ -316,8 +313,9 @@ def _looked_up(walked: DataFrame, model: LanguageModel) -> DataFrame:
     entries = known.mapInArrow(pack, "range long, key array<long>, count array<long>, gain array<double>")
     asked = walked.select("_row", "lookups").mapInArrow(pack, "range long, key array<long>, _row array<long>")
     in_order = union_all([entries, asked]).repartition("range").sortWithinPartitions("range", F.isnotnull("_row"))
-    found = in_order.mapInArrow(_answered, "_row long, found long, found_log_counts double, tail_gain double")
-    return found.groupBy("_row").agg(*[F.sum(name).alias(name) for name in _FINDINGS])
+    found, is_word = in_order.mapInArrow(_answered, "_row long, count double, gain double"), F.col("count") > 0
+    sums = F.count_if(is_word), F.sum(F.when(is_word, F.log10(F.col("count") + 0.5))), F.sum("gain")
+    return found.groupBy("_row").agg(*sums).toDF("_row", *_FINDINGS)
 
 
 def score(documents: DataFrame, model: LanguageModel, portions: int = 4) -> DataFrame:
