@@ -260,7 +260,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules(
     The columns are ``doc_id``, ``text_hash``, ``item_id`` as text, and for the item's best place: about its
     ``first_word``, the ``cosine``, the ``overlap`` as a share of its words, the ``longest_run`` and ``answer_found``.
     Case and ASCII punctuation do not matter. Texts and items that are null or have no words match nothing, repeated
-    rows count once, null ids are reported as they are, and other columns are ignored.
+    rows count once, null ids are reported as they are, and other columns are ignored. Whole texts are searched, and
+    there are no rows if either table is empty.
     """
     texts = documents.select("doc_id", "text", text_hash().alias("text_hash"))
     key = ["doc_id", "text_hash"]

@@ -183,6 +183,7 @@ def fit(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Lan
 
     ``max_grams`` bounds what goes to the executors at once, and changes no result. The languages share it equally.
     What one has beyond its most frequent longest grams stays a table, and costs ``identify`` further scans.
+    More than ``MAX_LANGUAGES`` values of ``lang`` are taken for a wrong column, and refused.
     """
     if not 1 <= order < _GRAM_BITS // 8:
         raise ValueError(f"the order must be from 1 to {_GRAM_BITS // 8 - 1}")
@@ -215,7 +216,7 @@ def identify(documents: DataFrame, models: LanguageModels, keep: Sequence[str] =
 
     ``score`` is the winner's posterior under equal priors, and a tie goes to the first name. A text that is null or
     has no letter is ``und`` with a score of 0 and null bits, and so is every text if nothing was learned. Null and
-    repeated ids pass through, and the new columns replace kept ones of their names.
+    repeated ids pass through, no rows give none, and the new columns replace kept ones of their names.
     """
     if not models.parts:
         return annotate(documents, replace(models, rest=None).describe, _VERDICT_SCHEMA, keep)

@@ -124,7 +124,8 @@ def scan(
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased, and count from 0. A place is a
     ``word`` and a ``label``. A match is the ``first_word`` of a block, the number and ``label`` of a ``template``,
     and the ``containment``: the share of the template's tokens in the block, at least the threshold. Both lists are
-    sorted. A null text is empty. Null and repeated ids keep their rows, and other columns are ignored.
+    sorted. A null text is empty. Null and repeated ids keep their rows, other columns are ignored, and no rows give
+    none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -150,7 +150,7 @@ def classify(documents: DataFrame, ranker: Ranker, keep: Sequence[str] = ("doc_i
     """For each row, its ``keep`` columns, ``score``, ``predicted`` and ``merit``, from its whole text alone.
 
     ``score`` rises with the merit from 0 to 1 and is ``PASS_SCORE`` on the line; ``predicted`` is 1 from there on. A
-    null text is scored as an empty one. Null and repeated ids pass through, and the new columns replace kept ones of
-    their names.
+    null text is scored as an empty one. Null and repeated ids pass through, no rows give none, and the new columns
+    replace kept ones of their names.
     """
     return annotate(documents, ranker.describe, "score double, predicted int, merit double", keep)
