@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layover.operators.frames import concurrently, materialized, union_all
+from layover.operators.frames import Workspace, concurrently, materialized, union_all
 from layover.quality.conformance import cells, files, geometry, record_rules, relations
 from layover.quality.conformance.findings import PLACE
 from layover.sources import landing
@@ -27,8 +27,12 @@ WARNINGS = (
 def all_findings(landed_files: DataFrame) -> DataFrame:
     """Every finding in every snapshot folder."""
     in_feeds = landing.snapshot_files(landed_files)
-    stored = [partial(materialized, parse(in_feeds)) for parse in (files.headers, files.records)]
-    headers, records = concurrently(landed_files.sparkSession, stored)
+    with Workspace(landed_files.sparkSession) as work:
+        stored = [partial(work.keep, parse(in_feeds)) for parse in (files.headers, files.records)]
+        return materialized(_findings(in_feeds, *concurrently(landed_files.sparkSession, stored)))
+
+
+def _findings(in_feeds: DataFrame, headers: DataFrame, records: DataFrame) -> DataFrame:
     known_cells = cells.known_cells(records)
     findings = [
         files.file_findings(headers),
@@ -40,6 +44,8 @@ def all_findings(landed_files: DataFrame) -> DataFrame:
         relations.station_findings(records),
         relations.agency_findings(records),
         relations.frequency_findings(records),
+        relations.timeframe_findings(records),
+        relations.network_findings(records, headers),
         relations.translation_findings(records),
         relations.translated_call_findings(records),
         relations.continuous_stopping_findings(records),

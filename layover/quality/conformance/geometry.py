@@ -63,12 +63,46 @@ def _is_ring(positions: Column) -> Column:
     return (F.size(positions) >= 4) & (F.get(positions, 0) == F.try_element_at(positions, F.lit(-1))) & on_globe
 
 
-def _has_broken_rings(geometry: Column) -> Column:
-    """Whether a polygon's or multi-polygon's coordinates are anything but rings. Crossing edges are not looked for."""
+def _polygons(geometry: Column) -> Column:
+    """The coordinates of a polygon or multi-polygon as a list of polygons; null if they are anything else."""
     kind, text = geometry["type"], geometry["coordinates"]
     listed = F.when(kind == "Polygon", F.concat(F.lit("["), text, F.lit("]"))).when(kind == "MultiPolygon", text)
-    polygons = F.from_json(listed, "array<array<array<array<double>>>>")
-    return listed.isNotNull() & ~F.forall(polygons, lambda rings: F.forall(rings, _is_ring)).eqNullSafe(True)
+    return F.from_json(listed, "array<array<array<array<double>>>>")
+
+
+def _has_broken_rings(geometry: Column) -> Column:
+    """Whether a polygon's or multi-polygon's coordinates are anything but rings."""
+    is_given = geometry["type"].isin("Polygon", "MultiPolygon") & geometry["coordinates"].isNotNull()
+    return is_given & ~F.forall(_polygons(geometry), lambda rings: F.forall(rings, _is_ring)).eqNullSafe(True)
+
+
+def _crossing_findings(zones: DataFrame) -> DataFrame:
+    """The zones in which two edges of one polygon cross.
+
+    A polygon is cut into strips as wide as its mean edge, and only edges that share a strip are compared.
+    """
+    polygon, geometry = [*PLACE, "part"], F.col("zone.geometry")
+
+    def edge(start: Column, end: Column) -> Column:
+        return F.array(*[F.get(place, axis) for place in (start, end) for axis in (0, 1)])
+
+    def straddles(line: str, other: str) -> Column:
+        (x, y, end_x, end_y), points = ([F.col(name)[number] for number in range(4)] for name in (line, other))
+        sides = [(end_x - x) * (points[n + 1] - y) - (end_y - y) * (points[n] - x) for n in (0, 2)]
+        return sides[0] * sides[1] < 0
+
+    west, east = (side(F.col("edge")[0], F.col("edge")[2]) for side in (F.least, F.greatest))
+    ends = [F.slice("ring", first, F.size("ring") - 1) for first in (1, 2)]
+    strips = (
+        zones.select(*PLACE, F.posexplode(F.when(~_has_broken_rings(geometry), _polygons(geometry))))
+        .select(*PLACE, F.col("pos").alias("part"), F.explode("col").alias("ring"))
+        .select(*polygon, F.explode(F.zip_with(*ends, edge)).alias("edge"))
+        .withColumn("width", F.avg(east - west).over(Window.partitionBy(*polygon)) + 1e-9)
+        .withColumn("strip", F.explode(F.sequence(F.floor(west / F.col("width")), F.floor(east / F.col("width")))))
+    )
+    pairs = strips.join(strips.select(*polygon, "strip", F.col("edge").alias("other")), [*polygon, "strip"])
+    crossed = pairs.filter(straddles("edge", "other") & straddles("other", "edge")).select(*PLACE).distinct()
+    return found(crossed, finding(F.lit(True), "crossing_edges", "geometry"))
 
 
 def location_findings(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -107,7 +141,8 @@ def location_findings(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     named = of_file(records, "stop_times.txt", "location_id").dropna().withColumnRenamed("location_id", "id")
     unknown = finding(F.lit(True), "unknown_id", "location_id", F.col("id"))
-    return union_all([whole_files, in_zones, found(named.join(zones, [*FEED, "id"], "left_anti"), unknown)])
+    dangling = found(named.join(zones, [*FEED, "id"], "left_anti"), unknown)
+    return union_all([whole_files, in_zones, _crossing_findings(zones), dangling])
 
 
 def pathway_findings(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layover.functions.times import DAY
 from layover.functions.values import clock, day, number, or_zero, whole
 from layover.operators.frames import union_all, with_computed
 from layover.quality.conformance import spec
@@ -82,6 +83,7 @@ def _timeframes() -> list[Rule]:
     return [
         *_required(_has("start_time") | _has("end_time"), "start_time", "end_time"),
         *_in_order(clock, "start_time", "end_time"),
+        *[("timeframe_past_midnight", field, clock(field) > DAY) for field in ("start_time", "end_time")],
     ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.functions.geo import distance, is_place
+from layover.functions.times import DAY
 from layover.functions.values import clock, number, or_zero, whole
 from layover.operators.ranking import first_per_key
 from layover.quality.conformance import spec
@@ -113,6 +114,26 @@ def frequency_findings(records: DataFrame) -> DataFrame:
     return found(overlapping, finding(F.col("overlaps"), "overlapping_frequencies", "trip_id", F.col("trip_id")))
 
 
+def timeframe_findings(records: DataFrame) -> DataFrame:
+    """The timeframes of one group and service must not overlap. One without times is the whole day."""
+    group = ["timeframe_group_id", "service_id"]
+    bounds = {
+        name: F.when(cell_of(f"{name}_time").isNull(), default).otherwise(clock(cell_of(f"{name}_time")))
+        for name, default in (("start", 0), ("end", DAY))
+    }
+    spans = keyed_table(records, "timeframes.txt", [*group, *bounds], **{own: cell_of(own) for own in group}, **bounds)
+    earlier = Window.partitionBy(*FEED, *group).orderBy(*bounds).rowsBetween(Window.unboundedPreceding, -1)
+    overlapping = spans.withColumn("overlaps", F.col("start") < F.max("end").over(earlier))
+    return found(overlapping, finding(F.col("overlaps"), "overlapping_timeframes", group[0], F.col(group[0])))
+
+
+def network_findings(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """A feed that has files for its networks must not also name them in its routes."""
+    with_files = headers.filter(F.col("file_name").isin("networks.txt", "route_networks.txt"))
+    routes = of_file(records, "routes.txt", "network_id").join(with_files, FEED, "left_semi")
+    return found(routes, finding(F.isnotnull("network_id"), "forbidden_value", "network_id", F.col("network_id")))
+
+
 def of_file(records: DataFrame, file_name: str, *fields: str) -> DataFrame:
     """The places of one file's records, and some of their cells."""
     rows = records.filter(F.col("file_name") == file_name)

@@ -207,6 +207,27 @@ CASES = {
         more("frequencies.txt", "T,6:59:00,8:00:00,600"),
         [("frequencies.txt", 3, "overlapping_frequencies", "trip_id", "T")],
     ),
+    "timeframes": (
+        {
+            "timeframes.txt": "timeframe_group_id,start_time,end_time,service_id\n"
+            + "peak,6:00:00,9:00:00,S\npeak,9:00:00,10:00:00,S\npeak,9:59:00,24:00:00,S\nnight,9:00:00,27:00:00,S"
+        },
+        [
+            ("timeframes.txt", 4, "overlapping_timeframes", "timeframe_group_id", "peak"),
+            ("timeframes.txt", 5, "timeframe_past_midnight", "end_time", "27:00:00"),
+        ],
+    ),
+    "networks named twice": (
+        {
+            "routes.txt": "route_id,route_short_name,route_type,network_id\nR,1,3,N",
+            "route_networks.txt": "network_id,route_id\nN,R",
+        },
+        [("routes.txt", 2, "forbidden_value", "network_id", "N")],
+    ),
+    "bow tie": (
+        zones(("MultiPolygon", [[RING], [RING]]), ("Polygon", [[[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]])),
+        [("locations.geojson", 2, "crossing_edges", "geometry", None)],
+    ),
     "large": (
         {
             "areas.txt": "area_id,area_name\n"
