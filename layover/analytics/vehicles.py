@@ -11,6 +11,7 @@ from layover.functions.values import or_zero
 from layover.operators.frames import with_computed
 from layover.operators.joins import salted_join
 from layover.operators.proximity import cell, with_cells_around
+from layover.operators.ranking import first_per_key
 from layover.operators.sequences import as_of_join, chains, with_neighbours
 from layover.operators.snapshots import Versioned
 
@@ -21,6 +22,9 @@ PLACE = ["latitude", "longitude"]
 TOP_SPEED = 40
 MAX_STEP_SECONDS = 300
 
+# Spark splits a cell with many fixes itself. One with many stops multiplies its fixes, and gets a part for so many.
+STOPS_PER_PART = 16
+
 CELLS_PER_DEGREE = 256
 SLOW_BELOW = 2
 
@@ -103,15 +107,10 @@ def nearest_stop(fixes: DataFrame, stops: Versioned, radius_m: float = 200) -> D
     located = fixes.select(*FIX, *PLACE, cell(*PLACE, 2 * radius_m).alias("cell"))
     located = located.withColumn("snapshot_date", stops.snapshots.in_force(local_date("fix_time")))
     metres = distance(*PLACE, "stop_lat", "stop_lon")
-    pairs = salted_join(
-        located, candidates(stops.rows), ["snapshot_date", "cell"], 20_000, "left", condition=metres <= radius_m
-    )
-    nearest = F.min(F.when(F.isnotnull("stop_id"), F.struct(metres.alias("distance_m"), "stop_id")))
-    return (
-        pairs.groupBy("fix_time", "vehicle_id")
-        .agg(nearest.alias("nearest"))
-        .select(*FIX, "nearest.stop_id", "nearest.distance_m")
-    )
+    cells = candidates(stops.rows)
+    pairs = salted_join(located, cells, ["snapshot_date", "cell"], STOPS_PER_PART, "left", metres <= radius_m, cells)
+    measured = pairs.select(*FIX, "stop_id", metres.alias("distance_m"))
+    return first_per_key(measured, ["fix_time", "vehicle_id"], [F.col("distance_m"), F.col("stop_id")])
 
 
 def stop_passings(fixes: DataFrame, calls: Versioned, stops: Versioned, radius_m: float = 100) -> DataFrame:

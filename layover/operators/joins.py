@@ -13,15 +13,19 @@ def salted_join(
     rows_per_task: int = 2000,
     how: str = "inner",
     condition: Column | None = None,
+    counting: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join, with an optional further condition, that spreads a crowded key over many tasks.
 
     Adaptive execution splits keys by their input bytes, and so misses a key whose few megabytes multiply. Here the
     left rows of such a key are dealt into parts of about ``rows_per_task``, and its right rows go to every part.
+
+    Finding those keys is a further pass over the left rows, unless the right ones are given for ``counting`` instead.
     """
     on = list(on)
     crowded = (
-        left.groupBy(*on)
+        (left if counting is None else counting)
+        .groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
         .filter(F.col("_parts") > 1)
     )
