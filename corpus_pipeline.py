@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with ``labels`` and
 ``benchmark``. All but the last return ``DOCUMENT_COLUMNS``; any other column is dropped. Every stage learns from its
-own input, and an empty input gives an empty output.
+own input, and an empty input gives an empty output. Texts are read whole, however long they are. Repeated rows share
+their fate in every stage but that for near copies, which keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

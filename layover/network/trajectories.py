@@ -16,7 +16,7 @@ from layover.functions.geo import EARTH_RADIUS_M, distance, wrapped
 from layover.functions.times import local_date, seconds_between
 from layover.network import forward_search
 from layover.network.forward_search import FIX, MATCH, TRACE
-from layover.operators.frames import Workspace, concurrently, materialized, with_computed
+from layover.operators.frames import Workspace, concurrently, materialized
 from layover.operators.proximity import cell, with_cells_around
 from layover.operators.snapshots import Versioned
 

@@ -44,12 +44,12 @@ def _runs_of_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1, dtype=np.int64) // PIECE_BYTES
             breaks = (files[1:] != files[:-1]) | (ranges[1:] != ranges[:-1]) | (filled[1:] != filled[:-1])
             for start, end in pairwise([0, *(np.flatnonzero(breaks) + 1), len(batch)]):
-                file = files[start]
-                if ranges[start] == 0 and file not in opened:
+                file, byte_range = files[start], ranges[start]
+                if byte_range == 0 and file not in opened:
                     opened.add(file)
                     start += 1
                 joined = pc.binary_join(pa.ListArray.from_arrays([start, end], lines), b"\n")
-                yield pa.RecordBatch.from_pydict({"file": [file], "range": [ranges[start]], "lines": joined})
+                yield pa.RecordBatch.from_pydict({"file": [file], "range": [byte_range], "lines": joined})
 
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     text = spark.read.option("lineSep", "\n").text(literal_paths).filter(~F.col("value").isin("", "\r"))

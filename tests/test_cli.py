@@ -88,7 +88,7 @@ def test_a_versioned_lake_is_loaded_refreshed_and_rolled_back(spark, run, odd, t
     (tmp_path / "polls").mkdir()
     shutil.copy(f"{odd}/feed_polls.parquet", tmp_path / "polls")
     run("adopt", odd, lake)
-    run("arrivals", odd, lake, "--until", "2025-03-08", "--stations", odd_lake.HOME)
+    run("arrivals", odd, lake, "--until", "2025-03-11", "--stations", odd_lake.HOME)
     run("stream-all", tmp_path / "polls", lake, tmp_path / "checkpoint", "--files", "alerts", 2, "--catch-up")
     run("refresh", lake, tables)
     assert spark.read.parquet(f"{tables}/route_days").dropna().count() > 0
