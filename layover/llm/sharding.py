@@ -15,19 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.llm.batches import named, unclashed
-from layover.llm.tables import BROADCAST_KEYS, numbered, running_totals, text_hash
+from layover.llm.tables import BROADCAST_KEYS, look_up, numbered, running_totals, text_hash
 from layover.operators.frames import Workspace, materialized
 
 # A median is found in a histogram first, and then among the about so many rows of its bin.
 _ROWS_PER_BIN = 20_000
 _LEAST_BINS = 1024
-# Copies move as one while they are at most this share of a shard, or no larger than the largest document.
-_GROUP_SHARE = 0.02
 
 
-def _with_units(work: Workspace, rows: DataFrame, limit: float) -> DataFrame:
-    """Add the ``_unit`` that a row moves with: its copies, or if they are too many its id's, or else itself."""
-    rows = rows.withColumn("_unit", F.col("_group"))
+def _broken_up(work: Workspace, rows: DataFrame, limit: float) -> DataFrame:
+    """Where the copies that a row moves with as a ``_unit`` are too many, it moves with its id's, or else alone."""
     for finer in ("_id", "_row"):
         heavy = work.keep(rows.groupBy("_unit").agg(F.sum("size").alias("_heavy")).filter(F.col("_heavy") > limit))
         if heavy.isEmpty():
@@ -93,12 +90,14 @@ def assign(
     target_bytes: int = 256 << 20,
     shards: int | None = None,
     keep: Sequence[str] = ("doc_id",),
+    max_group_share: float | None = None,
 ) -> DataFrame:
     """For each row: its ``keep`` columns, its ``size``, its ``shard`` from 0, and its gapless ``slot`` there, by id.
 
     The size is the text's UTF-8 bytes, none for null, plus 1. There are as many shards as ``target_bytes`` asks for,
-    unless ``shards`` fixes their number. Each is within about one document, or 2 %, of the mean; with too few
-    documents some are empty. Equal texts share a shard, at their least metadata, unless they weigh more than that.
+    unless ``shards`` fixes their number. Equal texts always share a shard, as one weighted point at their least
+    metadata. So each shard is within about the heaviest such group of the mean, and with too few groups some are empty.
+    Where even shards matter more, ``max_group_share`` breaks up the groups that outweigh that share of a shard.
 
     Null metadata is the least value, and of equally wide dimensions the first is cut. Null and repeated ids keep their
     rows, no rows give none, and the new columns replace kept ones of their names.
@@ -114,8 +113,11 @@ def assign(
         rows = numbered(work, described.toDF(*carried, *values, "size", "_id", "_group"))
         count, total, largest = (figure or 1 for figure in rows.agg(F.count("*"), F.sum("size"), F.max("size")).first())
         shards = shards or math.ceil(total / target_bytes)
-        rows = _with_units(work, rows, max(largest, _GROUP_SHARE * total / shards))
-        units = work.keep(rows.groupBy("_unit").agg(F.sum("size").alias("size"), *[F.min(v).alias(v) for v in values]))
+        rows = rows.withColumn("_unit", F.col("_group"))
+        if max_group_share is not None:
+            rows = _broken_up(work, rows, max(largest, max_group_share * total / shards))
+        weights = [F.sum("size").alias("size"), F.count("*").alias("uses")]
+        units = work.keep(rows.groupBy("_unit").agg(*weights, *[F.min(value).alias(value) for value in values]))
 
         points = units
         for value in values:
@@ -124,7 +126,7 @@ def assign(
         for _ in range((shards - 1).bit_length()):
             points = _split(work, points, values, max(_LEAST_BINS, count // _ROWS_PER_BIN), shards)
 
-        placed = rows.drop(*values).join(points.select("_unit", "shard"), "_unit")
+        placed = look_up(rows.drop(*values), points.select("_unit", "shard", "uses"), "_unit", F.col("_row"))
         order = [F.col("_id"), F.col("_group"), F.col("_row")]
         slotted = running_totals(work, placed, order, ["shard"], slot=F.lit(1).cast("long"))
         result = materialized(slotted.select(*carried, "size", "shard", (F.col("slot") - 1).alias("slot")))

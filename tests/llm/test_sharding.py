@@ -1,4 +1,6 @@
+import random
 import zlib
+from itertools import accumulate
 
 import pytest
 
@@ -22,15 +24,46 @@ def test_leaves_are_boxes_cut_along_the_widest_dimension(spark):
 
 
 @pytest.mark.parametrize("shards", [1, 5])
-def test_a_crowded_source_text_and_id_are_split(spark, shards):
+def test_a_crowded_source_text_and_id_are_split_on_request(spark, shards):
     rows = [(number, "w" * (number % 97) + str(number), "hot" if number % 2 else None) for number in range(1500)]
     rows += [(2000 + number, "copy " * 10, "hot") for number in range(700)] + [(7, "same row " * 6, "cold")] * 700
     docs = corpus.documents(spark, [*rows, (1, "pair", "hot"), (2, "pair", "cold")], "source")
-    placed = sharding.assign(docs, ["source"], shards=shards, keep=["text"]).toPandas()
+    placed = sharding.assign(docs, ["source"], shards=shards, keep=["text"], max_group_share=0.02).toPandas()
     assert len(placed) == len(rows) + 2 and placed[placed.text == "pair"].shard.nunique() == 1
     assert_even(placed, shards)
 
 
+def plain_shards(points: dict[str, tuple], shards: int) -> dict[str, int]:
+    """A recursive k-d tree over texts with their weight and their values, which must all differ."""
+    weight, axes = {text: point[0] for text, point in points.items()}, range(1, len(next(iter(points.values()))))
+
+    def coordinates(axis: int) -> dict[str, float]:
+        in_order = sorted(points, key=lambda text: points[text][axis])
+        return {text: upto - weight[text] / 2 for text, upto in zip(in_order, accumulate(map(weight.get, in_order)))}
+
+    def cut(texts: list[str], first: int, span: int) -> dict[str, int]:
+        if span == 1 or not texts:
+            return dict.fromkeys(texts, first)
+        widest = max(map(coordinates, axes), key=lambda x: max(map(x.get, texts)) - min(map(x.get, texts)))
+        texts, goal = sorted(texts, key=widest.get), sum(map(weight.get, texts)) * (span // 2 / span)
+        left = sum(upto - weight[text] / 2 <= goal for text, upto in zip(texts, accumulate(map(weight.get, texts))))
+        return cut(texts[:left], first, span // 2) | cut(texts[left:], first + span // 2, span - span // 2)
+
+    return cut(list(points), 0, shards)
+
+
+def test_equal_texts_stay_together_in_the_leaves_of_a_plain_tree(spark):
+    chance, points, rows = random.Random(0), {}, []
+    for number in range(300):
+        text, copies = f"{number} " * chance.randint(1, 60), {0: 1500, 1: 2}.get(number, 1)
+        text = text[:10] if copies > 2 else text
+        points[text] = (copies * (len(text) + 1), str(chance.random()), str(chance.random()))
+        rows += [(len(rows) + copy, text, *points[text][1:]) for copy in range(copies)]
+    placed = sharding.assign(corpus.documents(spark, rows, "x", "y"), ["x", "y"], shards=7, keep=["text"])
+    assert placed.count() == len(rows)
+    assert set(tuples(placed, "text", "shard")) == set(plain_shards(points, 7).items())
+
+
 def test_odd_rows_are_written_and_no_rows_give_none(spark, tmp_path):
     docs = corpus.documents(spark, corpus.ODD_ROWS, "source")
     sharding.write(docs, str(tmp_path / "shards"), ["source", "a.b"], target_bytes=400_000)
