@@ -35,6 +35,9 @@ SLICE_BYTES = 2 << 20
 # How much less than the worst piece a character scores that has none.
 _FALLBACK_PENALTY = 10.0
 _LISTS_AT_ONCE = 256
+# Few chunks are longer than this, so stepping through them together would cost many array operations per byte.
+_LONG_CHUNK_BYTES = 1024
+_STARTS_AT_ONCE = 1 << 13
 
 
 class UnigramTokenizer:
@@ -75,10 +78,11 @@ class UnigramTokenizer:
         return as_lists(ids.values, offsets_of(counts))
 
     def _viterbi(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The best segmentation of each chunk. All chunks advance together, one start position at a time."""
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths, kind="stable")
+        """The best segmentation of each chunk. All short chunks advance together, one start position at a time."""
+        is_long = np.diff(offsets) > _LONG_CHUNK_BYTES
+        longest_first = np.argsort(-np.diff(offsets), kind="stable")[is_long.sum() :]
         starts, ends = offsets[:-1][longest_first], offsets[1:][longest_first]
+        lengths = ends - starts
         # For the best path through each byte that ends with it: its score, last piece and that piece's length.
         best = np.full(len(data), -np.inf)
         last, width = np.zeros((2, len(data)), np.int32)
@@ -106,8 +110,40 @@ class UnigramTokenizer:
             chosen[at] = True
             at = at - width[at]
             at, starts = at[at >= starts], starts[at >= starts]
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            piece_ends, pieces = self._long_viterbi(data[start:end])
+            chosen[start + piece_ends - 1], last[start + piece_ends - 1] = True, pieces
         return as_lists(last[chosen], offsets_of(run_sums(chosen, offsets)))
 
+    def _matches(self, data: np.ndarray, first: int) -> Iterator[tuple[int, int, int, float]]:
+        """The start, end, id and score of all that can stand at a run of positions, in the order of their starts."""
+        starts = np.arange(first, min(first + _STARTS_AT_ONCE, len(data)))
+        found = [(starts, starts + 1, self.byte_ids[data[starts]], self.fallback_scores[data[starts]])]
+        nodes, ends = np.full(len(starts), ROOT, np.int32), starts + 1
+        while len(starts):
+            nodes, exists = self.trie.step(nodes, data[ends - 1])
+            is_piece = exists & (self.trie.value[nodes] >= 0)
+            pieces = self.trie.value[nodes[is_piece]]
+            found.append((starts[is_piece], ends[is_piece], pieces, self.scores[pieces]))
+            onward = exists & (ends < len(data))
+            starts, ends, nodes = starts[onward], ends[onward] + 1, nodes[onward]
+        columns = list(map(np.concatenate, zip(*found)))
+        in_order = np.argsort(columns[0], kind="stable")
+        return zip(*[column[in_order].tolist() for column in columns])
+
+    def _long_viterbi(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and ids of one chunk's best pieces. Only the sums are taken one by one, not the trie's steps."""
+        best = memoryview(np.append(0.0, np.full(len(data), -np.inf)))
+        last, previous = map(memoryview, np.zeros((2, len(data) + 1), np.int32))
+        for first in range(0, len(data), _STARTS_AT_ONCE):
+            for start, end, piece, score in self._matches(data, first):
+                if (total := best[start] + score) > best[end]:
+                    best[end], last[end], previous[end] = total, piece, start
+        ends = [len(data)]
+        while previous[ends[-1]]:
+            ends.append(previous[ends[-1]])
+        return np.array(ends), np.asarray(last)[ends]
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control symbols and unknown ids give nothing, and stray bytes give U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -150,8 +186,8 @@ def encode(documents: DataFrame, tokenizer: UnigramTokenizer, keep: Sequence[str
     """For each row: its ``keep`` columns, ``token_ids``, ``n_tokens``, and ``round_trip``: whether they decode to it.
 
     Whole texts are encoded, and a null text as an empty one, which has no tokens. Of segmentations that tie, the one
-    with the longer last piece wins. Null and repeated ids pass through, and the new columns replace kept ones of
-    their names.
+    with the longer last piece wins. The time is linear in a text's length, also if it has no break at all. Null and
+    repeated ids pass through, no rows give none, and the new columns replace kept ones of their names.
     """
 
     def describe(texts: pa.Array) -> list:

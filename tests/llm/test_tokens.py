@@ -1,5 +1,7 @@
 import math
 import os
+import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +61,21 @@ def test_paths_are_as_likely_as_those_of_the_sentencepiece_library(tokenizer, sa
     assert own.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_long_unbroken_texts_get_the_same_ids_in_seconds(tokenizer, monkeypatch):
+    bases = "".join(random.Random(0).choices("acgt", k=1 << 20))
+    texts = pa.array([bases[:1500], "x" + " " * 1100, "short words", "é梦🦭" * 200, "=" * 1025])
+    by_limit = []
+    for limit in (0, 1024, 10**6):
+        monkeypatch.setattr(sentence_pieces, "_LONG_CHUNK_BYTES", limit)
+        monkeypatch.setattr(sentence_pieces, "_STARTS_AT_ONCE", 100)
+        by_limit.append(tokenizer.encode(texts))
+    assert by_limit[0] == by_limit[1] == by_limit[2]
+
+    monkeypatch.undo()
+    texts, started = pa.array([bases, " " * len(bases)]), time.process_time()
+    assert tokenizer.decode(tokenizer.encode(texts)) == texts and time.process_time() - started < 60
+
+
 def test_odd_rows_survive_encoding_and_decoding(spark, tokenizer):
     encoded = sentence_pieces.encode(corpus.documents(spark, corpus.ODD_ROWS), tokenizer, ["doc_id", "n_tokens", "a.b"])
     assert encoded.columns == ["doc_id", "a.b", "token_ids", "n_tokens", "round_trip"]
