@@ -16,7 +16,7 @@ from layover.functions.geo import EARTH_RADIUS_M, distance, wrapped
 from layover.functions.times import local_date, seconds_between
 from layover.network import forward_search
 from layover.network.forward_search import FIX, MATCH, TRACE
-from layover.operators.frames import Workspace, concurrently, materialized
+from layover.operators.frames import Workspace, concurrently, materialized, with_computed
 from layover.operators.proximity import cell, with_cells_around
 from layover.operators.snapshots import Versioned
 
@@ -105,18 +105,20 @@ def _leg_cells(legs: DataFrame) -> DataFrame:
     return around.drop("step").distinct().unionByName(anywhere).drop("span_m")
 
 
-def _nearest_place() -> list[Column]:
-    """The place of a leg that is nearest to a fix. Around the fix, the Earth is taken to be flat."""
+def _nearest_share() -> Column:
+    """The share of a leg at which it is nearest to a fix. Around the fix, the Earth is taken to be flat."""
     squeeze, turn = F.col("squeeze"), F.col("to_lon") - F.col("from_lon")
     east, north = turn * squeeze, F.col("to_lat") - F.col("from_lat")
-    x = (wrapped(F.col("longitude") - F.col("from_lon") - turn / 2) + turn / 2) * squeeze
-    y = F.col("latitude") - F.col("from_lat")
-    share = F.try_divide(x * east + y * north, east * east + north * north)
-    return _between(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+    x, y = (_east_of_middle() + turn / 2) * squeeze, F.col("latitude") - F.col("from_lat")
+    return F.least(F.greatest(F.try_divide(x * east + y * north, east * east + north * north), F.lit(0.0)), F.lit(1.0))
+
+
+def _east_of_middle() -> Column:
+    return wrapped(F.col("longitude") - (F.col("from_lon") + F.col("to_lon")) / 2)
 
 
 def _options(traced: DataFrame, paths: DataFrame, legs: DataFrame) -> DataFrame:
-    """Each fix with the legs of its path that are worth taking, or once or twice without a leg."""
+    """Each fix with the legs of its path that are worth taking, and in any number of rows without a leg."""
     has_long = legs.filter(F.col("span_m") > LONG_LEG_M).select("path", F.lit(_ANYWHERE).alias("anywhere")).distinct()
     cells = F.array_compact(F.array(cell(*PLACE, CELL_M), "anywhere"))
     located = (
@@ -124,18 +126,19 @@ def _options(traced: DataFrame, paths: DataFrame, legs: DataFrame) -> DataFrame:
         .select(*FIX, *PLACE, F.col("path").alias("own_path"), F.explode(cells).alias("own_cell"))
         .withColumn("squeeze", F.cos(F.radians("latitude")))
     )
-    reach = math.degrees(UNMATCHED_COST_M / EARTH_RADIUS_M)
-    nearest = _nearest_place()
-    offset = distance(*PLACE, *nearest)
-    is_near = [
+    reach = 1.1 * math.degrees(UNMATCHED_COST_M / EARTH_RADIUS_M)
+    is_in_box = [
         F.col("own_path") == F.col("path"),
         F.col("own_cell") == F.col("cell"),
         F.col("latitude").between(F.least("from_lat", "to_lat") - reach, F.greatest("from_lat", "to_lat") + reach),
-        offset < UNMATCHED_COST_M,
+        (F.abs(_east_of_middle()) - F.abs(F.col("to_lon") - F.col("from_lon")) / 2) * F.col("squeeze") <= reach,
     ]
+    nearest = _between(F.col("share"))
+    options = with_computed(located.join(_leg_cells(legs), is_in_box, "left"), share=_nearest_share())
+    options = with_computed(options, offset_m=distance(*PLACE, *nearest))
+    leg = F.when(F.col("offset_m") < UNMATCHED_COST_M, F.col("leg")).alias("leg")
     progress = F.col("before_m") + distance(*ENDS[:2], *nearest)
-    options = located.join(_leg_cells(legs), is_near, "left")
-    return options.select(*FIX, "leg", offset.alias("offset_m"), progress.alias("progress_m"))
+    return options.select(*FIX, leg, "offset_m", progress.alias("progress_m"))
 
 
 def trajectories(

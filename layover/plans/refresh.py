@@ -18,6 +18,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layover import settings
 from layover.clean import positions, predictions, weather
@@ -26,7 +27,7 @@ from layover.functions.values import is_among
 from layover.ingest import layout
 from layover.lake import Lake
 from layover.operators.frames import concurrently, union_all
-from layover.operators.snapshots import Snapshots
+from layover.operators.snapshots import Snapshots, Versioned
 from layover.plans import mart
 from layover.sinks import tables
 from layover.sinks.folders import Location
@@ -90,12 +91,13 @@ class _Refresh:
         self.lake = lake_of(held)
         self.added = lake_of(batch for batch in held if batch.name in changed)
         self.withdrawn = lake_of(change.batch for change in changes if change.is_rollback)
+        self.new = {name: table.candidates(self.added) for name, table in CLEANED.items()}
 
     def run(self) -> dict[str, set[date]]:
         changed = dict(zip(CLEANED, concurrently(self.spark, [partial(self._merge, name) for name in CLEANED])))
         schedules = {"trips": self.lake.trips, "calendar": self.lake.calendar}
         schedules["calendar_dates"] = self.lake.calendar_exceptions
-        replanned = [self._rescheduled(table, versioned.snapshots) for table, versioned in schedules.items()]
+        replanned = [self._rescheduled(*schedule) for schedule in schedules.items()]
         changed[PLANNED] = changed[EVENTS].union(*replanned)
         changed[mart.MART] = set().union(*changed.values()) & self._observed_dates()
         for name, rows in ((PLANNED, self._planned), (mart.MART, self._route_days)):
@@ -106,54 +108,55 @@ class _Refresh:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _stored(self, name: str, like: DataFrame, dates: set[date]) -> DataFrame:
-        return tables.read_table(self.spark, self._path(name), like.schema).filter(is_among(DATE, dates))
+    def _stored(self, name: str, schema: StructType, dates: set[date]) -> DataFrame:
+        return tables.read_table(self.spark, self._path(name), schema).filter(is_among(DATE, dates))
 
     def _observed_dates(self) -> set[date]:
         return set(map(date.fromisoformat, layout.partition_values(self.spark, self._path(EVENTS), DATE)))
 
-    def _rescheduled(self, table: str, current: Snapshots) -> set[date]:
+    def _rescheduled(self, table: str, current: Versioned) -> set[date]:
         """The observed dates on which a snapshot of a table that came or went is, or was, in force."""
         parts = [part for part in (self.added, self.withdrawn) if part.has(table)]
         starts = {start for part in parts for start in Snapshots.of(part.table(table)).dates}
-        reigns = [(start, min((day for day in current.dates if day > start), default=None)) for start in starts]
+        reigns = [(start, min((d for d in current.snapshots.dates if d > start), default=None)) for start in starts]
         observed = self._observed_dates()
         return {day for day in observed for start, end in reigns if start <= day and (end is None or day < end)}
 
-    def _with_delays(self, events: DataFrame, dates: set[date]) -> DataFrame:
-        return predictions.with_delays(events, self.lake.calls.covering(dates), keep_unmatched=True)
-
     def _merge(self, name: str) -> set[date]:
-        table = CLEANED[name]
+        table, new, path = CLEANED[name], self.new[name], self._path(name)
 
-        def dates_of(part: Lake) -> set[date]:
-            if not any(map(part.has, table.sources)):
-                return set()
-            return {day for (day,) in table.candidates(part).select(DATE).distinct().collect()}
+        def dates_of(rows: DataFrame) -> set[date]:
+            return {day for (day,) in rows.select(DATE).distinct().collect()}
 
-        def finished(rows: DataFrame, dates: set[date]) -> DataFrame:
-            return self._with_delays(table.combine(rows), dates) if name == EVENTS else table.combine(rows)
+        rebuilt = dates_of(table.candidates(self.withdrawn)) if any(map(self.withdrawn.has, table.sources)) else set()
+        dates = rebuilt | (dates_of(new) if any(map(self.added.has, table.sources)) else set())
+        if name == EVENTS:
+            dates |= self._rescheduled("stop_times", self.lake.calls)
+        if not dates:
+            return dates
 
-        new = table.candidates(self.added)
-        tables.finish_rewrites(self.spark, self._path(name), DATE, finished(new, set()).schema)
-        rebuilt = dates_of(self.withdrawn)
-        dates = rebuilt | dates_of(self.added)
+        tables.finish_rewrites(self.spark, path, DATE, self._schema(name))
+        remaining = [table.candidates(self.lake).filter(is_among(DATE, rebuilt))] if rebuilt else []
+        rows = table.combine(union_all([self._stored(name, new.schema, dates - rebuilt), new, *remaining]))
         if name == EVENTS:
-            dates |= self._rescheduled("stop_times", self.lake.calls.snapshots)
-        if dates:
-            remaining = table.candidates(self.lake).filter(is_among(DATE, rebuilt)) if rebuilt else new.limit(0)
-            rows = union_all([self._stored(name, new, dates - rebuilt), new, remaining])
-            tables.replace_dates(finished(rows, dates), self._path(name), DATE, dates)
+            rows = predictions.with_delays(rows, self.lake.calls.covering(dates), keep_unmatched=True)
+        tables.replace_dates(rows.select(*self._schema(name).names), path, DATE, dates)
         return dates
 
+    def _schema(self, name: str) -> StructType:
+        """The columns of a stored table that the route-day table rests on."""
+        if name == PLANNED:
+            return StructType([mart.SCHEMA[column] for column in (*mart.ROUTE_DAY, PLANNED)])
+        columns = StructType(list(self.new[name].schema))
+        return columns.add("delay_seconds", "long") if name == EVENTS else columns
+
     def _planned(self, dates: set[date]) -> DataFrame:
         days = self.lake.service_days.filter(is_among(DATE, dates))
         return mart.planned_route_runs(days, self.lake.trips.covering(dates))
 
     def _route_days(self, dates: set[date]) -> DataFrame:
-        shapes = {name: table.candidates(self.added) for name, table in CLEANED.items()}
-        shapes |= {EVENTS: self._with_delays(shapes[EVENTS], set()), PLANNED: self._planned(set())}
-        events, fixes, alerts, observations, planned = (self._stored(*shape, dates) for shape in shapes.items())
+        stored = [self._stored(name, self._schema(name), dates) for name in (*CLEANED, PLANNED)]
+        events, fixes, alerts, observations, planned = stored
         home_weather = weather.by_measure(observations).withColumnRenamed("date", DATE)
         return mart.route_days(events, fixes, alerts, planned, home_weather)
 
