@@ -11,8 +11,9 @@ from layover import catalog, schemas, session
 from layover.analytics import observed_schedule
 from layover.ingest import compaction, layout, schedules, weather
 from layover.lake import LANDED_AT, Lake
-from layover.plans import arrivals, cleaned_layer, live, mart, publishing, raw_layer, refresh
+from layover.plans import arrivals, cleaned_layer, live, mart, publishing, raw_layer, refresh, upkeep
 from layover.plans.trip_store import TripStore
+from layover.sinks.packs import FILE_BYTES
 from layover.sinks.versions import Versions
 from layover.sources import landing
 from layover.streaming import control, ingestion
@@ -81,6 +82,18 @@ def roll_back(spark: SparkSession, args: Arguments) -> None:
     print("version", Versions(spark, args.lake).roll_back(args.batch))
 
 
+def pack(spark: SparkSession, args: Arguments) -> None:
+    """Copy a lake's small batches into large files. No version changes, so a stream may go on writing."""
+    for table, batches in upkeep.pack(Versions(spark, args.lake), file_bytes=args.file_mb << 20).items():
+        print(f"{table}: {batches} batches")
+
+
+def list_spent(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a lake that its kept versions do not need. Nothing is removed."""
+    for folder in upkeep.spent_folders(Versions(spark, args.lake), args.keep_from, timedelta(hours=args.longest_job)):
+        print(folder)
+
+
 def refresh_tables(spark: SparkSession, args: Arguments) -> None:
     """Bring the cleaned tables and the route-day table up to a lake's latest version."""
     for table, dates in refresh.refresh(Versions(spark, args.lake), args.output).items():
@@ -205,6 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     add("versions", list_versions, "lake")
     add("roll-back", roll_back, "lake").add_argument("batch", help="its name, as the command 'versions' lists it")
     add("refresh", refresh_tables, "lake", "output")
+    add("pack", pack, "lake").add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="the size to aim at")
+
+    command = add("spent", list_spent, "lake")
+    command.add_argument("--keep-from", type=int, default=0, metavar="VERSION", help="default: keep all versions")
+    command.add_argument("--longest-job", type=float, default=upkeep.LONGEST_JOB / timedelta(hours=1), metavar="HOURS")
 
     command = add("export", export, "raw", "output")
     command.add_argument("--dates", **DATES)

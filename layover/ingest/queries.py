@@ -1,5 +1,6 @@
 """Run each ingestion job on the landed tables of a folder, into a new place, and return what it wrote."""
 
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layover import schemas
-from layover.functions.times import instant_at
+from layover.functions.times import instant_at, utc_date
 from layover.ingest import compaction, csv_tables, layout, realtime, schedules, weather
 from layover.lake import LANDED_AT, Lake
 from layover.operators.frames import concurrently, union_all
-from layover.plans import arrivals, publishing, raw_layer
+from layover.plans import arrivals, publishing, raw_layer, upkeep
 from layover.sinks import tables
 from layover.sinks.folders import work_folder
 from layover.sinks.versions import Versions
@@ -93,19 +94,37 @@ def ingest_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.growth(spark, root)
 
 
-def publish_lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the realtime tables a date per version, roll the last date back, and count what each version holds."""
+def _published_by_date(spark: SparkSession, data_dir: str) -> tuple[Versions, list[date]]:
+    """A new lake with a batch of the realtime tables for each UTC date, and those dates."""
     lake, versions = Lake(spark, data_dir), Versions(spark, work_folder(spark, "versions"))
     feeds = {feed: lake.table(feed) for feed in schemas.FEEDS}
     dates = publishing.ingestion_dates(feeds)
     for day in dates:
         publishing.publish_date(versions, feeds, day)
+    return versions, dates
+
+
+def publish_lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the realtime tables a date per version, roll the last date back, and count what each version holds."""
+    versions, dates = _published_by_date(spark, data_dir)
     if dates:
         versions.roll_back(dates[-1].isoformat())
     history = publishing.feed_history(versions)
     return history.withColumn("batch", F.col("batch").cast("date")).withColumnRenamed("batch", "batch_date")
 
 
+def pack_lake_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack a lake's daily batches into large files, roll the first of several back, and count the rows that remain."""
+    versions, dates = _published_by_date(spark, data_dir)
+    upkeep.pack(versions)
+    if len(dates) > 1:
+        versions.roll_back(dates[0].isoformat())
+    lake = Lake(spark, versions.root.uri, contents=versions.at())
+    stored = union_all(lake.table(feed).withColumn("table_name", F.lit(feed)) for feed in schemas.FEEDS)
+    by_date = stored.groupBy("table_name", utc_date("ingestion_time").alias("batch_date"))
+    return by_date.agg(F.count("*").alias("row_count"), F.count_distinct("ingestion_time").alias("polls"))
+
+
 def load_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly landed schedule versions to a copy of the loaded history, and count the rows of every version."""
     lake, root = Lake(spark, data_dir), work_folder(spark, "schedule-history")

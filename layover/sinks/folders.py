@@ -28,6 +28,11 @@ def unique_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def made_at(name: str) -> float:
+    """When a :func:`unique_name` was made, in seconds since 1970."""
+    return int(name.partition("-")[0]) / 1e9
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder."""
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{unique_name()}"

@@ -19,8 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from layover.operators.frames import empty, union_all
 from layover.sinks.folders import Location, unique_name
-
-BATCH_COLUMN = "lake_batch"
+from layover.sinks.packs import BATCH_COLUMN, Overtaken, Packs
 
 # Every manifest with a multiple of this number repeats those since the last such one, so a long log is a few reads.
 RECAP_EVERY = 256
@@ -29,10 +28,6 @@ RECAP_EVERY = 256
 Place = Callable[[str], str]
 
 
-class Overtaken(RuntimeError):
-    """Another writer has published the version that this one was preparing."""
-
-
 @dataclass(frozen=True)
 class Batch:
     """Rows that were published together: their folder in each table, and what the publisher noted about them."""
@@ -61,9 +56,15 @@ class Contents:
     def has(self, table: str) -> bool:
         return any(table in batch.folders for batch in self.batches)
 
+    def batch_ids(self, table: str) -> list[str]:
+        """The ids of the folders that the batches wrote to a table. What was adopted has none."""
+        folders = [batch.folders.get(table, "") for batch in self.batches]
+        return [folder.removeprefix(f"{BATCH_COLUMN}=") for folder in folders if folder.startswith(BATCH_COLUMN)]
+
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """A table in the schema's column order. Only the batches' own folders are listed; without any it is empty."""
-        scans = self._scans(table, lambda: self.root.spark.read.schema(schema))
+        """A table in the schema's column order. Only its batches' folders or packs are listed, if it has any."""
+        marked = schema if BATCH_COLUMN in schema.names else StructType([*schema]).add(BATCH_COLUMN, "string")
+        scans = self._scans(table, lambda: self.root.spark.read.schema(marked))
         return union_all(scan.to(schema) for scan in scans) if scans else empty(self.root.spark, schema)
 
     def read_text(self, table: str, partition: str) -> DataFrame:
@@ -75,11 +76,10 @@ class Contents:
 
     def _scans(self, table: str, reader: Callable[[], DataFrameReader]) -> list[DataFrame]:
         folders = [batch.folders[table] for batch in self.batches if table in batch.folders]
-        base = f"{self.root.uri}/{table}"
-        own = [f"{base}/{folder}" for folder in folders if folder.startswith(BATCH_COLUMN)]
         paths = [folder for folder in folders if not folder.startswith(BATCH_COLUMN)]
         adopted = [reader().parquet(path).withColumn(BATCH_COLUMN, F.lit(path)) for path in paths]
-        return [*adopted, reader().option("basePath", base).parquet(*own)] if own else adopted
+        own = self.batch_ids(table)
+        return [*adopted, *Packs(self.root, table).scans(own, reader())] if own else adopted
 
 
 class Versions:
