@@ -2,14 +2,14 @@
 
 A refresh reads the lake's log from the version that it last reached. New batches are cleaned and merged into just the
 dates on which they have rows, however old those are, so the raw history is not read again. The dates of a batch that
-was rolled back are rebuilt from what the lake still holds. A schedule snapshot affects the dates on which it is in
-force. The route-day table is then computed from the stored cleaned tables, for the dates at which any of them changed.
+was rolled back are rebuilt from those remaining batches that earlier refreshes found to bear on them. A schedule
+snapshot affects the dates on which it is in force. The route-day table is then computed from the stored cleaned tables,
+for the dates at which any of them changed.
 
 Merging the same rows again changes nothing, the dates follow from the log alone, and the version is recorded last. So a
 refresh that was interrupted is simply run again, also if the lake has moved on since.
 """
 
-import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -29,6 +29,7 @@ from layover.lake import Lake
 from layover.operators.frames import concurrently, union_all
 from layover.operators.snapshots import Snapshots, Versioned
 from layover.plans import mart
+from layover.plans.bearings import Bearings
 from layover.sinks import tables
 from layover.sinks.folders import Location
 from layover.sinks.versions import Batch, Contents, Versions
@@ -79,20 +80,27 @@ CLEANED = {
 class _Refresh:
     """One step of the tables below a root, from one version of the lake to a later one."""
 
-    def __init__(self, versions: Versions, root: str, reached: int, latest: int):
-        self.spark, self.root = versions.root.spark, root
-
-        def lake_of(batches: Iterable[Batch]) -> Lake:
-            return Lake(self.spark, versions.root.uri, contents=Contents(versions.root, tuple(batches)))
+    def __init__(self, versions: Versions, root: str, bearings: Bearings, latest: int):
+        self.spark, self.source, self.root = versions.root.spark, versions.root, root
+        self.bearings, self.latest = bearings, latest
 
         # A batch that came and went in between counts as withdrawn: an interrupted refresh may have merged it.
-        changes, held = versions.log()[reached:latest], versions.at(latest).batches
-        changed = {change.batch.name for change in changes}
-        self.lake = lake_of(held)
-        self.added = lake_of(batch for batch in held if batch.name in changed)
-        self.withdrawn = lake_of(change.batch for change in changes if change.is_rollback)
+        changes, held = versions.log()[:latest], versions.at(latest).batches
+        published = {change.batch.name: change.version for change in changes}
+        self.merged = {published[batch.name]: batch for batch in held if published[batch.name] <= bearings.version}
+        self.lake = self._lake_of(held)
+        self.added = self._lake_of(batch for batch in held if published[batch.name] > bearings.version)
+        self.withdrawn = self._lake_of(change.batch for change in changes[bearings.version :] if change.is_rollback)
         self.new = {name: table.candidates(self.added) for name, table in CLEANED.items()}
 
+    def _lake_of(self, batches: Iterable[Batch]) -> Lake:
+        return Lake(self.spark, self.source.uri, contents=Contents(self.source, tuple(batches)))
+
+    def _bearing_on(self, name: str, dates: set[date]) -> Lake:
+        """The batches that were merged before, are still held, and may have given a table rows on the dates."""
+        bearing = self.bearings.versions(name, dates)
+        return self._lake_of(batch for version, batch in self.merged.items() if version in bearing)
+
     def run(self) -> dict[str, set[date]]:
         changed = dict(zip(CLEANED, concurrently(self.spark, [partial(self._merge, name) for name in CLEANED])))
         schedules = {"trips": self.lake.trips, "calendar": self.lake.calendar}
@@ -129,14 +137,16 @@ class _Refresh:
             return {day for (day,) in rows.select(DATE).distinct().collect()}
 
         rebuilt = dates_of(table.candidates(self.withdrawn)) if any(map(self.withdrawn.has, table.sources)) else set()
-        dates = rebuilt | (dates_of(new) if any(map(self.added.has, table.sources)) else set())
+        gained = dates_of(new) if any(map(self.added.has, table.sources)) else set()
+        self.bearings.note(name, gained, self.latest)
+        dates = rebuilt | gained
         if name == EVENTS:
             dates |= self._rescheduled("stop_times", self.lake.calls)
         if not dates:
             return dates
 
         tables.finish_rewrites(self.spark, path, DATE, self._schema(name))
-        remaining = [table.candidates(self.lake).filter(is_among(DATE, rebuilt))] if rebuilt else []
+        remaining = [table.candidates(self._bearing_on(name, rebuilt)).filter(is_among(DATE, rebuilt))] if rebuilt else []
         rows = table.combine(union_all([self._stored(name, new.schema, dates - rebuilt), new, *remaining]))
         if name == EVENTS:
             rows = predictions.with_delays(rows, self.lake.calls.covering(dates), keep_unmatched=True)
@@ -167,11 +177,7 @@ def _marker(spark: SparkSession, root: str) -> Location:
 
 def reached_version(spark: SparkSession, root: str) -> int:
     """The version of the lake that the tables below a root reflect. If that record is lost, all is merged again."""
-    marker = _marker(spark, root)
-    try:
-        return json.loads(marker.read())["version"] if marker.exists() else 0
-    except ValueError:
-        return 0
+    return Bearings.read(_marker(spark, root)).version
 
 
 def refresh(versions: Versions, root: str) -> dict[str, Sequence[date]]:
@@ -181,13 +187,14 @@ def refresh(versions: Versions, root: str) -> dict[str, Sequence[date]]:
     root must always follow the same lake.
     """
     spark, latest = versions.root.spark, len(versions.log())
-    reached = reached_version(spark, root)
+    bearings = Bearings.read(_marker(spark, root))
+    reached = bearings.version
     if reached > latest:
         raise ValueError(f"{root} has reached version {reached}, so it does not follow {versions.root.uri}")
     if reached == latest:
         return {}
-    changed = _Refresh(versions, root, reached, latest).run()
-    _marker(spark, root).touch(json.dumps({"version": latest}))
+    changed = _Refresh(versions, root, bearings, latest).run()
+    bearings.write(_marker(spark, root), latest)
     log.info("reached version %d; dates replaced: %s", latest, {name: len(dates) for name, dates in changed.items()})
     return {name: sorted(dates) for name, dates in changed.items() if dates}
 

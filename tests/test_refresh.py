@@ -11,8 +11,10 @@ from layover import schemas, sql
 from layover.analytics import queries
 from layover.ingest import layout
 from layover.lake import Lake
-from layover.plans import publishing, refresh
+from layover.plans import publishing, refresh, upkeep
+from layover.plans.bearings import Bearings
 from layover.sinks import tables
+from layover.sinks.folders import Location
 from layover.sinks.versions import Versions
 from tests import brute_force, odd_lake, support
 from tests.support import assert_same, at, stopping, tuples
@@ -143,6 +145,38 @@ def test_an_interrupted_refresh_does_no_harm_even_if_its_batch_is_rolled_back(sp
         refresh.refresh(Versions(spark, f"{tmp_path}/other"), root)
 
 
+@pytest.mark.parametrize("has_notes", [True, False])
+def test_a_rollback_reads_only_the_batches_that_bear_on_its_dates(spark, tmp_path, has_notes):
+    """Without notes on the batches, which a lost or older record lacks, all of them are read."""
+    versions, root = Versions(spark, f"{tmp_path}/raw"), f"{tmp_path}/tables"
+    unrelated, bad = {"trip_updates": [update(7, "other")]}, {"trip_updates": [update(3, "bad", polled=DAY)]}
+    for name, batch in (("history", HISTORY), ("unrelated", unrelated), ("bad", bad)):
+        publish(versions, name, batch)
+        refresh.refresh(versions, root)
+    if has_notes:
+        # Deliberately corrupted for the test: reading this batch would fail.
+        folder = versions.log()[1].batch.folders["realtime_gtfs/trip_updates"]
+        for file in (tmp_path / "raw/realtime_gtfs/trip_updates" / folder).glob("*.parquet"):
+            file.write_bytes(b"unreadable")
+    else:
+        Location(spark, f"{root}/_refreshed.json").touch('{"version": 3}')
+        assert upkeep.pack(versions) == {"realtime_gtfs/trip_updates": 3}
+    versions.roll_back("bad")
+    assert refresh.refresh(versions, root)["stop_events"] == [date(2025, 3, 3)]
+    assert_same(refresh.route_days(spark, root), rebuilt(tmp_path / "all", HISTORY, unrelated))
+
+
+def test_the_bearings_of_a_date_stay_few_however_often_it_is_refreshed(spark, tmp_path):
+    file, day = Location(spark, f"{tmp_path}/record.json"), date(2025, 3, 3)
+    for latest, dates in ((2, [day]), (3, [day]), (5, [day]), (8, [date(2025, 3, 4)]), (9, [day])):
+        bearings = Bearings.read(file)
+        bearings.note("fixes", dates, latest)
+        bearings.write(file, latest)
+    stored = Bearings.read(file)
+    assert stored.spans["fixes"]["2025-03-03"] == [[1, 5], [9, 9]]
+    assert stored.versions("fixes", [day]) == {1, 2, 3, 4, 5, 9} and stored.versions("stop_events", [day]) == set()
+
+
 def test_a_schedule_version_is_published_once(spark, odd, tmp_path):
     versions, source = Versions(spark, str(tmp_path)), Lake(spark, odd)
     publishing.adopt(versions, "history", source, ["stops"])
