@@ -4,70 +4,165 @@ The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. It i
 repeats and put the turns in order, and the search of ``survivors`` then streams over them, so no conversation is
 collected. Memory follows the longest stretch whose repair is still undecided, which is a few turns unless a long run
 of them has the same role.
+
+A conversation of over ``leg_turns`` turns is not left to one task. Its turns are numbered range by range, its repeats
+are found by an aggregate, and its ``legs`` are searched side by side. That also bounds the undecided stretch.
 """
 
 import hashlib
+import json
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from layover.llm import survivors
 from layover.llm.batches import slices
-from layover.llm.survivors import DELETE, DUE_ROLE, INSERT, KEEP, REROLE, Costs
+from layover.llm.legs import Course, Leg
+from layover.llm.survivors import DELETE, DUE_ROLE, INSERT, KEEP, REROLE, Costs, Trellis
+from layover.llm.tables import broadcast_if_few, look_up, numbered, running_totals
+from layover.operators.frames import Workspace, materialized, union_all
 
 FAULTS = ("blank", "duplicate", "truncated")
 
 # The initials of two roles that may follow each other.
 LEGAL_PAIRS = frozenset({"su", "ua", "au"})
 
+# A conversation with more turns is searched in legs of so many.
+LEG_TURNS = 50_000
+
 _EDITS = "step long, edit string, cost long, turn long, fault string, given_role string, role string, text string"
 _FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 _ROWS_AT_ONCE = 1024
 
 
-def _per_conversation(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Stream each conversation's rows through ``work``. They lie together and in order, and end with their text."""
-    result = StructType([rows.schema["conv_id"], *StructType.fromDDL(schema)])
+def _per_key(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each key's rows through ``work``. They lie together and in order, start with it and end with a text."""
+    result = StructType([rows.schema[0], *StructType.fromDDL(schema)])
     arrow_schema, text = to_arrow_schema(result), len(rows.columns) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in slices(batches, text) for row in zip(*[part.to_pylist() for part in batch.columns]))
-        made = ((conv_id, *row) for conv_id, own in groupby(given, itemgetter(0)) for row in work(own))
+        made = ((key, *row) for key, own in groupby(given, itemgetter(0)) for row in work(own))
         for some in batched(made, _ROWS_AT_ONCE):
             yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
 
     return rows.mapInArrow(run, result)
 
 
-def _with_faults(turns: DataFrame) -> DataFrame:
-    """The turns of each conversation together and in order, each with its first ``fault``."""
-    texts = [F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(" "))) for name in ("role", "text")]
-    rows = turns.select("conv_id", F.col("turn").cast("long"), *texts).toDF("conv_id", "turn", "role", "text")
+def _in_order(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key, *order)
+
+
+def _fault(is_repeat: Column) -> Column:
     last = F.right(F.btrim("text", F.lit(" \t\n\v\f\r")), F.lit(1))
-    is_repeat = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
     fault = F.when(last == "", "blank").when(is_repeat, "duplicate").when(~last.isin(".", "!", "?"), "truncated")
-    marked = rows.repartition("conv_id").select("conv_id", "turn", fault.alias("fault"), "role", "text")
-    return marked.sortWithinPartitions("conv_id", "turn", "role", "text")
+    return fault.alias("fault")
+
+
+def _kind(fault: str | None, role: str) -> survivors.Kind:
+    initial = role[0] if role.startswith(("s", "u", "a")) else survivors.FOREIGN
+    return initial if fault is None or fault == "truncated" else survivors.UNUSABLE, fault == "truncated"
+
+
+def _settled(rows: Iterator[tuple], trellis: Trellis, leg: Leg) -> Iterator[tuple[str, tuple | None]]:
+    search = survivors.Survivors(trellis, leg.standing)
+    for *_, turn, fault, role, text in rows:
+        yield from search.advance((turn, fault, role, text), *_kind(fault, role))
+    yield from search.finish(leg.ending)
+
+
+def _edit_rows(rows: Iterator[tuple], trellis: Trellis, leg: Leg = Leg()) -> Iterator[tuple]:
+    """The edits of a whole conversation, or of one leg, from rows that end with a turn, fault, role and text."""
+    costs, state = trellis.costs, leg.state
+    steps = ((letter, row) for letters, row in _settled(rows, trellis, leg) for letter in letters)
+    for step, (letter, row) in enumerate(steps):
+        turn, fault, given_role, text = (None, None, None, "") if letter == INSERT else row
+        if letter == DELETE:
+            yield step, letter, costs.delete, turn, fault, given_role, None, text
+            continue
+        role = given_role if letter == KEEP else DUE_ROLE[state]
+        cost = costs.insert if letter == INSERT else costs.rerole * (letter == REROLE)
+        yield step, letter, cost + costs.truncated * (fault == "truncated"), turn, fault, given_role, role, text
+        state = survivors.AFTER_SYSTEM if role[0] == "s" else survivors.after_due_role(state)
+
+
+def _whole_edits(rows: DataFrame, trellis: Trellis) -> DataFrame:
+    """The edits of conversations that each go to one task, where they come out together and in order."""
+    is_repeat = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
+    marked = rows.repartition("conv_id").select("conv_id", "turn", _fault(is_repeat), "role", "text")
+    in_order = marked.sortWithinPartitions("conv_id", "turn", "role", "text")
+    return _per_key(in_order, lambda own: _edit_rows(own, trellis), _EDITS)
 
 
-def _settled(rows: Iterator[tuple], trellis: survivors.Trellis) -> Iterator[tuple[str, tuple | None]]:
-    search = survivors.Survivors(trellis)
-    for row in rows:
-        _, _, fault, role, _ = row
-        initial = role[0] if role.startswith(("s", "u", "a")) else survivors.FOREIGN
-        is_usable = fault is None or fault == "truncated"
-        yield from search.advance(row, initial if is_usable else survivors.UNUSABLE, fault == "truncated")
-    yield from search.finish()
+def _stretches(work: Workspace, rows: DataFrame, leg_turns: int) -> DataFrame:
+    """Each turn with its ``fault``, its ``place`` in its conversation, and the ``stretch`` that this puts it in."""
+    order = [F.col(name) for name in ("turn", "role", "text", "_row")]
+    placed = running_totals(work, numbered(work, rows), order, ["conv_id"], place=F.lit(1))
+    placed = work.keep(placed.withColumn("saying", F.struct("conv_id", "role", F.sha2("text", 256).alias("digest"))))
+    firsts = placed.groupBy("saying").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
+    matched = look_up(placed, work.keep(firsts.filter("uses > 1")), "saying", F.col("place"))
+    stretch = F.struct("conv_id", F.expr(f"(place - 1) div {leg_turns:d}").alias("number")).alias("stretch")
+    return work.keep(matched.select(stretch, "place", "turn", _fault(F.col("place") > F.col("first")), "role", "text"))
 
 
-def edits(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
+def _legs(stretches: DataFrame, course: Course) -> DataFrame:
+    """The ``leg`` of each stretch, as JSON. Only one row per stretch meets the others of its conversation."""
+
+    def cross(rows: Iterator[tuple]) -> Iterator[tuple]:
+        yield (json.dumps(course.crossing(_kind(fault, initial) for *_, fault, initial in rows)),)
+
+    def route(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return enumerate(map(json.dumps, course.legs(json.loads(crossing) for *_, crossing in rows)))
+
+    kinds = stretches.select("stretch", "place", "fault", F.left("role", F.lit(1)).alias("initial"))
+    crossings = _per_key(_in_order(kinds, "stretch", "place"), cross, "crossing string").select("stretch.*", "crossing")
+    legs = _per_key(_in_order(crossings, "conv_id", "number"), route, "number long, leg string")
+    return legs.select(F.struct("conv_id", "number").alias("stretch"), "leg")
+
+
+def _edits_by_legs(rows: DataFrame, trellis: Trellis, leg_turns: int) -> DataFrame:
+    """The edits of long conversations, as a written table in no order."""
+
+    def search(own: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(own)
+        standing, state, ending = json.loads(first[2])
+        return _edit_rows(chain([first], own), trellis, Leg(tuple(map(tuple, standing)), state, tuple(ending)))
+
+    with Workspace(rows.sparkSession) as work:
+        stretches = _stretches(work, rows, leg_turns)
+        routed = stretches.join(work.keep(_legs(stretches, Course(trellis))), "stretch")
+        routed = routed.select("stretch", "place", "leg", "turn", "fault", "role", "text")
+        found = work.keep(_per_key(_in_order(routed, "stretch", "place"), search, _EDITS))
+        up_to = F.sum("count").over(Window.partitionBy("stretch.conv_id").orderBy("stretch.number"))
+        starts = found.groupBy("stretch").count().select("stretch", (up_to - F.col("count")).alias("start"))
+        step = (F.col("start") + F.col("step")).alias("step")
+        return materialized(found.join(starts, "stretch").select("stretch.conv_id", step, *found.columns[2:]))
+
+
+def _edit_tables(turns: DataFrame, costs: Costs, leg_turns: int) -> list[DataFrame]:
+    """The edits of the conversations that fit one leg, and then, if there are any, those of the longer ones."""
+    if min(costs[:3]) < 1 or costs.truncated < 0 or leg_turns < 1:
+        raise ValueError("every change must cost something, and a leg must hold a turn")
+    texts = [F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(" "))) for name in ("role", "text")]
+    rows = turns.select("conv_id", F.col("turn").cast("long"), *texts).toDF("conv_id", "turn", "role", "text")
+    trellis = Trellis(costs)
+    crowded = rows.groupBy(F.col("conv_id").alias("crowded_id")).count().filter(F.col("count") > leg_turns)
+    if crowded.isEmpty():
+        return [_whole_edits(rows, trellis)]
+    crowded = broadcast_if_few(materialized(crowded.drop("count")))
+    is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+    short, long = (rows.join(crowded, is_crowded, how) for how in ("left_anti", "left_semi"))
+    return [_whole_edits(short, trellis), _edits_by_legs(long, trellis, leg_turns)]
+
+
+def edits(turns: DataFrame, costs: Costs = Costs(), leg_turns: int = LEG_TURNS) -> DataFrame:
     """The cheapest edits of each conversation, a row for each, in the order of their ``step``.
 
     ``edit`` is K (keep), R (give another role), D (delete) or I (insert a turn with an empty text). A row has its
@@ -79,32 +174,15 @@ def edits(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     of the first two are always deleted.
 
     Turns are taken by ``turn``, nulls first, and then by role and text, so a repeated row follows its twin. A null role
-    or text is one space, and null ids are one conversation. Texts are read whole, other columns are ignored, and no
-    rows give none.
+    or text is one space, and null ids are one conversation. Texts are read whole, other columns are ignored, no
+    rows give none, and ``leg_turns`` changes no result.
     """
-    if min(costs[:3]) < 1 or costs.truncated < 0:
-        raise ValueError("every change must cost something")
-    trellis = survivors.Trellis(costs)
-
-    def edit_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
-        state = survivors.START
-        steps = ((letter, row) for letters, row in _settled(rows, trellis) for letter in letters)
-        for step, (letter, row) in enumerate(steps):
-            _, turn, fault, given_role, text = (None, None, None, None, "") if letter == INSERT else row
-            if letter == DELETE:
-                yield step, letter, costs.delete, turn, fault, given_role, None, text
-                continue
-            role = given_role if letter == KEEP else DUE_ROLE[state]
-            cost = costs.insert if letter == INSERT else costs.rerole * (letter == REROLE)
-            yield step, letter, cost + costs.truncated * (fault == "truncated"), turn, fault, given_role, role, text
-            state = survivors.AFTER_SYSTEM if role[0] == "s" else survivors.after_due_role(state)
-
-    return _per_conversation(_with_faults(turns), edit_rows, _EDITS)
-
-
-def repair(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
+    return union_all(_edit_tables(turns, costs, leg_turns))
+
+
+def repair(turns: DataFrame, costs: Costs = Costs(), leg_turns: int = LEG_TURNS) -> DataFrame:
     """The conversations after their :func:`edits`. Each ``turn`` is a step of those, so the numbers may skip."""
-    kept = edits(turns, costs).filter(F.col("edit") != DELETE)
+    kept = edits(turns, costs, leg_turns).filter(F.col("edit") != DELETE)
     return kept.select("conv_id", F.col("step").alias("turn"), "role", "text")
 
 
@@ -125,17 +203,22 @@ def _summary(rows: Iterator[tuple]) -> Iterator[tuple]:
     yield *[min(figures[name], 2**63 - 1) for name in _FIGURES], letters.decode(), digest.hexdigest()
 
 
-def audit(turns: DataFrame, expected: DataFrame | None = None, costs: Costs = Costs()) -> DataFrame:
+def audit(
+    turns: DataFrame, expected: DataFrame | None = None, costs: Costs = Costs(), leg_turns: int = LEG_TURNS
+) -> DataFrame:
     """One row per conversation that sums up its :func:`edits`, whose rules for odd rows apply.
 
     ``gaps`` counts the numbers missing between its least and greatest turn, the next three its turns with each fault,
     and ``illegal`` the neighbours whose roles may not follow each other. ``audit`` has the letters of the edits, and
-    ``repaired_sha256`` is the digest of the repaired turns as lines of ``role:text``.
+    ``repaired_sha256`` is the digest of the repaired turns as lines of ``role:text``. A digest cannot be taken in
+    parts, so the finished edits of a conversation stream through one task, which keeps only their letters.
 
     Each ``conv_id`` in ``expected`` gets a row even if it has no turns: zeros, no letters and the digest of nothing.
     """
     schema = ", ".join([*[f"{name} long" for name in _FIGURES], "audit string, repaired_sha256 string"])
-    found = _per_conversation(edits(turns, costs), _summary, schema)
+    whole, *long = _edit_tables(turns, costs, leg_turns)
+    in_order = [whole, *[_in_order(rows, "conv_id", "step") for rows in long]]
+    found = union_all(_per_key(rows, _summary, schema) for rows in in_order)
     if expected is None:
         return found
     ids = expected.select(F.col("conv_id").alias("expected_id")).distinct()

@@ -10,6 +10,7 @@ one step, however long these are.
 """
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
@@ -21,6 +22,10 @@ DUE_ROLE = ("user", "user", "assistant", "user")
 # What stands for the initial of a turn that must go, and of one whose role can be kept nowhere.
 UNUSABLE, FOREIGN = "-", "?"
 
+# All that the search needs to know of a turn: that initial, and whether it is cut off.
+Kind = tuple[str, bool]
+KINDS = ((UNUSABLE, False), *product(("s", "u", "a", FOREIGN), (False, True)))
+
 
 class Costs(NamedTuple):
     rerole: int = 2
@@ -51,6 +56,7 @@ def _moves(state: int, initial: str, is_truncated: bool, costs: Costs) -> Iterat
 
 # The survivors in the order of their letters, each as its state and its cost above the cheapest.
 Standing = tuple[tuple[int, int], ...]
+OPENING: Standing = ((START, 0),)
 
 
 class Trellis(dict):
@@ -82,6 +88,14 @@ class Trellis(dict):
         self[key] = tuple((state, cost - least) for *_, state, cost in alive), [path[:2] for path in alive]
         return self[key]
 
+    def ending(self, standing: Standing) -> tuple[int, str]:
+        """The survivor that is cheapest to complete, and the inserts, if any, that complete it."""
+        closing = {START: "", AFTER_SYSTEM: INSERT * 2, AFTER_USER: INSERT, AFTER_ASSISTANT: ""}
+        return min(
+            (spent + self.costs.insert * len(closing[state]), rank, closing[state])
+            for rank, (state, spent) in enumerate(standing)
+        )[1:]
+
 
 class _Node:
     """The edits that use one turn on some path. Its references are its children, and one more while it is a leaf."""
@@ -104,26 +118,26 @@ class _Node:
 
 
 class Survivors:
-    """The search over one conversation. It holds only the turns since the survivors last shared an ancestor."""
+    """The search over one conversation. It holds only the turns since the survivors last shared an ancestor.
 
-    def __init__(self, trellis: Trellis):
-        self._trellis, self._standing = trellis, ((START, 0),)
+    It can also start midway, from a ``standing``. The first item that it settles may then have no letters and no turn.
+    """
+
+    def __init__(self, trellis: Trellis, standing: Standing = OPENING):
+        self._trellis, self._standing = trellis, standing
         self._root = _Node(None)
         self._leaves = [self._root]
+        if len(standing) > 1:
+            self._grow([(0, "")] * len(standing), None)
 
     def advance(self, turn: object, initial: str, is_truncated: bool) -> list[tuple[str, object]]:
         """Take the next turn, and return the earlier ones that this settles, each after the letters of its edits."""
         self._standing, steps = self._trellis[self._standing, initial, is_truncated]
         return self._grow(steps, turn)
 
-    def finish(self) -> list[tuple[str, object]]:
-        """Settle the rest. The last item has no turn, and the inserts, if any, that complete the conversation."""
-        closing = {START: "", AFTER_SYSTEM: INSERT * 2, AFTER_USER: INSERT, AFTER_ASSISTANT: ""}
-        _, *step = min(
-            (spent + self._trellis.costs.insert * len(closing[state]), rank, closing[state])
-            for rank, (state, spent) in enumerate(self._standing)
-        )
-        return self._grow([step], None)
+    def finish(self, ending: tuple[int, str] | None = None) -> list[tuple[str, object]]:
+        """Settle the rest on the cheapest ending, or a given one. The last item has its inserts, and no turn."""
+        return self._grow([ending or self._trellis.ending(self._standing)], None)
 
     def _grow(self, steps: list[tuple[int, str]], turn: object) -> list[tuple[str, object]]:
         former, self._leaves = self._leaves, [_Node(self._leaves[rank], letters, turn) for rank, letters in steps]

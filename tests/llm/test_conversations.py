@@ -1,12 +1,15 @@
 """Conversation repair. All chat turns here are made up for the tests."""
 
 import random
+from itertools import batched
 
+import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from layover import session
 from layover.llm import conversations, survivors
+from layover.llm.legs import Course
 from layover.llm.survivors import Costs, Survivors, Trellis
 from tests.llm import plain
 from tests.support import plan, tuples
@@ -52,6 +55,20 @@ def test_the_search_finds_the_first_of_the_cheapest_repairs(turns, costs):
     assert searched(turns, costs)[0] == expected[1]
 
 
+@settings(max_examples=150, deadline=None)
+@given(
+    strategies.lists(strategies.sampled_from([*survivors.KINDS, *[("u", False)] * 6]), min_size=1, max_size=40),
+    strategies.integers(1, 7),
+    strategies.just(Costs()) | strategies.builds(Costs, *[strategies.integers(1, 4)] * 3, strategies.integers(0, 2)),
+)
+def test_legs_give_the_letters_of_one_search(turns, leg_turns, costs):
+    course, stretches, settled = Course(Trellis(costs)), list(batched(turns, leg_turns)), []
+    for stretch, leg in zip(stretches, course.legs(map(course.crossing, stretches)), strict=True):
+        search = Survivors(course.trellis, leg.standing)
+        settled += [item for turn in stretch for item in search.advance(None, *turn)] + search.finish(leg.ending)
+    assert "".join(letters for letters, _ in settled) == searched(turns, costs)[0]
+
+
 def test_edits_are_given_out_while_a_long_conversation_goes_on():
     chance = random.Random(0)
     turns = [(chance.choices([role, "u", "-"], [18, 1, 1])[0], chance.random() < 0.1) for role in "ua" * 50_000]
@@ -64,7 +81,8 @@ def test_a_tie_is_decided_by_the_start_of_a_long_unresolved_stretch():
     assert searched([("u", False)] * 20_000)[0] == "KR" * 10_000
 
 
-def test_audits_equal_a_search_of_all_edits(spark):
+@pytest.mark.parametrize("leg_turns", [conversations.LEG_TURNS, 3])
+def test_audits_equal_a_search_of_all_edits(spark, leg_turns):
     chance, roles = random.Random(1), ["user", "user", "assistant", "assistant", "system", "tool", None]
     texts = ["Yes.", "Why?", "So!\n", "No. ", "cut", "also. cut", "", " \t", None]
     rows = ODD_TURNS + [
@@ -74,7 +92,15 @@ def test_audits_equal_a_search_of_all_edits(spark):
     ]
     ids = spark.createDataFrame([(number,) for number in [*range(300), 0, None]], "conv_id long")
     with session.setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        assert tuples(conversations.audit(turn_table(spark, rows), ids)) == plain.audits(rows, range(300))
+        found = conversations.audit(turn_table(spark, rows), ids, leg_turns=leg_turns)
+        assert tuples(found) == plain.audits(rows, range(300))
+
+
+def test_a_crowded_conversation_is_searched_in_legs_with_the_same_edits(spark):
+    """It has no id, a third of its rows are one repeated turn, and the first of the others decides a tie at the end."""
+    said = [(None, number, "user", f"Turn {number}.") for number in range(4001)] + [(None, 7, "user", "Turn 7.")] * 2000
+    table = turn_table(spark, said + [row for row in ODD_TURNS if row[0] is not None])
+    assert tuples(conversations.edits(table, leg_turns=500)) == tuples(conversations.edits(table))
 
 
 def test_repair_gives_the_turns_themselves_after_one_shuffle(spark):
