@@ -3,6 +3,9 @@
 A poll or response lands when it is fetched, and a file when it is modified. Each run is one batch of the lake, and its
 manifest notes the *spans* of time that it loaded. A run takes only the part of its range that no such span covers. So
 runs may repeat, overlap or come in any order, and rolling one back frees its spans to be loaded again.
+
+A fetcher can deliver late, into a span that is loaded already. Each run therefore also stores a *receipt* for every
+input that it took, by which a later sweep finds such *stragglers* without reading the bodies of the others.
 """
 
 from __future__ import annotations
@@ -32,6 +35,11 @@ BEGINNING = datetime.min.replace(tzinfo=UTC)
 LEDGER = "load_ledger"
 LEDGER_SCHEMA = StructType().add("table_name", "string").add("landed_date", "date").add("rows_added", "long")
 
+# The table with a row for each input that a run took, and what tells the inputs of one instant apart.
+RECEIPTS = "load_receipts"
+RECEIPT_SCHEMA = StructType().add("source", "string").add("landed_id", "string").add("landed_at", "timestamp")
+LANDED_ID = {"feed_polls": "payload_id", "weather_responses": "payload_id", "landed_files": "path"}
+
 
 @dataclass(frozen=True)
 class Span:
@@ -90,15 +98,37 @@ def loaded_spans(contents: Contents, source: str) -> list[Span]:
 
 
 class _Arrivals(Lake):
-    """The landed tables, narrowed to some spans of each."""
+    """The landed tables, narrowed to some spans of each.
+
+    Their files are listed once, so the rows and the receipts of a run agree whatever lands meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spans: Mapping[str, Sequence[Span]]):
         super().__init__(spark, folder)
-        self._spans = spans
+        self._tables = {}
+        for name, time in LANDED_AT.items():
+            conditions = [span.holds(time) for span in spans[name]]
+            self._tables[name] = super().table(name).filter(reduce(or_, conditions, F.lit(False)))
 
     def table(self, name: str) -> DataFrame:
-        conditions = [span.holds(LANDED_AT[name]) for span in self._spans[name]]
-        return super().table(name).filter(reduce(or_, conditions, F.lit(False)))
+        return self._tables[name]
+
+    def receipts(self) -> DataFrame:
+        return union_all(rows.select(_receipt(name)).toDF(*RECEIPT_SCHEMA.names) for name, rows in self._tables.items())
+
+    def narrow(self, receipts: DataFrame, how: str) -> None:
+        """Keep the inputs that are (``left_semi``) or are not (``left_anti``) among some written receipts."""
+        for name, rows in self._tables.items():
+            same = [own == receipts[column] for own, column in zip(_receipt(name), RECEIPT_SCHEMA.names)]
+            self._tables[name] = rows.join(receipts, same, how)
+
+
+def _receipt(source: str) -> list[Column]:
+    return [F.lit(source), F.coalesce(LANDED_ID[source], F.lit("")), F.col(LANDED_AT[source])]
+
+
+def _noting(contents: Contents, note: str) -> Contents:
+    return replace(contents, batches=tuple(batch for batch in contents.batches if batch.notes.get(note)))
 
 
 def _written(spark: SparkSession, place: Place) -> list[DataFrame]:
@@ -116,7 +146,7 @@ def _written(spark: SparkSession, place: Place) -> list[DataFrame]:
     ]
 
 
-def _write_run(arrived: Lake, place: Place) -> None:
+def _write_run(arrived: _Arrivals, place: Place) -> None:
     spark, counted = arrived.spark, []
 
     def tally(blocks: DataFrame) -> None:
@@ -131,8 +161,9 @@ def _write_run(arrived: Lake, place: Place) -> None:
         "feed_polls": [lambda: polls.load(arrived.table("feed_polls"), place)],
     }
     idle = concurrently(spark, [arrived.table(source).isEmpty for source in loads])
+    busy = [job for jobs, is_idle in zip(loads.values(), idle) if not is_idle for job in jobs]
     with Workspace(spark) as work:
-        concurrently(spark, [job for jobs, is_idle in zip(loads.values(), idle) if not is_idle for job in jobs])
+        concurrently(spark, [*busy, lambda: arrived.receipts().hint("rebalance").write.parquet(place(RECEIPTS))])
         by_date = union_all([*counted, *_written(spark, place)]).groupBy("table_name", utc_date("landed_at"))
         with_counts = by_date.agg(F.sum("records")).toDF(*LEDGER_SCHEMA.names)
         with_counts.write.parquet(place(LEDGER))
@@ -148,11 +179,11 @@ def load(
 ) -> int:
     """Load what landed in a range and is not loaded yet, as one version of the lake, and return the latest version.
 
-    The range includes ``since``, which may be None for all history, and excludes ``until``. It must be over, since
-    nothing that lands in it later is taken. ``stations`` chooses among the weather responses by the station asked for.
+    The range includes ``since``, which may be None for all history, and excludes ``until``. What lands in it later is
+    left to :func:`load_stragglers`. ``stations`` chooses among the weather responses by the station asked for.
 
-    The twelve raw tables, the quarantine, the ledger and the spans are committed together. An interrupted run therefore
-    shows nothing, and a run that finds its range covered writes nothing.
+    The twelve raw tables, the quarantine, the ledger, the receipts and the spans are committed together. An interrupted
+    run therefore shows nothing, and a run that finds its range covered writes nothing.
     """
     since = since or BEGINNING
     if since.tzinfo is None or until.tzinfo is None or since > until:
@@ -167,8 +198,40 @@ def load(
     spans = {source: uncovered(span, loaded_spans(contents, source)) for source, span in wanted.items()}
     if not any(spans.values()):
         return latest
-    notes = {"spans": {source: [span.as_note() for span in own] for source, own in spans.items()}}
-    return versions.publish(f"arrivals-{latest + 1}", partial(_write_run, _Arrivals(spark, landed, spans)), notes)
+    arrived, swept = _Arrivals(spark, landed, spans), _noting(contents, "stragglers")
+    if swept.batches:
+        # A span that was rolled back can hold inputs that a sweep has taken, and that the lake still has.
+        arrived.narrow(swept.read(RECEIPTS, RECEIPT_SCHEMA), "left_anti")
+    notes = {"spans": {source: [span.as_note() for span in own] for source, own in spans.items()}, "receipts": True}
+    return versions.publish(f"arrivals-{latest + 1}", partial(_write_run, arrived), notes)
+
+
+def _covered(loaded: Sequence[Span], since: datetime) -> list[Span]:
+    """What some spans cover from an instant on, with those that adjoin as one."""
+    recent = [span for span in loaded if span.until > since]
+    whole = Span(since, max((span.until for span in recent), default=since))
+    return uncovered(whole, uncovered(whole, recent))
+
+
+def load_stragglers(spark: SparkSession, landed: str, root: str, since: datetime | None = None) -> int:
+    """Load, as one version, what turned up in a range after that was loaded, and return the latest version.
+
+    Only inputs that are dated ``since`` or later are looked at; None looks at all history. An input is known by its id
+    and its time, and only those two columns are compared with the receipts. Without stragglers no version is added, so
+    a sweep may repeat. The spans of runs that stored no receipts are left alone.
+    """
+    versions, since = Versions(spark, root), since or BEGINNING
+    latest = len(versions.log())
+    contents = versions.at(latest)
+    spans = {source: _covered(loaded_spans(_noting(contents, "receipts"), source), since) for source in LANDED_AT}
+    arrived = _Arrivals(spark, landed, spans)
+    stored = contents.read(RECEIPTS, RECEIPT_SCHEMA).filter(F.col("landed_at") >= instant_value(since))
+    with Workspace(spark) as work:
+        missed = work.keep(arrived.receipts().join(stored, RECEIPT_SCHEMA.names, "left_anti"))
+        if missed.isEmpty():
+            return latest
+        arrived.narrow(missed, "left_semi")
+        return versions.publish(f"stragglers-{latest + 1}", partial(_write_run, arrived), {"stragglers": True})
 
 
 def growth(spark: SparkSession, root: str) -> DataFrame:

@@ -93,6 +93,31 @@ def test_any_mix_of_runs_equals_one_load(spark, odd, tmp_path):
     assert tuples(parts.archive_days) == tuples(whole.archive_days)
 
 
+def test_stragglers_are_loaded_once_even_if_their_range_is_loaded_again(spark, odd, tmp_path):
+    """A third of all polls, responses and files turn up after their range was loaded."""
+    inputs = {name: support.read_rows(odd, name) for name in arrivals.LANDED_ID}
+    early = support.write_lake(tmp_path / "early", **{name: rows[::3] + rows[1::3] for name, rows in inputs.items()})
+    root, whole = str(tmp_path / "lake"), expected_growth(odd)
+    assert arrivals.load_stragglers(spark, odd, root) == 0
+    assert arrivals.load(spark, early, root, None, END) == arrivals.load(spark, odd, root, None, END) == 1
+    assert tuples(arrivals.growth(spark, root)) != whole
+    assert arrivals.load_stragglers(spark, early, root) == arrivals.load_stragglers(spark, odd, root, END) == 1
+    assert arrivals.load_stragglers(spark, odd, root) == arrivals.load_stragglers(spark, odd, root) == 2
+    assert tuples(arrivals.growth(spark, root)) == whole
+
+    Versions(spark, root).roll_back("arrivals-1")
+    assert arrivals.load(spark, odd, root, None, END) == arrivals.load_stragglers(spark, odd, root) == 4
+    assert tuples(arrivals.growth(spark, root)) == whole
+    receipts = Versions(spark, root).at().read(arrivals.RECEIPTS, arrivals.RECEIPT_SCHEMA)
+    assert dict(tuples(receipts.groupBy("source").count())) == {name: len(rows) for name, rows in inputs.items()}
+
+
+@given(strategies.lists(spans, max_size=4), instants)
+def test_a_sweep_looks_at_exactly_what_was_loaded(loaded, since):
+    expected = {point for span in loaded for point in points(span) if point[0] >= since}
+    assert sorted(point for span in arrivals._covered(loaded, since) for point in points(span)) == sorted(expected)
+
+
 def test_a_run_scans_only_its_range_and_its_stations(spark, odd, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setitem(
