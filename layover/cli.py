@@ -51,6 +51,11 @@ def load_arrivals(spark: SparkSession, args: Arguments) -> None:
     print("version", arrivals.load(spark, args.landed, args.lake, args.since, until, args.stations))
 
 
+def load_stragglers(spark: SparkSession, args: Arguments) -> None:
+    """Add to a versioned raw layer what was delivered into a range after that had been loaded."""
+    print("version", arrivals.load_stragglers(spark, args.landed, args.lake, args.since))
+
+
 def stream_all(spark: SparkSession, args: Arguments) -> None:
     """Ingest all three feeds continuously into a versioned raw layer, with their rejects and accounts."""
     polls = control.read_stream(spark, args.polls, schemas.FEED_POLLS)
@@ -100,6 +105,12 @@ def refresh_tables(spark: SparkSession, args: Arguments) -> None:
         print(f"{table}: {len(dates)} dates from {dates[0]} to {dates[-1]}")
 
 
+def follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep refreshing the later tables, and packing the lake, as it gains versions."""
+    versions, trigger = Versions(spark, args.lake), control.Trigger(args.interval, args.catch_up)
+    upkeep.follow(versions, args.output, args.checkpoint, trigger, args.pack_every).awaitTermination()
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write what ran as GTFS files, one folder per service day."""
     lake = Lake(spark, args.raw, cleaned=args.cleaned)
@@ -206,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--until", type=_instant, metavar="TIME", help="default: a quarter of an hour ago")
     command.add_argument("--stations", **STATIONS)
 
+    command = add("stragglers", load_stragglers, "landed", "lake")
+    command.add_argument("--since", type=_instant, metavar="TIME", help="how far back to look; default: all history")
+
     command = add("stream-all", stream_all, "polls", "lake", "checkpoint")
     command.add_argument("--files", nargs=2, action="append", default=[], metavar=("FEED", "COUNT"), help="per batch")
     _add_trigger(command)
@@ -220,6 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", refresh_tables, "lake", "output")
     add("pack", pack, "lake").add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="the size to aim at")
 
+    command = add("follow", follow, "lake", "output", "checkpoint")
+    command.add_argument("--pack-every", type=int, default=upkeep.PACK_EVERY, metavar="BATCHES")
+    _add_trigger(command)
+
     command = add("spent", list_spent, "lake")
     command.add_argument("--keep-from", type=int, default=0, metavar="VERSION", help="default: keep all versions")
     command.add_argument("--longest-job", type=float, default=upkeep.LONGEST_JOB / timedelta(hours=1), metavar="HOURS")

@@ -1,26 +1,41 @@
-"""Keep a versioned lake quick to read, and say which of its folders can go."""
+"""Keep a versioned lake quick to read and its later layers current, and say which of its folders can go."""
 
 import time
 from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
+from pyspark.sql.streaming import StreamingQuery
+
 from layover import schemas
 from layover.ingest import layout, polls
 from layover.operators.frames import concurrently
-from layover.plans import arrivals
+from layover.plans import arrivals, refresh
 from layover.sinks.folders import made_at
 from layover.sinks.packs import BATCH_COLUMN, FILE_BYTES, PACK_COLUMN, Packs
 from layover.sinks.versions import Contents, Versions
+from layover.streaming import control
+from layover.streaming.control import EVERY_MINUTE, Trigger
 
 # The flat tables, which gain a folder with every batch of polls. The others grow by a snapshot or a day at a time.
-BUSY_TABLES = (*map(layout.feed_table, schemas.FEEDS), polls.ACCOUNTS, polls.QUARANTINE, arrivals.LEDGER)
+BUSY_TABLES = (
+    *map(layout.feed_table, schemas.FEEDS),
+    polls.ACCOUNTS,
+    polls.QUARANTINE,
+    arrivals.LEDGER,
+    arrivals.RECEIPTS,
+)
+
+# While a lake is followed, a table is packed when it has so many small folders: about hourly, at a batch a minute.
+PACK_EVERY = 60
 
 # No job that reads or writes a lake is taken to run for longer.
 LONGEST_JOB = timedelta(days=1)
 
 
-def pack(versions: Versions, tables: Iterable[str] = BUSY_TABLES, file_bytes: int = FILE_BYTES) -> dict[str, int]:
+def pack(
+    versions: Versions, tables: Iterable[str] = BUSY_TABLES, file_bytes: int = FILE_BYTES, min_folders: int = 2
+) -> dict[str, int]:
     """Pack the small batches of the latest version, and return how many went into each table's new pack.
 
     No version is added or changed, so this may run beside a stream. Running it again at once writes nothing.
@@ -28,13 +43,33 @@ def pack(versions: Versions, tables: Iterable[str] = BUSY_TABLES, file_bytes: in
     contents, tables = versions.at(), list(tables)
 
     def pack_table(table: str) -> int:
-        made = Packs(versions.root, table).add(contents.batch_ids(table), file_bytes)
+        made = Packs(versions.root, table).add(contents.batch_ids(table), file_bytes, min_folders)
         return len(made.batches) if made else 0
 
     counts = concurrently(versions.root.spark, [partial(pack_table, table) for table in tables])
     return {table: count for table, count in zip(tables, counts) if count}
 
 
+def follow(
+    versions: Versions, root: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE, pack_every: int = PACK_EVERY
+) -> StreamingQuery:
+    """Refresh the tables below a root, and pack the lake, whenever it gains versions.
+
+    This is a stream of the lake's manifests, apart from whatever publishes them, so a slow refresh never holds up
+    ingestion: it takes all the versions that came meanwhile in one step. Both steps can be repeated, so it may be
+    stopped at any time.
+    """
+
+    def catch_up(*_) -> None:
+        refresh.refresh(versions, root)
+        pack(versions, min_folders=pack_every)
+
+    if not versions.exists():
+        raise ValueError(f"{versions.root.uri} is no lake with versions")
+    manifests = versions.root.spark.readStream.text(versions.manifests.uri)
+    return control.start_batches(manifests, catch_up, checkpoint, trigger)
+
+
 def spent_folders(versions: Versions, keep_from: int = 0, longest_job: timedelta = LONGEST_JOB) -> list[str]:
     """The folders that no version from ``keep_from`` on needs. Nothing is removed; give them to an expiry tool.
 

@@ -104,16 +104,18 @@ class Packs:
             raise ValueError(f"{self.table} is partitioned, and only flat tables are packed")
         return sizes
 
-    def add(self, batches: Sequence[str], file_bytes: int = FILE_BYTES) -> Pack | None:
-        """Pack those of the batches that lie in folders of less than half a file, if there are two such folders.
+    def add(self, batches: Sequence[str], file_bytes: int = FILE_BYTES, min_folders: int = 2) -> Pack | None:
+        """Pack those of the batches that lie in folders of less than half a file, if there are ``min_folders`` of them.
 
         A small pack is such a folder too, so frequent runs leave no trail of small packs, and no row is copied again
         once it lies in a large one. Each file gets neighbouring batches, so a filter on the batch skips most files.
         """
+        if min_folders < 2 or file_bytes < 1:
+            raise ValueError("a pack is made from two folders or more, into files of a positive size")
         folders = {self.path(batch) for batch in batches}
-        sizes = self._sizes(sorted(folders)) if len(folders) > 1 else {}
+        sizes = self._sizes(sorted(folders)) if len(folders) >= min_folders else {}
         small = {path: size for path in folders if (size := sizes.get(path.rpartition("/")[2], 0)) < file_bytes / 2}
-        if len(small) < 2:
+        if len(small) < min_folders:
             return None
 
         pack = Pack(unique_name(), [batch for batch in batches if self.path(batch) in small])

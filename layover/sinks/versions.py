@@ -3,7 +3,8 @@
 A batch is written straight to its final place, a new folder ``TABLE/lake_batch=ID`` in each of its tables. It becomes
 visible by one write: that of a small numbered manifest in ``_versions``, which names those folders. Nothing is moved,
 changed or removed afterwards. So publishing does not rely on renames, which object stores lack, and every version
-stays readable. A lake takes one writer at a time; one that is overtaken fails without showing anything.
+stays readable. A lake takes one writer at a time; one that is overtaken fails without showing anything. Batches that
+have since been copied into ``packs`` are read from there.
 """
 
 from __future__ import annotations
@@ -87,10 +88,11 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = Location(spark, root)
+        self.manifests = self.root / "_versions"
         self._log: list[Change] = []
 
     def exists(self) -> bool:
-        return (self.root / "_versions").exists()
+        return self.manifests.exists()
 
     def log(self) -> list[Change]:
         """The change of each version, oldest first. Only manifests that this object has not seen yet are read."""
@@ -151,7 +153,7 @@ class Versions:
         if not self.exists() and self.root.names():
             raise ValueError(f"{self.root.uri} holds tables without versions; adopt them into a new lake instead")
         # Readers that find this folder go by the manifests, also while the very first batch is being written.
-        (self.root / "_versions").make_folder()
+        self.manifests.make_folder()
         batch = Batch(name, folders(), notes or {})
         return self._commit(Change(latest + 1, batch)) if batch.folders or batch.notes else latest
 
@@ -172,7 +174,7 @@ class Versions:
         A stop can cut a file short where writes are not atomic. That is no JSON, and the next attempt's file counts.
         """
         for attempt in count():
-            file = self.root / f"_versions/{version:010d}.{attempt}.json"
+            file = self.manifests / f"{version:010d}.{attempt}.json"
             if not file.exists():
                 return [], file
             try:

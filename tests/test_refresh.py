@@ -16,6 +16,7 @@ from layover.plans.bearings import Bearings
 from layover.sinks import tables
 from layover.sinks.folders import Location
 from layover.sinks.versions import Versions
+from layover.streaming.control import CATCH_UP
 from tests import brute_force, odd_lake, support
 from tests.support import assert_same, at, stopping, tuples
 
@@ -166,6 +167,22 @@ def test_a_rollback_reads_only_the_batches_that_bear_on_its_dates(spark, tmp_pat
     assert_same(refresh.route_days(spark, root), rebuilt(tmp_path / "all", HISTORY, unrelated))
 
 
+def test_a_follower_refreshes_and_packs_as_versions_come(spark, tmp_path):
+    versions, root = Versions(spark, f"{tmp_path}/raw"), f"{tmp_path}/tables"
+
+    def follow() -> None:
+        upkeep.follow(Versions(spark, versions.root.uri), root, f"{tmp_path}/progress", CATCH_UP, 2).awaitTermination()
+
+    with pytest.raises(ValueError, match="no lake with versions"):
+        follow()
+    publish(versions, "history", HISTORY)
+    follow()
+    publish(versions, "late", LATE)
+    follow()
+    assert_same(refresh.route_days(spark, root), rebuilt(tmp_path / "all", HISTORY, LATE))
+    assert len(Lake(spark, versions.root.uri).table("trip_updates").inputFiles()) == 1
+
+
 def test_the_bearings_of_a_date_stay_few_however_often_it_is_refreshed(spark, tmp_path):
     file, day = Location(spark, f"{tmp_path}/record.json"), date(2025, 3, 3)
     for latest, dates in ((2, [day]), (3, [day]), (5, [day]), (8, [date(2025, 3, 4)]), (9, [day])):
