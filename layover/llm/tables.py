@@ -41,6 +41,24 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, identity: Column) -> Da
     return dealt.join(copies, [key, "_part"], "left").drop("_part")
 
 
+def tiled_join(work: Workspace, left: DataFrame, right: DataFrame, on: Sequence[str], side: int) -> DataFrame:
+    """An inner join of written tables in which a key that is crowded on either side is cut into tiles.
+
+    Both sides of such a key are dealt into parts of about ``side`` rows, and each pair of parts is a tile. So no task
+    has to hold one side of a key, or to pair more than a tile's rows for it.
+    """
+    on, parts = list(on), ["_left_part", "_right_part"]
+    counts = [rows.groupBy(*on).agg(F.ceil(F.count("*") / side).alias(own)) for rows, own in zip((left, right), parts)]
+    crowded = broadcast_if_few(work.keep(counts[0].join(counts[1], on).filter(F.greatest(*parts) > 1)))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(crowded, on, "left").fillna(1, parts)
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return dealt(left, *parts).join(dealt(right, *reversed(parts)), [*on, *parts]).drop(*parts)
+
+
 def match_documents(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents that are (``left_semi``) or are not (``left_anti``) among written ``doc_id`` and ``text_hash``."""
     listed = broadcast_if_few(keys.select(F.struct("doc_id", "text_hash").alias("key")))

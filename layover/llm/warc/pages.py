@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.llm.tables import look_up
+from layover.llm.tables import broadcast_if_few, look_up, tiled_join
 from layover.llm.warc import archives
 from layover.llm.warc.archives import CHUNK_BYTES, base32, field
 from layover.operators.frames import Workspace, materialized
@@ -15,6 +15,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 PAGE_ID_FIELD = "Page-ID"
 
+# So many revisits of one record meet so many of its chunks in a task, which at most makes some hundred megabytes.
+_TILE_SIDE = 128
+
 
 def _captures(pages: DataFrame, date: str) -> DataFrame:
     """Each ``page`` as records name it, its ``payload``, and a ``key`` for that which is safe where SHA-1 collides."""
@@ -136,3 +139,36 @@ def records(chunks: DataFrame) -> DataFrame:
             }
         )
         return materialized(stored.unionByName(resolved.drop("original"), allowMissingColumns=True))
+
+
+def payloads(chunks: DataFrame) -> DataFrame:
+    """The full payload of every record that was read, as rows of ``chunk_no``, ``is_last`` and ``data``.
+
+    A record is told by its ``archive`` and ``offset``, and has its ``record_id``, ``url`` and ``page_id``. A revisit
+    gets the chunks of the record that it refers to, so no payload is put together in memory, however large or often
+    revisited it is. Of several records with that id, an undamaged one is taken if there is any, and then the first.
+
+    Dangling revisits and unreadable stretches have no payload and give no rows; :func:`records` lists them. Repeated
+    records keep their rows, an empty payload is one empty chunk, and no chunks give none.
+    """
+    record, piece = ["archive", "offset", "record_id", "url", "page_id"], ["chunk_no", "is_last", "data"]
+    described = chunks.filter(F.isnotnull("header")).withColumns(
+        {
+            "url": field("WARC-Target-URI"),
+            "page_id": field(PAGE_ID_FIELD).try_cast("long"),
+            "is_revisit": field("WARC-Type").eqNullSafe("revisit"),
+            "refers_to": field("WARC-Refers-To"),
+        }
+    )
+    stored = described.filter(~F.col("is_revisit"))
+    with Workspace(chunks.sparkSession) as work:
+        ends = work.keep(described.filter("is_last").select(*record, "is_revisit", "refers_to", "fault"))
+        revisits = ends.filter("is_revisit").select(*record, "refers_to")
+        candidate = F.struct(F.isnotnull("fault").alias("is_damaged"), "archive", "offset")
+        best = ends.filter(~F.col("is_revisit")).groupBy("record_id").agg(F.min(candidate).alias("best"))
+        needed = best.join(revisits.select(F.col("refers_to").alias("record_id")).distinct(), "record_id")
+        places = broadcast_if_few(work.keep(needed.select("best.archive", "best.offset")))
+        originals = stored.join(places, ["archive", "offset"], "left_semi")
+        originals = work.keep(originals.select(F.col("record_id").alias("refers_to"), *piece))
+        filled = materialized(tiled_join(work, revisits, originals, ["refers_to"], _TILE_SIDE).select(*record, *piece))
+    return stored.select(*record, *piece).union(filled)

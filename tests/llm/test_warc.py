@@ -182,3 +182,23 @@ def test_incomplete_records_are_not_written(numbers):
 def test_the_query_reads_back_every_page(spark, sample):
     rows = [(row["page_id"], row["url"], row["html"]) for row in read_rows(sample, "pages")]
     assert tuples(queries.archived_pages(spark, sample), *DIGEST_COLUMNS, "refers_to") == expected_records(rows)
+
+
+def test_payloads_come_back_whole_for_responses_and_crowded_revisits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pages, "_TILE_SIDE", 4)
+    texts = [*["<p>Copied 梦</p>" * 20] * 30, None, "", "<p>Twice</p>", "<p>Twice</p>", "<p>Once</p>"]
+    rows = [(number, f"https://example.org/{number}", html) for number, html in enumerate(texts)]
+    pages.archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/all")
+    chunks = archives.read(spark, f"{tmp_path}/all", chunk_bytes=16)
+
+    def bodies(given) -> dict[int, bytes]:
+        found = {}
+        for page_id, _, data in sorted(tuples(pages.payloads(given), "page_id", "chunk_no", "data")):
+            found[page_id] = found.get(page_id, b"") + data
+        return found
+
+    expected = {number: (html or "").encode() for number, html in enumerate(texts)}
+    assert bodies(chunks) == expected
+    without_original = chunks.filter(archives.field(pages.PAGE_ID_FIELD) != "29")
+    assert bodies(without_original) == {number: body for number, body in expected.items() if number > 29}
+    assert bodies(chunks.limit(0)) == {}
