@@ -1,5 +1,6 @@
 """Graph algorithms as loops of joins. Each pass is written to the shared folder, so lineage never piles up."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,12 +26,12 @@ def _leaders(work: Workspace, links: DataFrame, seed: int) -> DataFrame:
     return work.keep(links.join(near, "b").groupBy(F.col("a").alias("node")).agg(first("leader")), replacing=near)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialized) -> DataFrame:
     """For each ``node`` at an end of an edge ``a``-``b`` between two longs, a ``component`` that names one of them.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): nodes merge into their leaders until no
     edge is left. A star takes one pass, a chain shrinks by a constant factor per pass, and no component is ever
-    gathered in one place.
+    gathered in one place. ``store`` writes the result, so a caller can keep it among its own intermediate tables.
     """
     with Workspace(edges.sparkSession) as work:
         links = work.keep(_links(edges))
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for leaders in reversed(passes):
             onward = leaders.join(components.toDF("leader", "component"), "leader", "left")
             components = onward.select("node", F.coalesce("component", "leader").alias("component"))
-        return materialized(components)
+        return store(components)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
