@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from layover.llm.batches import annotate
 from layover.llm.minhash import FINGERPRINT, Sketcher, band_rows
-from layover.llm.tables import broadcast_if_few, match_documents, numbered, text_hash
+from layover.llm.tables import broadcast_if_few, match_documents, numbered, text_hash, tiled_join
 from layover.operators.frames import Workspace, materialized
 from layover.operators.graphs import connected_components
 from layover.operators.joins import salted_join
@@ -45,7 +45,7 @@ class _Linker:
         sized = compared.select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"), overlap)
         links = self.work.keep(sized.filter(self.suffices(F.col("overlap"), F.col("m"), F.col("n"))).select("a", "b"))
         if not links.isEmpty():
-            self.components = connected_components(links.union(self.components))
+            self.components = connected_components(links.union(self.components), store=self.work.keep)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The rows with the current ``component`` of their ``node``."""
@@ -102,7 +102,7 @@ def _link_the_rest(linker: _Linker, nodes: DataFrame) -> None:
     outside = outside.select("bucket", F.struct(*fields).alias("other"))
     members = members.drop("other").withColumn("roomy", F.col("slack") >= 0)
     wanted = F.explode(F.when(F.col("other.slack") >= 0, F.lit([True, False])).otherwise(F.lit([True])))
-    link(salted_join(members, outside.select("bucket", "other", wanted.alias("roomy")), ["bucket", "roomy"], 500))
+    link(tiled_join(work, members, outside.select("bucket", "other", wanted.alias("roomy")), ["bucket", "roomy"], 500))
 
 
 def _grouped(
