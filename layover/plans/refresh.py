@@ -146,7 +146,8 @@ class _Refresh:
             return dates
 
         tables.finish_rewrites(self.spark, path, DATE, self._schema(name))
-        remaining = [table.candidates(self._bearing_on(name, rebuilt)).filter(is_among(DATE, rebuilt))] if rebuilt else []
+        earlier = [table.candidates(self._bearing_on(name, rebuilt))] if rebuilt else []
+        remaining = [rows.filter(is_among(DATE, rebuilt)) for rows in earlier]
         rows = table.combine(union_all([self._stored(name, new.schema, dates - rebuilt), new, *remaining]))
         if name == EVENTS:
             rows = predictions.with_delays(rows, self.lake.calls.covering(dates), keep_unmatched=True)
