@@ -6,11 +6,15 @@ that is close to an item's by cosine makes the item a candidate at that place. T
 item, and the presence of its answer, then decide.
 
 The terms are those of the benchmark. A passage with too little of its weight on them cannot reach the cosine with any
-item, so it is not projected. The benchmark is taken in blocks of bounded size, each with its own space.
+item, so it is not projected.
+
+There is one space of bounded size for the whole benchmark, and the corpus is scanned three times whatever that holds:
+for the frequencies, for the SVD and for the search. Items reach the executors in blocks. If there are several, the
+third scan sets aside the documents that could hold any item, and each block is searched in those.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +26,14 @@ from pyspark.sql import functions as F
 
 from layover.llm.batches import annotate, count_keys, offsets_of, owners, places, readable, slices
 from layover.llm.latent_space import project, term_vectors
+from layover.llm.ranked_bits import RankedBits
 from layover.llm.tables import match_documents, text_hash
 from layover.llm.words import BY_PUNCTUATION, Words, runs_of, split
 from layover.operators.frames import Workspace, materialized, union_all
 
 _SCORES_AT_ONCE = 1 << 20
+# Points lie on a grid so coarse that their inner products are exact in 32 bits, in whatever order they are summed.
+_GRID = 2048
 _LEAKS = (
     "leaks array<struct<item_id: string, first_word: long, cosine: double, overlap: double, longest_run: long, "
     "answer_found: boolean>>"
@@ -42,6 +49,9 @@ class Rules:
     A candidate is a leak if it has ``min_overlap`` of the item's words in order, or ``min_run`` of them in a row, or
     the answer and ``answer_overlap`` of them, which must be a passage's worth. An item without an answer is taken to
     end in it, with its last ``answer_words`` words.
+
+    The matrix has ``max_terms`` columns at most, over which the terms are dealt in turn; none is left out.
+    ``block_bytes`` bounds the items that an executor holds at once, and changes no result.
     """
 
     passage_words: int = 10
@@ -52,8 +62,14 @@ class Rules:
     min_run: int = 13
     answer_overlap: float = 0.5
     answer_words: int = 3
+    max_terms: int = 50_000
     block_bytes: int = 200_000
 
+    @property
+    def certain_words(self) -> int:
+        """The shortest run of words that always holds a whole passage."""
+        return self.passage_words + self.stride - 1
+
 
 def _words(texts: pa.Array) -> Words:
     return split(pc.utf8_lower(texts), BY_PUNCTUATION)
@@ -83,26 +99,36 @@ def longest_run(item: list[int], text: list[int]) -> int:
     return longest
 
 
-class _Index:
-    """One block of the benchmark. ``weigh`` and ``embed`` complete it with what is learned from the corpus."""
+def _short_items(items: Words, rules: Rules) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By their length, the items that need not hold a whole passage of a text, and the hash of each one's words."""
+    for length in set(items.counts.tolist()) & set(range(1, rules.certain_words)):
+        item = np.flatnonzero(items.counts == length)
+        yield length, item, runs_of(items, length)[items.offsets[item]]
 
-    def __init__(self, items: list[tuple[str, str, str | None]], rules: Rules):
-        self.ids, texts, answers = zip(*items)
-        self.rules = rules
-        self.items, self.answers = (_words(pa.array(column, pa.string())) for column in (texts, answers))
-        self.terms = pd.Index(np.unique(np.concatenate([self.items.hashes, runs_of(self.items, 2)])))
-        self.item, self.place, size = self._passages(self.items, 1)
-        self.item_rows = self._rows(self._numbered(self.items), self.items.offsets[self.item] + self.place, size)
-        # By their length, the items that need not hold a whole passage of a text, each with the hash of its words.
-        self.short_items: dict[int, pd.DataFrame] = {}
-        for length in set(self.items.counts.tolist()) & set(range(1, rules.passage_words + rules.stride - 1)):
-            item = np.flatnonzero(self.items.counts == length)
-            hashes = runs_of(self.items, length)[self.items.offsets[item]]
-            self.short_items[length] = pd.DataFrame({"item": item, "hash": hashes})
+
+class _Space:
+    """The terms of the whole benchmark. ``weigh`` and ``embed`` complete it with what is learned from the corpus."""
+
+    def __init__(self, items: DataFrame, rules: Rules):
+        def terms(texts: pa.Array) -> np.ndarray:
+            words = _words(texts)
+            return np.concatenate([words.hashes, runs_of(words, 2)])
+
+        def lengths(texts: pa.Array) -> np.ndarray:
+            return np.minimum(_words(texts).counts, rules.certain_words)
+
+        def whole_items(texts: pa.Array) -> np.ndarray:
+            return np.concatenate([np.array([], np.uint64), *(own for *_, own in _short_items(_words(texts), rules))])
+
+        self.rules, self.terms = rules, RankedBits.of(count_keys(items, terms))
+        self.columns = min(self.terms.size, rules.max_terms)
+        self.short_lengths = [key for key, _ in count_keys(items, lengths).collect() if key < rules.certain_words]
+        self.short_items = RankedBits.of(count_keys(items, whole_items)) if self.short_lengths else None
 
     def _numbered(self, words: Words) -> np.ndarray:
-        """The term number of each word, and of the pair that it starts; -1 for those that the benchmark lacks."""
-        return np.array([self.terms.get_indexer(hashes) for hashes in (words.hashes, runs_of(words, 2))])
+        """The column of each word, and of the pair that it starts; -1 for those that the benchmark lacks."""
+        numbers = np.array([self.terms.numbers(hashes) for hashes in (words.hashes, runs_of(words, 2))])
+        return np.where(numbers < 0, -1, numbers % self.columns)
 
     def _passages(self, words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and size of passages that cover every text. The last one ends with its text."""
@@ -119,16 +145,19 @@ class _Index:
         halves = [np.where(steps + pair < sizes[:, None], terms[pair][at], -1) for pair in (0, 1)]
         return np.hstack(halves).astype(np.int32)
 
+    def every_passage(self, words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and terms of each passage."""
+        text, place, size = self._passages(words, stride)
+        return text, place, self._rows(self._numbered(words), words.offsets[text] + place, size)
+
     def passage_terms(self, texts: pa.Array) -> np.ndarray:
         """The distinct terms of passages that do not overlap, and a -1 for each passage."""
-        words = _words(texts)
-        text, place, size = self._passages(words, self.rules.passage_words)
-        rows = np.sort(self._rows(self._numbered(words), words.offsets[text] + place, size), axis=1)
+        rows = np.sort(self.every_passage(_words(texts), self.rules.passage_words)[2], axis=1)
         distinct = rows[:, 1:][rows[:, 1:] != rows[:, :-1]]
         return np.concatenate([distinct, np.full(len(rows), -1)]).astype(np.int64)
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> None:
-        frequency = np.zeros(len(self.terms) + 1)
+        frequency = np.zeros(self.columns + 1)
         frequency[terms] = counts
         self.idf = np.log((2 + frequency[-1]) / (1 + frequency[:-1]))
         # A term that the benchmark lacks counts as much as a typical one that it has.
@@ -146,7 +175,7 @@ class _Index:
         known = total(np.append(self.idf**2, 0))
         unknown = total(np.append(np.zeros(len(self.idf)), self.unknown_energy))
         # An item that is shorter than a passage can account only for its part of it.
-        share = min(1, self.items.counts[self.items.counts > 0].min() / self.rules.passage_words)
+        share = min([1, *(length / self.rules.passage_words for length in self.short_lengths)])
         chosen = np.flatnonzero(known >= self.rules.min_cosine**2 * share * (known + unknown))
         return text[chosen], place[chosen], self._rows(terms, starts[chosen], size[chosen])
 
@@ -155,11 +184,33 @@ class _Index:
 
     def embed(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
-        self.item_points = self._points(self.item_rows)
 
-    def _points(self, rows: np.ndarray) -> np.ndarray:
+    def points(self, rows: np.ndarray) -> np.ndarray:
         points = project(rows, self.vectors)
-        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+        return np.rint(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9) * _GRID) / _GRID
+
+    def suspects(self, texts: pa.Array) -> list:
+        """Whether each text has a plausible passage, or perhaps a short item. No other text gives a candidate."""
+        words, suspect = _words(texts), np.zeros(len(texts), bool)
+        suspect[self.plausible(words, self.rules.stride)[0]] = True
+        for length in self.short_lengths:
+            suspect[owners(words.offsets)[self.short_items.numbers(runs_of(words, length)) >= 0]] = True
+        return [suspect]
+
+
+class _Block:
+    """Some items of the benchmark as points of the space. What is found for one does not depend on the others."""
+
+    def __init__(self, items: list[tuple[str, str, str | None]], space: _Space):
+        self.ids, texts, answers = zip(*items)
+        self.space, self.rules = space, space.rules
+        self.items, self.answers = (_words(pa.array(column, pa.string())) for column in (texts, answers))
+        self.item, self.place, rows = space.every_passage(self.items, 1)
+        self.item_points = space.points(rows)
+        self.short_items = {
+            length: pd.DataFrame({"item": item, "hash": hashes})
+            for length, item, hashes in _short_items(self.items, self.rules)
+        }
 
     def _short_copies(self, words: Words) -> Iterator[list[int]]:
         """The text, item and first word of the first verbatim copy of each short item in each text."""
@@ -173,10 +224,10 @@ class _Index:
 
     def _candidates(self, words: Words) -> dict[tuple[int, int, int], tuple[float, int]]:
         """By text, item and neighbourhood: the best cosine, and the word at which it has the item start."""
-        text, place, rows = self.plausible(words, self.rules.stride)
+        text, place, rows = self.space.plausible(words, self.rules.stride)
         step, found = max(1, _SCORES_AT_ONCE // len(self.item_points)), {}
         for first in range(0, len(rows), step):
-            cosines = self._points(rows[first : first + step]) @ self.item_points.T
+            cosines = self.space.points(rows[first : first + step]) @ self.item_points.T
             near = np.flatnonzero(cosines.max(axis=1) >= self.rules.min_cosine)
             row, column = np.nonzero(cosines[near] >= self.rules.min_cosine)
             passage, item = first + near[row], self.item[column]
@@ -212,14 +263,19 @@ class _Index:
         return [[list(found.values()) for found in leaks]]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str, str | None]]]:
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items that have a word, and the ``size`` of each."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(*[column.cast("string") for column in (F.col("item_id"), F.col("text"), answer)])
     items = items.toDF("item_id", "text", "answer").filter(F.col("text").rlike(r"[^\x00-\x7F]|\p{Alnum}")).distinct()
+    return items.withColumn("size", F.octet_length(F.concat_ws("", "text", "answer")))
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str, str | None]]]:
     block, size = [], 0
-    for item in items.orderBy(*items.columns).toLocalIterator():
-        block.append(tuple(item))
-        size += len(item.text) + len(item.answer or "")
+    for item in items.toLocalIterator():
+        block.append((item.item_id, item.text, item.answer))
+        size += item.size
         if size >= block_bytes:
             yield block
             block, size = [], 0
@@ -227,31 +283,34 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str,
         yield block
 
 
-def _fitted(documents: DataFrame, items: list[tuple[str, str, str | None]], rules: Rules) -> _Index:
+def _fitted(documents: DataFrame, items: DataFrame, rules: Rules) -> _Space:
     """Two scans: one for the frequencies of the terms, and one for the passages that the SVD is taken of."""
-    spark, index = documents.sparkSession, _Index(items, rules)
-    counted = count_keys(documents, index.passage_terms).toArrow()
-    index.weigh(counted["key"].to_numpy(), counted["count"].to_numpy())
+    spark, space = documents.sparkSession, _Space(items, rules)
+    counted = count_keys(documents, space.passage_terms).toArrow()
+    space.weigh(counted["key"].to_numpy(), counted["count"].to_numpy())
+
+    def packed(texts: DataFrame, passages: Callable, stride: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 0):
+                _, _, rows = passages(_words(readable(batch[0])), stride)
+                yield pa.RecordBatch.from_pydict({"terms": [rows.tobytes()], "count": [len(rows)]})
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            _, _, rows = index.plausible(_words(readable(batch[0])), rules.passage_words)
-            yield pa.RecordBatch.from_pydict({"terms": [rows.tobytes()], "count": [len(rows)]})
+        return texts.select(F.col("text").cast("string")).mapInArrow(run, "terms binary, count long")
 
     def rows_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.frombuffer(block["terms"], np.int32).reshape(-1, index.item_rows.shape[1])
-        return rows, block["factor"] / index.norms(rows)
+        rows = np.frombuffer(block["terms"], np.int32).reshape(-1, 2 * rules.passage_words)
+        return rows, block["factor"] / space.norms(rows)
 
     with Workspace(spark) as work:
-        texts = documents.select(F.col("text").cast("string"))
-        corpus = work.keep(texts.mapInArrow(packed, "terms binary, count long"))
+        corpus = work.keep(packed(documents, space.plausible, rules.passage_words))
+        own = work.keep(packed(items, space.every_passage, 1))
+        corpus_rows, own_rows = (rows.agg(F.sum("count")).first()[0] or 1 for rows in (corpus, own))
         # The corpus as a whole weighs no more than the benchmark, whose directions it would otherwise crowd out.
-        factor = math.sqrt(min(1, len(index.item_rows) / (corpus.agg(F.sum("count")).first()[0] or 1)))
-        own = spark.createDataFrame(pa.table({"terms": [index.item_rows.tobytes()], "factor": [1.0]}))
-        blocks = corpus.select("terms", F.lit(factor).alias("factor")).union(own)
+        factor = math.sqrt(min(1, own_rows / corpus_rows))
+        blocks = corpus.select("terms", F.lit(factor).alias("factor")).union(own.select("terms", F.lit(1.0)))
         blocks = blocks.coalesce(spark.sparkContext.defaultParallelism)
-        index.embed(term_vectors(blocks, rows_of, index.idf, rules.dimensions))
-    return index
+        space.embed(term_vectors(blocks, rows_of, space.idf, rules.dimensions))
+    return space
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -267,8 +326,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules(
     key = ["doc_id", "text_hash"]
     with Workspace(documents.sparkSession) as work:
         found = [texts.limit(0).select(*key, F.inline(F.lit(None).cast(_LEAKS.removeprefix("leaks "))))]
-        for items in _blocks(benchmark, rules.block_bytes):
-            described = annotate(texts, _fitted(texts, items, rules).describe, _LEAKS, key)
+        items = work.keep(_items(benchmark))
+        size = items.agg(F.sum("size")).first()[0]
+        if not size:
+            return materialized(found[0])
+        space = _fitted(texts, items, rules)
+        if size > rules.block_bytes:
+            texts = work.keep(annotate(texts, space.suspects, "suspect boolean", texts.columns).filter("suspect"))
+        for block in _blocks(items, rules.block_bytes):
+            described = annotate(texts, _Block(block, space).describe, _LEAKS, key)
             found.append(work.keep(described.select(*key, F.inline("leaks"))))
         return materialized(union_all(found).distinct())
 

@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 
@@ -5,8 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from layover.llm import decontamination, latent_space, queries
+from layover.llm.ranked_bits import RankedBits
 from tests.llm import corpus
 from tests.support import read_rows, tuples
 
@@ -65,6 +68,85 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_b
     assert tuples(leaks.filter("doc_id = 3"), "overlap", "longest_run", "answer_found") == [(1.0, 18, True)]
 
 
+def edited(item: list[str], chance: random.Random) -> list[str]:
+    """A made-up paraphrase: up to a quarter of the words are replaced, dropped or followed by another."""
+    words = list(item)
+    for place in sorted(chance.sample(range(len(item)), chance.randint(1, len(item) // 4)), reverse=True):
+        other = corpus.prose(chance.getrandbits(32), 1)
+        words[place : place + 1] = chance.choice([other, [], [words[place], *other]])
+    return words
+
+
+def leaks_anywhere(item: list[str], text: list[str], rules: decontamination.Rules) -> bool:
+    """The rules, tried at every place of a text without any retrieval."""
+    slack, answer = rules.passage_words + len(item) // 4, item[-rules.answer_words :]
+
+    def holds(around: list[str]) -> bool:
+        common = decontamination.common_subsequence(item, around)
+        answered = decontamination.longest_run(answer, around) == len(answer) and common >= rules.passage_words
+        least = rules.answer_overlap if answered else rules.min_overlap
+        return common / len(item) >= least or decontamination.longest_run(item, around) >= rules.min_run
+
+    places = range(-len(item), len(text))
+    return holds(text) and any(holds(text[max(start - slack, 0) : start + len(item) + slack]) for start in places)
+
+
+@pytest.fixture(scope="module")
+def paraphrases(spark):
+    """Documents, a benchmark, and the pairs of them that an exhaustive search calls leaks."""
+    chance = random.Random(2)
+    items = [corpus.prose(3000 + number, 15 + number % 30) for number in range(120)]
+    items += [corpus.prose(4000 + number, 6 + number) for number in range(5)]
+    planted = [edited(item, chance) for item in items[:120] * 2] + items[120:] + [[]] * 60
+    texts = [corpus.prose(n, 25 + n % 7) + own + corpus.prose(n + 500, 25) for n, own in enumerate(planted)]
+    expected = {
+        (number, str(item_id))
+        for number, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if leaks_anywhere(item, text, decontamination.Rules())
+    }
+    benchmark = spark.createDataFrame([(number, " ".join(item), None) for number, item in enumerate(items)], BENCHMARK)
+    return corpus.documents(spark, enumerate(map(" ".join, texts))), benchmark, expected
+
+
+@pytest.mark.parametrize("max_terms", [50_000, 1000])
+def test_paraphrases_are_recalled_as_by_an_exhaustive_search(paraphrases, max_terms):
+    docs, benchmark, expected = paraphrases
+    leaks = decontamination.find_leaks(docs, benchmark, decontamination.Rules(max_terms=max_terms))
+    found = set(tuples(leaks, "doc_id", "item_id"))
+    assert len(expected) >= 245 and found <= expected
+    assert len(found) >= 0.95 * len(expected)
+
+
+def test_blocks_change_neither_the_leaks_nor_the_scans_of_the_corpus(spark, paraphrases):
+    docs, benchmark, _ = paraphrases
+
+    def search(block_bytes: int) -> tuple[list[tuple], int]:
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        watched = docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+        leaks = decontamination.find_leaks(watched, benchmark, decontamination.Rules(block_bytes=block_bytes))
+        return tuples(leaks), rows_read.value
+
+    whole, in_blocks = search(200_000), search(2500)
+    assert in_blocks == whole and whole[1] == 3 * docs.count()
+
+
+def test_ranked_bits_number_every_member_and_few_strangers(spark):
+    hashes = spark.range(40_000).select("id", F.xxhash64("id").alias("key"))
+    keys = hashes.orderBy("id").toArrow()["key"].to_numpy().view(np.uint64)
+    bits = pickle.loads(pickle.dumps(RankedBits.of(hashes.filter("id < 20000"))))
+    members = bits.numbers(np.sort(keys[:20_000]))
+    assert (np.diff(members) >= 0).all() and set(members) == set(range(bits.size)) and bits.size > 19_980
+    assert (bits.numbers(keys[20_000:]) >= 0).mean() < 0.002
+    assert (RankedBits.of(hashes.limit(0)).numbers(keys) == -1).all()
+
+
 def test_short_items_are_found_at_every_place_in_longer_texts(spark):
     items = [corpus.prose(2000 + number, 3 + number % 10, 500) for number in range(100)]
     rows = [
