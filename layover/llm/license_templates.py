@@ -7,29 +7,144 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Titles, standard notices and telling sentences of common licenses, by label.
-TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
-    ("all-rights-reserved", "All rights reserved"),
+# How the SPDX identifiers of each family start, whatever their version.
+_SPDX_FAMILIES = {
+    "0BSD": "bsd",
+    "AGPL": "agpl",
+    "Apache": "apache",
+    "Artistic": "artistic",
+    "BSD": "bsd",
+    "BSL": "boost",
+    "CC0": "cc0",
+    "CDDL": "cddl",
+    "EPL": "epl",
+    "EUPL": "eupl",
+    "GFDL": "gfdl",
+    "GPL": "gpl",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL": "mpl",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+
+# Titles and tags. They are too short to be recognised by a share of their word pairs, so they must stand in a row too.
+NAMES = {
+    "Affero General Public License": "agpl",
+    "All rights reserved": "all-rights-reserved",
+    "Boost Software License": "boost",
+    "BSD License": "bsd",
+    **{f"BSD {clauses}-Clause": "bsd" for clauses in (2, 3, 4)},
+    **{f"CC BY {version}": "cc-by" for version in ("2.0", "2.5", "3.0", "4.0")},
+    **{f"Creative Commons Attribution {version}": "cc-by" for version in ("2.0", "2.5", "3.0", "4.0")},
+    "CC BY-NC": "cc-by-nc",
+    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "CC BY-ND": "cc-by-nd",
+    "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+    "CC BY-SA": "cc-by-sa",
+    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "CC0 1.0": "cc0",
+    "Eclipse Public License": "epl",
+    "GNU Free Documentation License": "gfdl",
+    "ISC License": "isc",
+    "Lesser General Public License": "lgpl",
+    "Mozilla Public License": "mpl",
+    **{f"SPDX-License-Identifier: {family}": label for family, label in _SPDX_FAMILIES.items()},
+}
+
+# The standard notices of common licenses, in their published wording.
+_APACHE = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License.
+"""
+_BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_GPL = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>.
+"""
+_ISC = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+_MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_MPL = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+NOTICES = {"apache": _APACHE, "bsd": _BSD, "gpl": _GPL, "isc": _ISC, "mit": _MIT, "mpl": _MPL, "zlib": _ZLIB}
+
+# Telling sentences, which are often quoted without the rest of their notice.
+SENTENCES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
     ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    ("cc-by", "CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution 4.0"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     ("epl", "made available under the terms of the Eclipse Public License"),
-    ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "SPDX-License-Identifier: GPL"),
+    ("gpl", "This work is licensed under the GNU General Public License"),
     (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -40,9 +155,7 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -51,3 +164,5 @@ TEMPLATES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+TEMPLATES = (*NOTICES.items(), *SENTENCES)

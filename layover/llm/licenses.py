@@ -4,6 +4,8 @@ A token is a pair of neighbouring words. Blocks are twice as long as the longest
 notice lies wholly in one. With tokens ordered from rare to frequent in the corpus, a block that holds enough of a
 template must hold one of the template's first few. Those are the join keys; length and positional filters thin the
 candidates, and the overlap of the rest is counted. No match is lost.
+
+A name of a few words has too few pairs for that, so names are looked for as phrases.
 """
 
 import json
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.llm.batches import annotate, as_lists, run_starts
-from layover.llm.license_templates import PHRASES, TEMPLATES
+from layover.llm.license_templates import NAMES, PHRASES, TEMPLATES
 from layover.llm.tables import numbered
 from layover.llm.words import BY_PUNCTUATION, Words, runs_of, split
 from layover.operators.frames import Workspace, materialized, with_computed
@@ -27,14 +29,37 @@ from layover.operators.frames import Workspace, materialized, with_computed
 MAX_TEMPLATE_WORDS = 200_000
 _SCANNED = (
     "n_words long, places array<struct<word: long, label: string>>, "
-    "blocks array<struct<first_word: long, tokens: array<int>>>"
+    "names array<struct<word: long, label: string>>, blocks array<struct<first_word: long, tokens: array<int>>>"
 )
 
 
+class _Phrases:
+    """Finds every place at which the words of a phrase stand in a row."""
+
+    def __init__(self, labels: Mapping[str, str]):
+        self.phrases = [(split(pa.array([text]), BY_PUNCTUATION).hashes, label) for text, label in labels.items()]
+        if not all(len(phrase) for phrase, _ in self.phrases):
+            raise ValueError("a phrase needs a word")
+        self.first_words = np.array([phrase[0] for phrase, _ in self.phrases], np.uint64)
+
+    def places(self, words: Words) -> list[list[tuple[int, str]]]:
+        found = [[] for _ in words.counts]
+        at = np.flatnonzero(pd.Index(words.hashes).isin(self.first_words))
+        text = np.searchsorted(words.offsets, at, "right") - 1
+        room = words.offsets[text + 1] - at
+        for phrase, label in self.phrases:
+            fitting = np.flatnonzero(room >= len(phrase))
+            for step, word in enumerate(phrase):
+                fitting = fitting[words.hashes[at[fitting] + step] == word]
+            for start, number in zip(at[fitting], text[fitting]):
+                found[number].append((start - words.offsets[number], label))
+        return found
+
+
 class _Scanner:
-    """Finds the phrases in texts, and reduces each block to the tokens that some template has."""
+    """Finds the phrases and names in texts, and reduces each block to the tokens that some template has."""
 
-    def __init__(self, templates: Sequence[str], phrases: Mapping[str, str]):
+    def __init__(self, templates: Sequence[str], phrases: Mapping[str, str], names: Mapping[str, str]):
         words = split(pa.array(templates, pa.string()), BY_PUNCTUATION)
         if words.counts.min(initial=2) < 2 or words.offsets[-1] > MAX_TEMPLATE_WORDS:
             raise ValueError(f"a template needs two words, and all together may have {MAX_TEMPLATE_WORDS}")
@@ -42,20 +67,11 @@ class _Scanner:
         self.tokens = pd.Index(np.unique(np.concatenate([np.array([], np.uint64), *pairs])))
         self.template_tokens = [np.unique(self.tokens.get_indexer(own)) for own in pairs]
         self.stride = int(words.counts.max(initial=1))
-        self.phrases = [(split(pa.array([text]), BY_PUNCTUATION).hashes, label) for text, label in phrases.items()]
+        self.phrases, self.names = _Phrases(phrases), _Phrases(names)
 
     def describe(self, texts: pa.Array) -> list:
         words = split(texts, BY_PUNCTUATION)
-        return [words.counts, self._places(words), self._blocks(words)]
-
-    def _places(self, words: Words) -> list[list[tuple[int, str]]]:
-        found = [[] for _ in words.counts]
-        for phrase, label in self.phrases:
-            starts = np.flatnonzero(words.hashes == phrase[0])
-            for start, text in zip(starts, np.searchsorted(words.offsets, starts, "right") - 1):
-                if np.array_equal(words.hashes[start : min(start + len(phrase), words.offsets[text + 1])], phrase):
-                    found[text].append((start - words.offsets[text], label))
-        return found
+        return [words.counts, self.phrases.places(words), self.names.places(words), self._blocks(words)]
 
     def _blocks(self, words: Words) -> pa.ListArray:
         tokens = self.tokens.get_indexer(runs_of(words, 2))
@@ -118,18 +134,19 @@ def scan(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.8,
+    names: Mapping[str, str] = NAMES,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_words``, the ``places`` of the phrases, and the ``matches`` of the templates.
+    """For each row: ``doc_id``, ``n_words``, the ``places`` of the phrases, the ``names`` and the ``matches``.
 
-    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased, and count from 0. A place is a
-    ``word`` and a ``label``. A match is the ``first_word`` of a block, the number and ``label`` of a ``template``,
-    and the ``containment``: the share of the template's tokens in the block, at least the threshold. Both lists are
-    sorted. A null text is empty. Null and repeated ids keep their rows, other columns are ignored, and no rows give
-    none.
+    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased, and count from 0. The place of a
+    phrase or name is a ``word`` and a ``label``. A match is the ``first_word`` of a block, the number and ``label`` of
+    a ``template``, and the ``containment``: the share of the template's tokens in the block, at least the threshold.
+    The lists are sorted. A null text is empty. Null and repeated ids keep their rows, other columns are ignored, and
+    no rows give none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    scanner = _Scanner([text for _, text in templates], phrases)
+    scanner = _Scanner([text for _, text in templates], phrases, names)
     with Workspace(documents.sparkSession) as work:
         scanned = numbered(work, annotate(documents, scanner.describe, _SCANNED))
         blocks = scanned.select("_row", F.inline("blocks"))
@@ -140,6 +157,7 @@ def scan(
                 "doc_id",
                 "n_words",
                 F.sort_array("places").alias("places"),
+                F.sort_array("names").alias("names"),
                 F.coalesce("matches", F.array()).alias("matches"),
             )
         )

@@ -78,7 +78,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    named = F.least(F.size("places"), F.lit(1)).cast("double")
+    named = F.least(F.size("places") + F.size("names"), F.lit(1)).cast("double")
     return licenses.scan(table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -86,7 +86,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_min("places.word").alias("first_word"),
         F.array_max("places.word").alias("last_word"),
         listed(F.col("places.label")).alias("base_labels"),
-        listed(F.concat("places.label", "matches.label")).alias("labels"),
+        listed(F.concat("places.label", "names.label", "matches.label")).alias("labels"),
         F.coalesce(F.array_max("matches.containment"), named).alias("score"),
     )
 

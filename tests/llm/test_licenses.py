@@ -1,6 +1,6 @@
 import pytest
 
-from layover.llm import licenses, queries, statements
+from layover.llm import license_templates, licenses, queries, statements
 from tests.llm import corpus
 from tests.support import assert_same, tuples
 
@@ -36,6 +36,30 @@ def test_notices_phrases_and_odd_rows(spark):
     assert licenses.scan(corpus.documents(spark, [])).isEmpty()
 
 
+def test_each_notice_is_found_when_reflowed_and_edited_and_is_taken_for_no_other(spark):
+    rows, labels = [], list(license_templates.NOTICES)
+    for number, notice in enumerate(license_templates.NOTICES.values()):
+        # Made up: the notice as a comment, with every twentieth word changed.
+        words = ["changed" if place % 20 == 10 else word for place, word in enumerate(notice.split())]
+        rows.append((number, " ".join(corpus.prose(number, 170)) + "\n * " + "\n * ".join(words)))
+    found = licenses.scan(corpus.documents(spark, rows)).selectExpr("doc_id", "inline(matches)").collect()
+    assert {(row.doc_id, row.label) for row in found} == set(enumerate(labels))
+    assert {row.template for row in found if row.template == row.doc_id} == set(range(len(labels)))
+
+
+def test_short_names_count_only_where_their_words_stand_in_a_row(spark):
+    rows = [
+        (1, "they kept all rights; the mineral rights reserved to the crown"),
+        (2, "// SPDX-License-Identifier: BSD-3-Clause"),
+        (3, "All Rights Reserved. Pictures: CC-BY-SA-4.0, and all rights"),
+        (4, "reserved"),
+    ]
+    found = licenses.scan(corpus.documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"))
+    assert found.filter("size(matches) + size(places) > 0").isEmpty()
+    expected = [(2, 0, "bsd"), (2, 3, "bsd"), (3, 0, "all-rights-reserved"), (3, 4, "cc-by-sa")]
+    assert tuples(found.selectExpr("doc_id", "inline(names)")) == expected
+
+
 def test_the_query_has_the_stated_phrases_and_more_labels(spark, sample):
     found = queries.license_findings(spark, sample)
     expected = corpus.duckdb_over(sample).sql(statements.NAMED_LICENSES).to_arrow_table()
