@@ -5,12 +5,12 @@ it, after an escape from each longer one (method C, with exclusion). The statist
 text's code length is exact and depends on nothing but the text.
 
 A byte's code length is a sum over the contexts and grams that it has in the tree. So a model that is too large for one
-executor is applied in parts, one scan for each, and nothing is pruned.
+executor is applied in parts, one scan for each, and nothing is pruned. Between the scans, only a digest of each
+distinct text and its bits so far are stored.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,10 @@ from layover.llm.batches import (
     named,
     offsets_of,
     owners,
-    readable,
     run_sums,
     unclashed,
 )
+from layover.llm.tables import look_up
 from layover.operators.frames import Workspace, materialized
 
 UNDETERMINED = "und"
@@ -115,18 +115,26 @@ class LanguageModels:
     def added_bits(self, texts: pa.Array) -> list:
         return [as_lists(self.code_lengths(texts, 0).ravel(), np.arange(len(texts) + 1) * len(self.trees))]
 
+    def first_bits(self, texts: pa.Array) -> list:
+        return [*self.added_bits(texts), *_measured(texts)]
+
     def describe(self, texts: pa.Array) -> list:
         if not self.trees:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]
-        return _verdicts(texts, self.code_lengths(texts), list(self.trees))
+        return _verdicts(self.code_lengths(texts), *_measured(texts), list(self.trees))
 
 
-def _verdicts(texts: pa.Array, bits: np.ndarray, names: Sequence[str]) -> list:
-    least = bits.min(axis=1)
+def _measured(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each text, and whether it has a letter."""
     lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), lettered
+
+
+def _verdicts(bits: np.ndarray, sizes: np.ndarray, lettered: np.ndarray, names: Sequence[str]) -> list:
+    least = bits.min(axis=1)
     best = np.array(names, object)[(bits <= least[:, None] * (1 + _ROUNDING)).argmax(axis=1)]
     posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
-    per_byte = least / np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
+    per_byte = least / np.maximum(sizes, 1)
     return [np.where(lettered, best, UNDETERMINED), posterior * lettered, pa.array(per_byte, mask=~lettered)]
 
 
@@ -178,12 +186,18 @@ def _most_frequent(counted: DataFrame, allowance: int) -> DataFrame:
     return graded.join(F.broadcast(fitting), ["lang", "grade"], "left_semi").select("key", "count")
 
 
-def fit(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModels:
+def fit(
+    documents: DataFrame,
+    order: int = 3,
+    max_grams: int = 2_000_000,
+    store: Callable[[DataFrame], DataFrame] = materialized,
+) -> LanguageModels:
     """Count the byte contexts of every document that has a ``lang`` and a non-empty ``text``. Repeats count again.
 
     ``max_grams`` bounds what goes to the executors at once, and changes no result. The languages share it equally.
-    What one has beyond its most frequent longest grams stays a table, and costs ``identify`` further scans.
-    More than ``MAX_LANGUAGES`` values of ``lang`` are taken for a wrong column, and refused.
+    What one has beyond its most frequent longest grams stays a table, and costs ``identify`` further scans. That table
+    is written by ``store``, which may be a workspace's. More than ``MAX_LANGUAGES`` values of ``lang`` are taken for
+    a wrong column, and refused.
     """
     if not 1 <= order < _GRAM_BITS // 8:
         raise ValueError(f"the order must be from 1 to {_GRAM_BITS // 8 - 1}")
@@ -206,11 +220,38 @@ def fit(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Lan
         if counted.groupBy(F.shiftright("key", _GRAM_BITS)).count().filter(F.col("count") > allowance).isEmpty():
             return LanguageModels(order, _trees(entries, names, order))
         first = work.keep(_entries(_endings(_most_frequent(counted, allowance), order).distinct(), F.lit(0), F.lit(0)))
-        rest = materialized(entries.join(first, _ENTRY, "left_anti"))
+        rest = store(entries.join(first, _ENTRY, "left_anti"))
         trees = _trees(entries.join(first, _ENTRY, "left_semi"), names, order)
     return LanguageModels(order, trees, rest, -(-rest.count() // max_grams))
 
 
+def _digest() -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
+def _judged_in_parts(work: Workspace, documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """The ``verdict`` on each distinct text by its ``digest``, and how many rows it ``uses``."""
+    texts, names = documents.select("text", _digest().alias("digest")), list(models.trees)
+
+    def coded(describe: Callable, schema: str) -> DataFrame:
+        rows = annotate(texts, describe, schema, ["digest"])
+        figures = [F.first(name).alias(name) for name in rows.columns[1:]]
+        return rows.groupBy("digest").agg(*figures, F.count("*").alias("uses"))
+
+    def judged(added: pa.Array, sizes: pa.Array, lettered: pa.Array) -> pa.Array:
+        bits = 8 * sizes.to_numpy()[:, None] + added.flatten().to_numpy().reshape(-1, len(names))
+        verdicts = _verdicts(bits, sizes.to_numpy(), lettered.to_numpy(zero_copy_only=False), names)
+        return pa.StructArray.from_arrays(list(map(pa.array, verdicts, _VERDICT.values())), list(_VERDICT))
+
+    totals = work.keep(coded(replace(models, rest=None).first_bits, "bits array<double>, size long, lettered boolean"))
+    for part in models.further_parts():
+        joined = totals.join(coded(part.added_bits, "more array<double>").drop("uses"), "digest")
+        summed = joined.withColumn("bits", F.zip_with("bits", "more", lambda bits, added: bits + added))
+        totals = work.keep(summed.drop("more"), replacing=totals)
+    verdict = F.arrow_udf(judged, _VERDICT_SCHEMA)("bits", "size", "lettered")
+    return work.keep(totals.select("digest", "uses", verdict.alias("verdict")), replacing=totals)
+
+
 def identify(documents: DataFrame, models: LanguageModels, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For each row, its ``keep`` columns, ``lang_pred``, ``score`` and ``bits_per_byte``. Whole texts are coded.
 
@@ -220,23 +261,9 @@ def identify(documents: DataFrame, models: LanguageModels, keep: Sequence[str] =
     """
     if not models.parts:
         return annotate(documents, replace(models, rest=None).describe, _VERDICT_SCHEMA, keep)
-    names, kept = list(models.trees), unclashed(keep, list(_VERDICT))
-
-    def judged(texts: pa.Array, added: pa.Array) -> pa.Array:
-        texts = readable(texts)
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-        verdicts = _verdicts(texts, 8 * sizes[:, None] + added.flatten().to_numpy().reshape(-1, len(names)), names)
-        return pa.StructArray.from_arrays(list(map(pa.array, verdicts, _VERDICT.values())), list(_VERDICT))
-
-    # The kept columns travel under plain names, and the text only once.
-    plain = {name: "text" if name == "text" else f"_{number}" for number, name in enumerate(kept)}
-    carried = [named(name).alias(own) for name, own in plain.items() if name != "text"]
-    rows = documents.select(*carried, F.col("text").cast("string"))
-    rows = rows.withColumn("bits", F.array_repeat(F.lit(0.0), len(names)))
+    # The kept columns travel under plain names.
+    plain = {name: f"_{number}" for number, name in enumerate(unclashed(keep, list(_VERDICT)))}
+    rows = documents.select(*[named(name).alias(own) for name, own in plain.items()], _digest().alias("digest"))
     with Workspace(documents.sparkSession) as work:
-        for part in chain([replace(models, rest=None)], models.further_parts()):
-            more = annotate(rows, part.added_bits, "more array<double>", rows.columns)
-            summed = more.withColumn("bits", F.zip_with("bits", "more", lambda bits, added: bits + added))
-            rows = work.keep(summed.drop("more"), replacing=rows)
-        found = rows.withColumn("verdict", F.arrow_udf(judged, _VERDICT_SCHEMA)("text", "bits"))
+        found = look_up(rows, _judged_in_parts(work, documents, models), "digest", F.to_json(F.struct(*rows.columns)))
         return materialized(found.select(*[F.col(own).alias(name) for name, own in plain.items()], "verdict.*"))

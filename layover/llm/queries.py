@@ -65,7 +65,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, by models that have not seen one fold of them."""
     documents = table(spark, sf_dir, "documents")
-    predicted = language.identify(documents, language.fit(documents.filter(~_held_out(0))))
+    with Workspace(spark) as work:
+        predicted = language.identify(documents, language.fit(documents.filter(~_held_out(0)), store=work.keep))
     return predicted.select("doc_id", _held_out(0), *predicted.columns[1:])
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from layover.llm import language, quality, queries
+from layover.llm import language, quality, quality_features, queries
+from layover.operators.frames import Workspace
 from tests.llm import corpus
 from tests.support import tuples
 
@@ -74,6 +76,18 @@ def test_a_bounded_model_codes_as_the_whole_one_does(spark):
     assert models.parts > 1 and "a.b" in found.columns and "Score" not in found.columns
 
 
+def test_a_model_in_parts_keeps_odd_rows_and_stores_no_text(spark, monkeypatch):
+    docs, stored, keep = corpus.documents(spark, [*corpus.ODD_ROWS, (1, "xyzzy"), (2, "xyzzy")]), set(), Workspace.keep
+    with Workspace(spark) as work:
+        in_parts = language.fit(corpus.documents(spark, TRAINING, "lang"), max_grams=38, store=work.keep)
+        monkeypatch.setattr(Workspace, "keep", lambda own, rows, **more: stored.update(rows.dtypes) or keep(own, rows))
+        found = language.identify(docs, in_parts)
+    monkeypatch.undo()
+    expected = language.identify(docs, language.fit(corpus.documents(spark, TRAINING, "lang")))
+    assert in_parts.parts and stored and "string" not in dict(stored).values()
+    assert tuples(found) == [pytest.approx(row) for row in tuples(expected)]
+
+
 def test_held_out_languages(spark, sample):
     found = queries.language_predictions(spark, sample).join(queries.table(spark, sample, "documents"), "doc_id")
     assert found.filter("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
@@ -86,6 +100,67 @@ def test_held_out_quality(spark, sample):
     assert ((found.score >= 0.3) == found.predicted).all() and found.score.between(0, 1).all()
 
 
+def plain_figures(text: str | None) -> dict[str, float]:
+    """The quality figures of one text, counted one by one."""
+    data, words = (text or "").encode(), corpus.words(text)
+    lines = [line for line in data.lower().split(b"\n") if line]
+    triples = [tuple(words[place : place + 3]) for place in range(len(words))]
+
+    def share(items, test) -> float:
+        return sum(map(test, items)) / max(len(items), 1)
+
+    def repeated(items) -> float:
+        return (len(items) - len(set(items))) / max(len(items), 1)
+
+    kinds = {
+        "lower_case": rb"[a-z]",
+        "upper_case": rb"[A-Z]",
+        "digits": rb"[0-9]",
+        "spaces": rb"[ \t]",
+        "line_breaks": rb"[\r\n]",
+        "full_stops": rb"\.",
+        "commas": rb"[,;:]",
+        "exclamations": rb"[!?]",
+        "symbols": rb"(?![A-Za-z0-9.,;:!?])[!-~]",
+        "controls": rb"(?![\t\r\n])[\x00-\x1f]",
+        "beyond_ascii": rb"[\x80-\xff]",
+    }
+    return {name: math.sqrt(len(re.findall(kind, data)) / max(len(data), 1)) for name, kind in kinds.items()} | {
+        "byte_entropy": -sum(n / len(data) * math.log2(n / len(data)) for n in Counter(data).values()),
+        "log_words": math.log1p(len(words)),
+        "log_word_length": math.log1p(share(words, len)),
+        "short_words": share(words, lambda word: len(word) <= 3),
+        "long_words": share(words, lambda word: len(word) >= 20),
+        "log_words_per_line": math.log1p(len(words) / max(len(lines), 1)),
+        "repeated_words": repeated(words),
+        "commonest_word": (max(Counter(words).values(), default=1) - 1) / max(len(words), 1),
+        "repeated_triples": repeated(triples),
+        "repeated_lines": repeated(lines),
+    }
+
+
+def test_quality_figures_equal_plain_counts():
+    texts = [text for _, text in corpus.ODD_ROWS] + ["Buy now!\nBUY now!\n\n$5, or #6; buy now! Buy now!\r\nEnd."]
+    for text, figures in zip(texts, quality_features.measure(pa.array(texts, pa.string())), strict=True):
+        assert dict(zip(quality_features.NAMES, figures)) == pytest.approx(plain_figures(text))
+
+
+def test_quality_weights_equal_plain_gradient_descent(spark):
+    # Made-up texts, corrupted on purpose; every seventh preference goes against the noise.
+    texts = [" ".join(corpus.prose(noise, 40 + noise)) + " $#" * noise for noise in range(30)]
+    pairs = [(a, b) if (a + b) % 7 else (b, a) for a in range(30) for b in range(a + 1, 30, 3)]
+    preferences = spark.createDataFrame(pairs, "winner long, loser long")
+    ranker = quality.fit_preferences(corpus.documents(spark, enumerate(texts)), preferences, penalty=0.1)
+
+    figures = np.array([list(plain_figures(text).values()) for text in texts])
+    standard = ((figures - np.median(figures, axis=0)) / np.maximum(figures.std(axis=0), 0.01)).clip(-6, 6)
+    features = np.hstack([standard, (standard - 1).clip(0), (-standard - 1).clip(0)])
+    gaps, weights = np.array([features[a] - features[b] for a, b in pairs]), np.zeros(features.shape[1])
+    for _ in range(10_000):
+        weights += 0.03 * ((gaps / (1 + np.exp(gaps @ weights))[:, None]).mean(axis=0) - 0.1 * weights)
+    assert ranker.weights == pytest.approx(weights, abs=1e-6) and np.abs(weights).max() > 0.05
+
+
 def test_preferences_order_unseen_documents_and_a_quantile_draws_the_line(spark):
     rows = [(noise, " ".join(corpus.prose(noise, 100)) + " $#" * noise) for noise in range(60)]
     pairs = [(a, b) for a in range(0, 60, 2) for b in range(a + 2, 60, 6)] + [(1, None), (1, 999)]
