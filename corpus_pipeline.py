@@ -21,7 +21,8 @@ MAX_BITS_PER_BYTE = 8.0
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, fit no learned language, or are torn between several."""
-    identified = language.identify(docs, language.fit(docs), keep=DOCUMENT_COLUMNS)
+    with Workspace(spark) as work:
+        identified = language.identify(docs, language.fit(docs, store=work.keep), keep=DOCUMENT_COLUMNS)
     known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
     return identified.filter(known).select(*DOCUMENT_COLUMNS)
 
