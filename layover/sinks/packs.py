@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from layover.operators.frames import union_all
 from layover.sinks.folders import Location, unique_name
+from layover.sinks.tables import ROWS_PER_FILE
 
 BATCH_COLUMN = "lake_batch"
 PACK_COLUMN = "lake_pack"
@@ -109,6 +110,7 @@ class Packs:
 
         A small pack is such a folder too, so frequent runs leave no trail of small packs, and no row is copied again
         once it lies in a large one. Each file gets neighbouring batches, so a filter on the batch skips most files.
+        One task writes a file, and rows can be a hundred times their size on disk, so a file's rows are bounded too.
         """
         if min_folders < 2 or file_bytes < 1:
             raise ValueError("a pack is made from two folders or more, into files of a positive size")
@@ -120,8 +122,13 @@ class Packs:
 
         pack = Pack(unique_name(), [batch for batch in batches if self.path(batch) in small])
         rows = union_all(self.scans(pack.batches, self.root.spark.read.option("mergeSchema", True)))
-        files = max(1, math.ceil(sum(small.values()) / file_bytes))
-        laid_out = rows.repartitionByRange(files, BATCH_COLUMN).sortWithinPartitions(BATCH_COLUMN)
+        files = max(1, math.ceil(sum(small.values()) / file_bytes), math.ceil(rows.count() / ROWS_PER_FILE))
+        laid_out = (
+            rows.withColumn("_place", F.monotonically_increasing_id())
+            .repartitionByRange(files, BATCH_COLUMN, "_place")
+            .drop("_place")
+            .sortWithinPartitions(BATCH_COLUMN)
+        )
         laid_out.write.parquet(self.pack_path(pack.id))
         self._commit(pack)
         return pack

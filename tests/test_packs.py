@@ -3,11 +3,13 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from layover import cli, schemas
 from layover.lake import Lake
 from layover.plans import publishing, upkeep
+from layover.sinks import packs
 from layover.sinks.folders import Location
 from layover.sinks.packs import Overtaken, Packs
 from layover.sinks.versions import Versions
@@ -64,6 +66,18 @@ def test_large_folders_stay_and_small_ones_fill_files_of_the_given_size(spark, v
     assert upkeep.pack(versions, ["a"], file_bytes=100_000) == {}
 
 
+def test_no_task_packs_all_of_a_batch_that_is_small_on_disk_only(spark, versions, monkeypatch):
+    monkeypatch.setattr(packs, "ROWS_PER_FILE", 1000, raising=False)
+    for name, rows in (("many", 5000), ("few", 10)):
+        repeats = spark.range(rows, numPartitions=1).selectExpr("7L AS id")
+        versions.publish(name, lambda place, repeats=repeats: repeats.write.parquet(place("a")))
+    assert upkeep.pack(versions, ["a"]) == {"a": 2}
+    files = versions.at().read("a", IDS).inputFiles()
+    sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
+    assert sum(sizes) == 5010 and max(sizes) < 1500
+    assert versions.at(1).read("a", IDS).count() == 5000
+
+
 def test_interrupted_and_overtaken_packs_show_nothing(versions, tmp_path):
     publish(versions, 0, 1)
     with stopping(Location, "create"):
