@@ -72,9 +72,16 @@ def ranked_reports(raw: DataFrame) -> DataFrame:
 
 
 def first_of(reports: DataFrame) -> DataFrame:
-    """The fixes among any mix of :func:`ranked_reports` and fixes that were chosen from such before."""
-    order = [F.asc_nulls_last(f"precedence.{name}") for name in PRECEDENCE]
-    return first_per_key(reports, ["fix_time", "vehicle_id"], order)
+    """The fixes among any mix of :func:`ranked_reports` and fixes that were chosen from such before.
+
+    Each partition of the result is a stretch of time, so it can be written by date as it lies. Only the raw values are
+    shuffled, and the typed ones are read from those of the report that counts.
+    """
+    keys, order = ["fix_time", "vehicle_id"], [F.asc_nulls_last(f"precedence.{name}") for name in PRECEDENCE]
+    raw = reports.drop("trip_id", "route_id", "latitude", "longitude", "bearing", "speed", "ingestion_time")
+    chosen = first_per_key(raw.repartitionByRange(*keys), keys, order).select("*", "precedence.*")
+    placed = chosen.withColumns({"lat": number("latitude"), "lon": number("longitude")})
+    return placed.select(*_fix_columns(), *[name for name in raw.columns if name not in keys])
 
 
 def fixes_with_copies(raw: DataFrame) -> DataFrame:

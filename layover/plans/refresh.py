@@ -49,12 +49,13 @@ class Cleaned:
     """A cleaned table that can be kept by merging.
 
     ``candidates`` makes dated rows of any part of the ``sources``, and ``combine`` keeps the one that counts per key,
-    in a way that ignores order and repeats.
+    in a way that ignores order and repeats. It may leave them ``in_order`` of their dates.
     """
 
     sources: tuple[str, ...]
     candidates: Callable[[Lake], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
+    in_order: bool = False
 
 
 def _reports(lake: Lake) -> DataFrame:
@@ -71,7 +72,7 @@ CLEANED = {
     EVENTS: Cleaned(
         ("trip_updates",), lambda lake: predictions.predictions(lake.table("trip_updates")), predictions.last_of
     ),
-    "fixes": Cleaned(("vehicle_positions",), _reports, positions.first_of),
+    "fixes": Cleaned(("vehicle_positions",), _reports, positions.first_of, in_order=True),
     "route_alerts": Cleaned(("alerts",), lambda lake: mart.route_alerts(lake.table("alerts")), lambda r: r.distinct()),
     "home_observations": Cleaned(("weather_responses", layout.DAILY_WEATHER), _home_records, weather.last_of),
 }
@@ -151,7 +152,7 @@ class _Refresh:
         rows = table.combine(union_all([self._stored(name, new.schema, dates - rebuilt), new, *remaining]))
         if name == EVENTS:
             rows = predictions.with_delays(rows, self.lake.calls.covering(dates), keep_unmatched=True)
-        tables.replace_dates(rows.select(*self._schema(name).names), path, DATE, dates)
+        tables.replace_dates(rows.select(*self._schema(name).names), path, DATE, dates, table.in_order)
         return dates
 
     def _schema(self, name: str) -> StructType:

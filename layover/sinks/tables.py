@@ -100,21 +100,24 @@ def merge(batch: DataFrame, path: str, partition: str, combine: Callable[[DataFr
         rewrite_partitions(merged.select(*batch.columns), path, partition)
 
 
-def replace_dates(rows: DataFrame, path: str, partition: str, dates: Iterable[date]) -> None:
+def replace_dates(rows: DataFrame, path: str, partition: str, dates: Iterable[date], in_order: bool = False) -> None:
     """Make the partitions of some dates hold just the given rows, which may be computed from those very partitions.
 
     A stored date that gets no row is emptied, so keys that have vanished go too. No other date's files are touched.
+    Rows that lie ``in_order`` of their dates already are written without a shuffle.
     """
     spark = rows.sparkSession
     stored = {f"{partition}={day.isoformat()}" for day in dates} & set(Location(spark, path).names())
     if not stored:
-        overwrite_partitions(_by_partition(rows, partition), path, partition)
+        overwrite_partitions(rows if in_order else _by_partition(rows, partition), path, partition)
         return
-    for folder in stored - rewrite_partitions(rows, path, partition):
+    for folder in stored - rewrite_partitions(rows, path, partition, in_order=in_order):
         empty(spark, rows.drop(partition).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
-def rewrite_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> set[str]:
+def rewrite_partitions(
+    rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = (), in_order: bool = False
+) -> set[str]:
     """Replace partitions by rows that are computed from those very partitions, and return their folders' names.
 
     Spark swaps a partition by dropping the old folder and then moving the new one in, so a stop between the two would
@@ -122,7 +125,7 @@ def rewrite_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequ
     :func:`finish_rewrites` can repeat the swap.
     """
     saved = Scratch(Location(rows.sparkSession, path) / "_rewrites")
-    laid_out = _by_partition(rows, partition).sortWithinPartitions(partition, *sort_by)
+    laid_out = (rows if in_order else _by_partition(rows, partition)).sortWithinPartitions(partition, *sort_by)
     laid_out.write.partitionBy(partition).parquet((saved / "rows").uri)
     (saved / "complete").touch()
     _swap_in(saved, path, partition, rows.schema)

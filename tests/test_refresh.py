@@ -200,3 +200,22 @@ def test_a_schedule_version_is_published_once(spark, odd, tmp_path):
     assert [publishing.publish_schedules(versions, source.table("landed_files"), ["stops"]) for _ in range(2)] == [2, 2]
     added = Lake(spark, str(tmp_path)).table("stops").exceptAll(source.table("stops"))
     assert tuples(added, "partition_date") == [("20250317",)] * 6
+
+
+def test_fixes_are_chosen_and_laid_out_in_one_shuffle(spark, tmp_path, monkeypatch):
+    report = {"vehicle_id": "V", "longitude": "-98", "timestamp": str(NOON_OF_MARCH_3), "speed": "-1", "trip_id": ""}
+    reports = [report | {"latitude": f"38.{second}", "ingestion_time": at(second)} for second in (5, 7)]
+    versions, plans, overwrite = Versions(spark, str(tmp_path / "lake")), {}, tables.overwrite_partitions
+
+    def recording(rows, path, partition):
+        plans[Path(path).name] = support.plan(rows)
+        overwrite(rows, path, partition)
+
+    monkeypatch.setattr(tables, "overwrite_partitions", recording)
+    publish(versions, "reports", {"vehicle_positions": reports})
+    refresh.refresh(versions, str(tmp_path / "tables"))
+    assert plans["fixes"].count("Exchange ") == 1
+    stored = spark.read.parquet(str(tmp_path / "tables/fixes"))
+    assert tuples(stored, "service_date", "latitude", "longitude", "speed", "trip_id", "ingestion_time") == [
+        (date(2025, 3, 3), 38.5, -98.0, None, None, at(5))
+    ]
