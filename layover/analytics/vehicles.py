@@ -73,18 +73,16 @@ def halts(fixes: DataFrame, within_m: float = 30, at_least_seconds: int = 180) -
     def linked(earlier: Column, later: Column) -> Column:
         return (_seconds(earlier, later) <= MAX_STEP_SECONDS) & (_metres(earlier, later) <= within_m)
 
-    return (
-        chains(fixes.select(*FIX, *PLACE, "route_id"), ["vehicle_id"], "fix_time", utc_date("fix_time"), linked)
-        .filter(_seconds(F.col("first"), F.col("last")) >= at_least_seconds)
-        .select(
-            "vehicle_id",
-            F.col("first.fix_time").alias("halt_start"),
-            F.col("last.fix_time").alias("halt_end"),
-            F.col("size").alias("fixes"),
-            "first.latitude",
-            "first.longitude",
-            "first.route_id",
-        )
+    lasts = _seconds(F.col("first"), F.col("last")) >= at_least_seconds
+    placed_fixes = fixes.select(*FIX, *PLACE, "route_id")
+    return chains(placed_fixes, ["vehicle_id"], "fix_time", utc_date("fix_time"), linked, lasts).select(
+        "vehicle_id",
+        F.col("first.fix_time").alias("halt_start"),
+        F.col("last.fix_time").alias("halt_end"),
+        F.col("size").alias("fixes"),
+        "first.latitude",
+        "first.longitude",
+        "first.route_id",
     )
 
 

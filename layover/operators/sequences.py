@@ -49,30 +49,49 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def chains(
-    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, linked: Callable[[Column, Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    chunk: Column,
+    linked: Callable[[Column, Column], Column],
+    wanted: Column | None = None,
 ) -> DataFrame:
     """One row per longest chain of linked neighbours: the keys, its ``first`` and ``last`` row and its ``size``.
 
-    ``linked`` gets two adjacent rows as structs. ``order`` must be unique within a key.
+    ``linked`` gets two adjacent rows as structs. ``order`` must be unique within a key. The rows are sorted once, and
+    only those at the ends of a chain go on. ``wanted`` is a condition on the result, by which a chain inside a chunk is
+    dropped right there.
     """
-    within = Window.partitionBy(*keys, "_chunk").orderBy(f"_row.{order}")
+    wanted = F.lit(True) if wanted is None else wanted
+    within = Window.partitionBy(*keys, "_chunk").orderBy("_order")
+
+    def at_close(name: str) -> Column:
+        return F.when(F.col("_closes"), F.col(name)).otherwise(F.lead(name).over(within))
+
     pieces = (
         _packed(rows, keys, [order], chunk)
-        .withColumns({"_lag": F.lag("_row").over(within), "_at_end": F.lead(F.lit(False), 1, True).over(within)})
-        .withColumn("_breaks", ~F.coalesce(linked(F.col("_lag"), F.col("_row")), F.lit(False)))
-        .withColumn("_piece", F.count_if("_breaks").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_chunk", "_piece")
-        .agg(
-            F.min("_row").alias("first"),
-            F.max("_row").alias("last"),
-            F.count("*").alias("size"),
-            F.bool_or(F.col("_at_end") | F.isnull("_lag")).alias("_at_edge"),
+        .repartition(*keys, "_chunk")
+        .withColumn("_order", F.col("_row")[order])
+        .withColumns({"_lag": F.lag("_row").over(within), "_place": F.row_number().over(within).cast("long")})
+        .withColumn("_opens", ~F.coalesce(linked(F.col("_lag"), F.col("_row")), F.lit(False)))
+        .withColumn("_next_opens", F.lead("_opens").over(within))
+        .withColumns({"_closes": F.coalesce("_next_opens", F.lit(True)), "_at_end": F.isnull("_next_opens")})
+        .filter(F.col("_opens") | F.col("_closes"))
+        .withColumns(
+            {
+                "last": at_close("_row"),
+                "size": at_close("_place") - F.col("_place") + 1,
+                "_at_edge": at_close("_at_end") | (F.col("_place") == 1),
+            }
         )
+        .filter("_opens")
+        .select(*keys, "_chunk", "_place", F.col("_row").alias("first"), "last", "size", "_at_edge")
+        .filter(F.col("_at_edge") | wanted)
     )
 
     # Pieces at the edges of chunks meet per key. Those in between are complete and stay with their chunk.
     across = Window.partitionBy(*keys, "_lane").orderBy(f"first.{order}")
-    continues = F.isnull("_lane") & (F.col("_piece") == 1) & linked(F.col("_lag"), F.col("first"))
+    continues = F.isnull("_lane") & (F.col("_place") == 1) & linked(F.col("_lag"), F.col("first"))
     return (
         pieces.withColumn("_lane", F.when(~F.col("_at_edge"), F.col("_chunk")))
         .withColumn("_lag", F.lag("last").over(across))
@@ -81,6 +100,7 @@ def chains(
         .groupBy(*keys, "_lane", "_chain")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("size"))
         .drop("_lane", "_chain")
+        .filter(wanted)
     )
 
 

@@ -9,7 +9,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from layover.analytics.vehicles import gps_jumps
+from layover.analytics.vehicles import gps_jumps, halts
 from layover.functions.times import bucket
 from layover.lake import Lake
 from layover.network import rides, walking
@@ -212,3 +212,13 @@ def test_page_rank_spreads_the_score_of_a_dead_end(spark):
     base = 0.05 + 0.85 * 2 / 9
     assert scores == pytest.approx({"a": base, "b": base + 0.85 / 4, "c": base + 0.85 / 12})
     assert math.isclose(sum(scores.values()), 1)
+
+
+def test_halts_sort_the_fixes_once_and_are_found_across_midnight(spark):
+    places = [0, 1, 1, 1, 1, 2, 3, 3, 3, 3, 4, 4, 5]
+    rows = [("V", support.at(86_400 + 60 * (step - 7)), float(place), 9.0, "R") for step, place in enumerate(places)]
+    columns = "vehicle_id string, fix_time timestamp, latitude double, longitude double, route_id string"
+    found = halts(spark.createDataFrame(rows, columns))
+    per_fix = support.plan(found).split("Exchange ")[1]
+    assert per_fix.count("Sort [") == 1 and "Aggregate" not in per_fix
+    assert tuples(found, "halt_start", "halt_end", "fixes") == [(rows[n][1], rows[n + 3][1], 4) for n in (1, 6)]
