@@ -99,8 +99,7 @@ def _published_by_date(spark: SparkSession, data_dir: str) -> tuple[Versions, li
     lake, versions = Lake(spark, data_dir), Versions(spark, work_folder(spark, "versions"))
     feeds = {feed: lake.table(feed) for feed in schemas.FEEDS}
     dates = publishing.ingestion_dates(feeds)
-    for day in dates:
-        publishing.publish_date(versions, feeds, day)
+    publishing.publish_dates(versions, feeds, dates)
     return versions, dates
 
 

@@ -13,8 +13,7 @@ from layover.functions.times import instant_value, utc_date
 from layover.ingest import csv_tables, layout, polls, schedules
 from layover.lake import Lake
 from layover.operators.frames import concurrently, union_all
-from layover.sinks import tables
-from layover.sinks.versions import BATCH_COLUMN, Contents, Place, Versions
+from layover.sinks.versions import BATCH_COLUMN, Contents, Versions
 
 
 def adopt(versions: Versions, name: str, source: Lake, names: Iterable[str]) -> int:
@@ -50,17 +49,19 @@ def ingestion_dates(feeds: Mapping[str, DataFrame]) -> list[date]:
     return sorted(day for (day,) in dates.dropna().distinct().collect())
 
 
-def publish_date(versions: Versions, feeds: Mapping[str, DataFrame], day: date) -> int:
-    """Publish the rows of the realtime tables that were ingested on one UTC date, as a batch named by that date."""
-    first, last = (instant_value(datetime.combine(day, moment, UTC)) for moment in (time.min, time.max))
-
-    def append(feed: str, place: Place) -> None:
-        tables.append(feeds[feed].filter(F.col("ingestion_time").between(first, last)), place(layout.feed_table(feed)))
+def publish_dates(versions: Versions, feeds: Mapping[str, DataFrame], days: Sequence[date]) -> int:
+    """Publish the rows of the realtime tables that were ingested on some UTC dates, as a batch named by each date."""
+    if not days:
+        return len(versions.log())
+    first, last = datetime.combine(min(days), time.min, UTC), datetime.combine(max(days), time.max, UTC)
+    within = F.col("ingestion_time").between(instant_value(first), instant_value(last))
+    tables = {layout.feed_table(feed): rows.filter(within) for feed, rows in feeds.items()}
+    return versions.publish_dates(tables, utc_date("ingestion_time"), days)
 
-    def write(place: Place) -> None:
-        concurrently(versions.root.spark, [partial(append, feed, place) for feed in feeds])
 
-    return versions.publish(day.isoformat(), write)
+def publish_date(versions: Versions, feeds: Mapping[str, DataFrame], day: date) -> int:
+    """:func:`publish_dates` for one date."""
+    return publish_dates(versions, feeds, [day])
 
 
 def feed_history(versions: Versions) -> DataFrame:

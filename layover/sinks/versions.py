@@ -10,15 +10,18 @@ have since been copied into ``packs`` are read from there.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from layover.operators.frames import empty, union_all
+from layover.functions.values import is_among
+from layover.operators.frames import concurrently, empty, union_all
 from layover.sinks.folders import Location, unique_name
 from layover.sinks.packs import BATCH_COLUMN, Overtaken, Packs
 
@@ -131,6 +134,33 @@ class Versions:
 
         return self._add(name, written, notes)
 
+    def publish_dates(self, tables: Mapping[str, DataFrame], date_of: Column, days: Sequence[date]) -> int:
+        """Publish the rows of each date as a version, named by that date, and return the latest version.
+
+        Each table is read once and all its dates are written side by side. The manifests follow in the given order, so
+        a stop leaves the first few versions whole. Dates that the lake holds, or that have no rows, add no version.
+        """
+        latest, prefix = len(self.log()), f"{unique_name()}-"
+        held = {batch.name for batch in self.at(latest).batches}
+        days = [day for day in dict.fromkeys(days) if day.isoformat() not in held]
+        if not days:
+            return latest
+
+        def write(table: str, rows: DataFrame) -> None:
+            dated = rows.withColumn(BATCH_COLUMN, date_of).filter(is_among(BATCH_COLUMN, days))
+            batch_id = F.concat(F.lit(prefix), F.col(BATCH_COLUMN).cast("string"))
+            marked = dated.hint("rebalance", BATCH_COLUMN).withColumn(BATCH_COLUMN, batch_id)
+            marked.write.mode("append").partitionBy(BATCH_COLUMN).parquet((self.root / table).uri)
+
+        self._open()
+        concurrently(self.root.spark, [partial(write, table, rows) for table, rows in tables.items()])
+        for name in map(date.isoformat, days):
+            folder = f"{BATCH_COLUMN}={prefix}{name}"
+            if folders := {table: folder for table in sorted(tables) if (self.root / table / folder).exists()}:
+                self.log()
+                latest = self._commit(Change(latest + 1, Batch(name, folders, {})))
+        return latest
+
     def adopt(self, name: str, paths: Mapping[str, str]) -> int:
         """Publish existing Parquet tables as a batch without copying them. They must never change afterwards."""
         qualified = {table: Location(self.root.spark, path).qualified() for table, path in paths.items()}
@@ -150,12 +180,15 @@ class Versions:
         latest = len(self.log())
         if any(batch.name == name for batch in self.at(latest).batches):
             return latest
+        self._open()
+        batch = Batch(name, folders(), notes or {})
+        return self._commit(Change(latest + 1, batch)) if batch.folders or batch.notes else latest
+
+    def _open(self) -> None:
         if not self.exists() and self.root.names():
             raise ValueError(f"{self.root.uri} holds tables without versions; adopt them into a new lake instead")
         # Readers that find this folder go by the manifests, also while the very first batch is being written.
         self.manifests.make_folder()
-        batch = Batch(name, folders(), notes or {})
-        return self._commit(Change(latest + 1, batch)) if batch.folders or batch.notes else latest
 
     def _commit(self, change: Change) -> int:
         recap = [] if change.version % RECAP_EVERY else self._log[change.version - RECAP_EVERY : change.version - 1]

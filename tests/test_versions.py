@@ -130,3 +130,19 @@ def test_the_history_counts_a_poll_once_that_lies_in_two_batches(spark, versions
         (3, "x", 2, 2, at(3)),
         (4, "x", 3, 2, at(3)),
     ]
+
+
+def test_many_dates_are_written_in_one_pass_and_published_once_each(spark, versions):
+    rows = [{"ingestion_time": at(86_400 * day)} for day in range(12)]
+    feeds = {"alerts": support.frame(spark, "alerts", rows)}
+    days, tracker = publishing.ingestion_dates(feeds), spark.sparkContext.statusTracker()
+    with stopping(Location, "create", after=2):
+        publishing.publish_dates(versions, feeds, days)
+    assert Lake(spark, versions.root.uri).table("alerts").count() == 2
+
+    jobs = set(tracker.getJobIdsForGroup())
+    assert publishing.publish_dates(versions, feeds, days) == publishing.publish_dates(versions, feeds, days) == 12
+    assert len(set(tracker.getJobIdsForGroup()) - jobs) <= 3
+    assert [change.batch.name for change in versions.log()] == [day.isoformat() for day in days]
+    assert Lake(spark, versions.root.uri, contents=versions.at(5)).table("alerts").count() == 5
+    assert tuples(Lake(spark, versions.root.uri).table("alerts")) == tuples(feeds["alerts"])
