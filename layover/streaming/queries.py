@@ -105,7 +105,8 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting of a vehicle on a trip, with how many polls predicted that trip around then."""
     lake = Lake(spark, data_dir)
-    positions, updates = lake.table("vehicle_positions").select(*trips.SIGHTING), lake.table("trip_updates")
+    positions = lake.table("vehicle_positions").select(*trips.SIGHTING)
+    updates = lake.table("trip_updates").select(*trips.POLLED)
     schema = trips.prediction_coverage(trips.sightings(positions), trips.prediction_polls(updates)).schema
     return _replayed(trips.start_prediction_coverage, [positions, updates], schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layover.analytics.punctuality import LATE_ABOVE
 from layover.clean import predictions
-from layover.functions.times import bucket, seconds_between
+from layover.functions.times import seconds_between
 from layover.functions.values import is_present
 from layover.operators.snapshots import Versioned
 from layover.sinks import tables
@@ -15,13 +15,24 @@ from layover.streaming.control import EVERY_MINUTE, Trigger
 
 SIGHTING = ("vehicle_id", "trip_id", "ingestion_time")
 
+# The raw columns that say whether a row is a prediction, and for which trip in which poll.
+POLLED = (
+    "trip_id",
+    "start_date",
+    "schedule_relationship",
+    "stop_sequence",
+    "arrival_time",
+    "departure_time",
+    "ingestion_time",
+)
+
 # A prediction covers the sightings of its trip this many seconds before and after it.
 COVERAGE_SECONDS = 90
 
 # Rows come in order, so the watermark only has to let the rest of a poll arrive in the next batch.
 WATERMARK_SECONDS = 60
 
-# Joining on the time slot as well keeps the state that a row is compared with small, however busy its trip.
+# The two streams meet per trip and time slot, in one row of state however many reports and predictions they have.
 SLOT_SECONDS = 900
 
 
@@ -30,30 +41,37 @@ def sightings(vehicle_positions: DataFrame) -> DataFrame:
 
 
 def prediction_polls(trip_updates: DataFrame) -> DataFrame:
-    return predictions.predictions(trip_updates).select(
-        F.col("trip_id").alias("predicted_trip"), F.col("ingestion_time").alias("predicted_at")
-    )
+    usable = trip_updates.filter(predictions.is_usable()).select("start_date", "trip_id", "ingestion_time")
+    return predictions.with_service_date(usable).drop("service_date")
 
 
 def prediction_coverage(seen: DataFrame, polls: DataFrame) -> DataFrame:
-    """Each distinct sighting of a vehicle on a trip, with the number of nearby polls that predicted that trip."""
-    reach = F.expr(f"INTERVAL {COVERAGE_SECONDS} SECONDS")
-    second = F.unix_seconds("predicted_at")
-    slots = F.sequence(bucket(second - COVERAGE_SECONDS, SLOT_SECONDS), bucket(second + COVERAGE_SECONDS, SLOT_SECONDS))
-    covers = [
-        F.col("trip_id") == F.col("predicted_trip"),
-        F.col("slot") == F.col("predicted_slot"),
-        F.col("predicted_at") >= F.col("ingestion_time") - reach,
-        F.col("predicted_at") <= F.col("ingestion_time") + reach,
-    ]
-    return (
-        seen.dropDuplicates()
-        .withColumn("slot", bucket(F.unix_seconds("ingestion_time"), SLOT_SECONDS))
-        .join(polls.dropDuplicates().withColumn("predicted_slot", F.explode(slots)), covers, "left")
-        .select(*SIGHTING, F.unix_micros("predicted_at").alias("micros"))
-        .groupBy(*SIGHTING)
+    """Each distinct sighting of a vehicle on a trip, with the number of nearby polls that predicted that trip.
+
+    A slot's window reaches beyond it on both sides, and so holds every poll that can cover a sighting in the slot.
+    """
+    spans = (SLOT_SECONDS + 2 * COVERAGE_SECONDS, SLOT_SECONDS, SLOT_SECONDS - COVERAGE_SECONDS)
+    window = F.window("ingestion_time", *[f"{seconds} seconds" for seconds in spans])
+    micros, reach = F.unix_micros("ingestion_time"), COVERAGE_SECONDS * 1_000_000
+    slots = (
+        seen.unionByName(polls, allowMissingColumns=True)
+        .groupBy("trip_id", window)
         .agg(
-            F.count("micros").alias("prediction_polls"), F.timestamp_micros(F.max("micros")).alias("last_predicted_at")
+            F.collect_set(F.when(F.isnotnull("vehicle_id"), F.struct("vehicle_id", micros.alias("at")))).alias("seen"),
+            F.collect_set(F.when(F.isnull("vehicle_id"), micros)).alias("polls"),
+        )
+    )
+    at, opens, closes = F.col("at"), F.unix_micros("window.start") + reach, F.unix_micros("window.end") - reach
+    return (
+        slots.select("trip_id", "window", "polls", F.inline("seen"))
+        .filter((opens <= at) & (at < closes))
+        .withColumn("polls", F.filter("polls", lambda polled: F.abs(polled - at) <= reach))
+        .select(
+            "vehicle_id",
+            "trip_id",
+            F.timestamp_micros(at).alias("ingestion_time"),
+            F.size("polls").cast("long").alias("prediction_polls"),
+            F.timestamp_micros(F.array_max("polls")).alias("last_predicted_at"),
         )
     )
 
@@ -61,12 +79,12 @@ def prediction_coverage(seen: DataFrame, polls: DataFrame) -> DataFrame:
 def start_prediction_coverage(
     vehicle_positions: DataFrame, trip_updates: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append each row of :func:`prediction_coverage` once both streams have passed it, and release its state.
+    """Append each row of :func:`prediction_coverage` once both streams have passed its slot, and release that state.
 
     The watermark follows the slower stream, so either may run ahead.
     """
     seen = control.with_event_time(sightings(vehicle_positions), "ingestion_time", WATERMARK_SECONDS, checkpoint)
-    polls = control.with_event_time(prediction_polls(trip_updates), "predicted_at", WATERMARK_SECONDS, checkpoint)
+    polls = control.with_event_time(prediction_polls(trip_updates), "ingestion_time", WATERMARK_SECONDS, checkpoint)
     return control.start_appending(prediction_coverage(seen, polls), path, checkpoint, trigger)
 
 

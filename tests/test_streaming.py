@@ -202,6 +202,19 @@ def test_either_stream_may_run_ahead_of_the_other(spark, tmp_path):
     ]
 
 
+def test_coverage_keeps_one_row_of_state_per_trip_and_slot(spark, tmp_path):
+    seconds = range(780, 1021, 10)
+    predicted = {"trip_id": "T", "start_date": "20250306", "stop_sequence": 1, "arrival_time": NOON}
+    job = Job(spark, tmp_path, trips.start_prediction_coverage, "vehicle_positions", "trip_updates")
+    query = job.run(list(map(report, seconds)), [predicted | {"ingestion_time": at(NOON + s)} for s in seconds])
+    assert state_rows(query) == 2
+    control.drain(spark, job.checkpoint)
+    job.run([], [])
+    near = {second: [other for other in seconds if abs(other - second) <= 90] for second in seconds}
+    expected = [(at(NOON + second), len(polls), at(NOON + polls[-1])) for second, polls in near.items()]
+    assert job.output("ingestion_time", "prediction_polls", "last_predicted_at") == sorted(expected, key=repr)
+
+
 def test_a_replay_leaves_no_copy_of_its_input(spark, odd, tmp_path):
     history, folders = Lake(spark, odd).table("alerts"), []
 
