@@ -17,8 +17,10 @@ from layover.functions.times import local_date, seconds_between
 from layover.network import forward_search
 from layover.network.forward_search import FIX, MATCH, TRACE
 from layover.operators.frames import Workspace, concurrently, materialized, with_computed
+from layover.operators.joins import PART, dealt_alike
 from layover.operators.proximity import cell, with_cells_around
 from layover.operators.snapshots import Versioned
+from layover.session import setting
 
 # A longer silence starts a new trace.
 GAP_SECONDS = 1800
@@ -32,6 +34,9 @@ CELL_M = 400
 LONG_LEG_M = 20_000
 _ANYWHERE = -(2**63)
 
+# So many fixes meet their legs and are searched in one task.
+FIXES_PER_TASK = 200_000
+
 TRIP_DAY = ["local_date", "trip_id"]
 PLACE = ["latitude", "longitude"]
 ENDS = ["from_lat", "from_lon", "to_lat", "to_lon"]
@@ -63,7 +68,7 @@ def _paths(trip_days: DataFrame, points: Versioned, shapes: Versioned, calls: Ve
 
     by_shape = F.when(F.isnotnull("count"), F.struct(version(points), "shape_id"))
     by_stops = F.when(F.isnull("count"), F.struct(version(calls), "trip_id", version(stops, "stops_date")))
-    sources = shaped.select(*TRIP_DAY, by_shape.alias("by_shape"), by_stops.alias("by_stops"))
+    sources = shaped.select(*trip_days.columns, by_shape.alias("by_shape"), by_stops.alias("by_stops"))
     return sources.withColumn("path", F.xxhash64(F.to_json(F.struct("by_shape", "by_stops"))))
 
 
@@ -97,12 +102,12 @@ def _between(share: Column) -> list[Column]:
 
 def _leg_cells(legs: DataFrame) -> DataFrame:
     """Each leg once for every ``cell`` in which a fix can be near it, found from points at short steps along it."""
-    steps = F.floor(F.col("span_m") / UNMATCHED_COST_M) + 1
     is_long = F.col("span_m") > LONG_LEG_M
-    points = legs.filter(~is_long).withColumn("step", F.explode(F.sequence(F.lit(1), steps)))
+    steps = F.when(is_long, 1).otherwise(F.floor(F.col("span_m") / UNMATCHED_COST_M) + 1)
+    points = legs.withColumn("step", F.explode(F.sequence(F.lit(1), steps)))
     around = with_cells_around(points, *_between((F.col("step") - 0.5) / steps), 1.5 * UNMATCHED_COST_M, CELL_M)
-    anywhere = legs.filter(is_long).withColumn("cell", F.lit(_ANYWHERE))
-    return around.drop("step").distinct().unionByName(anywhere).drop("span_m")
+    listed = around.withColumn("cell", F.when(is_long, _ANYWHERE).otherwise(F.col("cell")))
+    return listed.drop("step", "span_m").distinct()
 
 
 def _nearest_share() -> Column:
@@ -118,17 +123,24 @@ def _east_of_middle() -> Column:
 
 
 def _options(traced: DataFrame, paths: DataFrame, legs: DataFrame) -> DataFrame:
-    """Each fix with the legs of its path that are worth taking, and in any number of rows without a leg."""
+    """Each fix with the legs of its path that are worth taking, and in any number of rows without a leg.
+
+    All rows of a trace lie in one partition. Fixes and legs are dealt out before cells and options multiply them.
+    """
     has_long = legs.filter(F.col("span_m") > LONG_LEG_M).select("path", F.lit(_ANYWHERE).alias("anywhere")).distinct()
+    on_paths = traced.join(paths.select(*TRIP_DAY, "path").join(has_long, "path", "left"), TRIP_DAY).drop("local_date")
+    sizes = paths.groupBy("path").agg(F.sum("fixes").alias("count"))
+    on_paths, legs, tasks = dealt_alike(on_paths, legs, ["path"], sizes, TRACE, FIXES_PER_TASK)
     cells = F.array_compact(F.array(cell(*PLACE, CELL_M), "anywhere"))
     located = (
-        traced.join(paths.select(*TRIP_DAY, "path").join(has_long, "path", "left"), TRIP_DAY)
-        .select(*FIX, *PLACE, F.col("path").alias("own_path"), F.explode(cells).alias("own_cell"))
+        on_paths.withColumnsRenamed({"path": "own_path", PART: "own_part"})
+        .withColumn("own_cell", F.explode(cells))
         .withColumn("squeeze", F.cos(F.radians("latitude")))
     )
     reach = 1.1 * math.degrees(UNMATCHED_COST_M / EARTH_RADIUS_M)
     is_in_box = [
         F.col("own_path") == F.col("path"),
+        F.col("own_part") == F.col(PART),
         F.col("own_cell") == F.col("cell"),
         F.col("latitude").between(F.least("from_lat", "to_lat") - reach, F.greatest("from_lat", "to_lat") + reach),
         (F.abs(_east_of_middle()) - F.abs(F.col("to_lon") - F.col("from_lon")) / 2) * F.col("squeeze") <= reach,
@@ -138,7 +150,9 @@ def _options(traced: DataFrame, paths: DataFrame, legs: DataFrame) -> DataFrame:
     options = with_computed(options, offset_m=distance(*PLACE, *nearest))
     leg = F.when(F.col("offset_m") < UNMATCHED_COST_M, F.col("leg")).alias("leg")
     progress = F.col("before_m") + distance(*ENDS[:2], *nearest)
-    return options.select(*FIX, leg, "offset_m", progress.alias("progress_m"))
+    # This costs nothing where the join has left the rows as they were dealt.
+    together = options.repartition(tasks, "own_path", "own_part")
+    return together.select(*FIX, leg, "offset_m", progress.alias("progress_m"))
 
 
 def trajectories(
@@ -156,8 +170,10 @@ def trajectories(
     with Workspace(spark) as work:
         traced, points = concurrently(spark, [partial(work.keep, rows) for rows in (traces(fixes), shape_points.rows)])
         points = Versioned(points, lambda kept: kept, shape_points.snapshots)
-        paths = work.keep(_paths(traced.select(*TRIP_DAY).distinct(), points, trip_shapes, calls, stops))
+        trip_days = traced.groupBy(*TRIP_DAY).agg(F.count("*").alias("fixes"))
+        paths = work.keep(_paths(trip_days, points, trip_shapes, calls, stops))
         options = _options(traced, paths, work.keep(_legs(paths, points, calls, stops)))
-        in_order = options.repartition(*TRACE).sortWithinPartitions(*TRACE, "fix_time", "leg")
+        in_order = options.sortWithinPartitions(*TRACE, "fix_time", "leg")
         choose = partial(forward_search.choose_legs, unmatched_cost_m=UNMATCHED_COST_M)
-        return materialized(in_order.mapInArrow(choose, options.select(*FIX, *MATCH).schema))
+        with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            return materialized(in_order.mapInArrow(choose, options.select(*FIX, *MATCH).schema))

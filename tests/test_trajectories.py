@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, strategies
 
 from layover import session, sql
-from layover.network import forward_search, queries
+from layover.network import forward_search, queries, trajectories
 from tests import support
 from tests.support import at, tuples
 
@@ -155,3 +155,17 @@ def test_progress_goes_on_where_the_way_back_is_nearer_to_the_way_out(spark, tmp
         (0, 5, 2123),
         (3781, 1, 111),
     ]
+
+
+def test_options_are_never_shuffled_and_a_busy_path_is_split_between_traces(spark, odd, monkeypatch):
+    whole, plans, materialized = tuples(queries.run_trajectories(spark, odd)), [], trajectories.materialized
+
+    def recording(rows):
+        plans.append(support.plan(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr(trajectories, "materialized", recording)
+    monkeypatch.setattr(trajectories, "FIXES_PER_TASK", 2, raising=False)
+    with session.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert tuples(queries.run_trajectories(spark, odd)) == whole
+    assert "Exchange" not in plans[0].partition("Join")[0]
