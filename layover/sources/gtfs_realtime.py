@@ -6,11 +6,12 @@ Python object is built per output row. Unset fields become null, which keeps the
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 from operator import attrgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -76,8 +77,8 @@ MESSAGES = {
 _SPARK_TYPES = {"string": "string", "bool": "boolean", "float": "float"}
 _ARROW_TYPES = {"bool": pa.bool_(), "float": pa.float32()}
 
-# Parsed messages take many times their encoded size, so a task holds only this many encoded bytes at once.
-BYTES_AT_ONCE = 4 << 20
+# Parsed messages take many times their encoded size, so a task parses only this many bytes at once, plus one body.
+BYTES_AT_ONCE = 256 << 10
 
 # Executors get this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -152,8 +153,10 @@ def _parser():
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    rows = max(1, batch.num_rows * BYTES_AT_ONCE // max(batch.nbytes, 1))
-    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+    """Cut a batch by the true sizes of its bodies, since those of one feed can be a thousand times another's."""
+    sizes = pc.binary_length(batch["content"]).fill_null(0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BYTES_AT_ONCE, prepend=-1))
+    return (batch.slice(start, end - start) for start, end in pairwise([*starts.tolist(), batch.num_rows]))
 
 
 def _contents(feeds: list) -> dict[str, pa.Array]:

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from layover import schemas
 from layover.ingest import realtime, stages
 from layover.sinks.tables import read_table
-from layover.sources import landing
+from layover.sources import gtfs_realtime, landing
 from tests import support, wire
 from tests.support import at, tuples
 
@@ -134,3 +135,11 @@ def test_feed_and_status_filters_reach_the_scan(spark, sample):
 def test_an_unknown_feed_is_refused(spark):
     with pytest.raises(ValueError, match="unknown feed"):
         realtime.raw_rows(polls(spark, "alerts"), "trams")
+
+
+def test_large_bodies_among_many_small_ones_are_parsed_a_few_at_a_time():
+    large = bytes(gtfs_realtime.BYTES_AT_ONCE // 2)
+    bodies = [*[large] * 8, None, *[b"x"] * 1000]
+    slices = [part["content"].to_pylist() for part in gtfs_realtime._slices(pa.record_batch({"content": bodies}))]
+    assert [body for part in slices for body in part] == bodies
+    assert max(part.count(large) for part in slices) == 2
