@@ -4,6 +4,7 @@ Each gives null for text that it cannot read, so a dirty cell never stops a job.
 padded with spaces; days may not.
 """
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -59,6 +60,14 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def nearest_whole(value: ColumnOrName) -> Column:
+    """A double as the nearest long, with halves away from zero. ``round`` gives the same by way of slow decimals.
+
+    Adding a full half would carry the greatest double below one half up to 1, so that very double is added instead.
+    """
+    return (column(value) + F.signum(value) * math.nextafter(0.5, 0)).cast("long")
+
+
 def number(text: ColumnOrName) -> Column:
     """A finite decimal numeral as a double. Plain numerals cannot overflow, so they skip that check."""
     text = column(text)
@@ -81,10 +90,17 @@ def clock(text: ColumnOrName) -> Column:
 
 
 def day(text: ColumnOrName) -> Column:
-    """``yyyyMMdd`` as a date, if that date exists."""
+    """``yyyyMMdd`` as a date, if that date exists.
+
+    Eight characters that make a number of eight digits are all digits. Such a day, if it is one that every month has,
+    is found by arithmetic, at a fraction of the cost of a pattern.
+    """
     text = column(text)
+    digits = text.try_cast("int")
+    year, month, of_month = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    is_plain = (F.octet_length(text) == 8) & (year >= 1000) & month.between(1, 12) & of_month.between(1, 28)
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_DAY), dashed.try_cast("date"))
+    return F.when(is_plain, F.make_date(year, month, of_month)).when(text.rlike(_DAY), dashed.try_cast("date"))
 
 
 def iso_day(text: ColumnOrName) -> Column:

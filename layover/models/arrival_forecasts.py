@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from layover.clean import predictions
 from layover.clean.predictions import EVENT_KEY
 from layover.functions.times import HOUR, bucket, seconds_between, service_day_start
-from layover.functions.values import or_empty, or_zero
+from layover.functions.values import nearest_whole, or_empty, or_zero
 from layover.operators import percentiles
 from layover.operators.frames import Workspace
 from layover.operators.snapshots import Versioned
+from layover.session import joining_in_place, without_guessed_broadcasts
 
 CASE = (*EVENT_KEY, "ingestion_time")
 
@@ -42,14 +43,28 @@ def _band(value: Column, least: int, most: int, per_doubling: int) -> Column:
     return F.floor(per_doubling * F.log2(F.least(F.greatest(value, F.lit(least)), F.lit(most)) / least))
 
 
+def is_ahead() -> Column:
+    """Whether a predicted ``arrival`` was still to come when it was polled."""
+    return F.col("arrival") > F.col("ingestion_time")
+
+
 def cases(trip_updates: DataFrame) -> DataFrame:
-    """One row per run, stop and poll whose greatest predicted ``arrival`` was still to come."""
+    """One row per run, stop and poll whose greatest predicted ``arrival`` was still to come.
+
+    Nearly every prediction is a case of its own, so combining them before the shuffle would gain nothing. They are
+    dealt by trip and stop, where the timetable and the outcomes can join them without moving them again.
+    """
     ids = [or_empty(F.min(name)).alias(name) for name in ("route_id", "stop_id")]
+    call = ("trip_id", "stop_sequence")
+    # Grouping sorts the rows, which is fast if the first key is a number that tells them apart.
+    order = F.shiftleft(F.xxhash64(*call), 32).bitwiseXOR(F.unix_seconds("ingestion_time"))
     return (
         predictions.predictions(trip_updates)
-        .groupBy(*CASE)
+        .repartition(*call)
+        .groupBy(order.alias("order"), *CASE)
         .agg(F.max("arrival").alias("arrival"), *ids)
-        .filter(F.col("arrival") > F.col("ingestion_time"))
+        .filter(is_ahead())
+        .drop("order")
     )
 
 
@@ -81,21 +96,23 @@ def _with_drift(rows: DataFrame, path: str, names: list[str]) -> DataFrame:
     """Add the sum of some saved drifts, the ``correction`` in seconds that it makes, and that one's ``size_band``."""
     for name in names:
         rows = rows.join(rows.sparkSession.read.parquet(f"{path}/drift_by_{name}"), DRIFTS[name], "left")
-    drift = sum((or_zero(f"drift_by_{name}") for name in names), F.lit(0.0))
-    corrected = rows.withColumns({"drift": drift, "correction": F.round(drift * F.col("lead") / 1000).cast("long")})
+    rows = rows.withColumn("drift", sum((or_zero(f"drift_by_{name}") for name in names), F.lit(0.0)))
+    corrected = rows.withColumn("correction", nearest_whole(F.col("drift") * F.col("lead") / 1000))
     return corrected.withColumn("size_band", _band(F.col("correction"), 2, HOUR, per_doubling=2))
 
 
 def fit(history: DataFrame, path: str) -> None:
     """Fit the model on :func:`described` cases with their outcomes, and save it in a new folder."""
-    error = F.col("outcome") - F.col("feed_arrival")
-    with Workspace(history.sparkSession) as work:
-        history = work.keep(history.drop(*CASE))
+    spark, error = history.sparkSession, F.col("error")
+    examples = history.withColumn("error", F.col("outcome") - F.col("feed_arrival"))
+    with Workspace(spark) as work:
+        with joining_in_place(spark), without_guessed_broadcasts(spark):
+            history = work.keep(examples.drop(*CASE, "outcome", "feed_arrival"))
         for number, (name, keys) in enumerate(DRIFTS.items()):
-            unexplained = F.round(1000 * error / F.col("lead") - F.col("drift"))
+            unexplained = nearest_whole(1000 * error / F.col("lead") - F.col("drift"))
             rest = _with_drift(history, path, list(DRIFTS)[:number]).withColumn("rest", unexplained)
             shrunk = F.col("median") * F.col("total") / (F.col("total") + SHRINKING_CASES)
-            medians = percentiles.percentiles(rest, keys, "rest", {"median": 50})
+            medians = percentiles.percentiles(rest, keys, "rest", {"median": 50}, many_groups="route_id" in keys)
             medians.select(*keys, shrunk.alias(f"drift_by_{name}")).write.parquet(f"{path}/drift_by_{name}")
 
         rest = _with_drift(history, path, list(DRIFTS)).withColumn("rest", error - F.col("correction"))

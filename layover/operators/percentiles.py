@@ -39,8 +39,25 @@ def frequency_of(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("frequency"))))
 
 
-def percentiles(rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, int]) -> DataFrame:
-    """One row per group with its ``total`` and the wanted percentiles, given as column name and percent."""
+def _ranked_in_groups(rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, int]) -> DataFrame:
+    """Each task sends one row per group, which holds that group's histogram. The hash in front speeds up the sort."""
+    ranked = [
+        F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY `{value}`)").cast("long").alias(name)
+        for name, percent in wanted.items()
+    ]
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(F.count("*").alias("total"), *ranked).drop("_hash")
+
+
+def percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, int], many_groups: bool = False
+) -> DataFrame:
+    """One row per group with its ``total`` and the wanted percentiles, given as column name and percent.
+
+    Among ``many_groups`` a value seldom repeats in its group, so a row per value would be nearly all the rows again.
+    That option is for quartiles and medians, whose ranks are exact as doubles, of values that are never null.
+    """
+    if many_groups:
+        return _ranked_in_groups(rows, keys, value, wanted)
     return (
         histogram(rows, keys, value)
         .groupBy(*keys)

@@ -97,6 +97,12 @@ class Versioned:
     def select(self, *columns: ColumnOrName) -> Versioned:
         return self.transform(lambda rows: rows.select("snapshot_date", *columns))
 
+    def stored(self, keep: Callable[[DataFrame], DataFrame]) -> Versioned:
+        """The same rows, cleaned now and read back from wherever ``keep`` puts them, for repeated use."""
+        name = F.replace(F.col("snapshot_date").cast("string"), F.lit("-"))
+        kept = keep(self.rows.withColumn("partition_date", name))
+        return Versioned(kept, lambda rows: rows.drop("partition_date"), self.snapshots)
+
     def covering(self, days: Iterable[date]) -> Versioned:
         """Only the snapshots that are in force on some of these days. No other partition is read."""
         names = [snapshot.isoformat().replace("-", "") for snapshot in self.snapshots.covering(days)]

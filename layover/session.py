@@ -38,7 +38,9 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         yield
     finally:
         # Where blocks overlap in several threads, only the one that made the change takes it back.
-        if before != value:
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
             spark.conf.set(name, before)
 
 
@@ -53,3 +55,24 @@ def without_guessed_broadcasts(spark: SparkSession) -> AbstractContextManager[No
     Regular rows compress to a hundredth, and the planner does not see by how much an explode multiplies them.
     """
     return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@contextmanager
+def joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """In this block, rows that are dealt by some of a join's keys stay where they are, and the other side comes.
+
+    If that side turns out to be small in every partition, it is looked up by hash and neither side is sorted.
+    """
+    with (
+        setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+        setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"),
+    ):
+        yield
+
+
+def reading_finely(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block, a table is read in several splits per core.
+
+    A few days of a table that was written in order of time lie side by side, and would otherwise fall to a few tasks.
+    """
+    return setting(spark, "spark.sql.files.minPartitionNum", str(6 * spark.sparkContext.defaultParallelism))

@@ -39,9 +39,12 @@ def _by_partition(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
-def append_partitioned(rows: DataFrame, path: str, partition: str) -> bool:
-    """Append a batch under its partition values, and say whether it had rows. An empty batch leaves no trace."""
-    if rows.isEmpty():
+def append_partitioned(rows: DataFrame, path: str, partition: str, sources: DataFrame | None = None) -> bool:
+    """Append a batch under its partition values, and say whether it had rows. An empty batch leaves no trace.
+
+    Rows that are costly to compute need no cache if they come with cheap ``sources`` that are empty just when they are.
+    """
+    if (rows if sources is None else sources).isEmpty():
         return False
     _by_partition(rows, partition).write.mode("append").partitionBy(partition).parquet(path)
     return True

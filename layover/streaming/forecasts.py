@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from layover.clean import predictions
 from layover.models import arrival_forecasts
-from layover.operators.frames import cached
 from layover.operators.snapshots import Versioned
+from layover.session import joining_in_place, setting
 from layover.sinks import tables
 from layover.sinks.versions import Place, Versions
 from layover.streaming import control
@@ -26,6 +26,10 @@ SCHEMA = (
     .add("high", "long")
 )
 
+# A batch is mostly of one service day, and its rows shuffle small. A writing task gets about 600,000 of them.
+BYTES_PER_WRITER = "16m"
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def start(
     trip_updates: DataFrame, calls: Versioned, model: str, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
@@ -38,8 +42,9 @@ def start(
     def write(batch: DataFrame, place: Place) -> None:
         days = predictions.with_service_date(batch.select("start_date").distinct()).collect()
         cases = arrival_forecasts.described(arrival_forecasts.cases(batch), calls.covering(day for (day,) in days))
-        with cached(arrival_forecasts.forecasts(cases, model)) as forecasts:
-            tables.append_partitioned(forecasts, place(TABLE), "service_date")
+        spark, ahead = batch.sparkSession, predictions.predictions(batch).filter(arrival_forecasts.is_ahead())
+        with joining_in_place(spark), setting(spark, _TASK_BYTES, BYTES_PER_WRITER):
+            tables.append_partitioned(arrival_forecasts.forecasts(cases, model), place(TABLE), "service_date", ahead)
 
     return control.start_publishing(trip_updates, write, path, checkpoint, trigger)
 

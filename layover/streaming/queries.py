@@ -12,7 +12,8 @@ from layover import schemas
 from layover.clean import predictions
 from layover.lake import Lake
 from layover.models import arrival_forecasts, evaluation
-from layover.operators.frames import concurrently, union_all
+from layover.operators.frames import Workspace, concurrently, union_all
+from layover.session import joining_in_place, reading_finely
 from layover.sinks.folders import work_folder
 from layover.sinks.tables import read_table
 from layover.sources.feeds import of_feed
@@ -123,14 +124,17 @@ def stream_arrival_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrival predictions of the last three days, corrected live by a model of the earlier ones, with windows."""
     lake, model, root = Lake(spark, data_dir), work_folder(spark, "forecast-model"), work_folder(spark, "streamed")
     updates = lake.table("trip_updates")
-    open_days = predictions.predictions(updates).filter(F.col("arrival") > F.col("ingestion_time"))
+    open_days = predictions.predictions(updates).filter(arrival_forecasts.is_ahead())
     live_days = [day.isoformat().replace("-", "") for day in evaluation.last_days(open_days, "service_date")]
     is_live = F.col("start_date").isin(live_days)
     live, earlier = updates.filter(is_live), updates.filter(~is_live)
 
-    history = arrival_forecasts.described(arrival_forecasts.cases(earlier), lake.calls)
-    arrival_forecasts.fit(arrival_forecasts.with_outcomes(history, predictions.stop_events(earlier)), model)
-    replay(partial(forecasts.start, calls=lake.calls, model=model), [live], "ingestion_time", root)
-    settled = arrival_forecasts.with_outcomes(forecasts.stored(spark, root), predictions.stop_events(live))
-    evaluation.report(spark, model, arrival_forecasts.figures(settled))
+    with Workspace(spark) as work:
+        calls = lake.calls.select("trip_id", "stop_sequence", "arrival_clock", "departure_clock").stored(work.keep)
+        history = arrival_forecasts.described(arrival_forecasts.cases(earlier), calls)
+        arrival_forecasts.fit(arrival_forecasts.with_outcomes(history, predictions.stop_events(earlier)), model)
+        with reading_finely(spark), joining_in_place(spark):
+            replay(partial(forecasts.start, calls=calls, model=model), [live], "ingestion_time", root)
+            settled = arrival_forecasts.with_outcomes(forecasts.stored(spark, root), predictions.stop_events(live))
+            evaluation.report(spark, model, arrival_forecasts.figures(settled))
     return forecasts.stored(spark, root)
